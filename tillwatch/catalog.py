@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans.audit import queries as audit
 from tillwatch.plans.casework import queries as casework
+from tillwatch.plans.learning import queries as learning
 from tillwatch.plans.ledger import queries as ledger
 from tillwatch.plans.messaging import queries as messaging
 from tillwatch.plans.monitoring import queries as monitoring
@@ -18,7 +19,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (streaming, risk, ledger, messaging, serving, audit, casework, monitoring)
+    for module in (streaming, risk, ledger, messaging, serving, audit, casework, monitoring, learning)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -27,6 +27,11 @@ def epoch_micros(moment: datetime) -> int:
     return (zoned - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
 
 
+def instant(moment: datetime) -> Column:
+    """``moment`` as a timestamp."""
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
+
+
 def seconds_before(moment: datetime, seconds: int) -> Column:
     """The timestamp that lies ``seconds`` before ``moment``."""
     return F.timestamp_micros(F.lit(epoch_micros(moment) - seconds * MICROS))

@@ -1,44 +1,37 @@
 """A serving table with each user's newest alert."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.schemas import ALERT_RECENCY, DOUBLE, INT, LONG, STRING, TIMESTAMP, record
+from tillwatch.schemas import ALERT_RECENCY, DOUBLE, INT, LONG, STORED_ALERT, record
 from tillwatch.sources.tables import UserTable
-from tillwatch.streaming.running import Run
+from tillwatch.streaming.running import Batch, Run
 
 
 class UserRiskTable(UserTable):
-    """One row per user. Of two versions, the one that has seen more alerts is the newer."""
-
-    schema = record(
-        user_id=STRING,
-        calculated_at=TIMESTAMP,
-        window_start=TIMESTAMP,
-        risk_score=DOUBLE,
-        reason=STRING,
-        alert_rows=LONG,
-        peak_score=DOUBLE,
-        bucket=INT,
-    )
-    version = ("alert_rows",)
-
-
-def latest_risk(alerts: DataFrame) -> DataFrame:
-    """Each user's newest alert, number of alerts and peak score, in whatever order they come."""
-    return (
-        alerts.groupBy("user_id")
-        .agg(
-            F.max(F.struct(*ALERT_RECENCY)).alias("newest"),
-            F.count("*").alias("alert_rows"),
-            F.max("risk_score").alias("peak_score"),
+    """Each user's newest alert in full, with the number and the peak score of all their alerts."""
+
+    schema = record(STORED_ALERT, alert_rows=LONG, peak_score=DOUBLE, bucket=INT)
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("user_id")
+            .agg(
+                F.max(F.struct(*ALERT_RECENCY)).alias("newest"),
+                F.sum("alert_rows").alias("alert_rows"),
+                F.max("peak_score").alias("peak_score"),
+            )
+            .select("user_id", "newest.*", "alert_rows", "peak_score")
+            .withColumn(self.partition, self.partition_value())
         )
-        .select("user_id", "newest.*", "alert_rows", "peak_score")
-    )
 
 
 def start_user_risk(alerts: DataFrame, table: UserRiskTable, run: Run) -> list[StreamingQuery]:
-    """Upsert the users whose row a batch changes."""
-    changed = latest_risk(alerts)
-    return [run.each_batch(changed, lambda batch: batch.upsert(table, batch.rows), "update")]
+    """Upsert one row for each user of a batch. The order of the alerts does not matter."""
+    summaries = alerts.withColumns({"alert_rows": F.lit(1), "peak_score": F.col("risk_score")})
+
+    def store(batch: Batch) -> None:
+        batch.upsert(table, table.fold(batch.rows))
+
+    return [run.each_batch(summaries, store)]
