@@ -167,7 +167,8 @@ def latest_user_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = _new_run(spark, "user-risk")
     table = user_risk.UserRiskTable(spark, f"{folder}/table")
     wait_for(user_risk.start_user_risk(stream_table(spark, data_dir, "stored_alerts"), table, run))
-    return table.read().drop(table.partition)
+    newest = ("calculated_at", "window_start", "risk_score", "reason")
+    return table.read().select("user_id", *newest, "alert_rows", "peak_score")
 
 
 def alert_suppression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
