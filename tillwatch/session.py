@@ -1,33 +1,51 @@
-"""A Spark session with the settings the jobs run best under."""
+"""A Spark session with the settings that the jobs run best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# No result depends on these. They keep streaming state off the heap, let Parquet statistics
-# prune on timestamps, and print times in UTC.
-DEFAULT_SETTINGS = {
+# Settings that are fixed when Spark starts: no web page, and no Python call site recorded for
+# every column expression, which would slow down the building of plans.
+STARTUP_SETTINGS = {
+    "spark.app.name": "tillwatch",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# No result depends on these. They print times in UTC and let Parquet statistics prune on them.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` and options of ``spark-submit`` win over the defaults."""
-    conf = SparkConf().setAppName("tillwatch").set("spark.ui.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
+    """Start a session, or join the running one. ``settings`` win over everything else."""
+    conf = SparkConf().setAll(list({**STARTUP_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for name, value in DEFAULT_SETTINGS.items():
-        if not chosen.contains(name):
-            spark.conf.set(name, value)
+    _fill_in(spark, SQL_DEFAULTS)
     return spark
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session has no value for."""
+    filled = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    absent = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in absent:
+        spark.conf.set(name, settings[name])
+    return absent

@@ -1,6 +1,8 @@
 """Folder operations on any storage that Spark can reach, through its Hadoop file systems."""
 
 import re
+from copy import copy
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -9,15 +11,19 @@ class Location:
     """A file or folder. ``location / name`` is a child, ``str(location)`` the path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._text = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(self._text)
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
-    def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        child = copy(self)
+        child._text = f"{self}/{name}"
+        child._path = self._hadoop_path(child._text)
+        return child
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -30,15 +36,21 @@ class Location:
         names = (entry.getPath().getName() for entry in self._store.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def folders_holding(self, name: str) -> list[str]:
+        """The sorted subfolders that have an entry called ``name``."""
+        found = self._store.globStatus((self / f"*/{name}")._path)
+        return sorted(entry.getPath().getParent().getName() for entry in found)
+
     def make_folder(self) -> None:
-        """Create the folder and its parents unless they exist."""
-        self._store.mkdirs(self._path)
+        """Create the folder and its parents, unless something is there already."""
+        if not self.exists():
+            self._store.mkdirs(self._path)
 
     def touch(self) -> None:
-        """Create an empty marker file."""
+        """Create an empty marker file, unless it exists."""
         self._store.createNewFile(self._path)
 
-    def move_to(self, target: "Location") -> None:
+    def move_to(self, target: Self) -> None:
         """Rename to a path that is still free, inside an existing folder."""
         if target.exists() or not self._store.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")

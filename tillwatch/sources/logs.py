@@ -1,7 +1,6 @@
-"""Partitioned message logs: a Kafka topic, or a folder of Parquet files that behaves like one.
+"""Partitioned message logs: a Kafka topic, or a folder of Parquet files with the same columns.
 
-Both kinds are read with the columns of :data:`tillwatch.schemas.MESSAGE`, so every job runs on
-either.
+Both kinds are read as :data:`tillwatch.schemas.MESSAGE`, so every job runs on either.
 """
 
 from collections.abc import Mapping
@@ -11,9 +10,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillwatch.schemas import LONG, MESSAGE, record
-from tillwatch.sources.files import Location, require_name
+from tillwatch.sources.files import Location
+from tillwatch.sources.loads import Load
 from tillwatch.sources.snapshot import stream_files
 
 PAYMENT_LOG_PARTITIONS = 12
@@ -26,10 +27,11 @@ class MessageLog(Protocol):
     def stream(self, checkpoint: str) -> DataFrame:
         """The messages, for the consumer that keeps its progress in ``checkpoint``."""
 
-    def append(self, messages: DataFrame, load_id: str, sequence: str | None = None) -> None:
-        """Add ``msg_key`` and ``msg_value``, each key's in one partition.
+    def append(self, messages: DataFrame, load: Load, sequence: str | None = None) -> bool:
+        """Add ``msg_key`` and ``msg_value``, each key's in one partition. False for a repeat.
 
-        If ``sequence`` names a unique integer column, a key's messages are stored in its order.
+        Further columns travel along as headers. If ``sequence`` names a unique integer among them,
+        a key's messages are stored in its order.
         """
 
 
@@ -47,13 +49,14 @@ class FolderLog:
     partitions: int = PAYMENT_LOG_PARTITIONS
     from_latest: bool = False
 
-    def read(self) -> DataFrame:
-        """All messages so far."""
-        return self.spark.read.schema(MESSAGE).parquet(self._created(), recursiveFileLookup=True)
+    def read(self, **headers: DataType) -> DataFrame:
+        """All messages so far, with the headers that are asked for."""
+        reader = self.spark.read.schema(record(MESSAGE, **headers))
+        return reader.parquet(str(self._folder()), recursiveFileLookup=True)
 
     def stream(self, checkpoint: str) -> DataFrame:
         """The messages as they arrive; a backlog comes as one batch."""
-        messages = stream_files(self.spark, self._created(), MESSAGE)
+        messages = stream_files(self.spark, str(self._folder()), MESSAGE)
         if not self.from_latest:
             return messages
         skipped = F.col("skipped_until")
@@ -63,29 +66,24 @@ class FolderLog:
             .select(*MESSAGE.names)
         )
 
-    def append(self, messages: DataFrame, load_id: str, sequence: str | None = None) -> None:
-        """Add a segment, unless the log already has one from ``load_id``."""
-        root = Location(self.spark, self._created())
-        ends = {
-            load: int(end)
-            for _, end, load in (
-                name.split("-", 2) for name in root.names() if name.startswith("segment-")
-            )
-        }
-        if require_name(load_id) in ends:
-            return
+    def append(self, messages: DataFrame, load: Load, sequence: str | None = None) -> bool:
+        """Add the segment ``segment-<next offset>-<load>``, unless the load has one already."""
+        root = self._folder()
+        segments = [name.split("-", 2) for name in root.names() if name.startswith("segment-")]
+        if any(name == str(load) for *_, name in segments):
+            return False
         if sequence:
             place = F.col(sequence).cast("long") - messages.select(F.min(sequence)).scalar()
         else:
             place = F.monotonically_increasing_id()
         partition = F.coalesce(F.crc32("msg_key"), F.lit(0)) % self.partitions
-        placed = messages.select(
-            F.current_timestamp().alias("log_time"),
-            partition.alias("log_partition"),
-            (place + max(ends.values(), default=0)).alias("log_offset"),
-            "msg_key",
-            "msg_value",
-            partition.alias("partition"),
+        placed = messages.withColumns(
+            {
+                "log_time": F.current_timestamp(),
+                "log_partition": partition,
+                "log_offset": place + max((int(end) for _, end, _ in segments), default=0),
+                "partition": partition,
+            }
         )
         written, incoming = Observation(), root / f"_incoming-{uuid4().hex}"
         (
@@ -94,16 +92,16 @@ class FolderLog:
             .write.partitionBy("partition")
             .parquet(str(incoming))
         )
-        if written.get["last"] is None:
-            incoming.discard()
+        if incoming.names():
+            incoming.move_to(root / f"segment-{written.get['last'] + 1:019d}-{load}")
         else:
-            incoming.move_to(root / f"segment-{written.get['last'] + 1:019d}-{load_id}")
+            incoming.discard()
+        return True
 
-    def _created(self) -> str:
+    def _folder(self) -> Location:
         root = Location(self.spark, self.path)
-        if not root.exists():
-            root.make_folder()
-        return self.path
+        root.make_folder()
+        return root
 
     def _starting_offsets(self, checkpoint: str) -> DataFrame:
         """The end of each partition when the consumer first started, kept in its checkpoint."""
@@ -131,33 +129,51 @@ class KafkaLog:
     from_latest: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def consumer_options(self) -> dict[str, str]:
+        """The connector's options for reading. The starting offsets matter only on first start."""
+        start = "latest" if self.from_latest else "earliest"
+        return {"subscribe": self.topic, "startingOffsets": start, **self._connection()}
+
     def stream(self, checkpoint: str) -> DataFrame:
         """The messages as they arrive. The connector itself keeps its offsets in the checkpoint."""
-        records = (
-            self.spark.readStream.format("kafka")
-            .options(**self._connection(), subscribe=self.topic)
-            .option("startingOffsets", "latest" if self.from_latest else "earliest")
-            .load()
-        )
-        return records.select(
-            F.col("timestamp").alias("log_time"),
-            F.col("partition").cast("long").alias("log_partition"),
-            F.col("offset").alias("log_offset"),
-            F.col("key").alias("msg_key"),
-            F.col("value").alias("msg_value"),
-        )
+        return from_kafka(self.spark.readStream.load(format="kafka", **self.consumer_options()))
 
-    def append(self, messages: DataFrame, load_id: str, sequence: str | None = None) -> None:
+    def append(self, messages: DataFrame, load: Load, sequence: str | None = None) -> bool:
         """Produce the messages. A broker orders by arrival, so an ordered key has one producer."""
         if sequence:
             messages = messages.repartition("msg_key").sortWithinPartitions(sequence)
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.save(format="kafka", mode="append", topic=self.topic, **self._connection())
+        writer = to_kafka(messages).write
+        writer.save(format="kafka", mode="append", topic=self.topic, **self._connection())
+        return True
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
 
+def from_kafka(records: DataFrame) -> DataFrame:
+    """The rows of the Kafka source as messages."""
+    return records.select(
+        F.col("timestamp").alias("log_time"),
+        F.col("partition").cast("long").alias("log_partition"),
+        F.col("offset").alias("log_offset"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+    )
+
+
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as rows for the Kafka sink, with their further columns as text headers."""
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in messages.drop(*MESSAGE.names).columns
+    ]
+    return messages.select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        F.array(*headers).cast("array<struct<key: string, value: binary>>").alias("headers"),
+    )
+
+
 def open_log(
     spark: SparkSession, address: str, partitions: int, from_latest: bool = False
 ) -> MessageLog:

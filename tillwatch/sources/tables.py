@@ -1,11 +1,10 @@
-"""Partitioned Parquet tables that take each load exactly once.
+"""Plain partitioned Parquet tables that take each load exactly once.
 
-A load is first written in full to a hidden folder of the table, then published, then marked as
-applied. Publishing can be repeated, so whoever writes next finishes a load that was stopped
-halfway, and a load whose id is marked is skipped. A table has one writer at a time.
+A load is written in full to a hidden folder, then published, then noted as applied. Publishing
+can be repeated, so the next write finishes a load that was stopped halfway. A table has one writer
+at a time, and its storage must rename folders atomically.
 """
 
-from collections.abc import Callable, Collection
 from typing import ClassVar
 from uuid import uuid4
 
@@ -14,143 +13,182 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.clock import utc_day
-from tillwatch.operators.ranking import keep_latest
 from tillwatch.schemas import DATE, MESSAGE, STRING, record
-from tillwatch.sources.files import Location, require_name
-from tillwatch.sources.workspace import cached
+from tillwatch.sources.files import Location
+from tillwatch.sources.loads import Load
+
+# Marks a partition that holds files of several loads. Rewriting the partition takes it away.
+_FRAGMENTED = "_FRAGMENTED"
+
+_COMPACTION = "table-compaction"
 
 
 class Table:
-    """Subclasses declare the layout: ``schema``, whose last column partitions, and ``order``."""
+    """An append-only table.
+
+    Subclasses declare the ``schema``, whose last column partitions, and the ``order`` within files.
+    """
 
     schema: ClassVar[StructType]
-    order: ClassVar[tuple[str, ...]] = ()
+    order: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        """Open the table, creating it if it is absent."""
-        self.spark, self.path = spark, str(path)
-        self.partition = self.schema.names[-1]
-        self._root = Location(spark, path)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        """Open the table, creating it if it is absent. It writes only below ``folder/data``."""
+        self.spark, self.partition = spark, self.schema.names[-1]
+        self._root = Location(spark, folder) / "data"
         self._root.make_folder()
 
+    @property
+    def path(self) -> str:
+        """The Parquet dataset, for other tools to read."""
+        return str(self._root)
+
     def partition_value(self) -> Column:
         """The partition that a row belongs to."""
         raise NotImplementedError
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows of the same key to one. An append-only table has no key."""
-        return rows
-
-    def scan(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows as stored, of all partitions or of the given ones."""
-        rows = self._read(self.path)
-        return rows if partitions is None else rows.where(rows[self.partition].isin(*partitions))
+    def scan(self) -> DataFrame:
+        """The rows as they lie in the files."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows as they stand once all loads are folded together."""
-        return self.fold(self.scan(partitions))
+    def read(self) -> DataFrame:
+        """The content of the table."""
+        return self.scan()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
-        writer = self._writer(self._spread(self._placed(rows)))
+        writer = self._writer(self._in_ranges(self._as_stored(rows)))
         writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows`` as new files, at a cost that depends on them alone. Readers fold them."""
-        self._load("append", load_id, lambda: self._placed(rows))
-
-    def merge(self, rows: DataFrame, load_id: str) -> None:
-        """Fold ``rows`` into the stored ones, rewriting only the partitions they belong to."""
-        with cached(rows):
-            placed = self._placed(rows)
-
-            def folded() -> DataFrame:
-                touched = [row[0] for row in placed.select(self.partition).distinct().collect()]
-                return self.fold(self.scan(touched).unionByName(placed))
-
-            self._load("rewrite", load_id, folded)
+    def append(self, rows: DataFrame, load: Load) -> bool:
+        """Add ``rows`` as new files, at a cost that depends on them alone. False for a repeat."""
+        self.recover()
+        if load.number <= self._last_applied(load.source):
+            return False
+        self._commit(self._for_appending(self._as_stored(rows)), load)
+        return True
 
-    def compact(self, partitions: Collection | None = None) -> None:
-        """Rewrite partitions as folded, sorted files. What readers see stays the same."""
-        self._load("rewrite", f"compaction-{uuid4().hex}", lambda: self.read(partitions))
+    def compact(self) -> None:
+        """Rewrite the partitions that several loads have added to. The content stays the same."""
+        self.recover()
+        if (fragmented := self._fragmented()) is not None:
+            rows = self._in_ranges(self._as_stored(self.scan().where(fragmented)))
+            self._commit(rows, Load(_COMPACTION, self._last_applied(_COMPACTION) + 1))
 
     def recover(self) -> None:
         """Finish a load that was written in full but not, or only partly, published."""
-        for name in (self._root / "_ready").names():
-            kind, _, load_id = name.partition("-")
-            if not self._mark(load_id).exists():
-                self._publish(kind, load_id)
-
-    def _load(self, kind: str, load_id: str, rows: Callable[[], DataFrame]) -> None:
-        self.recover()
-        if self._mark(require_name(load_id)).exists():
-            return
-        draft, ready = self._root / f"_draft-{uuid4().hex}", self._ready(kind, load_id)
-        self._writer(self._spread(rows().select(*self.schema.names))).parquet(str(draft))
-        (self._root / "_ready").make_folder()
-        draft.move_to(ready)
-        self._publish(kind, load_id)
-        ready.discard()
-
-    def _publish(self, kind: str, load_id: str) -> None:
-        ready = self._ready(kind, load_id)
-        for partition in ready.names():
-            source, target = ready / partition, self._root / partition
-            if not target.exists():
-                source.move_to(target)
-            elif kind == "append":
-                for file in source.names():
-                    (source / file).move_to(target / file)
-        if kind == "rewrite" and ready.names():
-            writer = self._writer(self._read(str(ready)))
+        for load in map(Load.parse, (self._root / "_staged").names()):
+            if load.number > self._last_applied(load.source):
+                self._publish(load)
+
+    def _commit(self, rows: DataFrame, load: Load) -> None:
+        draft, staged = self._root / f"_staged/_{uuid4().hex}", self._root / f"_staged/{load}"
+        self._writer(rows).parquet(str(draft))
+        draft.move_to(staged)
+        self._publish(load)
+        staged.discard()
+
+    def _publish(self, load: Load) -> None:
+        staged = self._root / f"_staged/{load}"
+        if load.source == _COMPACTION:
+            writer = self._writer(self.spark.read.schema(self.schema).parquet(str(staged)))
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        self._mark(load_id).touch()
-
-    def _ready(self, kind: str, load_id: str) -> Location:
-        return self._root / f"_ready/{kind}-{load_id}"
-
-    def _mark(self, load_id: str) -> Location:
-        return self._root / f"_applied/{load_id}"
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
+        else:
+            for partition in staged.names():
+                _move_files(staged / partition, self._root / partition)
+        self._note_applied(load)
+
+    def _last_applied(self, source: str) -> int:
+        return max(map(int, (self._root / f"_applied/{source}").names()), default=-1)
+
+    def _note_applied(self, load: Load) -> None:
+        """Each source has one empty file, named after the number of its last load."""
+        notes = self._root / f"_applied/{load.source}"
+        if earlier := notes.names():
+            (notes / earlier[0]).move_to(notes / str(load.number))
+        else:
+            (notes / str(load.number)).touch()
+
+    def _fragmented(self) -> Column | None:
+        """A filter for the marked partitions, or None if there are none."""
+        values = [name.partition("=")[2] for name in self._root.folders_holding(_FRAGMENTED)]
+        return F.col(self.partition).cast("string").isin(values) if values else None
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, self.partition_value()).to(self.schema)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Balanced tasks of few partitions each, however large one partition or key is."""
-        if self.order:
-            return rows.repartitionByRange(self.partition, *self.order)
+    def _for_appending(self, rows: DataFrame) -> DataFrame:
+        """Few files per partition; adaptive execution splits a large one."""
         return rows.hint("rebalance", self.partition)
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Balanced files that do not overlap, so that a lookup opens few of them."""
+        return rows.repartitionByRange(self.partition, *self.order)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         ordered = rows.sortWithinPartitions(self.partition, *self.order)
         return ordered.write.partitionBy(self.partition)
 
 
-class UserTable(Table):
-    """One row per ``user_id``, the one with the greatest ``version``, in buckets by its hash."""
+class KeyedTable(Table):
+    """A table with one row per key, where a load updates the rows that are there.
+
+    Every load is folded in itself before it is written. Readers therefore fold only the partitions
+    that several loads have added to, and only until :meth:`compact` rewrites those.
+    """
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Reduce the rows of each key to one, in a way that can be done in stages."""
+        raise NotImplementedError
+
+    def read(self) -> DataFrame:
+        rows = self.scan()
+        if (fragmented := self._fragmented()) is None:
+            return rows
+        return rows.where(~fragmented).unionByName(self.fold(rows.where(fragmented)))
+
+    def merge(self, rows: DataFrame, load: Load) -> None:
+        """Fold ``rows`` into the stored files. Partitions that no load added to are not touched."""
+        self.append(rows, load)
+        self.compact()
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return self.fold(super()._as_stored(rows)).select(*self.schema.names)
+
+    def _for_appending(self, rows: DataFrame) -> DataFrame:
+        """Folding has already spread the rows evenly."""
+        return rows
+
+
+class UserTable(KeyedTable):
+    """One row per ``user_id``, in buckets by its hash."""
 
     order = ("user_id",)
-    version: ClassVar[tuple[str, ...]]
-    buckets: ClassVar[int] = 8
+    buckets: ClassVar[int] = 4
 
     def partition_value(self) -> Column:
         return F.pmod(F.hash("user_id"), F.lit(self.buckets))
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, ["user_id"], self.version)
-
 
 class Quarantine(Table):
     """Messages that could not be decoded, with their original bytes, by day of arrival."""
 
     schema = record(MESSAGE, cause=STRING, log_date=DATE)
+    order = ("log_partition", "log_offset")
 
     def partition_value(self) -> Column:
         return utc_day("log_time")
 
-    def set_aside(self, decoded: DataFrame, load_id: str) -> None:
-        """Keep those of the decoded messages that have a ``cause``."""
-        self.append(decoded.where(F.col("cause").isNotNull()), load_id)
+
+def rejected(decoded: DataFrame) -> DataFrame:
+    """Those of the decoded messages that belong in a :class:`Quarantine`."""
+    return decoded.where(F.col("cause").isNotNull()).select(*MESSAGE.names, "cause")
+
+
+def _move_files(source: Location, partition: Location) -> None:
+    if not partition.exists():
+        source.move_to(partition)
+        return
+    (partition / _FRAGMENTED).touch()
+    for name in source.names():
+        (source / name).move_to(partition / name)

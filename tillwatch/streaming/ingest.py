@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.plans.ledger.payments import PaymentTable
-from tillwatch.plans.ledger.rollup import RollupTable, hourly_totals
+from tillwatch.plans.ledger.rollup import RollupTable, as_partials
 from tillwatch.plans.risk.alerts import AlertTable, stamped
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.payment_messages import Registry, decode_payments, readable_payments
-from tillwatch.sources.tables import Quarantine
+from tillwatch.sources.tables import Quarantine, rejected
+from tillwatch.sources.workspace import cached
 from tillwatch.streaming.running import Batch, Run
 
 
@@ -20,31 +21,32 @@ def start_payment_ingest(
     quarantine: Quarantine,
     run: Run,
     rollup: RollupTable | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Upsert every readable message, and add it to ``rollup`` if given. Quarantine the rest."""
 
     def store(batch: Batch) -> None:
-        payments = readable_payments(batch.rows)
-        quarantine.set_aside(batch.rows, batch.load_id)
-        batch.upsert(table, payments)
-        if rollup:
-            batch.upsert(rollup, hourly_totals(payments))
+        with cached(batch.rows) as decoded:
+            batch.store(quarantine, rejected(decoded))
+            batch.store(table, readable_payments(decoded))
+            if rollup:
+                batch.store(rollup, as_partials(readable_payments(decoded)))
 
-    return [run.each_batch(decode_payments(source.stream(run.checkpoint), registry), store)]
+    return run.each_batch(decode_payments(source.stream(run.checkpoint), registry), store)
 
 
-def start_rollup(payments: DataFrame, rollup: RollupTable, run: Run) -> list[StreamingQuery]:
+def start_rollup(payments: DataFrame, rollup: RollupTable, run: Run) -> StreamingQuery:
     """Add each batch's hourly totals to the rollup, once. Earlier payments are not read again."""
-    return [run.each_batch(payments, lambda batch: batch.upsert(rollup, hourly_totals(batch.rows)))]
+    return run.each_batch(as_partials(payments), lambda batch: batch.store(rollup, batch.rows))
 
 
 def start_alert_ingest(
     source: MessageLog, table: AlertTable, quarantine: Quarantine, run: Run
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append every good alert message with the time of storing. Quarantine the rest."""
 
     def store(batch: Batch) -> None:
-        quarantine.set_aside(batch.rows, batch.load_id)
-        table.append(stamped(readable_alerts(batch.rows)), batch.load_id)
+        with cached(batch.rows) as decoded:
+            batch.store(quarantine, rejected(decoded))
+            batch.store(table, stamped(readable_alerts(decoded)))
 
-    return [run.each_batch(decode_alerts(source.stream(run.checkpoint)), store)]
+    return run.each_batch(decode_alerts(source.stream(run.checkpoint)), store)

@@ -1,26 +1,49 @@
-"""How streaming jobs are started and awaited, and how their batches reach a table once."""
+"""How streaming jobs are started and awaited, and how their batches reach a table or log once."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.session import unless_set
+from tillwatch.sources.loads import Load
+from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.tables import Table
-from tillwatch.sources.workspace import cached
+
+# State in RocksDB spills to disk, where Spark's default store keeps all of it on the heap.
+DISK_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. ``load_id`` stays the same when Spark repeats it after a failure."""
+    """One micro-batch. ``load`` stays the same when Spark repeats it after a failure."""
 
     rows: DataFrame
-    load_id: str
-    merges: bool
+    load: Load
+    compacts: bool
+
+    def store(self, table: Table, rows: DataFrame) -> None:
+        """Add ``rows`` to ``table``, unless an earlier attempt at this batch has."""
+        if not table.append(rows, self.load):
+            self._read_to_end()
+        if self.compacts:
+            table.compact()
+
+    def publish(self, log: MessageLog, messages: DataFrame) -> None:
+        """Add ``messages`` to ``log``, unless an earlier attempt at this batch has."""
+        if not log.append(messages, self.load):
+            self._read_to_end()
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` part of a keyed table: as new files, or now and then by rewriting it."""
-        (table.merge if self.merges else table.append)(rows, self.load_id)
+    def _read_to_end(self) -> None:
+        """Spark commits the state of a batch only as its rows are read."""
+        self.rows.write.save(format="noop", mode="append")
 
 
 @dataclass(frozen=True)
@@ -28,42 +51,39 @@ class Run:
     """Where a job keeps its progress, and how it is paced.
 
     With ``until_caught_up`` the job stops after the input that is there when it starts; otherwise
-    it goes on without end, pausing for ``interval`` between batches. Every ``merge_every``-th
-    batch rewrites the partitions it upserts into, which folds the files of the batches before.
+    it goes on without end, starting a batch every ``interval``. Its tables are compacted every
+    ``compact_every`` batches. ``small_state`` keeps the state in memory, which is faster.
     """
 
     checkpoint: str
     until_caught_up: bool = False
     interval: str = "0 seconds"
-    merge_every: int = 1000
+    compact_every: int = 500
+    small_state: bool = False
 
-    def part(self, name: str) -> "Run":
+    def part(self, name: str) -> Self:
         """The same settings with a checkpoint of its own, for one of several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def each_batch(
         self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Start a query that passes each batch, computed once, to ``handle``."""
+        """Start a query that passes each batch to ``handle``."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(rows):
-                # Spark fails a stateful batch that is not read in full, as a repeated one may be.
-                if rows.count():
-                    handle(Batch(rows, f"{query_id}-{number}", number % self.merge_every == 0))
+            handle(Batch(rows, Load(query_id, number), (number + 1) % self.compact_every == 0))
 
-        return self._writer(stream).outputMode(output_mode).foreachBatch(on_batch).start()
+        return self._start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
 
     def into_files(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Start a query that appends to a Parquet folder; Spark makes this exactly-once."""
-        return self._writer(stream).start(str(path), format="parquet")
+        return self._start(stream, stream.writeStream.format("parquet").option("path", str(path)))
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", str(self.checkpoint))
-        if self.until_caught_up:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=self.interval)
+    def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        pace = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
+        with unless_set(stream.sparkSession, {} if self.small_state else DISK_STATE_SETTINGS):
+            return writer.trigger(**pace).start(checkpointLocation=str(self.checkpoint))
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
