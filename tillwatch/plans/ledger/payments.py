@@ -16,8 +16,9 @@ from tillwatch.schemas import (
     TIMESTAMP,
     record,
 )
+from tillwatch.sources.loads import Load
 from tillwatch.sources.payment_messages import Registry, decode_payments, readable_payments
-from tillwatch.sources.tables import Quarantine, Table
+from tillwatch.sources.tables import KeyedTable, Quarantine, rejected
 from tillwatch.sources.workspace import cached
 
 
@@ -45,7 +46,7 @@ def conformance(inserts: DataFrame) -> DataFrame:
     )
 
 
-class PaymentTable(Table):
+class PaymentTable(KeyedTable):
     """One row per payment, by day.
 
     A row records where it came from: ``insert_seq`` for a bulk load, a log position for a message.
@@ -80,7 +81,7 @@ def origin() -> Column:
 
 def load_inserts(inserts: DataFrame, table: PaymentTable) -> None:
     """Rebuild the table from raw inserts. A rerun leaves the same table."""
-    table.replace(current(conform(inserts)))
+    table.replace(conform(inserts))
 
 
 def merge_backlog(
@@ -88,9 +89,9 @@ def merge_backlog(
     registry: Registry,
     table: PaymentTable,
     quarantine: Quarantine,
-    load_id: str,
+    load: Load,
 ) -> None:
     """Merge log messages into the table. Days without messages are neither read nor written."""
     with cached(decode_payments(messages, registry)) as decoded:
-        quarantine.set_aside(decoded, load_id)
-        table.merge(readable_payments(decoded), load_id)
+        quarantine.append(rejected(decoded), load)
+        table.merge(readable_payments(decoded), load)

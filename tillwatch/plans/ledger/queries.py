@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.plans.inputs import all_payments, current_payments, registry
 from tillwatch.plans.ledger import payments, reconciliation, rollup
 from tillwatch.schemas import MERCHANT_HOUR, PAYMENT
+from tillwatch.sources.loads import Load
 from tillwatch.sources.snapshot import read_table
 from tillwatch.sources.tables import Quarantine
 from tillwatch.sources.workspace import materialize, new_folder
@@ -33,7 +34,7 @@ def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         registry(spark, data_dir),
         table,
         Quarantine(spark, f"{folder}/quarantine"),
-        load_id="backlog",
+        Load("backlog"),
     )
     return table.scan().select(*PAYMENT.names, "event_time", payments.origin().alias("outcome"))
 
@@ -45,7 +46,7 @@ def merchant_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_rollup(spark: SparkSession, data_dir: str) -> rollup.RollupTable:
     table = rollup.RollupTable(spark, new_folder(spark, "rollup"))
-    table.replace(rollup.fold_partials(read_table(spark, data_dir, "merchant_partials")))
+    table.replace(read_table(spark, data_dir, "merchant_partials"))
     return table
 
 
@@ -58,7 +59,7 @@ def rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rollup, add the payments to it once, and show how many each hour gained."""
     table = _stored_rollup(spark, data_dir)
     load = materialize(rollup.hourly_totals(all_payments(spark, data_dir)), "rollup-load")
-    table.merge(load, load_id="payments")
+    table.merge(load, Load("payments"))
     added = load.select(*rollup.ROLLUP_KEY, F.col("transaction_count").alias("added_count"))
     stored = table.scan().select(*MERCHANT_HOUR.names)
     return stored.join(added, list(rollup.ROLLUP_KEY), "left").fillna({"added_count": 0})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import utc_day, utc_hour
 from tillwatch.functions.money import money_sum
 from tillwatch.schemas import BINARY, DATE, LONG, MERCHANT_HOUR, STRING, TIMESTAMP, record
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import KeyedTable, Table
 
 ROLLUP_KEY = ("merchant_id", "hour_start")
 
@@ -14,11 +14,19 @@ ROLLUP_KEY = ("merchant_id", "hour_start")
 REACH_SKETCH_BITS = 12
 
 
+def as_partials(payments: DataFrame) -> DataFrame:
+    """Each payment as a partial total of its merchant and hour."""
+    return payments.select(
+        "merchant_id",
+        utc_hour("event_time").alias("hour_start"),
+        F.col("amount").alias("total_amount"),
+        F.lit(1).alias("transaction_count"),
+    )
+
+
 def hourly_totals(payments: DataFrame) -> DataFrame:
     """Amount and number of the given rows; pass current payments to leave out repeats."""
-    return payments.groupBy("merchant_id", utc_hour("event_time").alias("hour_start")).agg(
-        money_sum("amount").alias("total_amount"), F.count("*").alias("transaction_count")
-    )
+    return fold_partials(as_partials(payments))
 
 
 def fold_partials(partials: DataFrame, *also_by: str) -> DataFrame:
@@ -29,7 +37,7 @@ def fold_partials(partials: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-class RollupTable(Table):
+class RollupTable(KeyedTable):
     """The stored rollup. Loads add to the totals that are there."""
 
     schema = record(MERCHANT_HOUR, hour_date=DATE)

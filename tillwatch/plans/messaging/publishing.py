@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillwatch.schemas import PAYMENT_AVRO_FILE
 from tillwatch.sources.alert_messages import encode_alerts
+from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.payment_messages import encode_payments
 
@@ -16,17 +17,17 @@ CURRENT_SCHEMA_ID = 12
 def send_payments(
     inserts: DataFrame,
     log: MessageLog,
-    load_id: str,
+    load: Load,
     schema_file: str | Path = PAYMENT_AVRO_FILE,
     schema_id: int = CURRENT_SCHEMA_ID,
 ) -> None:
     """Publish every row; a user's messages share a partition and keep their order of insertion."""
     schema_json = Path(schema_file).read_text(encoding="utf-8")
-    log.append(encode_payments(inserts, schema_json, schema_id), load_id, sequence="insert_seq")
+    messages = encode_payments(inserts, schema_json, schema_id)
+    log.append(messages.select("msg_key", "msg_value", "insert_seq"), load, sequence="insert_seq")
 
 
-def send_alerts(alerts: DataFrame, log: MessageLog, load_id: str) -> DataFrame:
-    """Publish every alert under its user's key, and return the alerts with their messages."""
+def send_alerts(alerts: DataFrame, log: MessageLog, load: Load) -> None:
+    """Publish every stored alert under its user's key, with headers that identify its row."""
     messages = encode_alerts(alerts)
-    log.append(messages, load_id)
-    return messages
+    log.append(messages.select("msg_key", "msg_value", "window_start", "calculated_at"), load)

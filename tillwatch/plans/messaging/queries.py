@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.plans.inputs import registry
 from tillwatch.plans.messaging import health, publishing
-from tillwatch.schemas import ALERT, PAYMENT
+from tillwatch.schemas import ALERT, LONG, PAYMENT, TIMESTAMP
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
+from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import ALERT_LOG_PARTITIONS, PAYMENT_LOG_PARTITIONS, FolderLog
 from tillwatch.sources.payment_messages import decode_payments, readable_payments
 from tillwatch.sources.snapshot import read_table
-from tillwatch.sources.tables import Quarantine
+from tillwatch.sources.tables import Quarantine, rejected
 from tillwatch.sources.workspace import new_folder
 
 _PLACE = ("log_partition", "log_offset")
@@ -22,7 +23,7 @@ def _decoded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantined(decoded: DataFrame) -> DataFrame:
     quarantine = Quarantine(decoded.sparkSession, new_folder(decoded.sparkSession, "quarantine"))
-    quarantine.set_aside(decoded, load_id="backlog")
+    quarantine.append(rejected(decoded), Load("backlog"))
     value_bytes = F.length("msg_value").cast("long").alias("value_bytes")
     return quarantine.read().select(*_PLACE, "cause", value_bytes)
 
@@ -51,13 +52,10 @@ def alert_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all inserts to a new payment log and list the messages as they were written."""
-    inserts = read_table(spark, data_dir, "payments")
     log = FolderLog(spark, new_folder(spark, "payment-log"), PAYMENT_LOG_PARTITIONS)
-    publishing.send_payments(inserts, log, load_id="backfill")
-    # In a new log, an offset is the distance of a row's sequence number from the first.
-    insert_seq = F.col("log_offset") + inserts.select(F.min("insert_seq")).scalar()
-    return log.read().select(
-        insert_seq.alias("insert_seq"),
+    publishing.send_payments(read_table(spark, data_dir, "payments"), log, Load("backfill"))
+    return log.read(insert_seq=LONG).select(
+        "insert_seq",
         F.col("msg_key").cast("string"),
         F.lower(F.hex("msg_value")).alias("value_hex"),
         *_PLACE,
@@ -67,8 +65,8 @@ def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored alerts to a new alert log and list the message made of each."""
     log = FolderLog(spark, new_folder(spark, "alert-log"), ALERT_LOG_PARTITIONS)
-    sent = publishing.send_alerts(read_table(spark, data_dir, "stored_alerts"), log, "refill")
-    return sent.select(
+    publishing.send_alerts(read_table(spark, data_dir, "stored_alerts"), log, Load("refill"))
+    return log.read(window_start=TIMESTAMP, calculated_at=TIMESTAMP).select(
         F.col("msg_key").cast("string"),
         "window_start",
         "calculated_at",

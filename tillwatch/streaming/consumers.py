@@ -24,7 +24,7 @@ def run_consumers(
 ) -> None:
     """Run all consumers, each from its own checkpoint, until they end. Safe to call again."""
     queries = [
-        *start_payment_ingest(
+        start_payment_ingest(
             payment_log,
             registry,
             warehouse.payments,
@@ -43,11 +43,11 @@ def run_consumers(
     ]
     if run.until_caught_up:
         # The alert consumer would otherwise stop before this run's alerts are in the log.
-        wait_for(queries)
-    queries += start_alert_ingest(
+        wait_for(*queries)
+    alert_ingest = start_alert_ingest(
         alert_log, warehouse.alerts, warehouse.unstored_alerts, run.part("alert-ingest")
     )
-    wait_for(queries)
+    wait_for(*queries, alert_ingest)
 
 
 def stored_by_hour(warehouse: Warehouse) -> DataFrame:

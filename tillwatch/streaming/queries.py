@@ -58,7 +58,7 @@ def risk_alert_stream(
     source = FolderLog(spark, table_path(data_dir, "payment_topic"))
     sink, quarantine = _alert_log(spark, folder), Quarantine(spark, f"{folder}/quarantine")
     schemas = registry(spark, data_dir)
-    wait_for(scoring.start_scoring(source, schemas, sink, quarantine, run, thresholds))
+    wait_for(*scoring.start_scoring(source, schemas, sink, quarantine, run, thresholds))
     return _published(sink)
 
 

@@ -29,6 +29,7 @@ class DistinctPayments(Table):
     """Payment records without their redeliveries."""
 
     schema = record(PAYMENT, event_date=DATE)
+    order = ("timestamp_ms",)
 
     def partition_value(self) -> Column:
         return utc_day(whole_second("timestamp_ms"))
@@ -36,7 +37,7 @@ class DistinctPayments(Table):
 
 def start_payment_dedup(
     payments: DataFrame, table: DistinctPayments, run: Run, horizon: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each conformed record once. One that differs in any field is a correction and stays.
 
     By default every record is remembered, so copies are caught however far apart they arrive. A
@@ -46,4 +47,4 @@ def start_payment_dedup(
     if horizon:
         records = records.withWatermark("event_time", horizon)
     new = first_sightings(records)
-    return [run.each_batch(new, lambda batch: table.append(batch.rows, batch.load_id), "update")]
+    return run.each_batch(new, lambda batch: batch.store(table, batch.rows), "update")

@@ -7,12 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.clock import utc_day
 from tillwatch.plans.monitoring.api import completed, window_counts, with_rate
 from tillwatch.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import KeyedTable
 from tillwatch.streaming.repeats import first_sightings
 from tillwatch.streaming.running import Batch, Run
 
 
-class RequestWindows(Table):
+class RequestWindows(KeyedTable):
     """Requests per sliding minute, path and status. Loads add to the counts that are there."""
 
     schema = record(window_end=TIMESTAMP, path=STRING, status_code=INT, requests=LONG, day=DATE)
@@ -29,11 +29,11 @@ class RequestWindows(Table):
         return with_rate(self.read().drop("day"))
 
 
-def start_request_rate(log: DataFrame, table: RequestWindows, run: Run) -> list[StreamingQuery]:
+def start_request_rate(log: DataFrame, table: RequestWindows, run: Run) -> StreamingQuery:
     """Count each request once. Windows never close, so a late request still corrects its own."""
     requests = completed(log).select("request_id", "requested_at", "path", "status_code")
 
     def store(batch: Batch) -> None:
-        batch.upsert(table, window_counts(batch.rows))
+        batch.store(table, window_counts(batch.rows))
 
-    return [run.each_batch(first_sightings(requests), store, "update")]
+    return run.each_batch(first_sightings(requests), store, "update")

@@ -1,6 +1,6 @@
 """How streaming jobs are started and awaited, and how their batches reach a table or log once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -86,7 +86,7 @@ class Run:
             return writer.trigger(**pace).start(checkpointLocation=str(self.checkpoint))
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
+def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
     try:

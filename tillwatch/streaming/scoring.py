@@ -14,7 +14,7 @@ from tillwatch.plans.risk.windows import WINDOW_MINUTES, payment_measures, with_
 from tillwatch.sources.alert_messages import encode_alerts
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.payment_messages import Registry, decode_payments, readable_payments
-from tillwatch.sources.tables import Quarantine
+from tillwatch.sources.tables import Quarantine, rejected
 from tillwatch.streaming.running import Batch, Run
 
 # A window closes when the newest event is this far past its end. Later rows for it are ignored.
@@ -79,20 +79,20 @@ def start_scoring(
     decoded = decode_payments(source.stream(run.checkpoint), registry)
 
     def publish(batch: Batch) -> None:
-        sink.append(encode_alerts(alerts_of(batch.rows, thresholds)), batch.load_id)
+        batch.publish(sink, encode_alerts(alerts_of(batch.rows, thresholds)).select('msg_key', 'msg_value'))
 
     def set_aside(batch: Batch) -> None:
-        quarantine.append(batch.rows, batch.load_id)
+        batch.store(quarantine, batch.rows)
 
     closed = closed_device_windows(readable_payments(decoded), delay)
     return Scoring(
         run.part("alerts").each_batch(closed, publish),
-        run.part("rejects").each_batch(decoded.where(F.col("cause").isNotNull()), set_aside),
+        run.part("rejects").each_batch(rejected(decoded), set_aside),
     )
 
 
 def start_window_totals(
     payments: DataFrame, path: str, run: Run, delay: str = ALLOWED_DELAY
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append :func:`closed_window_totals` to a folder. A written window is never revised."""
-    return [run.into_files(closed_window_totals(payments, delay), path)]
+    return run.into_files(closed_window_totals(payments, delay), path)

@@ -44,9 +44,9 @@ def notices(alerts: DataFrame) -> DataFrame:
     )
 
 
-def start_notices(alerts: DataFrame, path: str, run: Run) -> list[StreamingQuery]:
+def start_notices(alerts: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append :func:`notices` to a folder."""
-    return [run.into_files(notices(alerts), path)]
+    return run.into_files(notices(alerts), path)
 
 
 def _fold_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

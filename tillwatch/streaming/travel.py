@@ -23,7 +23,9 @@ class LastPositions(UserTable):
     """Where and when each user last paid."""
 
     schema = record(POSITION, bucket=INT)
-    version = _ORDER
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return keep_latest(rows, ["user_id"], _ORDER)
 
 
 class HopTable(Table):
@@ -39,6 +41,7 @@ class HopTable(Table):
         velocity_kmh=DOUBLE,
         event_date=DATE,
     )
+    order = ("user_id", "event_time")
 
     def partition_value(self) -> Column:
         return utc_day("event_time")
@@ -70,7 +73,7 @@ def impossible_hops(positions: DataFrame) -> DataFrame:
 
 def start_travel_watch(
     payments: DataFrame, hops: HopTable, positions: LastPositions, run: Run
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each impossible hop once. Batches must come in order of ``timestamp_ms``.
 
     The last positions are kept in a table and not in keyed state, which would pass all payments of
@@ -83,7 +86,7 @@ def start_travel_watch(
         before = positions.fold(positions.scan().join(moved, "user_id", "left_semi"))
         trail = batch.rows.unionByName(before, allowMissingColumns=True)
         with cached(before):
-            hops.append(impossible_hops(trail).where(F.col("bucket").isNull()), batch.load_id)
-        batch.upsert(positions, moved)
+            batch.store(hops, impossible_hops(trail).where(F.col("bucket").isNull()))
+        batch.store(positions, moved)
 
-    return [run.each_batch(payments.select(*POSITION.names), follow)]
+    return run.each_batch(payments.select(*POSITION.names), follow)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.schemas import ALERT_RECENCY, DOUBLE, INT, LONG, STORED_ALERT, record
 from tillwatch.sources.tables import UserTable
-from tillwatch.streaming.running import Batch, Run
+from tillwatch.streaming.running import Run
 
 
 class UserRiskTable(UserTable):
@@ -27,11 +27,7 @@ class UserRiskTable(UserTable):
         )
 
 
-def start_user_risk(alerts: DataFrame, table: UserRiskTable, run: Run) -> list[StreamingQuery]:
+def start_user_risk(alerts: DataFrame, table: UserRiskTable, run: Run) -> StreamingQuery:
     """Upsert one row for each user of a batch. The order of the alerts does not matter."""
     summaries = alerts.withColumns({"alert_rows": F.lit(1), "peak_score": F.col("risk_score")})
-
-    def store(batch: Batch) -> None:
-        batch.upsert(table, table.fold(batch.rows))
-
-    return [run.each_batch(summaries, store)]
+    return run.each_batch(summaries, lambda batch: batch.store(table, batch.rows))

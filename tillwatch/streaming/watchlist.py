@@ -9,7 +9,7 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import keep_latest
 from tillwatch.plans.casework.profiles import WATCH_SECONDS, paid_after_alert
 from tillwatch.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import KeyedTable, Table
 from tillwatch.sources.workspace import cached
 from tillwatch.streaming.running import Batch, Run
 
@@ -27,10 +27,11 @@ class Timeline(Table):
         return utc_day("event_time")
 
 
-class WatchedPayments(Table):
+class WatchedPayments(KeyedTable):
     """The matched payments. More alerts only raise the findings, so the greatest are the newest."""
 
     schema = record(_PAYMENT, _FINDINGS, day=DATE)
+    order = ("insert_seq",)
 
     def partition_value(self) -> Column:
         return utc_day("event_time")
@@ -41,7 +42,7 @@ class WatchedPayments(Table):
 
 def start_watchlist(
     payments: DataFrame, alerts: DataFrame, matches: WatchedPayments, timeline: Timeline, run: Run
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep one row for each payment that has a matching alert, whichever side arrives first.
 
     A stream-stream join would emit every pair of a busy user's payments and alerts, and summing
@@ -58,10 +59,10 @@ def start_watchlist(
     )
 
     def match(batch: Batch) -> None:
-        timeline.append(batch.rows, batch.load_id)
-        batch.upsert(matches, _rematched(batch.rows, _around(batch.rows, timeline)))
+        batch.store(timeline, batch.rows)
+        batch.store(matches, _rematched(batch.rows, _around(batch.rows, timeline)))
 
-    return [run.each_batch(both, match)]
+    return run.each_batch(both, match)
 
 
 def _around(new: DataFrame, timeline: Timeline) -> DataFrame:
@@ -69,7 +70,7 @@ def _around(new: DataFrame, timeline: Timeline) -> DataFrame:
     hour = F.col("hour")
     near = new.select(F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")).distinct()
     dated = near.withColumn("day", utc_day(period_start(hour, WATCH_SECONDS))).collect()
-    return timeline.scan({row.day for row in dated}).where(hour.isin([row.hour for row in dated]))
+    return timeline.scan().where(F.col("day").isin([row.day for row in dated])).where(hour.isin([row.hour for row in dated]))
 
 
 def _rematched(new: DataFrame, known: DataFrame) -> DataFrame:
