@@ -12,12 +12,12 @@ MICROS = 1_000_000
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero."""
+    """The floor of an integer division, also below zero."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def ceil_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds up."""
+    """The ceiling of an integer division."""
     return floor_div(value + (divisor - 1), divisor)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup_join
-from tillwatch.sources.workspace import Scratch, materialize
+from tillwatch.sources.workspace import Save, materialize, scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,10 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downhill = edges.where(node != neighbour).select(
         F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour")
     )
-    with Scratch(edges.sparkSession, "components") as scratch:
-        downhill = scratch.save(downhill.distinct())
+    with scratch(edges.sparkSession) as save:
+        downhill = save(downhill.distinct())
         while not _only_stars(downhill):
-            downhill = scratch.save(_small_star(_large_star(downhill)))
+            downhill = save(_small_star(_large_star(downhill)))
         members = downhill.select(node, neighbour.alias("component"))
         centres = members.select(F.col("component").alias("node"), "component").distinct()
         return materialize(members.unionByName(centres), "components")
@@ -83,35 +83,30 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     previous length through nodes with exactly two neighbours. An edge continues in only one way
     through such a node, so no length has more shortcuts than there are edges.
     """
-    with Scratch(edges.sparkSession, "distances") as scratch:
-        walks, extendable = _save_counting(scratch, _single_edge_walks(edges), F.col("in_chain"))
+    with scratch(edges.sparkSession) as save:
+        walks, extendable = _save_counting(save, _single_edge_walks(edges), F.col("in_chain"))
         routes = [walks]
-        best = sources.distinct().select(
-            "node",
-            F.struct(F.lit(0).cast("long").alias("distance"), F.col("node").alias("source")).alias(
-                "label"
-            ),
-            F.lit(True).alias("improved"),
-        )
-        best, improved = _save_counting(scratch, best, F.col("improved"))
+        own = F.struct(F.lit(0).cast("long").alias("distance"), F.col("node").alias("source"))
+        best = sources.distinct().select("node", own.alias("label"), F.lit(True).alias("improved"))
+        best, improved = _save_counting(save, best, F.col("improved"))
         while improved:
             if extendable:
-                walks, extendable = _save_counting(scratch, _doubled(walks), F.col("in_chain"))
+                walks, extendable = _save_counting(save, _doubled(walks), F.col("in_chain"))
                 routes.append(walks)
             relaxed = _relaxed(best, reduce(DataFrame.unionByName, routes))
-            best, improved = _save_counting(scratch, relaxed, F.col("improved"))
+            best, improved = _save_counting(save, relaxed, F.col("improved"))
         return materialize(best.select("node", "label.*"), "distances")
 
 
-def _save_counting(scratch: Scratch, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def _save_counting(save: Save, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Save ``rows`` and count those that meet ``condition`` in the same pass."""
     observation = Observation()
-    saved = scratch.save(rows.observe(observation, F.count_if(condition).alias("rows")))
+    saved = save(rows.observe(observation, F.count_if(condition).alias("rows")))
     return saved, observation.get["rows"]
 
 
 def _single_edge_walks(edges: DataFrame) -> DataFrame:
-    """A walk goes ``node``, ``second``, ..., ``last_but_one``, ``target``, over ``length`` edges."""
+    """A walk of ``length`` edges goes ``node``, ``second``, ..., ``last_but_one``, ``target``."""
     directed = _both_ways(edges.where(F.col("node") != F.col("neighbour"))).distinct()
     degrees = directed.groupBy("node").agg((F.count("*") == 2).alias("in_chain"))
     return lookup_join(directed, degrees, ["node"]).select(

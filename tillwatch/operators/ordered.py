@@ -3,6 +3,8 @@
 A plain window sorts all rows of a key in one task. Here a large key is cut into consecutive
 slices that are sorted independently, and each slice learns what came before it from a table with
 one row per slice. Where the cuts fall affects only the balance of the work, never the result.
+
+Keys are not null; wrap nullable ones in a struct. Without keys, the order is global.
 """
 
 import json
@@ -11,10 +13,11 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators.measures import Measure, greatest, started
+from tillwatch.operators.ranking import hash_first
 
 SAMPLES_PER_SLICE = 20
 SLICES_PER_PARTITION = 4
@@ -58,19 +61,27 @@ def sampled_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def _cuts_passed(position: list[Column], cuts: list[tuple[int, ...]]) -> Column:
-    """Binary search: how many of the sorted ``cuts`` lie at or before ``position``."""
+    """Binary search: how many of the sorted ``cuts`` lie at or before ``position``.
+
+    The cuts are a single constant and the search a single loop, so the plan stays small however
+    many of them a large cluster needs.
+    """
     names = [f"part{index}" for index in range(len(position))]
     element = ", ".join(f"{name}: bigint" for name in names)
     as_json = json.dumps([dict(zip(names, cut)) for cut in cuts])
     table = F.from_json(F.lit(as_json), f"array<struct<{element}>>")
-    own = F.struct(*(part.alias(name) for part, name in zip(position, names)))
+    strides = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def search(own: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.try_element_at(table, further) <= own, further).otherwise(passed)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(table, further) <= own, further).otherwise(passed)
+        return F.aggregate(strides, F.lit(0), advance)
 
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    # As the element of an array, the position is computed once and not at every step.
+    parts = F.struct(*(part.alias(name) for part, name in zip(position, names)))
+    return F.transform(F.array(parts), search)[0]
 
 
 def with_running(
@@ -79,42 +90,14 @@ def with_running(
     order: Sequence[str],
     slicing: Slicing,
     measures: Mapping[str, Measure],
-    *,
-    include_own: bool = True,
 ) -> DataFrame:
-    """Add each measure over the key's rows up to this one; null where there are none.
-
-    Keys are not null (wrap nullable ones in a struct). Without keys the order is global.
-    """
-    groups = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", slicing.number)
-    slices_before = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        sliced.where(slicing.is_split)
-        .groupBy(*groups)
-        .agg(*started(measures))
-        .select(
-            *groups,
-            *(
-                measure.merge(F.col(name)).over(slices_before).alias(f"_carried_{name}")
-                for name, measure in measures.items()
-            ),
-        )
-    )
-    rows_before = (
-        Window.partitionBy(*groups)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    )
-    return sliced.join(carried, groups, "left").select(
-        *rows.columns,
-        *(
-            measure.combine(F.col(f"_carried_{name}"), measure.start.over(rows_before)).alias(name)
-            for name, measure in measures.items()
-        ),
-    )
+    """Add each measure over the key's rows up to and including this one."""
+    so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = [
+        measure.combine(F.col("_carried")[name], measure.start.over(so_far)).alias(name)
+        for name, measure in measures.items()
+    ]
+    return _with_carried(rows, keys, slicing, measures).select(*rows.columns, *running)
 
 
 def with_previous(
@@ -125,8 +108,32 @@ def with_previous(
     values: Sequence[str] = (),
 ) -> DataFrame:
     """Add the struct ``previous``: ``order`` and ``values`` of the key's row before this one."""
-    latest = {"previous": greatest(F.struct(*order, *values))}
-    return with_running(rows, keys, order, slicing, latest, include_own=False)
+    own = F.struct(*order, *values)
+    previous = F.coalesce(F.lag(own).over(_within_slice(keys, order)), "_carried.last")
+    return _with_carried(rows, keys, slicing, {"last": greatest(own)}).select(
+        *rows.columns, previous.alias("previous")
+    )
+
+
+def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*hash_first(*keys, "_slice")).orderBy(*order)
+
+
+def _with_carried(
+    rows: DataFrame, keys: Sequence[str], slicing: Slicing, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Add ``_slice`` and the struct ``_carried``: the measures over the key's earlier slices."""
+    groups = [*keys, "_slice"]
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    figures = [part.merge(F.col(name)).over(earlier).alias(name) for name, part in measures.items()]
+    sliced = rows.withColumn("_slice", slicing.number)
+    carried = (
+        sliced.where(slicing.is_split)
+        .groupBy(*groups)
+        .agg(*started(measures))
+        .select(*groups, F.struct(*figures).alias("_carried"))
+    )
+    return sliced.join(carried, groups, "left")
 
 
 def as_of_join(

@@ -6,8 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same groups as ``keys``, for windows and aggregations that Spark runs by sorting.
+
+    The sort decides on the first eight bytes of the first key where it can, and fetches whole rows
+    where it cannot. Ids with a common prefix always tie there, their hashes almost never.
+    """
+    return [F.hash(*keys), *keys]
+
+
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column], limit: int, rank: str
 ) -> DataFrame:
     """Keep each key's first ``limit`` rows in ``order``, numbered from 1 in the column ``rank``.
 
@@ -20,4 +29,5 @@ def top_per_key(
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``version``; null counts as the oldest."""
-    return top_per_key(rows, keys, [F.desc(name) for name in version], 1, "_place").drop("_place")
+    newest_first = [F.desc(name) for name in version]
+    return top_per_key(rows, hash_first(*keys), newest_first, 1, "_place").drop("_place")

@@ -1,11 +1,14 @@
 """Exact aggregates, distinct counts included, over a span that slides along integer time.
 
-Copying every event into every span that holds it would multiply the shuffle by the length of the
-span. But the contents of a span change only when an event enters or leaves, so the aggregates
-are computed once per change, and hold for the *run* of ticks up to the next one.
+Time is counted in *ticks*, such as minutes or seconds. Copying every event into every span that
+holds it would multiply the shuffle by the length of the span, so the events are reduced to one row
+per tick and a window frame slides over those.
 
-No task depends on how busy a key is. Events are first reduced to one row per tick, with map-side
-combining, and time is cut into *stretches* of a few dozen spans that are handled independently.
+No task depends on how busy a key is. The reduction combines on the map side, and time is cut into
+*stretches* of a few dozen spans, so a task sorts at most one row per tick of a stretch for a key.
+
+A distinct count does not add up over ticks, but its changes do: a value is *gained* at a sighting
+with no other in the span before, and *lost* one span after a sighting with no other in between.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,54 +18,72 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import floor_div
 from tillwatch.operators.measures import Measure, merged, started
+from tillwatch.operators.ranking import hash_first
 
 # An event within one span of the end of its stretch is needed by the next as well: 1 in 24 is.
 SPANS_PER_STRETCH = 24
 
-# Spark rescans a sliding frame whenever it moves, which is cheap only up to about this length.
-SHORT_SPAN = 32
-
 
-def trailing_runs(
+def trailing_at_events(
     events: DataFrame,
     keys: Sequence[str],
     tick: Column,
     span: int,
     measures: Mapping[str, Measure],
-    distinct: str | None = None,
+    distinct: str,
 ) -> DataFrame:
-    """Aggregate each key's events over the ticks ``t - span + 1`` to ``t``, for every ``t``.
+    """Aggregate each key's events over the ``span`` ticks up to every tick that has an event.
 
-    Returns the keys, ``first_tick``, ``last_tick`` and the measures that hold for every ``t`` from
-    the one to the other. With ``distinct``, ``distinct_values`` counts the non-null values of that
-    column. Empty spans are left out, and every tick that has an event starts a run.
+    Returns the keys, ``tick``, the measures and ``distinct_values``, the number of non-null values
+    in the column ``distinct``.
     """
-    length = span * SPANS_PER_STRETCH
-    groups = [*keys, "_stretch"]
     own = F.col("_tick")
-    placed = events.withColumn("_tick", tick).withColumn(
-        "_stretch", F.explode(F.sequence(floor_div(own, length), floor_div(own + span - 1, length)))
+    in_order = Window.partitionBy(*hash_first(*keys, "_stretch")).orderBy(own)
+    in_span = in_order.rangeBetween(1 - span, 0)
+    before_span = in_order.rangeBetween(Window.unboundedPreceding, -span)
+    lost = F.coalesce(F.sum("_lost").over(before_span), F.lit(0))
+    figures = _ticks(events, keys, tick, span, measures, distinct).select(
+        *keys,
+        "_stretch",
+        own.alias("tick"),
+        *(part.merge(F.col(name)).over(in_span).alias(name) for name, part in measures.items()),
+        (F.sum("_gained").over(in_order) - lost).alias("distinct_values"),
     )
-    if distinct:
-        ticks = _ticks_with_turnover(placed, groups, span, measures, distinct)
-    else:
-        ticks = placed.groupBy(*groups, "_tick").agg(*started(measures))
+    return figures.where(F.col("_stretch") == _stretch(F.col("tick"), span)).drop("_stretch")
+
+
+def trailing_runs(
+    events: DataFrame,
+    keys: Sequence[str],
+    tick: Column,
+    span: int,
+    measures: Mapping[str, Measure],
+    distinct: str | None = None,
+) -> DataFrame:
+    """Aggregate each key's events over the ``span`` ticks up to every tick, with an event or not.
 
-    enters = F.col("_enters")
+    The contents of the span change only when an event enters or leaves it, and stay the same for
+    the *run* of ticks in between. Returns one row per run that is not empty: the keys,
+    ``first_tick``, ``last_tick``, the measures and, if asked for, ``distinct_values``.
+    """
+    groups, enters = [*keys, "_stretch"], F.col("_enters")
     changes = (
-        ticks.repartition(*groups)
+        _ticks(events, keys, tick, span, measures, distinct)
+        .repartition(*groups)
         .withColumn("_enters", F.explode(F.lit([True, False])))
-        .withColumn("_at", F.when(enters, own).otherwise(own + span))
-        .withColumn("_block", floor_div(F.col("_at"), span))
+        .withColumn("_at", F.col("_tick") + F.when(enters, 0).otherwise(span))
     )
-    long_span = span > SHORT_SPAN
-    in_order = Window.partitionBy(*groups).orderBy(*(["_block"] if long_span else []), "_at")
-    over_span = _over_two_blocks if long_span else _over_sliding_frame
-    figures = {name: over_span(measure, name, groups, span) for name, measure in measures.items()}
+    in_order = Window.partitionBy(*hash_first(*groups)).orderBy("_at")
+    in_span = in_order.rangeBetween(1 - span, 0)
+    figures = {
+        name: measure.merge(F.when(enters, F.col(name))).over(in_span)
+        for name, measure in measures.items()
+    }
     if distinct:
         turnover = F.when(enters, F.col("_gained")).otherwise(-F.col("_lost"))
         figures["distinct_values"] = F.sum(turnover).over(in_order)
 
+    length = span * SPANS_PER_STRETCH
     stretch_start = F.col("_stretch") * length
     runs = changes.select(
         *keys,
@@ -75,44 +96,37 @@ def trailing_runs(
     return runs.where(lasting & (F.col("_held") > 0)).drop("_held")
 
 
-def _ticks_with_turnover(
-    placed: DataFrame, groups: list[str], span: int, measures: Mapping[str, Measure], value: str
+def _stretch(tick: Column, span: int) -> Column:
+    return floor_div(tick, span * SPANS_PER_STRETCH)
+
+
+def _ticks(
+    events: DataFrame,
+    keys: Sequence[str],
+    tick: Column,
+    span: int,
+    measures: Mapping[str, Measure],
+    distinct: str | None,
 ) -> DataFrame:
-    """One row per tick, with the values gained when it enters the span and lost when it leaves."""
-    tick = F.col("_tick")
-    sightings = Window.partitionBy(*groups, value).orderBy(tick)
+    """One row per key, stretch and tick, with the distinct values ``_gained`` and ``_lost``."""
+    groups, own = [*keys, "_stretch"], F.col("_tick")
+    stretches = F.sequence(_stretch(own, span), _stretch(own + span - 1, span))
+    placed = events.withColumn("_tick", tick).withColumn("_stretch", F.explode(stretches))
+    if not distinct:
+        return placed.groupBy(*groups, own).agg(*started(measures))
 
     def alone_for(gap: Column) -> Column:
-        return F.col(value).isNotNull() & (gap.isNull() | (gap >= span))
+        return F.col(distinct).isNotNull() & (gap.isNull() | (gap >= span))
 
+    sightings = Window.partitionBy(*hash_first(*groups, distinct)).orderBy(own)
     return (
-        placed.groupBy(*groups, value, tick)
+        placed.groupBy(*groups, distinct, own)
         .agg(*started(measures))
-        .withColumns({"_last": F.lag(tick).over(sightings), "_next": F.lead(tick).over(sightings)})
-        .groupBy(*groups, tick)
+        .withColumns({"_last": F.lag(own).over(sightings), "_next": F.lead(own).over(sightings)})
+        .groupBy(*groups, own)
         .agg(
             *merged(measures),
-            F.count_if(alone_for(tick - F.col("_last"))).alias("_gained"),
-            F.count_if(alone_for(F.col("_next") - tick)).alias("_lost"),
+            F.count_if(alone_for(own - F.col("_last"))).alias("_gained"),
+            F.count_if(alone_for(F.col("_next") - own)).alias("_lost"),
         )
     )
-
-
-def _over_sliding_frame(measure: Measure, name: str, groups: list[str], span: int) -> Column:
-    frame = Window.partitionBy(*groups).orderBy("_at").rangeBetween(1 - span, 0)
-    return measure.merge(F.when(F.col("_enters"), F.col(name))).over(frame)
-
-
-def _over_two_blocks(measure: Measure, name: str, groups: list[str], span: int) -> Column:
-    """Constant work per change, however long the span.
-
-    Within a block of one span's length, the span holds exactly the ticks that have entered so far
-    and those that have yet to leave. Both are running aggregates, one forwards and one backwards.
-    """
-    enters, part = F.col("_enters"), F.col(name)
-    block = Window.partitionBy(*groups, "_block")
-    later = block.orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
-    return measure.combine(
-        measure.merge(F.when(enters, part)).over(block.orderBy("_at")),
-        measure.merge(F.when(~enters, part)).over(later),
-    )

@@ -10,7 +10,7 @@ from tillwatch.functions.clock import MICROS, MINUTE, epoch_micros, seconds_befo
 from tillwatch.plans.audit.history import user_history
 from tillwatch.plans.serving.requests import Limit
 from tillwatch.schemas import AUDIT_ROW
-from tillwatch.sources.files import Location, require_name
+from tillwatch.sources.files import Location, require_name, write_dataset
 
 ARCHIVE_MINUTES = Limit(default=60, highest=1440)
 
@@ -54,7 +54,8 @@ class ArchiveFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         """Open the folder, creating it if it is absent."""
         self.spark, self.path = spark, str(path)
-        Location(spark, path).make_folder()
+        self._folder = Location(spark, path)
+        self._folder.make_folder()
 
     def read(self, dataset: str | None = None) -> DataFrame:
         """All archives, or the one at ``dataset``. Columns match by name; absent ones are null."""
@@ -69,8 +70,9 @@ class ArchiveFolder:
     def write(self, name: str, rows: DataFrame) -> str:
         """Store the audit columns that ``rows`` has, replacing only the archive of that name."""
         present = [column for column in AUDIT_ROW.names if column in rows.columns]
-        rows.select(*present).write.parquet(self._dataset(name), mode="overwrite")
-        return self._dataset(name)
+        dataset = f"{require_name(name)}.parquet"
+        write_dataset(rows.select(*present).write, self._folder, dataset)
+        return str(self._folder / dataset)
 
     def add_recent(
         self, payments: DataFrame, as_of: datetime, minutes: int | None = None
@@ -84,8 +86,5 @@ class ArchiveFolder:
 
     def add_starter(self) -> None:
         """Write a few sample rows, unless they are there already."""
-        rows = self.spark.sql(_STARTER_ROWS).toDF(*AUDIT_ROW.names)
-        rows.write.parquet(self._dataset("starter"), mode="ignore")
-
-    def _dataset(self, name: str) -> str:
-        return f"{self.path}/{require_name(name)}.parquet"
+        if not (self._folder / "starter.parquet").exists():
+            self.write("starter", self.spark.sql(_STARTER_ROWS).toDF(*AUDIT_ROW.names))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_hour
 from tillwatch.functions.money import money_sum
+from tillwatch.operators.ranking import hash_first
 from tillwatch.plans.audit.archives import LATER_COLUMNS
 from tillwatch.schemas import AUDIT_ROW
+from tillwatch.sources.files import Location, write_dataset
 
 # Archives have no transaction id; these columns identify a payment in them.
 ENTRY = ("user_id", "merchant_id", "amount", "event_time")
@@ -15,7 +17,7 @@ ENTRY = ("user_id", "merchant_id", "amount", "event_time")
 def without_copies(archived: DataFrame) -> DataFrame:
     """One row per entry, each column filled from whichever copy has it."""
     return (
-        archived.groupBy(*ENTRY)
+        archived.groupBy(*hash_first(*ENTRY))
         .agg(
             *(F.max(name).alias(name) for name in LATER_COLUMNS),
             F.count("*").alias("copies"),
@@ -25,11 +27,14 @@ def without_copies(archived: DataFrame) -> DataFrame:
     )
 
 
-def write_merged(archived: DataFrame, path: str) -> DataFrame:
-    """Write :func:`without_copies` as one archive, replacing an earlier one, and return it."""
-    merged = without_copies(archived)
-    merged.write.parquet(path, mode="overwrite")
-    return archived.sparkSession.read.schema(merged.schema).parquet(path)
+def write_merged(archived: DataFrame, folder: str) -> DataFrame:
+    """Write :func:`without_copies` to ``folder/merged.parquet`` and return it. Reruns replace it.
+
+    The folder should not be that of the archives, whose audits would count it as one more of them.
+    """
+    spark, merged, name = archived.sparkSession, without_copies(archived), "merged.parquet"
+    write_dataset(merged.write, Location(spark, folder), name)
+    return spark.read.schema(merged.schema).parquet(f"{folder}/{name}")
 
 
 def coverage(payments: DataFrame, archived: DataFrame) -> DataFrame:

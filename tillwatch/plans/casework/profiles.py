@@ -8,7 +8,7 @@ from tillwatch.functions.money import money_sum
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.measures import greatest
 from tillwatch.operators.ordered import as_of_join
-from tillwatch.operators.trailing import trailing_runs
+from tillwatch.operators.trailing import trailing_at_events
 
 # How long after an alert a payment still counts as made despite it.
 WATCH_SECONDS = HOUR
@@ -32,8 +32,12 @@ def overview(payments: DataFrame, alerts: DataFrame, archived: DataFrame) -> Dat
         .groupBy("user_id")
         .agg(F.count("*").alias("archived_rows"), F.min("event_time").alias("first_archived_at"))
     )
-    counted = ["payment_count", "total_amount", "merchants", "devices", "alert_windows", "archived_rows"]
-    return paid.join(alerted, "user_id", "full").join(on_file, "user_id", "full").fillna(0, counted)
+    return (
+        paid.join(alerted, "user_id", "full")
+        .join(on_file, "user_id", "full")
+        .fillna(0, ["payment_count", "total_amount", "merchants", "devices"])
+        .fillna(0, ["alert_windows", "archived_rows"])
+    )
 
 
 def with_known_alert(payments: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -68,11 +72,11 @@ def paid_after_alert(payments: DataFrame, alerts: DataFrame) -> DataFrame:
     }
     second = ceil_div(F.unix_micros("event_time"), MICROS)
     watched = (
-        trailing_runs(timeline, ["user_id"], second, WATCH_SECONDS, measures, "window_start")
+        trailing_at_events(timeline, ["user_id"], second, WATCH_SECONDS, measures, "window_start")
         .where(F.col("distinct_values") > 0)
         .select(
             "user_id",
-            F.timestamp_seconds("first_tick").alias("event_time"),
+            F.timestamp_seconds("tick").alias("event_time"),
             F.col("distinct_values").alias("alert_windows"),
             *measures,
         )

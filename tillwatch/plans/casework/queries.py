@@ -42,7 +42,7 @@ def risk_at_payment_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with the newest alert that its user had at that moment."""
     payments = all_payments(spark, data_dir).select("insert_seq", *PAYMENT_KEY)
     known = profiles.with_known_alert(payments, read_table(spark, data_dir, "stored_alerts"))
-    # Versions of a payment get the same alert. Dropping them last lets the join sample a plain scan.
+    # A payment's versions get the same alert. Merging them last lets the join sample a plain scan.
     return current(known).drop("transaction_id")
 
 

@@ -62,7 +62,7 @@ def load_by_reason(alerts: DataFrame) -> DataFrame:
 
 
 def daily_queue(alerts: DataFrame, length: int = 50) -> DataFrame:
-    """Each day's worst users by peak score, then windows. A rescored window counts as last stored."""
+    """Each day's worst users by peak score, then windows. A window counts as last stored."""
     last_stored = F.max(F.struct("calculated_at", "risk_score"))["risk_score"]
     user_days = (
         alerts.groupBy("user_id", "window_start")

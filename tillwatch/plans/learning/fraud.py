@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,16 +12,19 @@ from tillwatch.functions import risk
 from tillwatch.functions.clock import instant
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.operators.joins import lookup_join
-from tillwatch.plans.learning.signals import SIGNALS, payment_signals
+from tillwatch.plans.learning.signals import SIGNALS, stored_signals
+from tillwatch.plans.ledger.payments import current
 from tillwatch.plans.risk.verdicts import with_verdict
 from tillwatch.plans.risk.windows import with_trailing_measures
-from tillwatch.schemas import DOUBLE, STRING, record
-from tillwatch.sources.workspace import cached, materialize
+from tillwatch.sources.workspace import cached
 
 # Half of this times the sum of the squared weights is added to the mean loss.
 RIDGE_PENALTY = 0.001
 
-RULE_WEIGHT = record(term=STRING, weight=DOUBLE)
+# Each step of the classifier's training is a pass over all examples; later ones gain nothing.
+TRAINING_STEPS = 30
+
+_RULE_WEIGHT = pa.schema({"term": pa.string(), "weight": pa.float64()})
 
 
 def fraud_probabilities(payments: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:
@@ -30,37 +34,39 @@ def fraud_probabilities(payments: DataFrame, labels: DataFrame, cutoff: datetime
     is kept out of the training. Until both verdicts have been seen, all payments get the smoothed
     share of fraud.
     """
-    signals = materialize(payment_signals(payments), "signals")
+    signals = stored_signals(payments)
     is_new = F.col("event_time") >= instant(cutoff)
     new = signals.where(is_new)
     decided = with_verdict(signals.where(~is_new), labels)
-    known = lookup_join(decided, new.select("transaction_id").distinct(), ["transaction_id"], "anti")
+    scored_ids = new.select("transaction_id").distinct()
+    known = lookup_join(decided, scored_ids, ["transaction_id"], "anti")
 
     # The squares let the model find both ends of a scale suspicious, such as tiny and huge amounts.
     features = [F.col(name) ** power for name in SIGNALS for power in (1, 2)]
     with cached(_examples(known, features, F.lit(1))) as examples:
         fraud, honest = _class_sizes(examples)
         if fraud and honest:
-            probability = _probability(_fit(examples, standardization=True, tol=1e-4), features)
+            model = _fit(examples, standardization=True, tol=1e-4, maxIter=TRAINING_STEPS)
+            probability = _probability(model, features)
         else:
             probability = F.lit((fraud + 1) / (fraud + honest + 2))
     return new.select("insert_seq", "transaction_id", probability.alias("fraud_probability"))
 
 
 def rule_weights(
-    payments: DataFrame, labels: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    inserts: DataFrame, labels: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """The log odds of fraud that each rule adds, and the ``intercept``.
 
-    Five rules and a verdict combine in only 64 ways, so the model is fitted to their counts. There
-    are no weights unless both verdicts occur.
+    Each current payment among the conformed ``inserts`` that has a verdict is an example. Five
+    rules and a verdict combine in only 64 ways, so the model is fitted to their counts. There are
+    no weights unless both verdicts occur.
     """
     rules = risk.rules(thresholds)
     combinations = (
-        with_verdict(with_trailing_measures(payments), labels)
+        with_trailing_measures(current(with_verdict(inserts, labels)), current(inserts))
         .groupBy("verdict", *(holds.alias(name) for name, holds in rules.items()))
         .agg(F.count("*").alias("payments"))
-        .repartition(1)
     )
     features = [F.col(name).cast("double") for name in rules]
     weights = []
@@ -68,7 +74,8 @@ def rule_weights(
         if all(_class_sizes(examples)):
             model = _fit(examples, standardization=False, tol=1e-9)
             weights = [*zip(rules, model.coefficients.tolist()), ("intercept", model.intercept)]
-    return payments.sparkSession.createDataFrame(weights, RULE_WEIGHT)
+    lines = [{"term": term, "weight": weight} for term, weight in weights]
+    return inserts.sparkSession.createDataFrame(pa.Table.from_pylist(lines, _RULE_WEIGHT))
 
 
 def _examples(decided: DataFrame, features: list[Column], copies: Column) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup_join
-from tillwatch.plans.learning.signals import SIGNALS, payment_signals
-from tillwatch.sources.workspace import materialize
+from tillwatch.plans.learning.signals import SIGNALS, stored_signals
 
 # Every user's habits start from this many payments of the average user.
 PRIOR_PAYMENTS = 50
@@ -21,10 +20,11 @@ def outlier_scores(payments: DataFrame) -> DataFrame:
     themselves, so a shared account does not stand out for being busy. Each user counts once in
     that average, whatever their traffic.
     """
-    signals = materialize(payment_signals(payments), "signals")
+    signals = stored_signals(payments)
     moments = {f"{name}_{power}": F.col(name) ** power for name in SIGNALS for power in (1, 2)}
     habits = signals.groupBy("user_id").agg(
-        F.count("*").alias("payments"), *(F.avg(value).alias(name) for name, value in moments.items())
+        F.count("*").alias("payments"),
+        *(F.avg(value).alias(name) for name, value in moments.items()),
     )
     average_user = habits.agg(*(F.avg(name).alias(name) for name in moments)).fillna(0).first()
     trust = F.col("payments") / (F.col("payments") + PRIOR_PAYMENTS)

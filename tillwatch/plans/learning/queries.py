@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.plans.inputs import current_payments
+from tillwatch.plans.inputs import all_payments, current_payments
 from tillwatch.plans.learning import fraud, outliers, volumes
 from tillwatch.plans.risk.verdicts import with_verdict
 from tillwatch.sources.snapshot import SNAPSHOT_TIME, read_table
@@ -23,7 +23,7 @@ def fraud_classifier(
 def risk_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that each alert rule deserves, going by the verdicts."""
     labels = read_table(spark, data_dir, "fraud_labels")
-    return fraud.rule_weights(current_payments(spark, data_dir), labels)
+    return fraud.rule_weights(all_payments(spark, data_dir), labels)
 
 
 def payment_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import MINUTE, seconds_between
 from tillwatch.operators.joins import lookup_join
 from tillwatch.plans.risk.windows import WINDOW_MINUTES, with_trailing_measures
+from tillwatch.schemas import PAYMENT_KEY
+from tillwatch.sources.workspace import materialize, scratch
 
 SIGNALS = ("size", "spend", "pace", "devices", "spread", "new_device")
 
+_IDENTITY = ("insert_seq", *PAYMENT_KEY)
+_OBSERVED = ("amount", "latitude", "longitude", "device_fingerprint")
+
 
 def payment_signals(payments: DataFrame) -> DataFrame:
     """The :data:`SIGNALS` of each payment. None of them depends on a later payment.
@@ -19,11 +24,8 @@ def payment_signals(payments: DataFrame) -> DataFrame:
     device = ["user_id", "device_fingerprint"]
     first_uses = payments.groupBy(*device).agg(F.min("event_time").alias("first_used_at"))
     device_age = seconds_between("first_used_at", "event_time")
-    return lookup_join(with_trailing_measures(payments), first_uses, device).select(
-        "insert_seq",
-        "transaction_id",
-        "user_id",
-        "event_time",
+    return with_trailing_measures(lookup_join(payments, first_uses, device), payments).select(
+        *_IDENTITY,
         F.log1p(F.abs("amount")).alias("size"),
         F.log1p(F.abs("total_amount")).alias("spend"),
         F.log("transaction_count").alias("pace"),
@@ -31,3 +33,13 @@ def payment_signals(payments: DataFrame) -> DataFrame:
         F.log1p("geo_spread_km").alias("spread"),
         (device_age < WINDOW_MINUTES * MINUTE).cast("double").alias("new_device"),
     )
+
+
+def stored_signals(payments: DataFrame) -> DataFrame:
+    """:func:`payment_signals` as a written table, since a model reads them to learn and to score.
+
+    They in turn read the payments three times, so those are computed once beforehand.
+    """
+    with scratch(payments.sparkSession) as save:
+        needed = save(payments.select(*_IDENTITY, *_OBSERVED))
+        return materialize(payment_signals(needed), "signals")

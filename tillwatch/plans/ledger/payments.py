@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import day_number, utc_day, whole_second
 from tillwatch.functions.identifiers import is_valid_id
-from tillwatch.operators.ranking import keep_latest
+from tillwatch.operators.ranking import hash_first, keep_latest
 from tillwatch.schemas import (
     DATE,
     LOG_POSITION,
@@ -18,7 +18,8 @@ from tillwatch.schemas import (
 )
 from tillwatch.sources.loads import Load
 from tillwatch.sources.payment_messages import Registry, decode_payments, readable_payments
-from tillwatch.sources.tables import KeyedTable, Quarantine, rejected
+from tillwatch.sources.quarantine import Quarantine, rejected, without_spent_bytes
+from tillwatch.sources.tables import KeyedTable
 from tillwatch.sources.workspace import cached
 
 
@@ -63,7 +64,7 @@ class PaymentTable(KeyedTable):
         fields = [name for name in PAYMENT.names if name not in PAYMENT_KEY]
         version = F.struct(*LOG_POSITION.names, "insert_seq", *fields)
         return (
-            rows.groupBy("event_date", *PAYMENT_KEY)
+            rows.groupBy(*hash_first(*PAYMENT_KEY), "event_date")
             .agg(F.max(version).alias("last"), F.max("insert_seq").alias("insert_seq"))
             .withColumns({name: F.col("last")[name] for name in LOG_POSITION.names + fields})
             .select(*self.schema.names)
@@ -92,6 +93,6 @@ def merge_backlog(
     load: Load,
 ) -> None:
     """Merge log messages into the table. Days without messages are neither read nor written."""
-    with cached(decode_payments(messages, registry)) as decoded:
+    with cached(without_spent_bytes(decode_payments(messages, registry))) as decoded:
         quarantine.append(rejected(decoded), load)
         table.merge(readable_payments(decoded), load)

@@ -7,8 +7,8 @@ from tillwatch.plans.inputs import all_payments, current_payments, registry
 from tillwatch.plans.ledger import payments, reconciliation, rollup
 from tillwatch.schemas import MERCHANT_HOUR, PAYMENT
 from tillwatch.sources.loads import Load
+from tillwatch.sources.quarantine import Quarantine
 from tillwatch.sources.snapshot import read_table
-from tillwatch.sources.tables import Quarantine
 from tillwatch.sources.workspace import materialize, new_folder
 
 

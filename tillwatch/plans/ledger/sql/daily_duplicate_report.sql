@@ -2,7 +2,8 @@ WITH versions AS (
     SELECT user_id, event_time,
            (amount, currency, merchant_id, location, latitude, longitude, device_fingerprint,
             timestamp_ms) AS fields,
-           lag(fields) OVER (PARTITION BY user_id, sec, transaction_id ORDER BY insert_seq) AS before
+           lag(fields) OVER (PARTITION BY user_id, sec, transaction_id
+                             ORDER BY insert_seq) AS before
     FROM $conformed_payments
 )
 SELECT event_time::DATE AS event_date, count(*) AS inserted_rows,

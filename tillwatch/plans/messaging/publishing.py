@@ -23,11 +23,10 @@ def send_payments(
 ) -> None:
     """Publish every row; a user's messages share a partition and keep their order of insertion."""
     schema_json = Path(schema_file).read_text(encoding="utf-8")
-    messages = encode_payments(inserts, schema_json, schema_id)
-    log.append(messages.select("msg_key", "msg_value", "insert_seq"), load, sequence="insert_seq")
+    messages = encode_payments(inserts, schema_json, schema_id, "insert_seq")
+    log.append(messages, load, sequence="insert_seq")
 
 
 def send_alerts(alerts: DataFrame, log: MessageLog, load: Load) -> None:
     """Publish every stored alert under its user's key, with headers that identify its row."""
-    messages = encode_alerts(alerts)
-    log.append(messages.select("msg_key", "msg_value", "window_start", "calculated_at"), load)
+    log.append(encode_alerts(alerts, "window_start", "calculated_at"), load)

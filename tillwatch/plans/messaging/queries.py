@@ -10,8 +10,8 @@ from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import ALERT_LOG_PARTITIONS, PAYMENT_LOG_PARTITIONS, FolderLog
 from tillwatch.sources.payment_messages import decode_payments, readable_payments
+from tillwatch.sources.quarantine import Quarantine, rejected
 from tillwatch.sources.snapshot import read_table
-from tillwatch.sources.tables import Quarantine, rejected
 from tillwatch.sources.workspace import new_folder
 
 _PLACE = ("log_partition", "log_offset")

@@ -19,7 +19,8 @@ reading AS (
                CASE kind
                    WHEN 'long' THEN number::VARCHAR
                    WHEN 'string' THEN try(decode(unhex(rest[length(varint) + 1:used])))
-                   ELSE try(unhex(array_to_string(list_reverse(regexp_extract_all(rest[:16], '..')), ''))
+                   ELSE try(unhex(array_to_string(
+                                list_reverse(regexp_extract_all(rest[:16], '..')), ''))
                             ::BIT::DOUBLE::VARCHAR)
                END AS content
         FROM (

@@ -9,5 +9,6 @@ SELECT topic, log_partition, count(*) AS messages,
        last_offset - first_offset + 1 - messages AS missing_offsets,
        messages - count(msg_key) AS null_keys, count(DISTINCT msg_key) AS distinct_keys,
        max(of_key) AS top_key_messages
-FROM (SELECT *, count(msg_key) OVER (PARTITION BY topic, log_partition, msg_key) AS of_key FROM logs)
+FROM (SELECT *, count(msg_key) OVER (PARTITION BY topic, log_partition, msg_key) AS of_key
+      FROM logs)
 GROUP BY topic, log_partition

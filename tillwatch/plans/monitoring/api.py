@@ -52,8 +52,14 @@ def with_rate(windows: DataFrame) -> DataFrame:
     return windows.withColumn("per_second", F.col("requests") / RATE_WINDOW_SECONDS)
 
 
+def rates(log: DataFrame) -> DataFrame:
+    """Requests per second by path and status, over the minute before every ten seconds."""
+    return with_rate(window_counts(each_once(log, "requested_at", "path", "status_code")))
+
+
 def _bucket_counts() -> list[Column]:
-    return [F.count_if(F.col("duration_s") <= bound).alias(name) for name, bound in _BUCKETS.items()]
+    duration = F.col("duration_s")
+    return [F.count_if(duration <= bound).alias(name) for name, bound in _BUCKETS.items()]
 
 
 def histogram(log: DataFrame) -> DataFrame:

@@ -24,7 +24,9 @@ GAUGE_STEP_SECONDS = 10
 TICKS_PER_SLICE = 4096
 
 
-def lag_at_requests(log: DataFrame, payments: DataFrame, route: str = THROUGHPUT_ROUTE) -> DataFrame:
+def lag_at_requests(
+    log: DataFrame, payments: DataFrame, route: str = THROUGHPUT_ROUTE
+) -> DataFrame:
     """The age of the newest payment stored at the time of each successful request to ``route``."""
     requests = (
         log.where((F.col("route") == route) & (F.col("status_code") == 200))
@@ -51,14 +53,19 @@ def merchant_silences(payments: DataFrame, as_of: datetime) -> DataFrame:
         return (
             spans.withColumn("pause", F.greatest("pause", pause))
             .groupBy(*keys)
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("pause").alias("pause"))
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.max("pause").alias("pause"),
+            )
         )
 
     second = F.col("first")
     seconds = (
         payments.select("merchant_id", F.unix_seconds("event_time").alias("first"))
         .distinct()
-        .withColumns({"last": second, "day": floor_div(second, DAY), "pause": F.lit(None).cast("long")})
+        .withColumns({"last": second, "day": floor_div(second, DAY)})
+        .withColumn("pause", F.lit(None).cast("long"))
     )
     return condensed(condensed(seconds, "merchant_id", "day"), "merchant_id").select(
         "merchant_id",
@@ -90,7 +97,9 @@ def gauge_series(
     def too_old_at(time: str, seconds: int) -> Column:
         return floor_div(F.unix_micros(time) + (seconds * MICROS - origin), step) + 1
 
-    def changes(rows: DataFrame, seen: Column, too_old: Column, fading: str, *lasting: str) -> DataFrame:
+    def changes(
+        rows: DataFrame, seen: Column, too_old: Column, fading: str, *lasting: str
+    ) -> DataFrame:
         change = F.col("change")
         return rows.withColumn("change", F.explode(F.lit([1, -1]))).select(
             F.when(change > 0, seen).otherwise(F.greatest(seen, too_old)).alias("id"),
@@ -99,7 +108,9 @@ def gauge_series(
         )
 
     known = payments.groupBy(*PAYMENT_KEY).agg(F.min("inserted_at").alias("known_at"))
-    paid = changes(known, seen_at("known_at"), too_old_at("event_time", MINUTE), last_minute, stored)
+    paid = changes(
+        known, seen_at("known_at"), too_old_at("event_time", MINUTE), last_minute, stored
+    )
     raised = changes(alerts, seen_at("calculated_at"), too_old_at("calculated_at", HOUR), last_hour)
     per_tick = (
         payments.sparkSession.range(ticks)

@@ -14,6 +14,11 @@ def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.counts(read_table(spark, data_dir, "api_requests"))
 
 
+def request_rate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the sliding request rate from the stored log, without the state of the live job."""
+    return api.rates(read_table(spark, data_dir, "api_requests"))
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API's cumulative latency histogram by method and path."""
     return api.histogram(read_table(spark, data_dir, "api_requests"))

@@ -9,6 +9,7 @@ from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.plans.risk.windows import each_window, window_runs
 from tillwatch.schemas import ALERT, DATE, STORED_ALERT, record
 from tillwatch.sources.tables import Table
+from tillwatch.sources.workspace import cached
 
 
 class AlertTable(Table):
@@ -49,4 +50,6 @@ def backfill(
     payments: DataFrame, table: AlertTable, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> None:
     """Rescore ``payments`` and make their alerts the content of ``table``."""
-    table.replace(stamped(risk_alerts(payments, thresholds)))
+    # The table samples its rows before it writes them, which would judge every window twice.
+    with cached(risk_alerts(payments, thresholds)) as alerts:
+        table.replace(stamped(alerts))

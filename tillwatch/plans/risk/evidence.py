@@ -1,19 +1,24 @@
-"""From alerting windows back to the payments inside them."""
+"""From alerting windows back to the payments inside them.
+
+``payments`` are current payments. ``inserts`` are conformed rows with all their versions.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
-from tillwatch.functions.clock import MINUTE, period_start
+from tillwatch.functions.clock import MINUTE, period_number, period_start
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
+from tillwatch.operators.joins import lookup_join
 from tillwatch.plans.ledger.payments import current
 from tillwatch.plans.risk import windows
+from tillwatch.schemas import PAYMENT_KEY
 
 
-def structured_payments(payments: DataFrame) -> DataFrame:
+def structured_payments(inserts: DataFrame) -> DataFrame:
     """Each payment inside a structuring window: how many such windows, the first and the peak."""
-    runs = windows.window_runs(payments, count_devices=False).where(risk.is_structuring())
+    runs = windows.window_runs(current(inserts), count_devices=False).where(risk.is_structuring())
     minutes = (
         windows.each_covered_minute(runs)
         .groupBy("user_id", "minute")
@@ -23,7 +28,8 @@ def structured_payments(payments: DataFrame) -> DataFrame:
             F.max("total_amount").alias("peak_total"),
         )
     )
-    return windows.join_minutes(payments, minutes, "inner").select(
+    # All versions of a payment lie in the same minute, so the few that match are merged last.
+    return current(windows.join_minutes(inserts, minutes, "inner")).select(
         "insert_seq",
         "transaction_id",
         "user_id",
@@ -55,16 +61,33 @@ def merchant_exposure(
     )
 
 
+def _around_repeats(inserts: DataFrame) -> DataFrame:
+    """At least the rows that share a window with a payment that has several versions."""
+    block = F.col("block")
+    placed = inserts.withColumn(
+        "block", period_number("event_time", windows.WINDOW_MINUTES * MINUTE)
+    )
+    nearby = (
+        placed.groupBy(*PAYMENT_KEY, block)
+        .count()
+        .where(F.col("count") > 1)
+        .select("user_id", F.explode(F.sequence(block - 1, block + 1)).alias("block"))
+        .distinct()
+    )
+    return lookup_join(placed, nearby, ["user_id", "block"])
+
+
 def alerts_changed_by_repeats(
-    payments: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    inserts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Windows that alert only with (``raised``) or only without (``hidden``) superseded rows.
 
     Versions of a payment share its second, so both sides have the same runs and can be compared
-    run by run.
+    run by run. A window without a repeat is the same on both, even if only part of it is read.
     """
-    sides = payments.withColumn("side", F.lit("raw")).unionByName(
-        current(payments).withColumn("side", F.lit("current"))
+    concerned = _around_repeats(inserts)
+    sides = concerned.withColumn("side", F.lit("raw")).unionByName(
+        current(concerned).withColumn("side", F.lit("current"))
     )
     figures = {
         "count": F.col("transaction_count"),

@@ -54,7 +54,7 @@ def trailing_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structuring_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that make up each structuring finding, for compliance."""
-    return evidence.structured_payments(current_payments(spark, data_dir))
+    return evidence.structured_payments(all_payments(spark, data_dir))
 
 
 def merchant_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +80,4 @@ def approx_threshold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud caught and missed, and honest payments flagged, by each rule."""
     labels = read_table(spark, data_dir, "fraud_labels")
-    return tuning.backtest(current_payments(spark, data_dir), labels)
+    return tuning.backtest(all_payments(spark, data_dir), labels)

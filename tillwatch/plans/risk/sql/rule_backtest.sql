@@ -1,8 +1,10 @@
 WITH flags AS (
     SELECT insert_seq, verdict, rule_name, bool_or(holds) AS flagged
     FROM (SELECT insert_seq, verdict,
-                 unnest(['amount', 'count', 'devices', 'travel', 'structuring', 'any']) AS rule_name,
-                 unnest([by_amount, by_count, by_devices, by_travel, by_structuring, by_any]) AS holds
+                 unnest(['amount', 'count', 'devices', 'travel', 'structuring', 'any'])
+                     AS rule_name,
+                 unnest([by_amount, by_count, by_devices, by_travel, by_structuring, by_any])
+                     AS holds
           FROM $payment_windows JOIN $verdicts USING (transaction_id))
     GROUP BY ALL
 )

@@ -1,66 +1,83 @@
 """Choosing thresholds and checking the rules against verdicts."""
 
 from collections.abc import Sequence
-from itertools import product
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
+from tillwatch.plans.ledger.payments import current
 from tillwatch.plans.risk import windows
 from tillwatch.plans.risk.verdicts import with_verdict
 
 # Each default threshold with a stricter and a looser neighbour.
-DEFAULT_SWEEP = tuple(
-    Thresholds(*setting) for setting in product((4000, 8000, 16000), (3, 5, 10), (2, 3, 5))
-)
+SWEPT_AMOUNTS = (4000, 8000, 16000)
+SWEPT_COUNTS = (3, 5, 10)
+SWEPT_DEVICES = (2, 3, 5)
 
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
 
 
-def sweep(payments: DataFrame, settings: Sequence[Thresholds] = DEFAULT_SWEEP) -> DataFrame:
-    """Alerts and alerted users under each setting, from one computation of the windows."""
-    names = [f"alerts_{index}" for index in range(len(settings))]
+def sweep(
+    payments: DataFrame,
+    amounts: Sequence[int] = SWEPT_AMOUNTS,
+    counts: Sequence[int] = SWEPT_COUNTS,
+    devices: Sequence[int] = SWEPT_DEVICES,
+) -> DataFrame:
+    """Alerts and alerted users under every combination of thresholds.
+
+    The windows are computed once. Only those that alert under the loosest setting are tried
+    against the others.
+    """
+    grid = {
+        "amount_threshold": ("total_amount", amounts),
+        "count_threshold": ("transaction_count", counts),
+        "device_threshold": ("distinct_devices", devices),
+    }
+
+    def under_each_setting(rows: DataFrame) -> DataFrame:
+        for threshold, (_, values) in grid.items():
+            rows = rows.withColumn(threshold, F.explode(F.lit(sorted(set(values)))))
+        return rows
+
+    fixed = risk.rules()
+    reached = [F.col(measure) >= F.col(threshold) for threshold, (measure, _) in grid.items()]
+    loosest = Thresholds(min(amounts), min(counts), min(devices))
     per_user = (
-        windows.window_runs(payments)
-        .groupBy("user_id")
-        .agg(
-            *(
-                F.sum(F.when(risk.is_alerting(setting), windows.run_length())).alias(name)
-                for name, setting in zip(names, settings)
-            )
-        )
+        under_each_setting(windows.window_runs(payments).where(risk.is_alerting(loosest)))
+        .where(reduce(or_, reached, fixed["travel"] | fixed["structuring"]))
+        .groupBy(*grid, "user_id")
+        .agg(F.sum(windows.run_length()).alias("alerts"))
+    )
+    silent = under_each_setting(payments.sparkSession.range(1).select(F.lit(0).alias("alerts")))
+    return (
+        per_user.unionByName(silent, allowMissingColumns=True)
+        .groupBy(*grid)
+        .agg(F.sum("alerts").alias("alerts"), F.count("user_id").alias("users"))
     )
-    lines = [
-        F.struct(
-            F.lit(setting.amount).alias("amount_threshold"),
-            F.lit(setting.count).alias("count_threshold"),
-            F.lit(setting.devices).alias("device_threshold"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("alerts"),
-            F.count(name).alias("users"),
-        )
-        for name, setting in zip(names, settings)
-    ]
-    return per_user.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def measure_quantiles(
     payments: DataFrame, per_milles: Sequence[int] = (500, 900, 990, 999)
 ) -> DataFrame:
     """Approximate quantiles of the amount, count and devices of all user windows."""
-    measures = {"amount": "total_amount", "count": "transaction_count", "devices": "distinct_devices"}
     fractions = [per_mille / 1000 for per_mille in per_milles]
+
+    def quantiles(measure: str) -> Column:
+        return F.percentile_approx(F.col(measure).cast("double"), fractions, QUANTILE_ACCURACY)
+
     summary = windows.each_window(windows.window_runs(payments)).agg(
         F.count("*").alias("windows"),
-        *(
-            F.percentile_approx(F.col(column).cast("double"), fractions, QUANTILE_ACCURACY).alias(name)
-            for name, column in measures.items()
-        ),
+        quantiles("total_amount").alias("amount"),
+        quantiles("transaction_count").alias("count"),
+        quantiles("distinct_devices").alias("devices"),
     )
     return (
-        summary.unpivot("windows", list(measures), "measure", "estimates")
+        summary.unpivot("windows", None, "measure", "estimates")
         .select("measure", "windows", F.posexplode("estimates").alias("place", "estimate"))
         .select(
             "measure",
@@ -72,16 +89,19 @@ def measure_quantiles(
 
 
 def backtest(
-    payments: DataFrame, labels: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    inserts: DataFrame, labels: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """A confusion matrix per rule, and for ``any``. A window's rules flag all its payments."""
+    """A confusion matrix per rule, and for ``any``. A window's rules flag all its payments.
+
+    ``inserts`` are conformed rows with all their versions; only the current ones count.
+    """
     rules = risk.rules(thresholds) | {"any": risk.is_alerting(thresholds)}
     minutes = (
-        windows.each_covered_minute(windows.window_runs(payments).where(rules["any"]))
+        windows.each_covered_minute(windows.window_runs(current(inserts)).where(rules["any"]))
         .groupBy("user_id", "minute")
         .agg(*(F.bool_or(holds).alias(f"by_{name}") for name, holds in rules.items()))
     )
-    decided = windows.join_minutes(with_verdict(payments, labels), minutes, "left")
+    decided = windows.join_minutes(current(with_verdict(inserts, labels)), minutes, "left")
     fraud = F.col("verdict")
     lines = []
     for name in rules:

@@ -15,7 +15,7 @@ from tillwatch.functions.clock import MINUTE, period_number, period_start
 from tillwatch.functions.money import from_cents, to_cents
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.measures import Measure, distinct_sketch, greatest, least, total
-from tillwatch.operators.trailing import trailing_runs
+from tillwatch.operators.trailing import trailing_at_events, trailing_runs
 
 WINDOW_MINUTES = 10
 
@@ -135,8 +135,8 @@ def join_minutes(payments: DataFrame, minutes: DataFrame, how: str) -> DataFrame
 
 
 def trailing_measures(payments: DataFrame) -> DataFrame:
-    """The risk measures of the ten minutes up to each ``event_time`` at which they change."""
-    runs = trailing_runs(
+    """The risk measures of the ten minutes up to each ``event_time`` at which a user paid."""
+    seconds = trailing_at_events(
         payments,
         ["user_id"],
         F.unix_seconds("event_time"),
@@ -145,12 +145,16 @@ def trailing_measures(payments: DataFrame) -> DataFrame:
         "device_fingerprint",
     )
     return (
-        with_risk_measures(runs)
-        .withColumn("event_time", F.timestamp_seconds("first_tick"))
+        with_risk_measures(seconds)
+        .withColumn("event_time", F.timestamp_seconds("tick"))
         .withColumnRenamed("distinct_values", "distinct_devices")
     )
 
 
-def with_trailing_measures(payments: DataFrame) -> DataFrame:
-    """Add the measures of the user's last ten minutes, the payment's own second included."""
-    return lookup_join(payments, trailing_measures(payments), ["user_id", "event_time"])
+def with_trailing_measures(payments: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Add the measures of the user's last ten minutes, the payment's own second included.
+
+    If ``payments`` are only a selection, ``history`` holds all of them.
+    """
+    measures = trailing_measures(payments if history is None else history)
+    return lookup_join(payments, measures, ["user_id", "event_time"])

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import HOUR, MINUTE, seconds_before, utc_text
+from tillwatch.plans.monitoring.scrapes import GAUGES
 from tillwatch.plans.serving.lookups import newest_alerts, newest_hours
-from tillwatch.schemas import PAYMENT_KEY
 
 CHART_POINTS = 24
 
 
 def throughput(payments: DataFrame, alerts: DataFrame, as_of: datetime) -> DataFrame:
-    """One row of headline figures. A payment counts once, however often it was inserted."""
+    """One row of headline figures, from one row per payment and all stored alerts."""
     last_minute = F.col("event_time") >= seconds_before(as_of, MINUTE)
     last_hour = alerts.where(F.col("calculated_at") >= seconds_before(as_of, HOUR))
-    both = (
-        payments.select(*PAYMENT_KEY)
-        .distinct()
-        .unionByName(last_hour.select("calculated_at"), allowMissingColumns=True)
+    both = payments.select("event_time").unionByName(
+        last_hour.select("calculated_at"), allowMissingColumns=True
     )
     return both.agg(
         F.count("event_time").alias("transactions_total"),
@@ -29,6 +27,11 @@ def throughput(payments: DataFrame, alerts: DataFrame, as_of: datetime) -> DataF
     )
 
 
+def gauges(figures: DataFrame) -> DataFrame:
+    """The counts of :func:`throughput` as one ``metric`` and ``value`` each."""
+    return figures.unpivot([], list(GAUGES), "metric", "value")
+
+
 def cards(figures: DataFrame) -> DataFrame:
     """The row of :func:`throughput` as four captioned texts."""
     displays = {

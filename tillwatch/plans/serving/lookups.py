@@ -19,8 +19,8 @@ from tillwatch.schemas import ALERT_RECENCY, STORED_ALERT, TIMESTAMP
 
 def newest_hours(partials: DataFrame, limit: int) -> DataFrame:
     """Every merchant's newest active hours, folded, with ``recency_rank`` 1 for the newest."""
-    newest_first = [F.desc("hour_start")]
-    return top_per_key(fold_partials(partials), ["merchant_id"], newest_first, limit, "recency_rank")
+    hours, newest_first = fold_partials(partials), [F.desc("hour_start")]
+    return top_per_key(hours, ["merchant_id"], newest_first, limit, "recency_rank")
 
 
 def newest_alerts(alerts: DataFrame, limit: int) -> DataFrame:

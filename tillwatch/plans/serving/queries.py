@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.plans.audit import history
 from tillwatch.plans.inputs import all_payments
 from tillwatch.plans.serving import dashboard, lookups, requests
+from tillwatch.schemas import PAYMENT_KEY
 from tillwatch.sources.snapshot import SNAPSHOT_TIME, read_table
 from tillwatch.sources.workspace import new_folder
 
@@ -46,8 +47,13 @@ def realtime_throughput(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Payments in total and in the last minute, alerts in the last hour, and the latest event."""
-    alerts = read_table(spark, data_dir, "stored_alerts")
-    return dashboard.throughput(all_payments(spark, data_dir), alerts, as_of)
+    payments = all_payments(spark, data_dir).select(*PAYMENT_KEY).distinct()
+    return dashboard.throughput(payments, read_table(spark, data_dir, "stored_alerts"), as_of)
+
+
+def health_gauges(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The present value of the three health gauges, in the form that a metrics exporter takes."""
+    return dashboard.gauges(realtime_throughput(spark, data_dir, as_of))
 
 
 def kpi_cards(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -6,5 +6,6 @@ SELECT lookup_id,
             WHEN regexp_full_match(subject_id, '[A-Za-z0-9_-]{1,80}') THEN 'ok'
             ELSE 'bad_id' END AS outcome,
        CASE WHEN outcome = 'ok' AND kind <> 'user_history'
-            THEN coalesce(row_limit, if(kind = 'merchant_stats', 24, 20)) END::INT AS effective_limit
+            THEN coalesce(row_limit, if(kind = 'merchant_stats', 24, 20))
+       END::INT AS effective_limit
 FROM lookups

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -20,6 +21,9 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A session's settings are shared by all threads.
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -36,12 +40,13 @@ def build_session(
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of ``settings`` that the session has no value for."""
-    filled = _fill_in(spark, settings)
-    try:
-        yield
-    finally:
-        for name in filled:
-            spark.conf.unset(name)
+    with _SETTINGS_LOCK:
+        filled = _fill_in(spark, settings)
+        try:
+            yield
+        finally:
+            for name in filled:
+                spark.conf.unset(name)
 
 
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -5,46 +5,44 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import ArrayType, DataType, VariantType
 
-from tillwatch.schemas import ALERT, DOUBLE, LOG_POSITION, LONG, TIMESTAMP
+from tillwatch.schemas import ALERT, DOUBLE, LOG_POSITION, LONG, STRING, TIMESTAMP, record
 
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC"}
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser would take any value for a string and a number for a time, so these types are
+# parsed in a form that shows what was really sent.
+_PARSED_AS = {STRING: VariantType(), TIMESTAMP: STRING}
+_PARSED = record(**{f.name: _PARSED_AS.get(f.dataType, f.dataType) for f in ALERT}, seal=LONG)
 
-def encode_alerts(alerts: DataFrame) -> DataFrame:
-    """Add the binary ``msg_key`` (the user) and ``msg_value`` (the alert as JSON)."""
-    return alerts.withColumns(
-        {
-            "msg_key": F.col("user_id").cast("binary"),
-            "msg_value": F.to_json(F.struct(*ALERT.names), _TIME_FORMAT).cast("binary"),
-        }
+
+def encode_alerts(alerts: DataFrame, *headers: str) -> DataFrame:
+    """The binary ``msg_key`` (the user) and ``msg_value`` (the alert as JSON), and ``headers``."""
+    return alerts.select(
+        F.col("user_id").cast("binary").alias("msg_key"),
+        F.to_json(F.struct(*ALERT.names), _TIME_FORMAT).cast("binary").alias("msg_value"),
+        *headers,
     )
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
-    """Add the struct ``alert`` and, unless it is complete and well typed, a ``cause``.
-
-    The text is parsed as a variant, which keeps the JSON types apart; ``from_json`` would take a
-    number for a string. The parser ignores whatever follows the first value, so the text is
-    wrapped in an array whose second element, its own hash, is found only if nothing does.
-    """
-    text, seal = F.col("msg_value").cast("string"), F.xxhash64("msg_value")
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_object = (F.try_variant_get("_json", "$[1]", "long") == seal) & text.rlike(r"\A\s*\{")
-    alert = F.struct(*(_typed_field(field).alias(field.name) for field in ALERT))
+    """Add the struct ``alert`` and, unless it is complete and well typed, a ``cause``."""
+    sent = F.col("_sent")
+    alert = F.struct(*(_checked(sent[f.name], f.dataType).alias(f.name) for f in ALERT))
     complete = reduce(and_, (F.col("alert")[name].isNotNull() for name in ALERT.names))
     cause = (
         F.when(F.col("msg_value").isNull(), "no_value")
-        .when(~F.coalesce(is_object, F.lit(False)), "not_an_object")
+        .when(sent.isNull(), "not_an_object")
         .when(~complete, "bad_field")
     )
     return (
-        messages.withColumn("_json", _once(F.when(F.is_valid_utf8(text), F.try_parse_json(wrapped))))
+        _with_sent_object(messages)
         .withColumn("alert", _once(alert))
         .withColumn("cause", cause)
-        .drop("_json")
+        .drop("_sent")
     )
 
 
@@ -53,28 +51,38 @@ def readable_alerts(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("cause").isNull()).select(*LOG_POSITION.names, "alert.*")
 
 
+def _with_sent_object(messages: DataFrame) -> DataFrame:
+    """Add ``_sent``: the parsed value, or null unless it is exactly one JSON object in UTF-8.
+
+    The parser ignores whatever follows the first value. So the text is put in an array before its
+    own hash, which is found in second place only if nothing came in between.
+    """
+    text, seal = F.col("msg_value").cast("string"), F.xxhash64("msg_value")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    pair = F.from_json(F.when(F.is_valid_utf8(text), sealed), ArrayType(_PARSED), _STRICT_JSON)
+    sent = F.when(F.get("_pair", 1)["seal"] == seal, F.get("_pair", 0))
+    return messages.withColumn("_pair", _once(pair)).withColumn("_sent", _once(sent)).drop("_pair")
+
+
 def _once(value: Column) -> Column:
     """Keep Spark from copying a costly expression into every filter on its result."""
     return F.explode_outer(F.array(value))
 
 
-def _typed_field(field: StructField) -> Column:
-    """The field's value; null if it is absent or not of the declared type."""
-    path = f"$[0].{field.name}"
-    json_type = F.schema_of_variant(F.try_variant_get("_json", path, "variant"))
-    if field.dataType == LONG:
-        count = F.try_variant_get("_json", path, "long")
-        return F.when((json_type == "BIGINT") & (count >= 0), count)
-    if field.dataType == DOUBLE:
-        number = F.try_variant_get("_json", path, "double")
-        numeric = json_type.substr(1, 3).isin("BIG", "DEC", "DOU")
-        return F.when(numeric & (F.abs(number) < float("inf")), number)
-    text = F.when(json_type == "STRING", F.try_variant_get("_json", path, "string"))
-    return _instant(text) if field.dataType == TIMESTAMP else text
+def _checked(sent: Column, kind: DataType) -> Column:
+    """A parsed field as its declared type; null if it is absent or something else was sent."""
+    if kind == LONG:
+        return F.when(sent >= 0, sent)
+    if kind == DOUBLE:
+        return F.when(F.abs(sent) < float("inf"), sent)
+    if kind == STRING:
+        return F.when(F.to_json(sent).startswith('"'), sent.cast("string"))
+    return _instant(sent)
 
 
 def _instant(text: Column) -> Column:
-    """An ISO 8601 time with a zone, cut to whole seconds."""
+    """An ISO 8601 time with a zone, cut to whole seconds. Rare spellings are rewritten first."""
     whole = F.regexp_replace(text, r"[.,]\d+", "")
     with_seconds = F.regexp_replace(whole, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(text.rlike(_ZONED_TIME), with_seconds.try_cast("timestamp"))
+    time = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(text.rlike(_ZONED_TIME), F.timestamp_seconds(F.unix_seconds(time)))

@@ -1,10 +1,18 @@
-"""Folder operations on any storage that Spark can reach, through its Hadoop file systems."""
+"""Folder operations on any storage that Spark can reach, through its Hadoop file systems.
+
+Stored data is never deleted. What a job replaces is kept in a hidden ``_replaced`` folder beside
+it, from where it can be restored; how long it stays there is up to whoever runs the storage.
+"""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
+from datetime import UTC, datetime
 from typing import Self
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Location:
@@ -55,11 +63,35 @@ class Location:
         if target.exists() or not self._store.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def retire(self, name: str) -> None:
+        """Set the entry ``name`` aside in ``_replaced/<time>``, if there is one."""
+        if (self / name).exists():
+            kept = self / f"_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            kept.make_folder()
+            (self / name).move_to(kept / name.rpartition("/")[2])
+
+    @contextmanager
+    def draft(self) -> Iterator[Self]:
+        """A new hidden path in this folder. Whatever is still there after the block is removed."""
+        draft = self / f"_draft-{uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            draft.discard()
+
     def discard(self) -> None:
         """Remove a working folder. Only for folders that the caller has just made itself."""
         self._store.delete(self._path, True)
 
 
+def write_dataset(writer: DataFrameWriter, folder: Location, name: str) -> None:
+    """Write the Parquet dataset ``name``. An earlier one stays until the new one is complete."""
+    with folder.draft() as draft:
+        writer.parquet(str(draft))
+        folder.retire(name)
+        draft.move_to(folder / name)
+
+
 def require_name(name: str) -> str:
     """Return a name that is safe as one visible path component; refuse anything else."""
     if re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", name) is None:

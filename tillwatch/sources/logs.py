@@ -6,14 +6,13 @@ Both kinds are read as :data:`tillwatch.schemas.MESSAGE`, so every job runs on e
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tillwatch.schemas import LONG, MESSAGE, record
-from tillwatch.sources.files import Location
+from tillwatch.schemas import MESSAGE, record
+from tillwatch.sources.files import Location, write_dataset
 from tillwatch.sources.loads import Load
 from tillwatch.sources.snapshot import stream_files
 
@@ -85,17 +84,16 @@ class FolderLog:
                 "partition": partition,
             }
         )
-        written, incoming = Observation(), root / f"_incoming-{uuid4().hex}"
-        (
-            placed.observe(written, F.max("log_offset").alias("last"))
-            .sortWithinPartitions("partition", "log_offset")
-            .write.partitionBy("partition")
-            .parquet(str(incoming))
-        )
-        if incoming.names():
-            incoming.move_to(root / f"segment-{written.get['last'] + 1:019d}-{load}")
-        else:
-            incoming.discard()
+        written = Observation()
+        with root.draft() as incoming:
+            (
+                placed.observe(written, F.max("log_offset").alias("last"))
+                .sortWithinPartitions("partition", "log_offset")
+                .write.partitionBy("partition")
+                .parquet(str(incoming))
+            )
+            if incoming.names():
+                incoming.move_to(root / f"segment-{written.get['last'] + 1:019d}-{load}")
         return True
 
     def _folder(self) -> Location:
@@ -105,14 +103,11 @@ class FolderLog:
 
     def _starting_offsets(self, checkpoint: str) -> DataFrame:
         """The end of each partition when the consumer first started, kept in its checkpoint."""
-        kept = Location(self.spark, checkpoint) / "starting_offsets"
-        if not kept.exists():
-            draft = Location(self.spark, f"{kept}-{uuid4().hex}")
-            last = F.max("log_offset").alias("skipped_until")
-            self.read().groupBy("log_partition").agg(last).write.parquet(str(draft))
-            draft.move_to(kept)
-        schema = record(log_partition=LONG, skipped_until=LONG)
-        return self.spark.read.schema(schema).parquet(str(kept))
+        folder, name = Location(self.spark, checkpoint), "starting_offsets"
+        ends = self.read().groupBy("log_partition").agg(F.max("log_offset").alias("skipped_until"))
+        if not (folder / name).exists():
+            write_dataset(ends.write, folder, name)
+        return self.spark.read.schema(ends.schema).parquet(str(folder / name))
 
 
 @dataclass(frozen=True)

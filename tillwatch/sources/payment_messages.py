@@ -105,8 +105,10 @@ def readable_payments(decoded: DataFrame) -> DataFrame:
     )
 
 
-def encode_payments(payments: DataFrame, schema_json: str, schema_id: int) -> DataFrame:
-    """Add the binary ``msg_key`` (the user) and ``msg_value`` (the framed record)."""
+def encode_payments(
+    payments: DataFrame, schema_json: str, schema_id: int, *headers: str
+) -> DataFrame:
+    """The binary ``msg_key`` (the user) and ``msg_value`` (the framed record), and ``headers``."""
     if not 0 <= schema_id < 2**32:
         raise ValueError(f"schema id {schema_id} does not fit into four bytes")
     fields = payment_fields(schema_json)
@@ -116,9 +118,8 @@ def encode_payments(payments: DataFrame, schema_json: str, schema_id: int) -> Da
         return avro.encode(records.flatten(), list(fields.values()))
 
     frame = F.lit(FRAME_MARK + schema_id.to_bytes(4, "big"))
-    return payments.fillna(PAYMENT_DEFAULTS).withColumns(
-        {
-            "msg_key": F.col("user_id").cast("binary"),
-            "msg_value": F.concat(frame, encode_payment(F.struct(*fields))),
-        }
+    return payments.fillna(PAYMENT_DEFAULTS).select(
+        F.col("user_id").cast("binary").alias("msg_key"),
+        F.concat(frame, encode_payment(F.struct(*fields))).alias("msg_value"),
+        *headers,
     )

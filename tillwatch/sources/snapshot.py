@@ -33,6 +33,11 @@ def stream_files(
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
+def stream_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream an input table so that no row is late: all that it holds is the first batch."""
+    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream an input table where it lies, a few files per core in each batch, in no set order."""
     max_files = 4 * spark.sparkContext.defaultParallelism

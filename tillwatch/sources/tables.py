@@ -1,47 +1,50 @@
 """Plain partitioned Parquet tables that take each load exactly once.
 
-A load is written in full to a hidden folder, then published, then noted as applied. Publishing
-can be repeated, so the next write finishes a load that was stopped halfway. A table has one writer
-at a time, and its storage must rename folders atomically.
+Spark may repeat a batch after a failure, and Parquet folders have no transactions. So a load is
+written in full to a hidden folder, then renamed into place, then noted as applied. The renaming can
+be repeated, and the next write finishes a load that was stopped halfway.
+
+A table has one writer at a time, and its storage must rename folders atomically.
 """
 
 from typing import ClassVar
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.clock import utc_day
-from tillwatch.schemas import DATE, MESSAGE, STRING, record
-from tillwatch.sources.files import Location
+from tillwatch.sources.files import Location, write_dataset
 from tillwatch.sources.loads import Load
 
 # Marks a partition that holds files of several loads. Rewriting the partition takes it away.
 _FRAGMENTED = "_FRAGMENTED"
 
+# Loads of this source replace their partitions and do not add to them.
 _COMPACTION = "table-compaction"
 
 
 class Table:
     """An append-only table.
 
-    Subclasses declare the ``schema``, whose last column partitions, and the ``order`` within files.
+    A subclass declares the ``schema``, whose last column partitions the table, the
+    :meth:`partition_value` of a row, and the ``order`` of the rows within a file.
     """
 
     schema: ClassVar[StructType]
     order: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        """Open the table, creating it if it is absent. It writes only below ``folder/data``."""
+        """Open the table in ``folder``, creating it if it is absent."""
         self.spark, self.partition = spark, self.schema.names[-1]
-        self._root = Location(spark, folder) / "data"
-        self._root.make_folder()
+        self._folder = Location(spark, folder)
+        self._data = self._folder / "data"
+        self._staged = self._data / "_staged"
+        self._data.make_folder()
 
     @property
     def path(self) -> str:
         """The Parquet dataset, for other tools to read."""
-        return str(self._root)
+        return str(self._data)
 
     def partition_value(self) -> Column:
         """The partition that a row belongs to."""
@@ -55,15 +58,18 @@ class Table:
         """The content of the table."""
         return self.scan()
 
+    def last_applied(self, source: str) -> int:
+        """The number of the last load that the table took from ``source``; -1 if none."""
+        return max(map(int, (self._data / f"_applied/{source}").names()), default=-1)
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
-        writer = self._writer(self._in_ranges(self._as_stored(rows)))
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        """Start over with ``rows`` as the whole content, and with no load noted as applied."""
+        write_dataset(self._writer(self._in_ranges(self._as_stored(rows))), self._folder, "data")
 
     def append(self, rows: DataFrame, load: Load) -> bool:
         """Add ``rows`` as new files, at a cost that depends on them alone. False for a repeat."""
         self.recover()
-        if load.number <= self._last_applied(load.source):
+        if load.number <= self.last_applied(load.source):
             return False
         self._commit(self._for_appending(self._as_stored(rows)), load)
         return True
@@ -73,37 +79,30 @@ class Table:
         self.recover()
         if (fragmented := self._fragmented()) is not None:
             rows = self._in_ranges(self._as_stored(self.scan().where(fragmented)))
-            self._commit(rows, Load(_COMPACTION, self._last_applied(_COMPACTION) + 1))
+            self._commit(rows, Load(_COMPACTION, self.last_applied(_COMPACTION) + 1))
 
     def recover(self) -> None:
-        """Finish a load that was written in full but not, or only partly, published."""
-        for load in map(Load.parse, (self._root / "_staged").names()):
-            if load.number > self._last_applied(load.source):
+        """Finish a load that was written in full but not, or only partly, moved into place."""
+        for load in map(Load.parse, self._staged.names()):
+            if load.number > self.last_applied(load.source):
                 self._publish(load)
 
     def _commit(self, rows: DataFrame, load: Load) -> None:
-        draft, staged = self._root / f"_staged/_{uuid4().hex}", self._root / f"_staged/{load}"
-        self._writer(rows).parquet(str(draft))
-        draft.move_to(staged)
+        write_dataset(self._writer(rows), self._staged, str(load))
         self._publish(load)
-        staged.discard()
+        (self._staged / str(load)).discard()
 
     def _publish(self, load: Load) -> None:
-        staged = self._root / f"_staged/{load}"
-        if load.source == _COMPACTION:
-            writer = self._writer(self.spark.read.schema(self.schema).parquet(str(staged)))
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        else:
-            for partition in staged.names():
-                _move_files(staged / partition, self._root / partition)
+        staged = self._staged / str(load)
+        for partition in staged.names():
+            if load.source == _COMPACTION:
+                self._folder.retire(f"data/{partition}")
+            _move_files(staged / partition, self._data / partition)
         self._note_applied(load)
 
-    def _last_applied(self, source: str) -> int:
-        return max(map(int, (self._root / f"_applied/{source}").names()), default=-1)
-
     def _note_applied(self, load: Load) -> None:
         """Each source has one empty file, named after the number of its last load."""
-        notes = self._root / f"_applied/{load.source}"
+        notes = self._data / f"_applied/{load.source}"
         if earlier := notes.names():
             (notes / earlier[0]).move_to(notes / str(load.number))
         else:
@@ -111,7 +110,7 @@ class Table:
 
     def _fragmented(self) -> Column | None:
         """A filter for the marked partitions, or None if there are none."""
-        values = [name.partition("=")[2] for name in self._root.folders_holding(_FRAGMENTED)]
+        values = [name.partition("=")[2] for name in self._data.folders_holding(_FRAGMENTED)]
         return F.col(self.partition).cast("string").isin(values) if values else None
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -161,7 +160,7 @@ class KeyedTable(Table):
 
 
 class UserTable(KeyedTable):
-    """One row per ``user_id``, in buckets by its hash."""
+    """One row per ``user_id``, in a few folders by its hash. Each holds any number of files."""
 
     order = ("user_id",)
     buckets: ClassVar[int] = 4
@@ -170,21 +169,6 @@ class UserTable(KeyedTable):
         return F.pmod(F.hash("user_id"), F.lit(self.buckets))
 
 
-class Quarantine(Table):
-    """Messages that could not be decoded, with their original bytes, by day of arrival."""
-
-    schema = record(MESSAGE, cause=STRING, log_date=DATE)
-    order = ("log_partition", "log_offset")
-
-    def partition_value(self) -> Column:
-        return utc_day("log_time")
-
-
-def rejected(decoded: DataFrame) -> DataFrame:
-    """Those of the decoded messages that belong in a :class:`Quarantine`."""
-    return decoded.where(F.col("cause").isNotNull()).select(*MESSAGE.names, "cause")
-
-
 def _move_files(source: Location, partition: Location) -> None:
     if not partition.exists():
         source.move_to(partition)

@@ -3,10 +3,9 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
-from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,9 @@ from tillwatch.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writes rows and returns them as read back, which cuts their lineage.
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
@@ -48,21 +50,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession, purpose))
 
 
-class Scratch:
-    """A new folder for the steps of one computation, removed when the computation ends."""
-
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._folder = Location(spark, new_folder(spark, purpose))
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._folder.discard()
-
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Like :func:`materialize`, but readable only inside the ``with`` block."""
-        return _written(rows, f"{self._folder}/{uuid4().hex}")
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Save]:
+    """Like :func:`materialize`, for intermediate steps that are removed when the block ends."""
+    with Location(spark, shared_root(spark)).draft() as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
 
 
 @contextmanager

@@ -9,7 +9,7 @@ from tillwatch.plans.risk.alerts import AlertTable, stamped
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.payment_messages import Registry, decode_payments, readable_payments
-from tillwatch.sources.tables import Quarantine, rejected
+from tillwatch.sources.quarantine import Quarantine, rejected, without_spent_bytes
 from tillwatch.sources.workspace import cached
 from tillwatch.streaming.running import Batch, Run
 
@@ -25,7 +25,7 @@ def start_payment_ingest(
     """Upsert every readable message, and add it to ``rollup`` if given. Quarantine the rest."""
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows) as decoded:
+        with cached(without_spent_bytes(batch.rows)) as decoded:
             batch.store(quarantine, rejected(decoded))
             batch.store(table, readable_payments(decoded))
             if rollup:
@@ -45,7 +45,7 @@ def start_alert_ingest(
     """Append every good alert message with the time of storing. Quarantine the rest."""
 
     def store(batch: Batch) -> None:
-        with cached(batch.rows) as decoded:
+        with cached(without_spent_bytes(batch.rows)) as decoded:
             batch.store(quarantine, rejected(decoded))
             batch.store(table, stamped(readable_alerts(decoded)))
 

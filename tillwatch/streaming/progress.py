@@ -1,14 +1,20 @@
 """A running query's batches as a table, to see whether it keeps up."""
 
-from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tillwatch.schemas import DOUBLE, LONG, TIMESTAMP, record
+from tillwatch.functions.clock import utc_day
+from tillwatch.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
+from tillwatch.sources.loads import Load
+from tillwatch.sources.tables import Table
 
 BATCH_REPORT = record(
+    query_id=STRING,
     batch_id=LONG,
     started_at=TIMESTAMP,
     duration_ms=LONG,
@@ -22,34 +28,53 @@ BATCH_REPORT = record(
 )
 
 
-def batch_report(
-    spark: SparkSession, batches: Iterable[StreamingQueryProgress], waiting_rows: int
-) -> DataFrame:
-    """One row per batch, such as those of ``query.recentProgress``.
+class ProgressTable(Table):
+    """One row per batch.
 
-    ``waiting_rows`` is the backlog before the first of them. Late rows are counted as Spark drops
-    them: once per closed window, after rows of the same group have been combined.
+    Late rows are counted as Spark drops them: once per closed window, after the rows of a group
+    have been combined. Only an endless run counts its ``state_rows``.
     """
-    lines = []
-    for batch in batches:
-        if "addBatch" not in batch.durationMs:
-            continue
-        waiting_rows -= batch.numInputRows
-        watermark = batch.eventTime.get("watermark")
-        lines.append(
-            {
-                "batch_id": batch.batchId,
-                "started_at": datetime.fromisoformat(batch.timestamp),
-                "duration_ms": batch.batchDuration,
-                "input_rows": batch.numInputRows,
-                "rows_per_second": float(batch.processedRowsPerSecond),
-                "backlog_rows": max(waiting_rows, 0),
-                "watermark": watermark and datetime.fromisoformat(watermark),
-                "state_rows": sum(state.numRowsTotal for state in batch.stateOperators),
-                "state_bytes": sum(state.memoryUsedBytes for state in batch.stateOperators),
-                "rows_dropped_late": sum(
-                    state.numRowsDroppedByWatermark for state in batch.stateOperators
-                ),
-            }
-        )
-    return spark.createDataFrame(lines, BATCH_REPORT)
+
+    schema = record(BATCH_REPORT, day=DATE)
+    order = ("query_id", "batch_id")
+
+    def partition_value(self) -> Column:
+        return utc_day("started_at")
+
+    def record(self, query: StreamingQuery, waiting_rows: int | None = None) -> None:
+        """Add the batches since the last call. Spark remembers the last hundred, so call often.
+
+        ``waiting_rows`` is the backlog before the first of these batches. Without it the backlog
+        is what the source reports: for Kafka, that of the partition that is furthest behind.
+        """
+        recorded, lines = self.last_applied(query.id), []
+        for batch in query.recentProgress:
+            if batch.batchId <= recorded or "addBatch" not in batch.durationMs:
+                continue
+            if waiting_rows is not None:
+                waiting_rows -= batch.numInputRows
+            lines.append(_line(batch, waiting_rows))
+        if lines:
+            report = pa.Table.from_pylist(lines, to_arrow_schema(BATCH_REPORT))
+            self.append(self.spark.createDataFrame(report), Load(query.id, lines[-1]["batch_id"]))
+
+
+def _line(batch: StreamingQueryProgress, backlog: int | None) -> dict[str, object]:
+    if backlog is None:
+        behind = batch.sources[0].metrics.get("maxOffsetsBehindLatest")
+        backlog = behind and int(behind)
+    watermark, states = batch.eventTime.get("watermark"), batch.stateOperators
+    state_rows = sum(state.numRowsTotal for state in states)
+    return {
+        "query_id": str(batch.id),
+        "batch_id": batch.batchId,
+        "started_at": datetime.fromisoformat(batch.timestamp),
+        "duration_ms": batch.batchDuration,
+        "input_rows": batch.numInputRows,
+        "rows_per_second": float(batch.processedRowsPerSecond),
+        "backlog_rows": backlog,
+        "watermark": watermark and datetime.fromisoformat(watermark),
+        "state_rows": state_rows if state_rows >= 0 else None,
+        "state_bytes": sum(state.memoryUsedBytes for state in states),
+        "rows_dropped_late": sum(state.numRowsDroppedByWatermark for state in states),
+    }

@@ -1,12 +1,12 @@
-"""The streaming jobs run over a snapshot until its rows are used up. Each returns what it stored.
+"""The streaming jobs, run over a snapshot until its rows are used up. Each returns what it stored.
 
-Where the order of arrival does not matter, a table is streamed from where it lies. Where it does,
-the table is replayed in parts, and the job stops and restarts from its checkpoint after each.
+Most read their table where it lies. Those that are about the order of arrival replay it in parts.
+Tables and checkpoints go to a new folder under ``spark.checkpoint.dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.plans.inputs import all_payments, registry
@@ -17,9 +17,9 @@ from tillwatch.schemas import ALERT, MERCHANT_HOUR, PAYMENT
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import ALERT_LOG_PARTITIONS, FolderLog
 from tillwatch.sources.payment_messages import decoded_payment
+from tillwatch.sources.quarantine import Quarantine
 from tillwatch.sources.replay import Replay
-from tillwatch.sources.snapshot import read_table, stream_table, table_path
-from tillwatch.sources.tables import Quarantine
+from tillwatch.sources.snapshot import read_table, stream_backlog, stream_table, table_path
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import (
     consumers,
@@ -33,7 +33,7 @@ from tillwatch.streaming import (
     user_risk,
     watchlist,
 )
-from tillwatch.streaming.running import Run, wait_for
+from tillwatch.streaming.running import Run, stopping, wait_for
 from tillwatch.warehouse import Warehouse
 
 
@@ -46,6 +46,10 @@ def _alert_log(spark: SparkSession, folder: str) -> FolderLog:
     return FolderLog(spark, f"{folder}/alert-log", ALERT_LOG_PARTITIONS)
 
 
+def _quarantine(spark: SparkSession, folder: str) -> Quarantine:
+    return Quarantine(spark, f"{folder}/quarantine")
+
+
 def _published(log: FolderLog) -> DataFrame:
     return readable_alerts(decode_alerts(log.read())).select(*ALERT.names)
 
@@ -53,58 +57,67 @@ def _published(log: FolderLog) -> DataFrame:
 def risk_alert_stream(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Score the payment log as one backlog and return the alerts published for closed windows."""
+    """Score the payment log and publish an alert for every user window that looks like fraud.
+
+    This is the main job. The log is read as one backlog, so nothing is late. The result is read
+    back from the alert log; the windows of the newest ten minutes are still open and not in it.
+    """
     folder, run = _new_run(spark, "scoring")
     source = FolderLog(spark, table_path(data_dir, "payment_topic"))
-    sink, quarantine = _alert_log(spark, folder), Quarantine(spark, f"{folder}/quarantine")
+    sink, quarantine = _alert_log(spark, folder), _quarantine(spark, folder)
     schemas = registry(spark, data_dir)
     wait_for(*scoring.start_scoring(source, schemas, sink, quarantine, run, thresholds))
     return _published(sink)
 
 
-def _score_as_it_arrived(
-    spark: SparkSession, data_dir: str
-) -> tuple[FolderLog, list[StreamingQueryProgress]]:
-    """Tail a log from its end with endless queries while the stored messages arrive on it."""
-    folder, schemas = new_folder(spark, "live-scoring"), registry(spark, data_dir)
+def _score_as_it_arrived(spark: SparkSession, data_dir: str, folder: str) -> StreamingQuery:
+    """Tail a log from its end with the endless job while the stored messages arrive on it."""
     replay = Replay(read_table(spark, data_dir, "payment_topic"), F.unix_micros("log_time"))
-    source = FolderLog(spark, replay.inbox, from_latest=True)
-    sink, quarantine = _alert_log(spark, folder), Quarantine(spark, f"{folder}/quarantine")
-    job = scoring.start_scoring(source, schemas, sink, quarantine, Run(f"{folder}/checkpoint"))
-    try:
+    job = scoring.start_scoring(
+        FolderLog(spark, replay.inbox, from_latest=True),
+        registry(spark, data_dir),
+        _alert_log(spark, folder),
+        _quarantine(spark, folder),
+        Run(f"{folder}/checkpoint"),
+    )
+    with stopping(*job):
         for _ in replay.deliveries():
             for query in job:
                 query.processAllAvailable()
-    finally:
-        for query in job:
-            query.stop()
-    return sink, job.alerts.recentProgress
+    return job.alerts
 
 
 def risk_alert_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of live scoring as the log fills in its true order, late payments being lost."""
-    sink, _ = _score_as_it_arrived(spark, data_dir)
-    return _published(sink)
+    """Rehearse live scoring: the alerts it publishes as the log fills in its true order.
+
+    The job is the one that ``tillwatch score`` runs on a broker: it starts at the end of the log
+    and never stops by itself. Payments that arrive after their windows have closed are lost to it.
+    """
+    folder = new_folder(spark, "live-scoring")
+    _score_as_it_arrived(spark, data_dir, folder)
+    return _published(_alert_log(spark, folder))
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speed, backlog, state size and late rows of each batch while live scoring follows the log."""
-    _, batches = _score_as_it_arrived(spark, data_dir)
+    """Show whether live scoring keeps up: speed, backlog, state and late rows of each batch."""
+    folder = new_folder(spark, "live-scoring")
+    table = progress.ProgressTable(spark, f"{folder}/progress")
     messages = read_table(spark, data_dir, "payment_topic").count()
-    return progress.batch_report(spark, batches, waiting_rows=messages)
+    table.record(_score_as_it_arrived(spark, data_dir, folder), waiting_rows=messages)
+    return table.read().drop("query_id", table.partition)
 
 
 def payment_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payment log into a new payment table, where each payment's last message wins."""
     folder, run = _new_run(spark, "payment-ingest")
     source = FolderLog(spark, table_path(data_dir, "payment_topic"))
-    table, quarantine = PaymentTable(spark, f"{folder}/table"), Quarantine(spark, f"{folder}/bad")
+    table, quarantine = PaymentTable(spark, f"{folder}/table"), _quarantine(spark, folder)
     wait_for(ingest.start_payment_ingest(source, registry(spark, data_dir), table, quarantine, run))
     return table.read().select(*PAYMENT.names, "event_time", "event_date")
 
 
 def merchant_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all inserts into a new hourly merchant rollup."""
+    """Stream all inserts into a new hourly merchant rollup. Repeats and late rows count too."""
     folder, run = _new_run(spark, "rollup")
     table = RollupTable(spark, f"{folder}/table")
     wait_for(ingest.start_rollup(conform(stream_table(spark, data_dir, "payments")), table, run))
@@ -112,29 +125,37 @@ def merchant_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the alert log into a new alert table."""
+    """Stream the alert log into a new alert table, stamping each alert with its time of storing."""
     folder, run = _new_run(spark, "alert-ingest")
     source = FolderLog(spark, table_path(data_dir, "alert_topic"))
-    table, quarantine = AlertTable(spark, f"{folder}/table"), Quarantine(spark, f"{folder}/bad")
+    table, quarantine = AlertTable(spark, f"{folder}/table"), _quarantine(spark, folder)
     wait_for(ingest.start_alert_ingest(source, table, quarantine, run))
     return table.read().select(*ALERT.names, "window_date", "calculated_at")
 
 
 def end_to_end_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all consumers, stop them halfway through the log, resume, and count what they stored."""
+    """A recovery drill: stop all consumers halfway through the log, resume, and take stock.
+
+    The result counts by hour what the payment, rollup and alert tables hold. It must be the same as
+    without the stop.
+    """
     folder, run = _new_run(spark, "recovery")
     schemas = registry(spark, data_dir)
     messages = read_table(spark, data_dir, "payment_topic")
     replay = Replay(messages, decoded_payment(schemas)["timestamp_ms"], parts=2)
+    payment_log, alert_log = FolderLog(spark, replay.inbox), _alert_log(spark, folder)
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     for _ in replay.deliveries():
-        payment_log, alert_log = FolderLog(spark, replay.inbox), _alert_log(spark, folder)
         consumers.run_consumers(payment_log, alert_log, schemas, warehouse, run)
     return consumers.stored_by_hour(warehouse)
 
 
 def late_tolerant_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users' window totals with inserts replayed as they came, waiting ten minutes for late ones."""
+    """Total each user's windows as the inserts really arrived, waiting ten minutes for late ones.
+
+    The inserts come in three parts, and the job restarts from its checkpoint for each. A window is
+    written once, when it closes, and a row that comes after that is missing from it.
+    """
     folder, run = _new_run(spark, "window-totals")
     payments = all_payments(spark, data_dir).select("insert_seq", "user_id", "event_time", "amount")
     replay = Replay(payments, F.col("insert_seq"))
@@ -163,7 +184,7 @@ def request_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_user_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the stored alerts into a table with each user's newest one."""
+    """Stream the stored alerts into a serving table with each user's newest one."""
     folder, run = _new_run(spark, "user-risk")
     table = user_risk.UserRiskTable(spark, f"{folder}/table")
     wait_for(user_risk.start_user_risk(stream_table(spark, data_dir, "stored_alerts"), table, run))
@@ -172,32 +193,25 @@ def latest_user_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_suppression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the alerts by window and return the notices that analysts would have received."""
+    """Stream the stored alerts into notices for analysts: one per burst, not one per window."""
     folder, run = _new_run(spark, "notices")
-    alerts = read_table(spark, data_dir, "stored_alerts")
-    replay = Replay(
-        alerts.select("user_id", "window_start", "risk_score"), F.unix_micros("window_start")
-    )
-    for _ in replay.deliveries():
-        wait_for(suppression.start_notices(replay.stream(), f"{folder}/notices", run))
-    schema = suppression.notices(replay.stream()).schema
-    return spark.read.schema(schema).parquet(f"{folder}/notices")
+    alerts = stream_backlog(spark, data_dir, "stored_alerts")
+    wait_for(suppression.start_notices(alerts, f"{folder}/notices", run))
+    return spark.read.schema(suppression.notices(alerts).schema).parquet(f"{folder}/notices")
 
 
 def impossible_travel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the inserts by their own clock and return every hop that is too fast."""
+    """Follow each user from insert to insert and store every hop too fast to be real travel."""
     folder, run = _new_run(spark, "travel")
     hops = travel.HopTable(spark, f"{folder}/hops")
     positions = travel.LastPositions(spark, f"{folder}/positions")
-    payments = all_payments(spark, data_dir).select(*travel.POSITION.names)
-    replay = Replay(payments, F.col("timestamp_ms"))
-    for _ in replay.deliveries():
-        wait_for(travel.start_travel_watch(replay.stream(), hops, positions, run))
+    payments = conform(stream_backlog(spark, data_dir, "payments"))
+    wait_for(travel.start_travel_watch(payments, hops, positions, run))
     return hops.read().drop(hops.partition)
 
 
 def payments_after_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream payments and alerts, and return the payments made within an hour of an alert."""
+    """Stream payments and alerts to catch the users who keep paying within an hour of an alert."""
     folder, run = _new_run(spark, "watchlist")
     matches = watchlist.WatchedPayments(spark, f"{folder}/matches")
     timeline = watchlist.Timeline(spark, f"{folder}/timeline")

@@ -1,6 +1,7 @@
 """How streaming jobs are started and awaited, and how their batches reach a table or log once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -12,13 +13,8 @@ from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.tables import Table
 
-# State in RocksDB spills to disk, where Spark's default store keeps all of it on the heap.
-DISK_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -51,15 +47,14 @@ class Run:
     """Where a job keeps its progress, and how it is paced.
 
     With ``until_caught_up`` the job stops after the input that is there when it starts; otherwise
-    it goes on without end, starting a batch every ``interval``. Its tables are compacted every
-    ``compact_every`` batches. ``small_state`` keeps the state in memory, which is faster.
+    it goes on without end, starting a batch every ``interval``. Either kind of run can continue
+    from the other's checkpoint. The job's tables are compacted every ``compact_every`` batches.
     """
 
     checkpoint: str
     until_caught_up: bool = False
     interval: str = "0 seconds"
     compact_every: int = 500
-    small_state: bool = False
 
     def part(self, name: str) -> Self:
         """The same settings with a checkpoint of its own, for one of several queries."""
@@ -74,7 +69,8 @@ class Run:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(Batch(rows, Load(query_id, number), (number + 1) % self.compact_every == 0))
 
-        return self._start(stream, stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+        return self._start(stream, writer)
 
     def into_files(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Start a query that appends to a Parquet folder; Spark makes this exactly-once."""
@@ -82,16 +78,41 @@ class Run:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
-        with unless_set(stream.sparkSession, {} if self.small_state else DISK_STATE_SETTINGS):
+        with unless_set(stream.sparkSession, self._state_settings()):
             return writer.trigger(**pace).start(checkpointLocation=str(self.checkpoint))
 
+    def _state_settings(self) -> dict[str, str]:
+        """State is kept in RocksDB, which spills to disk where Spark's default fills the heap.
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+        An endless run saves only the changes of each small batch, and counts its state rows for
+        monitoring. A run that catches up would make the next one replay its huge changes, and
+        counting would cost it a lookup for every write.
+        """
+        endless = str(not self.until_caught_up).lower()
+        return {
+            f"{_STORE}.providerClass": _ROCKSDB,
+            f"{_STORE}.rocksdb.changelogCheckpointing.enabled": endless,
+            f"{_STORE}.rocksdb.trackTotalNumberOfRows": endless,
+        }
+
+
+@contextmanager
+def stopping(*queries: StreamingQuery) -> Iterator[None]:
+    """Stop whichever of the queries are still running when the block ends."""
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+        yield
     finally:
-        for query in running:
+        for query in queries:
             query.stop()
+
+
+def wait_for(*queries: StreamingQuery, meanwhile: Callable[[], None] = lambda: None) -> None:
+    """Block until all queries have ended. If one fails, stop the others and raise its error.
+
+    ``meanwhile`` is called every few seconds, and a last time after the end.
+    """
+    running = list(queries)
+    with stopping(*queries):
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+            meanwhile()

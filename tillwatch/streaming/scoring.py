@@ -14,7 +14,7 @@ from tillwatch.plans.risk.windows import WINDOW_MINUTES, payment_measures, with_
 from tillwatch.sources.alert_messages import encode_alerts
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.payment_messages import Registry, decode_payments, readable_payments
-from tillwatch.sources.tables import Quarantine, rejected
+from tillwatch.sources.quarantine import Quarantine, rejected
 from tillwatch.streaming.running import Batch, Run
 
 # A window closes when the newest event is this far past its end. Later rows for it are ignored.
@@ -55,7 +55,8 @@ def closed_device_windows(payments: DataFrame, delay: str = ALLOWED_DELAY) -> Da
     over all tasks.
     """
     grouped = _by_window(payments, delay, "user_id", "device_fingerprint")
-    return _with_bounds(grouped.agg(*started(payment_measures()))).drop("window", "device_fingerprint")
+    measured = grouped.agg(*started(payment_measures()))
+    return _with_bounds(measured).drop("window", "device_fingerprint")
 
 
 def alerts_of(closed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -75,11 +76,15 @@ def start_scoring(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     delay: str = ALLOWED_DELAY,
 ) -> Scoring:
-    """Publish an alert for each closed user window that breaks a rule. Repeated payments count."""
+    """Publish an alert for each closed user window that breaks a rule. Repeated payments count.
+
+    A window is emitted once and then forgotten. Unreadable messages have no window to travel in,
+    so a second query sets them aside.
+    """
     decoded = decode_payments(source.stream(run.checkpoint), registry)
 
     def publish(batch: Batch) -> None:
-        batch.publish(sink, encode_alerts(alerts_of(batch.rows, thresholds)).select('msg_key', 'msg_value'))
+        batch.publish(sink, encode_alerts(alerts_of(batch.rows, thresholds)))
 
     def set_aside(batch: Batch) -> None:
         batch.store(quarantine, batch.rows)

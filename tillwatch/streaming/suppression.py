@@ -53,7 +53,8 @@ def _fold_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Map-side combining: a busy user's task receives windows, not all their repeats."""
 
     def folded(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        windows = pa.Table.from_batches(held).group_by(["user_id", "window_start"], use_threads=False)
+        rows = pa.Table.from_batches(held)
+        windows = rows.group_by(["user_id", "window_start"], use_threads=False)
         return windows.aggregate([("risk_score", "max")]).rename_columns(_ALERT.names).to_batches()
 
     held = []

@@ -83,10 +83,12 @@ def start_travel_watch(
 
     def follow(batch: Batch) -> None:
         moved = keep_latest(batch.rows, ["user_id"], _ORDER)
-        before = positions.fold(positions.scan().join(moved, "user_id", "left_semi"))
-        trail = batch.rows.unionByName(before, allowMissingColumns=True)
-        with cached(before):
-            batch.store(hops, impossible_hops(trail).where(F.col("bucket").isNull()))
-        batch.store(positions, moved)
+        with cached(moved):
+            known = positions.fold(positions.scan().join(moved, "user_id", "left_semi"))
+            with cached(known):
+                trail = batch.rows.unionByName(known, allowMissingColumns=True)
+                is_new = F.col(positions.partition).isNull()
+                batch.store(hops, impossible_hops(trail).where(is_new))
+            batch.store(positions, moved)
 
     return run.each_batch(payments.select(*POSITION.names), follow)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.clock import period_number, period_start, utc_day
+from tillwatch.functions.clock import DAY, period_number, utc_day
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import keep_latest
 from tillwatch.plans.casework.profiles import WATCH_SECONDS, paid_after_alert
@@ -15,6 +15,7 @@ from tillwatch.streaming.running import Batch, Run
 
 _PAYMENT = record(insert_seq=LONG, user_id=STRING, event_time=TIMESTAMP, amount=DOUBLE)
 _FINDINGS = record(alert_windows=LONG, peak_score=DOUBLE, last_alert_at=TIMESTAMP)
+_USER_HOUR = ["user_id", "hour"]
 
 
 class Timeline(Table):
@@ -60,36 +61,46 @@ def start_watchlist(
 
     def match(batch: Batch) -> None:
         batch.store(timeline, batch.rows)
-        batch.store(matches, _rematched(batch.rows, _around(batch.rows, timeline)))
+        with cached(_changed_hours(batch.rows)) as changed:
+            known = _around(changed, timeline)
+            watched = _hours_reached(known.where(_is_alert())).select(*_USER_HOUR).distinct()
+            with cached(changed.join(watched, _USER_HOUR)) as reopened:
+                batch.store(matches, _matched(reopened, known))
 
     return run.each_batch(both, match)
 
 
-def _around(new: DataFrame, timeline: Timeline) -> DataFrame:
-    """The timeline within an hour of the new rows. The list of hours grows only with the calendar."""
+def _is_alert() -> Column:
+    return F.col("insert_seq").isNull()
+
+
+def _hours_reached(rows: DataFrame) -> DataFrame:
+    """A payment concerns its own ``hour``, an alert the next one as well."""
     hour = F.col("hour")
-    near = new.select(F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")).distinct()
-    dated = near.withColumn("day", utc_day(period_start(hour, WATCH_SECONDS))).collect()
-    return timeline.scan().where(F.col("day").isin([row.day for row in dated])).where(hour.isin([row.hour for row in dated]))
+    return rows.withColumn("hour", F.explode(F.sequence(hour, hour + _is_alert().cast("int"))))
+
 
+def _changed_hours(new: DataFrame) -> DataFrame:
+    """The hours of users whose findings the new rows may change, and ``since`` when."""
+    return _hours_reached(new).groupBy(*_USER_HOUR).agg(F.min("event_time").alias("since"))
 
-def _rematched(new: DataFrame, known: DataFrame) -> DataFrame:
-    """The findings of each known payment that is new itself or comes after a new alert."""
-    hour, keys = F.col("hour"), ["user_id", "hour"]
-    is_alert = F.col("insert_seq").isNull()
 
-    def reach(rows: DataFrame) -> DataFrame:
-        last = F.when(is_alert, hour + 1).otherwise(hour)
-        return rows.withColumn("hour", F.explode(F.sequence(hour, last)))
+def _around(changed: DataFrame, timeline: Timeline) -> DataFrame:
+    """The timeline of these hours and the ones before. Their list grows only with the calendar."""
+    own = [row.hour for row in changed.select("hour").distinct().collect()]
+    hours = sorted({hour - back for hour in own for back in (0, 1)})
+    days = sorted({hour * WATCH_SECONDS // DAY for hour in hours})
+    return timeline.scan().where(F.unix_date("day").isin(days) & F.col("hour").isin(hours))
 
-    alerts = known.where(is_alert)
-    changed = reach(new).groupBy(*keys).agg(F.min("event_time").alias("since"))
-    open_hours = changed.join(reach(alerts).select(*keys).distinct(), keys)
-    payments = lookup_join(known.where(~is_alert), open_hours, keys).where("event_time >= since")
-    needed = open_hours.select("user_id", F.explode(F.array(hour - 1, hour)).alias("hour"))
+
+def _matched(reopened: DataFrame, known: DataFrame) -> DataFrame:
+    """The findings of the payments in the reopened hours, from the alerts that can reach them."""
+    hour = F.col("hour")
+    payments = lookup_join(known.where(~_is_alert()), reopened, _USER_HOUR)
+    needed = reopened.select("user_id", F.explode(F.array(hour - 1, hour)).alias("hour")).distinct()
     return paid_after_alert(
-        payments.select(*_PAYMENT.names),
-        lookup_join(alerts, needed.distinct(), keys).select(
+        payments.where(F.col("event_time") >= F.col("since")).select(*_PAYMENT.names),
+        lookup_join(known.where(_is_alert()), needed, _USER_HOUR).select(
             "user_id", "window_start", "risk_score", F.col("event_time").alias("calculated_at")
         ),
     )

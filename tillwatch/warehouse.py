@@ -1,12 +1,15 @@
-"""The tables of one installation, in one folder."""
+"""The tables of one installation, in one folder, and the questions that are asked of them."""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
 
-from tillwatch.plans.audit.archives import ArchiveFolder
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwatch.plans.audit.archives import ArchiveFolder, ArchiveReceipt
 from tillwatch.plans.ledger.payments import PaymentTable
 from tillwatch.plans.ledger.rollup import RollupTable
 from tillwatch.plans.risk.alerts import AlertTable
-from tillwatch.sources.tables import Quarantine
+from tillwatch.plans.serving import dashboard, lookups
+from tillwatch.sources.quarantine import Quarantine
 
 
 class Warehouse:
@@ -17,6 +20,32 @@ class Warehouse:
         self.rollup = RollupTable(spark, f"{path}/rollup")
         self.alerts = AlertTable(spark, f"{path}/alerts")
         self.archives = ArchiveFolder(spark, f"{path}/archives")
+        # A table has one writer, so each consumer has a quarantine of its own.
         self.unstored_payments = Quarantine(spark, f"{path}/quarantine/unstored_payments")
         self.unscored_payments = Quarantine(spark, f"{path}/quarantine/unscored_payments")
         self.unstored_alerts = Quarantine(spark, f"{path}/quarantine/unstored_alerts")
+
+    def throughput(self, as_of: datetime) -> DataFrame:
+        """Payments in total and in the last minute, alerts in the last hour, the latest event."""
+        return dashboard.throughput(self.payments.read(), self.alerts.read(), as_of)
+
+    def merchant_stats(self, merchant_id: str, limit: int | None = None) -> DataFrame:
+        """A merchant's newest hourly totals: 24 by default, at most 168."""
+        return lookups.merchant_stats(self.rollup.scan(), merchant_id, limit)
+
+    def risk_scores(self, user_id: str, limit: int | None = None) -> DataFrame:
+        """A user's newest alerts: 20 by default, at most 100."""
+        return lookups.risk_scores(self.alerts.read(), user_id, limit)
+
+    def user_history(self, user_id: str, *, distinct: bool = False) -> DataFrame:
+        """A user's rows in all archives, newest first."""
+        return self.archives.history(user_id, distinct=distinct).orderBy("recency_rank")
+
+    def archive_recent(self, as_of: datetime, minutes: int | None = None) -> ArchiveReceipt:
+        """Copy the payments of the last minutes to an archive: 60 by default, at most 1440."""
+        return self.archives.add_recent(self.payments.read(), as_of, minutes)
+
+    def compact(self) -> None:
+        """Merge the small files that the consumers have added. They must not be running."""
+        for table in (self.payments, self.rollup, self.alerts):
+            table.compact()
