@@ -17,11 +17,19 @@ from tillwatch.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+SUBJECTS = (streaming, risk, ledger, messaging, serving, audit, casework, monitoring, learning)
+
+# Every public function of a ``queries`` module, under its own name.
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (streaming, risk, ledger, messaging, serving, audit, casework, monitoring, learning)
+    for module in SUBJECTS
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
     and not name.startswith("_")
 }
+
+
+def purpose(name: str) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(QUERIES[name]).splitlines()[0]
