@@ -17,12 +17,14 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     for name in INPUT_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
-    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    plain = pa.timestamp("us")
+    kinds = [plain if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
 
@@ -55,7 +57,12 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def sql_result(sql: str, data_dir: Path | str) -> pa.Table:
+    """What ``sql`` gives over the snapshot."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).to_arrow_table()
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: Path | str) -> None:
     """The result is what ``sql`` gives over the snapshot."""
-    with connect(data_dir) as connection:
-        assert_same_table(result, connection.sql(sql).to_arrow_table())
+    assert_same_table(result, sql_result(sql, data_dir))
