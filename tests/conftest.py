@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
@@ -56,31 +57,41 @@ def snapshots(tmp_path_factory) -> dict[str, Path]:
 
 
 class Results:
-    """The results of the named queries. Each is computed once, and several at a time."""
+    """The results of the named queries, each computed once.
+
+    Tiny queries leave most cores idle, so those that are known to be needed run in the background.
+    """
 
     def __init__(self, spark: SparkSession, snapshots: dict[str, Path]) -> None:
         self._spark, self._snapshots = spark, snapshots
-        self._pool = ThreadPoolExecutor(max_workers=6)
-        self._started: dict[tuple[str, str], Future] = {}
+        self._pool = ThreadPoolExecutor(max_workers=4)
+        self._known: dict[tuple[str, str], Future] = {}
 
-    def start(self, name: str, snapshot: str) -> Future:
-        """Begin to compute a result that will be asked for."""
-        if (name, snapshot) not in self._started:
-            data_dir = str(self._snapshots[snapshot])
-            future = self._pool.submit(lambda: QUERIES[name](self._spark, data_dir).toArrow())
-            self._started[name, snapshot] = future
-        return self._started[name, snapshot]
+    def prepare(self, name: str, snapshot: str) -> None:
+        """Queue a result that a test will ask for."""
+        self._known[name, snapshot] = self._pool.submit(self._compute, name, snapshot)
 
     def __call__(self, name: str, snapshot: str) -> pa.Table:
-        return self.start(name, snapshot).result()
+        """The result, computed at once unless it is under way already."""
+        future = self._known.get((name, snapshot))
+        if future is None or future.cancel():
+            future = Future()
+            future.set_result(self._compute(name, snapshot))
+            self._known[name, snapshot] = future
+        return future.result()
 
     def close(self) -> None:
         """Drop what has not begun and wait for the rest."""
         self._pool.shutdown(cancel_futures=True)
 
+    def _compute(self, name: str, snapshot: str) -> pa.Table:
+        return QUERIES[name](self._spark, str(self._snapshots[snapshot])).toArrow()
+
 
 @pytest.fixture(scope="session")
-def results(spark, snapshots) -> Iterator[Results]:
-    computed = Results(spark, snapshots)
-    yield computed
-    computed.close()
+def results(request, spark, snapshots) -> Iterator[Results]:
+    with closing(Results(spark, snapshots)) as computed:
+        for test in request.session.items:
+            if test.get_closest_marker("prepared"):
+                computed.prepare(**test.callspec.params)
+        yield computed

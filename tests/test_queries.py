@@ -6,13 +6,7 @@ from tests.compare import assert_matches_sql
 from tillwatch.catalog import QUERIES
 from tillwatch.definitions import has_sql, sql_for
 
-
-@pytest.fixture(scope="module", autouse=True)
-def start_selected(request, results):
-    """Tiny queries leave most cores idle, so the selected ones are started together."""
-    for test in request.session.items:
-        if test.module is request.module:
-            results.start(**test.callspec.params)
+pytestmark = pytest.mark.prepared
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
