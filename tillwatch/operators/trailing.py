@@ -1,14 +1,14 @@
 """Exact aggregates, distinct counts included, over a span that slides along integer time.
 
 Time is counted in *ticks*, such as minutes or seconds. Copying every event into every span that
-holds it would multiply the shuffle by the length of the span, so the events are reduced to one row
-per tick and a window frame slides over those.
+holds it would multiply the shuffle by the length of the span. But the contents of a span change
+only when a tick enters or leaves it, so each tick is needed just twice.
 
-No task depends on how busy a key is. The reduction combines on the map side, and time is cut into
-*stretches* of a few dozen spans, so a task sorts at most one row per tick of a stretch for a key.
+No task depends on how busy a key is. Events are first reduced to one row per tick, with map-side
+combining, and time is cut into *stretches* of a few dozen spans that are handled independently.
 
-A distinct count does not add up over ticks, but its changes do: a value is *gained* at a sighting
-with no other in the span before, and *lost* one span after a sighting with no other in between.
+A distinct count does not add up over ticks, but its changes do. A value is *gained* when a sighting
+enters with no other in the span, and *lost* when one leaves with no other remaining.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,40 +18,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import floor_div
 from tillwatch.operators.measures import Measure, merged, started
-from tillwatch.operators.ranking import hash_first
+from tillwatch.operators.ordered import per_group
 
 # An event within one span of the end of its stretch is needed by the next as well: 1 in 24 is.
 SPANS_PER_STRETCH = 24
 
 
-def trailing_at_events(
-    events: DataFrame,
-    keys: Sequence[str],
-    tick: Column,
-    span: int,
-    measures: Mapping[str, Measure],
-    distinct: str,
-) -> DataFrame:
-    """Aggregate each key's events over the ``span`` ticks up to every tick that has an event.
-
-    Returns the keys, ``tick``, the measures and ``distinct_values``, the number of non-null values
-    in the column ``distinct``.
-    """
-    own = F.col("_tick")
-    in_order = Window.partitionBy(*hash_first(*keys, "_stretch")).orderBy(own)
-    in_span = in_order.rangeBetween(1 - span, 0)
-    before_span = in_order.rangeBetween(Window.unboundedPreceding, -span)
-    lost = F.coalesce(F.sum("_lost").over(before_span), F.lit(0))
-    figures = _ticks(events, keys, tick, span, measures, distinct).select(
-        *keys,
-        "_stretch",
-        own.alias("tick"),
-        *(part.merge(F.col(name)).over(in_span).alias(name) for name, part in measures.items()),
-        (F.sum("_gained").over(in_order) - lost).alias("distinct_values"),
-    )
-    return figures.where(F.col("_stretch") == _stretch(F.col("tick"), span)).drop("_stretch")
-
-
 def trailing_runs(
     events: DataFrame,
     keys: Sequence[str],
@@ -62,18 +34,14 @@ def trailing_runs(
 ) -> DataFrame:
     """Aggregate each key's events over the ``span`` ticks up to every tick, with an event or not.
 
-    The contents of the span change only when an event enters or leaves it, and stay the same for
-    the *run* of ticks in between. Returns one row per run that is not empty: the keys,
-    ``first_tick``, ``last_tick``, the measures and, if asked for, ``distinct_values``.
+    The figures stay the same for the *run* of ticks between two changes. Returns one row per run
+    that is not empty: the keys, ``first_tick``, ``last_tick`` and the measures. With ``distinct``,
+    ``distinct_values`` counts the non-null values of that column.
+
+    Spark rescans a sliding frame whenever it moves, so the span should be a few ticks only.
     """
-    groups, enters = [*keys, "_stretch"], F.col("_enters")
-    changes = (
-        _ticks(events, keys, tick, span, measures, distinct)
-        .repartition(*groups)
-        .withColumn("_enters", F.explode(F.lit([True, False])))
-        .withColumn("_at", F.col("_tick") + F.when(enters, 0).otherwise(span))
-    )
-    in_order = Window.partitionBy(*hash_first(*groups)).orderBy("_at")
+    enters = F.col("_enters")
+    in_order = per_group(*keys, "_stretch").orderBy("_at")
     in_span = in_order.rangeBetween(1 - span, 0)
     figures = {
         name: measure.merge(F.when(enters, F.col(name))).over(in_span)
@@ -85,7 +53,7 @@ def trailing_runs(
 
     length = span * SPANS_PER_STRETCH
     stretch_start = F.col("_stretch") * length
-    runs = changes.select(
+    runs = _changes(events, keys, tick, span, measures, distinct).select(
         *keys,
         F.greatest("_at", stretch_start).alias("first_tick"),
         (F.least(F.lead("_at").over(in_order), stretch_start + length) - 1).alias("last_tick"),
@@ -96,11 +64,57 @@ def trailing_runs(
     return runs.where(lasting & (F.col("_held") > 0)).drop("_held")
 
 
+def trailing_at_events(
+    events: DataFrame,
+    keys: Sequence[str],
+    tick: Column,
+    span: int,
+    measures: Mapping[str, Measure],
+    distinct: str,
+) -> DataFrame:
+    """Aggregate each key's events over the ``span`` ticks up to every tick that has an event.
+
+    Returns the keys, ``tick``, the measures and ``distinct_values``, the number of non-null values
+    in the column ``distinct``.
+
+    The work per tick is constant, however long the span. Within a block of one span's length, the
+    span holds the ticks that have entered so far and those that have yet to leave. Both are running
+    aggregates, one forwards and one backwards.
+    """
+    enters, at = F.col("_enters"), F.col("_at")
+    block = per_group(*keys, "_stretch", "_block")
+    so_far = block.orderBy(at)
+    later = block.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -1)
+    whole = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def leaving(name: str) -> Column:
+        return F.when(~enters, F.col(name))
+
+    yet_to_leave = {
+        f"_rest_{name}": part.merge(leaving(name)).over(later) for name, part in measures.items()
+    }
+    yet_to_leave["_to_lose"] = F.sum(leaving("_lost")).over(later)
+    yet_to_leave["_to_keep"] = F.sum(leaving("_handed_on")).over(whole)
+    figures = [
+        part.combine(F.col(f"_rest_{name}"), part.merge(F.col(name)).over(so_far)).alias(name)
+        for name, part in measures.items()
+    ]
+    values = F.zeroifnull("_to_lose") + F.zeroifnull("_to_keep") + F.sum("_gained").over(so_far)
+    return (
+        _changes(events, keys, tick, span, measures, distinct)
+        .where(F.col("_stretch") == _stretch(at, span))
+        .withColumn("_block", floor_div(at, span))
+        .withColumns(yet_to_leave)
+        .where(enters)
+        .select(*keys, at.alias("tick"), *figures, values.alias("distinct_values"))
+    )
+
+
 def _stretch(tick: Column, span: int) -> Column:
     return floor_div(tick, span * SPANS_PER_STRETCH)
 
 
-def _ticks(
+def _changes(
     events: DataFrame,
     keys: Sequence[str],
     tick: Column,
@@ -108,25 +122,47 @@ def _ticks(
     measures: Mapping[str, Measure],
     distinct: str | None,
 ) -> DataFrame:
-    """One row per key, stretch and tick, with the distinct values ``_gained`` and ``_lost``."""
+    """Each tick's aggregates twice: ``_at`` the tick where it ``_enters``, and where it leaves."""
     groups, own = [*keys, "_stretch"], F.col("_tick")
     stretches = F.sequence(_stretch(own, span), _stretch(own + span - 1, span))
     placed = events.withColumn("_tick", tick).withColumn("_stretch", F.explode(stretches))
-    if not distinct:
-        return placed.groupBy(*groups, own).agg(*started(measures))
+    if distinct:
+        ticks = _ticks_with_turnover(placed, groups, span, measures, distinct)
+    else:
+        ticks = placed.groupBy(*groups, own).agg(*started(measures))
+    return (
+        ticks.repartition(*groups)
+        .withColumn("_enters", F.explode(F.lit([True, False])))
+        .withColumn("_at", own + F.when(F.col("_enters"), 0).otherwise(span))
+    )
+
+
+def _ticks_with_turnover(
+    placed: DataFrame, groups: list[str], span: int, measures: Mapping[str, Measure], value: str
+) -> DataFrame:
+    """One row per tick, with the values ``_gained`` when it enters and ``_lost`` when it leaves.
+
+    A value is ``_handed_on`` if its next sighting is in the next block, soon enough to keep it.
+    """
+    tick, last, following = F.col("_tick"), F.col("_last"), F.col("_next")
+    sightings = Window.partitionBy(value, *groups).orderBy(tick)
+
+    def within_span(gap: Column) -> Column:
+        return F.coalesce(gap < span, F.lit(False))
 
-    def alone_for(gap: Column) -> Column:
-        return F.col(distinct).isNotNull() & (gap.isNull() | (gap >= span))
+    def values_where(condition: Column) -> Column:
+        return F.count_if(F.col(value).isNotNull() & condition)
 
-    sightings = Window.partitionBy(*hash_first(*groups, distinct)).orderBy(own)
+    next_block = floor_div(following, span) > floor_div(tick, span)
     return (
-        placed.groupBy(*groups, distinct, own)
+        placed.groupBy(*groups, value, tick)
         .agg(*started(measures))
-        .withColumns({"_last": F.lag(own).over(sightings), "_next": F.lead(own).over(sightings)})
-        .groupBy(*groups, own)
+        .withColumns({"_last": F.lag(tick).over(sightings), "_next": F.lead(tick).over(sightings)})
+        .groupBy(*groups, tick)
         .agg(
             *merged(measures),
-            F.count_if(alone_for(own - F.col("_last"))).alias("_gained"),
-            F.count_if(alone_for(F.col("_next") - own)).alias("_lost"),
+            values_where(~within_span(tick - last)).alias("_gained"),
+            values_where(~within_span(following - tick)).alias("_lost"),
+            values_where(within_span(following - tick) & next_block).alias("_handed_on"),
         )
     )

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_hour
 from tillwatch.functions.money import money_sum
-from tillwatch.operators.ranking import hash_first
 from tillwatch.plans.audit.archives import LATER_COLUMNS
 from tillwatch.schemas import AUDIT_ROW
 from tillwatch.sources.files import Location, write_dataset
 
 # Archives have no transaction id; these columns identify a payment in them.
-ENTRY = ("user_id", "merchant_id", "amount", "event_time")
+ENTRY = ("event_time", "user_id", "merchant_id", "amount")
 
 
 def without_copies(archived: DataFrame) -> DataFrame:
     """One row per entry, each column filled from whichever copy has it."""
     return (
-        archived.groupBy(*hash_first(*ENTRY))
+        archived.groupBy(*ENTRY)
         .agg(
             *(F.max(name).alias(name) for name in LATER_COLUMNS),
             F.count("*").alias("copies"),

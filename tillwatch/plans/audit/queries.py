@@ -21,7 +21,10 @@ def archive_recent(
     as_of: datetime = SNAPSHOT_TIME,
     minutes: int = ARCHIVE_MINUTES.default,
 ) -> DataFrame:
-    """Write the last hour's current payments to an audit archive, newest first."""
+    """Write the last hour's current payments to an audit archive, newest first.
+
+    The archive is named after its length in minutes and replaces an earlier one of that length.
+    """
     payments = current(recent(all_payments(spark, data_dir), as_of, minutes))
     folder = ArchiveFolder(spark, new_folder(spark, "archives"))
     receipt = folder.add_recent(payments, as_of, minutes)
@@ -30,12 +33,19 @@ def archive_recent(
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one archive that holds each archived payment once, as completely as any copy has it."""
+    """Write one archive that holds each archived payment once, as completely as any copy has it.
+
+    Archives have no transaction id, so rows that agree in user, merchant, amount and time are taken
+    as copies.
+    """
     archived = read_table(spark, data_dir, "archive_rows")
     return consolidation.write_merged(archived, new_folder(spark, "merged-archive"))
 
 
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour, what is archived, what is not yet, and what survives only in the archives."""
+    """Per hour, what is archived, what is not yet, and what survives only in the archives.
+
+    A payment that was corrected after it was archived shows on both sides.
+    """
     archived = read_table(spark, data_dir, "archive_rows")
     return consolidation.coverage(current_payments(spark, data_dir), archived)

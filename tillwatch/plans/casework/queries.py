@@ -10,27 +10,44 @@ from tillwatch.sources.snapshot import read_table
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One case for each burst of overlapping alerts."""
+    """One case for each burst of overlapping alerts.
+
+    A single burst alerts in many overlapping windows. The case gives its extent, its size and the
+    score and reason of its worst alert.
+    """
     return triage.episodes(read_table(spark, data_dir, "stored_alerts"))
 
 
 def alerts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert load of every hour, by reason."""
+    """The alert load of every hour, by reason.
+
+    It shows which rule keeps the analysts busy. Overlapping and repeated alerts all count.
+    """
     return triage.load_by_reason(read_table(spark, data_dir, "stored_alerts"))
 
 
 def riskiest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 users to look at first on each day."""
+    """The 50 users to look at first on each day.
+
+    They are ranked by their peak score, then by their number of alerting windows.
+    """
     return triage.daily_queue(read_table(spark, data_dir, "stored_alerts"))
 
 
 def alert_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long alerts took to reach their table, hour by hour."""
+    """How long alerts took to reach their table, hour by hour.
+
+    The delay runs from the end of the window to the first storing, so it includes the ten minutes
+    that scoring waits for late payments. The percentiles are exact.
+    """
     return triage.delays_by_hour(read_table(spark, data_dir, "stored_alerts"))
 
 
 def user_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's payments, alerts and archived history on one line."""
+    """Every user's payments, alerts and archived history on one line.
+
+    A user known to only one of the three tables has a line too.
+    """
     return profiles.overview(
         current_payments(spark, data_dir),
         read_table(spark, data_dir, "stored_alerts"),
@@ -39,7 +56,11 @@ def user_risk_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_at_payment_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment with the newest alert that its user had at that moment."""
+    """Each payment with the newest alert that its user had at that moment.
+
+    Only alerts that were already stored count, so this is what a check at payment time could have
+    known.
+    """
     payments = all_payments(spark, data_dir).select("insert_seq", *PAYMENT_KEY)
     known = profiles.with_known_alert(payments, read_table(spark, data_dir, "stored_alerts"))
     # A payment's versions get the same alert. Merging them last lets the join sample a plain scan.
@@ -47,12 +68,20 @@ def risk_at_payment_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of accounts that each user is tied to through shared devices."""
+    """The group of accounts that each user is tied to through shared devices.
+
+    It finds device fan-out that is spread over several accounts. Chains of any length link, the
+    empty fingerprint does not, and a user without links is a ring of one.
+    """
     return links.rings(read_table(spark, data_dir, "payments"))
 
 
 def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared devices lie between each user and confirmed fraud."""
+    """How many shared devices lie between each user and confirmed fraud.
+
+    A user with a payment judged fraudulent is at distance 0. There is no limit on the distance; it
+    is null if no chain of devices leads to such a user.
+    """
     return links.distance_to_fraud(
         read_table(spark, data_dir, "payments"), read_table(spark, data_dir, "fraud_labels")
     )

@@ -15,19 +15,30 @@ HELD_OUT = timedelta(days=1)
 def fraud_classifier(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The fraud probability of the last day's payments, learned from the verdicts before it."""
+    """The fraud probability of the last day's payments, learned from the verdicts before it.
+
+    It is a logistic regression on what was known when each payment was made, to set beside the
+    hand-made risk score.
+    """
     labels = read_table(spark, data_dir, "fraud_labels")
     return fraud.fraud_probabilities(current_payments(spark, data_dir), labels, as_of - HELD_OUT)
 
 
 def risk_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight that each alert rule deserves, going by the verdicts."""
+    """The weight that each alert rule deserves, going by the verdicts.
+
+    The weights are the log odds of fraud that a rule adds when it holds for the ten minutes up to a
+    payment.
+    """
     labels = read_table(spark, data_dir, "fraud_labels")
     return fraud.rule_weights(all_payments(spark, data_dir), labels)
 
 
 def payment_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unusual each payment is for its user, with the verdict beside it for comparison."""
+    """How unusual each payment is for its user, with the verdict beside it for comparison.
+
+    No verdict enters the score, so it can point to fraud that neither rules nor analysts have seen.
+    """
     scores = outliers.outlier_scores(current_payments(spark, data_dir))
     labels = read_table(spark, data_dir, "fraud_labels")
     return with_verdict(scores, labels, "left").select(*scores.columns, "verdict")
@@ -36,6 +47,9 @@ def payment_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_volume_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Each merchant's payments in every hour of the last day, beside what earlier days predict."""
+    """Each merchant's payments in every hour of the last day, beside what earlier days predict.
+
+    A wide gap between the two is a surge or an outage.
+    """
     partials = read_table(spark, data_dir, "merchant_partials")
     return volumes.hourly_forecast(partials, as_of - HELD_OUT)

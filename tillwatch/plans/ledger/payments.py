@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import day_number, utc_day, whole_second
 from tillwatch.functions.identifiers import is_valid_id
-from tillwatch.operators.ranking import hash_first, keep_latest
+from tillwatch.operators.ranking import keep_latest
 from tillwatch.schemas import (
     DATE,
     LOG_POSITION,
@@ -30,7 +30,8 @@ def conform(inserts: DataFrame) -> DataFrame:
 
 def current(payments: DataFrame) -> DataFrame:
     """Of each conformed payment's versions, keep the one inserted last."""
-    return keep_latest(payments, PAYMENT_KEY, ["insert_seq"])
+    # Inserts come nearly in order of time, so with the time first there is little to sort.
+    return keep_latest(payments, ["event_time", "user_id", "transaction_id"], ["insert_seq"])
 
 
 def conformance(inserts: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ class PaymentTable(KeyedTable):
         fields = [name for name in PAYMENT.names if name not in PAYMENT_KEY]
         version = F.struct(*LOG_POSITION.names, "insert_seq", *fields)
         return (
-            rows.groupBy(*hash_first(*PAYMENT_KEY), "event_date")
+            rows.groupBy("event_date", *PAYMENT_KEY)
             .agg(F.max(version).alias("last"), F.max("insert_seq").alias("insert_seq"))
             .withColumns({name: F.col("last")[name] for name in LOG_POSITION.names + fields})
             .select(*self.schema.names)

@@ -13,19 +13,30 @@ from tillwatch.sources.workspace import materialize, new_folder
 
 
 def conform_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every insert with its defaults, event time and whether its ids are well formed."""
+    """Every insert with its defaults, event time and whether its ids are well formed.
+
+    Nothing is dropped. Only absent values are replaced: an empty or lower-case currency stays.
+    """
     return payments.conformance(read_table(spark, data_dir, "payments"))
 
 
 def payments_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean payment table: the last version of each payment, sorted within its day."""
+    """Write the clean payment table: the last version of each payment, sorted within its day.
+
+    Versions share their user, second and transaction id. A retry at another second is another
+    payment.
+    """
     table = payments.PaymentTable(spark, new_folder(spark, "payments"))
     payments.load_inserts(read_table(spark, data_dir, "payments"), table)
     return table.scan().select("insert_seq", *PAYMENT.names, "event_time", "event_date")
 
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the payment table, merge the payment log into it and say what became of each row."""
+    """Write the payment table, merge the payment log into it and say what became of each row.
+
+    A message always replaces the stored version of its payment. Unreadable messages are
+    quarantined, and days without messages keep their files.
+    """
     folder = new_folder(spark, "upsert")
     table = payments.PaymentTable(spark, f"{folder}/payments")
     payments.load_inserts(read_table(spark, data_dir, "payments"), table)
@@ -51,12 +62,18 @@ def _stored_rollup(spark: SparkSession, data_dir: str) -> rollup.RollupTable:
 
 
 def rollup_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rollup with its partial rows added up to one per merchant and hour."""
+    """Write the rollup with its partial rows added up to one per merchant and hour.
+
+    Equal rows come from different blocks of inserts, so all of them count.
+    """
     return _stored_rollup(spark, data_dir).scan().select(*MERCHANT_HOUR.names)
 
 
 def rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rollup, add the payments to it once, and show how many each hour gained."""
+    """Write the rollup, add the payments to it once, and show how many each hour gained.
+
+    The table notes the load, so that a retry after a failure cannot add it twice.
+    """
     table = _stored_rollup(spark, data_dir)
     load = materialize(rollup.hourly_totals(all_payments(spark, data_dir)), "rollup-load")
     table.merge(load, Load("payments"))
@@ -66,17 +83,27 @@ def rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where repeats inflate the insert-time rollup, with the amounts that would repair it."""
+    """Where repeats inflate the insert-time rollup, with the amounts that would repair it.
+
+    A correction that names another merchant leaves the first one a row that no payment backs.
+    """
     return reconciliation.rollup_repairs(all_payments(spark, data_dir))
 
 
 def daily_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows inserted, kept, redelivered and corrected in each day of the payment table."""
+    """Rows inserted, kept, redelivered and corrected in each day of the payment table.
+
+    A row that equals the version just before it is a redelivery; one that differs is a correction.
+    """
     return reconciliation.duplicates_by_day(all_payments(spark, data_dir))
 
 
 def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store hourly user sketches, then estimate merchants' daily and total users from them."""
+    """Store hourly user sketches, then estimate merchants' daily and total users from them.
+
+    Distinct counts of hours cannot be added up, but their sketches can, without reading a payment
+    again. The standard error is 1.6%.
+    """
     table = rollup.ReachTable(spark, new_folder(spark, "reach"))
     table.replace(rollup.hourly_reach(all_payments(spark, data_dir)))
     return rollup.reach_by_period(table.read())

@@ -29,13 +29,21 @@ def _quarantined(decoded: DataFrame) -> DataFrame:
 
 
 def decode_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment in each readable message, whichever schema version it was written with."""
+    """The payment in each readable message, whichever schema version it was written with.
+
+    Fields are matched by name. Those that an old schema lacks get their defaults, and additions are
+    dropped. Repeated messages each keep their row.
+    """
     payments = readable_payments(_decoded_payments(spark, data_dir))
     return payments.select(*_PLACE, "schema_id", *PAYMENT.names, "event_time")
 
 
 def payment_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the unreadable payment messages and list them with their cause."""
+    """Quarantine the unreadable payment messages and list them with their cause.
+
+    The cause is ``no_value``, ``bad_frame``, ``unknown_schema`` or ``bad_body``. The quarantine
+    keeps the original bytes, so the messages can be sent again once the fault is mended.
+    """
     return _quarantined(_decoded_payments(spark, data_dir))
 
 
@@ -46,12 +54,19 @@ def decode_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the bad alert messages and list them with their cause."""
+    """Quarantine the bad alert messages and list them with their cause.
+
+    The cause is ``no_value``, ``not_an_object`` or ``bad_field``.
+    """
     return _quarantined(decode_alerts(read_table(spark, data_dir, "alert_topic")))
 
 
 def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all inserts to a new payment log and list the messages as they were written."""
+    """Publish all inserts to a new payment log and list the messages as they were written.
+
+    This feeds a replay or a backfill. Each user's messages lie in one of twelve partitions, in
+    their order of insertion.
+    """
     log = FolderLog(spark, new_folder(spark, "payment-log"), PAYMENT_LOG_PARTITIONS)
     publishing.send_payments(read_table(spark, data_dir, "payments"), log, Load("backfill"))
     return log.read(insert_seq=LONG).select(
@@ -63,7 +78,10 @@ def publish_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def republish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored alerts to a new alert log and list the message made of each."""
+    """Publish the stored alerts to a new alert log and list the message made of each.
+
+    This refills the log for a new consumer. Each user's alerts lie in one of three partitions.
+    """
     log = FolderLog(spark, new_folder(spark, "alert-log"), ALERT_LOG_PARTITIONS)
     publishing.send_alerts(read_table(spark, data_dir, "stored_alerts"), log, Load("refill"))
     return log.read(window_start=TIMESTAMP, calculated_at=TIMESTAMP).select(
@@ -75,13 +93,20 @@ def republish_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_version_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which payment schema versions are still sent, and which fields each lacks or adds."""
+    """Which payment schema versions are still sent, and which fields each lacks or adds.
+
+    It tells when an old version can be retired, and exposes producers that use an unregistered id.
+    """
     return health.schema_usage(
         read_table(spark, data_dir, "payment_topic"), read_table(spark, data_dir, "payload_schemas")
     )
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance, hot keys, missing keys and offset gaps of every partition of both logs."""
+    """Balance, hot keys, missing keys and offset gaps of every partition of both logs.
+
+    One overloaded partition holds back its consumers however many there are. Unreadable messages
+    count too.
+    """
     topics = ("payment_topic", "alert_topic")
     return health.partition_health({name: read_table(spark, data_dir, name) for name in topics})

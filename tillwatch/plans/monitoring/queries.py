@@ -10,7 +10,10 @@ from tillwatch.sources.snapshot import SNAPSHOT_TIME, read_table
 
 
 def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completed API requests by method, path and status."""
+    """Completed API requests by method, path and status.
+
+    A request that was logged twice counts once. Its path is the matched route, or else the URL's.
+    """
     return api.counts(read_table(spark, data_dir, "api_requests"))
 
 
@@ -20,28 +23,45 @@ def request_rate_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The API's cumulative latency histogram by method and path."""
+    """The API's cumulative latency histogram by method and path.
+
+    Each of the fifteen bounds counts the requests that took at most that long.
+    """
     return api.histogram(read_table(spark, data_dir, "api_requests"))
 
 
 def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each path's 95th-percentile latency over the five minutes before every minute."""
+    """Each path's 95th-percentile latency over the five minutes before every minute.
+
+    It is interpolated inside a histogram bucket, so it agrees with the panel that is fed by scraped
+    buckets, and never exceeds ten seconds.
+    """
     windows = api.windowed_latency(read_table(spark, data_dir, "api_requests"), quantile=0.95)
     return windows.withColumnRenamed("latency_s", "p95_s")
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's daily median, 95th and 99th percentile, from the raw durations."""
+    """Each route's daily median, 95th and 99th percentile, from the raw durations.
+
+    These are finer than histogram buckets allow. Each is a duration that occurred, at most 0.05% of
+    the requests away from its true rank.
+    """
     return api.daily_percentiles(read_table(spark, data_dir, "api_requests"))
 
 
 def scraped_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per second by route and status, from counters that restarts reset."""
+    """Requests per second by route and status, from counters that restarts reset.
+
+    Each minute gets the increases that were scraped in it. Nothing is spread over missed scrapes.
+    """
     return scrapes.request_rate(read_table(spark, data_dir, "metric_samples"))
 
 
 def scraped_latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's 95th-percentile latency over five minutes, from scraped histograms."""
+    """Each route's 95th-percentile latency over five minutes, from scraped histograms.
+
+    The bucket increases of all instances are added up first, since percentiles cannot be averaged.
+    """
     windows = scrapes.windowed_latency(read_table(spark, data_dir, "metric_samples"), quantile=0.95)
     return windows.withColumnRenamed("latency_s", "p95_s")
 
@@ -52,21 +72,31 @@ def gauge_last_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrape_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each instance was out of reach or had restarted."""
+    """When each instance was out of reach or had restarted.
+
+    A scrape is listed if it came more than 15 seconds after the one before, or found a request
+    counter lower than it was.
+    """
     return scrapes.outages(read_table(spark, data_dir, "metric_samples"))
 
 
 def health_gauge_series(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 3
 ) -> DataFrame:
-    """The health gauges of the last three days, rebuilt for every ten seconds."""
+    """The health gauges of the last three days, rebuilt for every ten seconds.
+
+    Each tick sees only the rows that had been stored by then, as a scrape at that time would have.
+    """
     alerts = read_table(spark, data_dir, "stored_alerts")
     start = as_of - timedelta(days=days)
     return freshness.gauge_series(all_payments(spark, data_dir), alerts, start, as_of)
 
 
 def freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old the newest stored payment was whenever the headline figures were requested."""
+    """How old the newest stored payment was whenever the headline figures were requested.
+
+    The lag grows when ingestion stalls, and is negative when a sender's clock runs ahead.
+    """
     log = read_table(spark, data_dir, "api_requests")
     return freshness.lag_at_requests(log, all_payments(spark, data_dir))
 
@@ -74,20 +104,34 @@ def freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """How long each merchant has been silent, beside its longest earlier silence."""
+    """How long each merchant has been silent, beside its longest earlier silence.
+
+    A silence longer than any before it suggests a broken feed and not a quiet shop.
+    """
     return freshness.merchant_silences(all_payments(spark, data_dir), as_of)
 
 
 def ingest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows inserted per second, for each block of 5000."""
+    """Rows inserted per second, for each block of 5000.
+
+    A block lasts from the end of the one before to its own last insert, so outages show as slow
+    blocks.
+    """
     return ingestion.block_rates(read_table(spark, data_dir, "payments"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What live scoring would lose to late payments if it waited 1, 5, 10, 30 or 60 minutes."""
+    """What live scoring would lose to late payments if it waited 1, 5, 10, 30 or 60 minutes.
+
+    Waiting longer loses less but delays every alert. The report gives the losses per hour of
+    arrival.
+    """
     return ingestion.late_losses(all_payments(spark, data_dir))
 
 
 def heavy_hitter_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users, merchants and devices with at least 1% of all rows, found in small memory."""
+    """The users, merchants and devices with at least 1% of all rows, found in small memory.
+
+    These are the keys that overload a log partition. Their counts are exact.
+    """
     return ingestion.heavy_hitters(read_table(spark, data_dir, "payments"))

@@ -15,14 +15,22 @@ _FIGURES = ("total_amount", "transaction_count", "distinct_devices", "max_single
 def risk_alerts_backfill(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Rescore the whole payment history and write its alerts by day."""
+    """Rescore the whole payment history and write its alerts by day.
+
+    Run it after an outage or a change of thresholds. Unlike live scoring it counts each payment
+    once, misses no late one, and judges the newest windows too.
+    """
     table = alerts.AlertTable(spark, new_folder(spark, "alerts"))
     alerts.backfill(current_payments(spark, data_dir), table, thresholds)
     return table.read().select(*ALERT.names)
 
 
 def user_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All risk measures of every user window that holds a payment, alerting or not."""
+    """All risk measures of every user window that holds a payment, alerting or not.
+
+    This is the input for studying or changing the rules. Each current payment lies in ten windows.
+    Amounts are added without converting currencies, and devices are counted exactly.
+    """
     return windows.each_window(windows.window_runs(current_payments(spark, data_dir))).select(
         "user_id",
         "window_start",
@@ -38,7 +46,11 @@ def user_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_window_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices per user window, estimated from sketches of bounded size."""
+    """Devices per user window, estimated from sketches of bounded size.
+
+    It shows what scoring would see if it kept no list of devices. All inserts count. The estimate
+    is exact up to 512 devices, and has a standard error below 5% beyond.
+    """
     runs = windows.sketched_device_runs(all_payments(spark, data_dir))
     return windows.each_window(runs).select(
         "user_id", "window_start", "transaction_count", "distinct_devices"
@@ -46,38 +58,63 @@ def approx_window_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each payment, the measures of the ten minutes that a check at that time would see."""
+    """For each payment, the measures of the ten minutes that a check at that time would see.
+
+    The span reaches from 599 seconds before the payment through its own second, so it holds the
+    payment itself and nothing later.
+    """
     return windows.with_trailing_measures(current_payments(spark, data_dir)).select(
         "insert_seq", "user_id", "event_time", *_FIGURES, "geo_spread_km", "time_spread_sec"
     )
 
 
 def structuring_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments that make up each structuring finding, for compliance."""
+    """The payments that make up each structuring finding, for compliance.
+
+    Small amounts and refunds in such a window are listed too, each with the number of its
+    structuring windows, the first of them and their greatest total.
+    """
     return evidence.structured_payments(all_payments(spark, data_dir))
 
 
 def merchant_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of each merchant's business that lies inside alerting windows."""
+    """The part of each merchant's business that lies inside alerting windows.
+
+    A user's windows span all merchants. A payment counts once, however many of them alert.
+    """
     return evidence.merchant_exposure(current_payments(spark, data_dir))
 
 
 def duplicate_caused_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that exist, or fail to, only because payments were delivered more than once."""
+    """The alerts that exist, or fail to, only because payments were delivered more than once.
+
+    Live scoring counts every delivery and a backfill only the last, so this explains where the two
+    disagree. A repeated refund can hide an alert.
+    """
     return evidence.alerts_changed_by_repeats(all_payments(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert load that each of 27 threshold settings would cause."""
+    """The alert load that each of 27 threshold settings would cause.
+
+    Amount, count and device thresholds each take three values. The travel and structuring rules are
+    fixed and alert under every setting.
+    """
     return tuning.sweep(current_payments(spark, data_dir))
 
 
 def approx_threshold_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and high quantiles of the window measures, to fit thresholds to the traffic."""
+    """Median and high quantiles of the window measures, to fit thresholds to the traffic.
+
+    Each estimate is a value that occurs, at most 0.01% of all windows away from its true rank.
+    """
     return tuning.measure_quantiles(current_payments(spark, data_dir))
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fraud caught and missed, and honest payments flagged, by each rule."""
+    """Fraud caught and missed, and honest payments flagged, by each rule.
+
+    Only payments with a verdict are tallied, but all payments count in the windows that flag them.
+    """
     labels = read_table(spark, data_dir, "fraud_labels")
     return tuning.backtest(all_payments(spark, data_dir), labels)

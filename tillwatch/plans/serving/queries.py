@@ -19,25 +19,38 @@ def _lookups_reporting_refusals(spark: SparkSession, data_dir: str, kind: str) -
 
 
 def lookup_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request would be answered, with how many rows, or why not."""
+    """Whether each request would be answered, with how many rows, or why not.
+
+    The outcome is the first of ``unknown_kind``, ``bad_limit`` and ``bad_id`` that applies, or
+    ``ok``.
+    """
     checked = requests.validate(read_table(spark, data_dir, "lookups"))
     return checked.select("lookup_id", "outcome", "effective_limit")
 
 
 def merchant_stats_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all requests for a merchant's newest hourly totals, and report the refused ones."""
+    """Answer all requests for a merchant's newest hourly totals, and report the refused ones.
+
+    A request gets 24 hours unless it asks for 1 to 168. Hours without payments are skipped.
+    """
     batch = _lookups_reporting_refusals(spark, data_dir, "merchant_stats")
     return lookups.answer_merchant_stats(batch, read_table(spark, data_dir, "merchant_partials"))
 
 
 def risk_score_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all requests for a user's newest alerts, and report the refused ones."""
+    """Answer all requests for a user's newest alerts, and report the refused ones.
+
+    A request gets 20 alerts unless it asks for 1 to 100. An alert stored twice takes two places.
+    """
     batch = _lookups_reporting_refusals(spark, data_dir, "risk_scores")
     return lookups.answer_risk_scores(batch, read_table(spark, data_dir, "stored_alerts"))
 
 
 def user_history_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the archived history of each requested user once, and report the refused requests."""
+    """Give the archived history of each requested user once, and report the refused requests.
+
+    An audit has no row limit, and keeps the copies that overlapping archives hold.
+    """
     batch = _lookups_reporting_refusals(spark, data_dir, "user_history")
     users = requests.accepted(batch, "user_history").withColumnRenamed("subject_id", "user_id")
     return history.histories(read_table(spark, data_dir, "archive_rows"), users)
@@ -46,7 +59,10 @@ def user_history_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def realtime_throughput(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Payments in total and in the last minute, alerts in the last hour, and the latest event."""
+    """Payments in total and in the last minute, alerts in the last hour, and the latest event.
+
+    A payment counts once however often it was inserted. One dated after ``as_of`` counts as recent.
+    """
     payments = all_payments(spark, data_dir).select(*PAYMENT_KEY).distinct()
     return dashboard.throughput(payments, read_table(spark, data_dir, "stored_alerts"), as_of)
 

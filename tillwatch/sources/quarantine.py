@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_day
 from tillwatch.schemas import DATE, MESSAGE, STRING, record
+from tillwatch.sources.loads import Load
 from tillwatch.sources.tables import Table
 
 
@@ -20,6 +21,10 @@ class Quarantine(Table):
     def partition_value(self) -> Column:
         return utc_day("log_time")
 
+    def append(self, rows: DataFrame, load: Load) -> bool:
+        """Every task finds a few rejects, so they are gathered into files of a useful size."""
+        return super().append(rows.hint("rebalance", "log_partition"), load)
+
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Those of the decoded messages that belong in a :class:`Quarantine`."""

@@ -71,7 +71,7 @@ class Table:
         self.recover()
         if load.number <= self.last_applied(load.source):
             return False
-        self._commit(self._for_appending(self._as_stored(rows)), load)
+        self._commit(self._as_stored(rows), load)
         return True
 
     def compact(self) -> None:
@@ -116,10 +116,6 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, self.partition_value()).to(self.schema)
 
-    def _for_appending(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition; adaptive execution splits a large one."""
-        return rows.hint("rebalance", self.partition)
-
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """Balanced files that do not overlap, so that a lookup opens few of them."""
         return rows.repartitionByRange(self.partition, *self.order)
@@ -154,10 +150,6 @@ class KeyedTable(Table):
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return self.fold(super()._as_stored(rows)).select(*self.schema.names)
 
-    def _for_appending(self, rows: DataFrame) -> DataFrame:
-        """Folding has already spread the rows evenly."""
-        return rows
-
 
 class UserTable(KeyedTable):
     """One row per ``user_id``, in a few folders by its hash. Each holds any number of files."""

@@ -5,10 +5,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.session import unless_set
+from tillwatch.session import is_local, unless_set
 from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.tables import Table
@@ -78,10 +78,10 @@ class Run:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
-        with unless_set(stream.sparkSession, self._state_settings()):
+        with unless_set(stream.sparkSession, self._state_settings(stream.sparkSession)):
             return writer.trigger(**pace).start(checkpointLocation=str(self.checkpoint))
 
-    def _state_settings(self) -> dict[str, str]:
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
         """State is kept in RocksDB, which spills to disk where Spark's default fills the heap.
 
         An endless run saves only the changes of each small batch, and counts its state rows for
@@ -89,11 +89,15 @@ class Run:
         counting would cost it a lookup for every write.
         """
         endless = str(not self.until_caught_up).lower()
-        return {
+        settings = {
             f"{_STORE}.providerClass": _ROCKSDB,
             f"{_STORE}.rocksdb.changelogCheckpointing.enabled": endless,
             f"{_STORE}.rocksdb.trackTotalNumberOfRows": endless,
         }
+        if is_local(spark):
+            # State partitions are never coalesced, and one machine has no use for Spark's 200.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return settings
 
 
 @contextmanager

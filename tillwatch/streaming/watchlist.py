@@ -22,7 +22,7 @@ class Timeline(Table):
     """Both sides as seen so far. An alert has no ``insert_seq``, and its time of storing."""
 
     schema = record(_PAYMENT, window_start=TIMESTAMP, risk_score=DOUBLE, hour=LONG, day=DATE)
-    order = ("hour", "user_id", "insert_seq")
+    order = ("hour",)
 
     def partition_value(self) -> Column:
         return utc_day("event_time")
