@@ -46,7 +46,8 @@ def test_further_columns_become_kafka_headers(spark):
 def test_addresses(spark, tmp_path):
     assert open_log(spark, str(tmp_path), 3) == FolderLog(spark, str(tmp_path), 3)
     topic = open_log(spark, "kafka://one:9092,two:9092/payments", 12, from_latest=True)
-    assert topic.consumer_options() == {
+    assert "maxOffsetsPerTrigger" in topic.consumer_options()
+    assert topic.consumer_options(whole_backlog=True) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "payments",
         "startingOffsets": "latest",

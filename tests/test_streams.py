@@ -9,14 +9,17 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward
 from tests.builders import REGISTRY, add_file, again, at, in_parts, payment
 from tests.compare import assert_matches_sql, rows_of
+from tillwatch.catalog import QUERIES
 from tillwatch.definitions import sql_for
 from tillwatch.plans.ledger.payments import PaymentTable, conform
 from tillwatch.plans.ledger.rollup import RollupTable
 from tillwatch.plans.risk.alerts import AlertTable
 from tillwatch.schemas import PAYMENT
+from tillwatch.sources import replay
+from tillwatch.sources.files import Location
 from tillwatch.sources.logs import FolderLog
 from tillwatch.sources.quarantine import Quarantine
-from tillwatch.sources.snapshot import stream_backlog, table_path
+from tillwatch.sources.snapshot import stream_table, table_path
 from tillwatch.streaming import (
     ingest,
     repeats,
@@ -43,7 +46,7 @@ class Trial:
         return kind(self.spark, self.folder / kind.__name__)
 
     def stream(self, name: str):
-        return stream_backlog(self.spark, self.folder, name)
+        return stream_table(self.spark, self.folder, name)
 
     def log(self, name: str) -> FolderLog:
         return FolderLog(self.spark, table_path(self.folder, name))
@@ -198,3 +201,20 @@ def test_watchlist_matches_whichever_side_arrives_first(trial):
     alerts = in_parts(TABLES["stored_alerts"], 2)
     trial.feed(start, timeline, payments=[early, late, []], stored_alerts=[[], *alerts])
     trial.expect(matches.read().drop("day"), "payments_after_alert_stream")
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("risk_alert_stream", "payment_topic"),
+        ("alert_suppression_stream", "stored_alerts"),
+        ("impossible_travel_stream", "payments"),
+    ],
+)
+def test_a_backlog_too_large_for_one_batch(spark, snapshots, monkeypatch, name, table):
+    data_dir, small_cluster = str(snapshots["awkward"]), spark.newSession()
+    limit, usual = 0.6 * Location(spark, table_path(data_dir, table)).size(), replay.batch_bytes
+    monkeypatch.setattr(
+        replay, "batch_bytes", lambda session: limit if session is small_cluster else usual(session)
+    )
+    assert_matches_sql(QUERIES[name](small_cluster, data_dir), sql_for(name), data_dir)

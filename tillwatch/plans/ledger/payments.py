@@ -23,9 +23,14 @@ from tillwatch.sources.tables import KeyedTable
 from tillwatch.sources.workspace import cached
 
 
+def with_event_time(inserts: DataFrame) -> DataFrame:
+    """Add ``event_time``, the sender's clock in whole seconds."""
+    return inserts.withColumn("event_time", whole_second("timestamp_ms"))
+
+
 def conform(inserts: DataFrame) -> DataFrame:
-    """Fill in the defaults and add ``event_time``, the sender's clock in whole seconds."""
-    return inserts.fillna(PAYMENT_DEFAULTS).withColumn("event_time", whole_second("timestamp_ms"))
+    """Fill in the defaults of absent fields and add the event time."""
+    return with_event_time(inserts.fillna(PAYMENT_DEFAULTS))
 
 
 def current(payments: DataFrame) -> DataFrame:

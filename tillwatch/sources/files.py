@@ -37,6 +37,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._store.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._store.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted entries of the folder that Spark would read; none if it is absent."""
         if not self.exists():

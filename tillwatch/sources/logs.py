@@ -19,12 +19,18 @@ from tillwatch.sources.snapshot import stream_files
 PAYMENT_LOG_PARTITIONS = 12
 ALERT_LOG_PARTITIONS = 3
 
+KAFKA_BATCH_MESSAGES_PER_CORE = 1_000_000
+
 
 class MessageLog(Protocol):
     """What producers and consumers need from a log."""
 
-    def stream(self, checkpoint: str) -> DataFrame:
-        """The messages, for the consumer that keeps its progress in ``checkpoint``."""
+    def stream(self, checkpoint: str, *, whole_backlog: bool = False) -> DataFrame:
+        """The messages, for the consumer that keeps its progress in ``checkpoint``.
+
+        A backlog comes in batches of bounded size, or with ``whole_backlog`` as one batch, in which
+        no message is late.
+        """
 
     def append(self, messages: DataFrame, load: Load, sequence: str | None = None) -> bool:
         """Add ``msg_key`` and ``msg_value``, each key's in one partition. False for a repeat.
@@ -53,9 +59,10 @@ class FolderLog:
         reader = self.spark.read.schema(record(MESSAGE, **headers))
         return reader.parquet(str(self._folder()), recursiveFileLookup=True)
 
-    def stream(self, checkpoint: str) -> DataFrame:
-        """The messages as they arrive; a backlog comes as one batch."""
-        messages = stream_files(self.spark, str(self._folder()), MESSAGE)
+    def stream(self, checkpoint: str, *, whole_backlog: bool = False) -> DataFrame:
+        """The messages as they arrive."""
+        folder = str(self._folder())
+        messages = stream_files(self.spark, folder, MESSAGE, whole_backlog=whole_backlog)
         if not self.from_latest:
             return messages
         skipped = F.col("skipped_until")
@@ -124,14 +131,19 @@ class KafkaLog:
     from_latest: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def consumer_options(self) -> dict[str, str]:
+    def consumer_options(self, *, whole_backlog: bool = False) -> dict[str, str]:
         """The connector's options for reading. The starting offsets matter only on first start."""
         start = "latest" if self.from_latest else "earliest"
-        return {"subscribe": self.topic, "startingOffsets": start, **self._connection()}
+        options = {"subscribe": self.topic, "startingOffsets": start}
+        if not whole_backlog:
+            cores = self.spark.sparkContext.defaultParallelism
+            options["maxOffsetsPerTrigger"] = str(KAFKA_BATCH_MESSAGES_PER_CORE * cores)
+        return options | self._connection()
 
-    def stream(self, checkpoint: str) -> DataFrame:
+    def stream(self, checkpoint: str, *, whole_backlog: bool = False) -> DataFrame:
         """The messages as they arrive. The connector itself keeps its offsets in the checkpoint."""
-        return from_kafka(self.spark.readStream.load(format="kafka", **self.consumer_options()))
+        options = self.consumer_options(whole_backlog=whole_backlog)
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def append(self, messages: DataFrame, load: Load, sequence: str | None = None) -> bool:
         """Produce the messages. A broker orders by arrival, so an ordered key has one producer."""

@@ -1,47 +1,68 @@
-"""Replaying stored rows as a stream, for jobs whose result depends on the order of arrival."""
+"""Replaying a stored table as a stream, for jobs whose result depends on the order of arrival."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.sources.files import Location
-from tillwatch.sources.snapshot import stream_files
+from tillwatch.sources.snapshot import batch_bytes, read_table, stream_files, table_path
 from tillwatch.sources.workspace import new_folder
 
 
 class Replay:
-    """Deliver ``rows``, unchanged, to a new folder in consecutive ranges of the number ``order``.
+    """Deliver a table's rows, unchanged, to an ``inbox`` in consecutive ranges of ``order``.
 
-    Rows that are equal in ``order`` arrive together, and rows without one arrive first. The parts
-    are written in one pass, without a shuffle.
+    There are ``least_parts`` parts, or more if one would be too much for a batch. A table that
+    makes a single part is its own inbox. Any other is split in one pass, without a shuffle.
+
+    ``order`` is a number. Rows that are equal in it arrive together, and rows without one first.
     """
 
-    def __init__(self, rows: DataFrame, order: Column, parts: int = 3) -> None:
-        self._rows = rows
-        folder = Location(rows.sparkSession, new_folder(rows.sparkSession, "replay"))
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
-        self._inbox.make_folder()
-        ordered = rows.withColumn("_order", order.cast("double"))
-        cuts = ordered.approxQuantile("_order", [step / parts for step in range(1, parts)], 0.001)
-        part = sum((F.when(F.col("_order") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        labelled = ordered.withColumn("part", part).drop("_order")
-        labelled.write.partitionBy("part").parquet(str(self._waiting))
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        order: Column,
+        least_parts: int = 1,
+        columns: Sequence[str] = ("*",),
+    ) -> None:
+        self._rows = read_table(spark, data_dir, table).select(*columns)
+        self._inbox = Location(spark, table_path(data_dir, table))
+        self._waiting: list[Location] = []
+        parts = max(least_parts, math.ceil(self._inbox.size() / batch_bytes(spark)))
+        if parts > 1:
+            folder = Location(spark, new_folder(spark, "replay"))
+            self._waiting = _split(self._rows, order, parts, folder / "waiting")
+            self._inbox = folder / "inbox"
+            self._inbox.make_folder()
 
     @property
     def inbox(self) -> str:
-        """The folder in which the rows arrive."""
+        """Where the rows arrive."""
         return str(self._inbox)
 
     def stream(self) -> DataFrame:
-        """The rows as they arrive."""
-        return stream_files(self._rows.sparkSession, self.inbox, self._rows.schema)
+        """The rows as they arrive, one delivery per batch."""
+        spark, schema = self._rows.sparkSession, self._rows.schema
+        return stream_files(spark, self.inbox, schema, whole_backlog=True)
 
     def deliveries(self) -> Iterator[int]:
-        """Deliver one part per step and yield its number. An empty table is one empty delivery."""
-        names = sorted(self._waiting.names(), key=lambda name: int(name.removeprefix("part=")))
-        if not names:
+        """Deliver one part per step and yield its number. There is always at least one step."""
+        if not self._waiting:
             yield 0
-        for number, name in enumerate(names):
-            (self._waiting / name).move_to(self._inbox / name)
+        for number, part in enumerate(self._waiting):
+            part.move_to(self._inbox / f"delivery-{number}")
             yield number
+
+
+def _split(rows: DataFrame, order: Column, parts: int, folder: Location) -> list[Location]:
+    ordered = rows.withColumn("_order", order.cast("double"))
+    fractions = [step / parts for step in range(1, parts)]
+    cuts = F.lit(ordered.approxQuantile("_order", fractions, 0.01 / parts)).cast("array<double>")
+    part = F.size(F.filter(cuts, lambda cut: cut < F.col("_order")))
+    ordered.withColumn("part", part).drop("_order").write.partitionBy("part").parquet(str(folder))
+    names = sorted(folder.names(), key=lambda name: int(name.removeprefix("part=")))
+    return [folder / name for name in names]

@@ -10,6 +10,10 @@ from tillwatch.schemas import INPUT_TABLES
 # What the named queries take as "now" unless they are given another time.
 SNAPSHOT_TIME = datetime(2026, 3, 5, tzinfo=UTC)
 
+# About a million rows. What a batch caches or holds as state then depends on the cluster, not on
+# the size of the backlog.
+BATCH_BYTES_PER_CORE = 64 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the snapshot keeps a table."""
@@ -21,24 +25,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much Parquet one batch of a stream should read."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
+    spark: SparkSession, path: str, schema: StructType, *, whole_backlog: bool = False
 ) -> DataFrame:
-    """Stream a Parquet file, or all that are or will be below a folder, oldest first."""
+    """Stream a Parquet file, or all that are or will be below a folder, oldest file first.
+
+    Batches are of bounded size. With ``whole_backlog`` a batch takes all files that are waiting, so
+    that the order of the files cannot make a row late.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # Spark accepts a single file as a source only when it is named by a pattern.
     parent, separator, name = str(path).rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{separator}{{{name}}}")
 
 
-def stream_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream an input table so that no row is late: all that it holds is the first batch."""
-    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream an input table where it lies, a few files per core in each batch, in no set order."""
-    max_files = 4 * spark.sparkContext.defaultParallelism
-    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name], max_files)
+    """Stream an input table where it lies, for a job that takes its rows in any order."""
+    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name])

@@ -1,6 +1,6 @@
 """The streaming jobs, run over a snapshot until its rows are used up. Each returns what it stored.
 
-Most read their table where it lies. Those that are about the order of arrival replay it in parts.
+A job that takes rows in any order reads its table where it lies; the others get it replayed.
 Tables and checkpoints go to a new folder under ``spark.checkpoint.dir``.
 """
 
@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.plans.inputs import all_payments, registry
-from tillwatch.plans.ledger.payments import PaymentTable, conform
+from tillwatch.plans.inputs import registry
+from tillwatch.plans.ledger.payments import PaymentTable, conform, with_event_time
 from tillwatch.plans.ledger.rollup import RollupTable
 from tillwatch.plans.risk.alerts import AlertTable
 from tillwatch.schemas import ALERT, MERCHANT_HOUR, PAYMENT
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import ALERT_LOG_PARTITIONS, FolderLog
-from tillwatch.sources.payment_messages import decoded_payment
+from tillwatch.sources.payment_messages import Registry, decoded_payment
 from tillwatch.sources.quarantine import Quarantine
 from tillwatch.sources.replay import Replay
-from tillwatch.sources.snapshot import read_table, stream_backlog, stream_table, table_path
+from tillwatch.sources.snapshot import read_table, stream_table, table_path
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import (
     consumers,
@@ -50,6 +50,14 @@ def _quarantine(spark: SparkSession, folder: str) -> Quarantine:
     return Quarantine(spark, f"{folder}/quarantine")
 
 
+def _by_senders_clock(
+    spark: SparkSession, data_dir: str, schemas: Registry, least_parts: int = 1
+) -> Replay:
+    """The payment log in an order in which no message is late."""
+    clock = decoded_payment(schemas)["timestamp_ms"]
+    return Replay(spark, data_dir, "payment_topic", clock, least_parts)
+
+
 def _published(log: FolderLog) -> DataFrame:
     return readable_alerts(decode_alerts(log.read())).select(*ALERT.names)
 
@@ -59,20 +67,22 @@ def risk_alert_stream(
 ) -> DataFrame:
     """Score the payment log and publish an alert for every user window that looks like fraud.
 
-    This is the main job. The log is read as one backlog, so nothing is late. The result is read
-    back from the alert log; the windows of the newest ten minutes are still open and not in it.
+    This is the main job. The log is taken as a backlog in which nothing is late; a large one is fed
+    in order of event time, so that windows close along the way. The result is read back from the
+    alert log. Windows that end within ten minutes of the newest payment are still open.
     """
     folder, run = _new_run(spark, "scoring")
-    source = FolderLog(spark, table_path(data_dir, "payment_topic"))
-    sink, quarantine = _alert_log(spark, folder), _quarantine(spark, folder)
-    schemas = registry(spark, data_dir)
-    wait_for(*scoring.start_scoring(source, schemas, sink, quarantine, run, thresholds))
+    schemas, quarantine = registry(spark, data_dir), _quarantine(spark, folder)
+    replay = _by_senders_clock(spark, data_dir, schemas)
+    source, sink = FolderLog(spark, replay.inbox), _alert_log(spark, folder)
+    for _ in replay.deliveries():
+        wait_for(*scoring.start_scoring(source, schemas, sink, quarantine, run, thresholds))
     return _published(sink)
 
 
 def _score_as_it_arrived(spark: SparkSession, data_dir: str, folder: str) -> StreamingQuery:
     """Tail a log from its end with the endless job while the stored messages arrive on it."""
-    replay = Replay(read_table(spark, data_dir, "payment_topic"), F.unix_micros("log_time"))
+    replay = Replay(spark, data_dir, "payment_topic", F.unix_micros("log_time"), least_parts=3)
     job = scoring.start_scoring(
         FolderLog(spark, replay.inbox, from_latest=True),
         registry(spark, data_dir),
@@ -141,8 +151,7 @@ def end_to_end_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, run = _new_run(spark, "recovery")
     schemas = registry(spark, data_dir)
-    messages = read_table(spark, data_dir, "payment_topic")
-    replay = Replay(messages, decoded_payment(schemas)["timestamp_ms"], parts=2)
+    replay = _by_senders_clock(spark, data_dir, schemas, least_parts=2)
     payment_log, alert_log = FolderLog(spark, replay.inbox), _alert_log(spark, folder)
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     for _ in replay.deliveries():
@@ -153,14 +162,15 @@ def end_to_end_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_tolerant_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each user's windows as the inserts really arrived, waiting ten minutes for late ones.
 
-    The inserts come in three parts, and the job restarts from its checkpoint for each. A window is
-    written once, when it closes, and a row that comes after that is missing from it.
+    The inserts come in three or more parts, and the job restarts from its checkpoint for each. A
+    window is written once, when it closes, and a row that comes after that is missing from it.
     """
     folder, run = _new_run(spark, "window-totals")
-    payments = all_payments(spark, data_dir).select("insert_seq", "user_id", "event_time", "amount")
-    replay = Replay(payments, F.col("insert_seq"))
+    needed = ("insert_seq", "user_id", "timestamp_ms", "amount")
+    replay = Replay(spark, data_dir, "payments", F.col("insert_seq"), least_parts=3, columns=needed)
+    payments = with_event_time(replay.stream())
     for _ in replay.deliveries():
-        wait_for(scoring.start_window_totals(replay.stream(), f"{folder}/windows", run))
+        wait_for(scoring.start_window_totals(payments, f"{folder}/windows", run))
     schema = scoring.closed_window_totals(payments).schema
     return spark.read.schema(schema).parquet(f"{folder}/windows")
 
@@ -195,8 +205,10 @@ def latest_user_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_suppression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored alerts into notices for analysts: one per burst, not one per window."""
     folder, run = _new_run(spark, "notices")
-    alerts = stream_backlog(spark, data_dir, "stored_alerts")
-    wait_for(suppression.start_notices(alerts, f"{folder}/notices", run))
+    replay = Replay(spark, data_dir, "stored_alerts", F.unix_micros("window_start"))
+    alerts = replay.stream()
+    for _ in replay.deliveries():
+        wait_for(suppression.start_notices(alerts, f"{folder}/notices", run))
     return spark.read.schema(suppression.notices(alerts).schema).parquet(f"{folder}/notices")
 
 
@@ -205,8 +217,9 @@ def impossible_travel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, run = _new_run(spark, "travel")
     hops = travel.HopTable(spark, f"{folder}/hops")
     positions = travel.LastPositions(spark, f"{folder}/positions")
-    payments = conform(stream_backlog(spark, data_dir, "payments"))
-    wait_for(travel.start_travel_watch(payments, hops, positions, run))
+    replay = Replay(spark, data_dir, "payments", F.col("timestamp_ms"))
+    for _ in replay.deliveries():
+        wait_for(travel.start_travel_watch(conform(replay.stream()), hops, positions, run))
     return hops.read().drop(hops.partition)
 
 

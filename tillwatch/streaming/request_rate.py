@@ -29,9 +29,17 @@ class RequestWindows(KeyedTable):
         return with_rate(self.read().drop("day"))
 
 
-def start_request_rate(log: DataFrame, table: RequestWindows, run: Run) -> StreamingQuery:
-    """Count each request once. Windows never close, so a late request still corrects its own."""
+def start_request_rate(
+    log: DataFrame, table: RequestWindows, run: Run, horizon: str | None = None
+) -> StreamingQuery:
+    """Count each request once. Windows never close, so a late request still corrects its own.
+
+    By default every request is remembered. A ``horizon`` such as ``"1 day"`` bounds the state, but
+    drops requests that are later than that.
+    """
     requests = completed(log).select("request_id", "requested_at", "path", "status_code")
+    if horizon:
+        requests = requests.withWatermark("requested_at", horizon)
 
     def store(batch: Batch) -> None:
         batch.store(table, window_counts(batch.rows))

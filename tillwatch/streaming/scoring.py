@@ -81,7 +81,7 @@ def start_scoring(
     A window is emitted once and then forgotten. Unreadable messages have no window to travel in,
     so a second query sets them aside.
     """
-    decoded = decode_payments(source.stream(run.checkpoint), registry)
+    decoded = decode_payments(source.stream(run.checkpoint, whole_backlog=True), registry)
 
     def publish(batch: Batch) -> None:
         batch.publish(sink, encode_alerts(alerts_of(batch.rows, thresholds)))
