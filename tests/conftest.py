@@ -17,8 +17,6 @@ from tillwatch.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
 
-_CHECKPOINTING = "org.apache.spark.sql.execution.streaming.checkpointing"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -34,9 +32,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            f"{_CHECKPOINTING}.FileSystemBasedCheckpointFileManager"
-        ),
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("FATAL")

@@ -12,6 +12,7 @@ from tillwatch.plans.audit.archives import recent
 from tillwatch.plans.ledger.rollup import as_partials
 from tillwatch.sources.loads import Load
 from tillwatch.sources.workspace import materialize, scratch, shared_root
+from tillwatch.streaming.state import has_small_state
 from tillwatch.warehouse import Warehouse
 
 
@@ -78,3 +79,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_state_stays_in_memory_only_for_small_input(spark, tmp_path):
+    with (tmp_path / "sparse").open("wb") as file:
+        assert has_small_state(spark, str(tmp_path))
+        file.truncate(100 * 2**20)
+    assert not has_small_state(spark, str(tmp_path))

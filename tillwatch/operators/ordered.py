@@ -23,15 +23,6 @@ SLICES_PER_PARTITION = 4
 MAX_SAMPLE_ROWS = 1_000_000
 
 
-def per_group(*keys: str) -> WindowSpec:
-    """``Window.partitionBy`` with a quicker sort, for rows already partitioned by these keys.
-
-    The sort decides on the first eight bytes of the first key where it can, and fetches whole rows
-    where it cannot. Ids with a common prefix always tie there, their hashes almost never.
-    """
-    return Window.partitionBy(F.hash(*keys), *keys)
-
-
 @dataclass(frozen=True)
 class Slicing:
     """``number`` never falls along a key's order. ``is_split`` marks keys with several slices."""
@@ -124,7 +115,7 @@ def with_previous(
 
 
 def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return per_group(*keys, "_slice").orderBy(*order)
+    return Window.partitionBy(*keys, "_slice").orderBy(*order)
 
 
 def _with_carried(
@@ -141,7 +132,7 @@ def _with_carried(
         .agg(*started(measures))
         .select(*groups, F.struct(*figures).alias("_carried"))
     )
-    return sliced.repartition(*groups).join(carried, groups, "left")
+    return sliced.join(carried, groups, "left")
 
 
 def as_of_join(

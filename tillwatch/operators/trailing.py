@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import floor_div
 from tillwatch.operators.measures import Measure, merged, started
-from tillwatch.operators.ordered import per_group
 
 # An event within one span of the end of its stretch is needed by the next as well: 1 in 24 is.
 SPANS_PER_STRETCH = 24
@@ -41,7 +40,7 @@ def trailing_runs(
     Spark rescans a sliding frame whenever it moves, so the span should be a few ticks only.
     """
     enters = F.col("_enters")
-    in_order = per_group(*keys, "_stretch").orderBy("_at")
+    in_order = Window.partitionBy(*keys, "_stretch").orderBy("_at")
     in_span = in_order.rangeBetween(1 - span, 0)
     figures = {
         name: measure.merge(F.when(enters, F.col(name))).over(in_span)
@@ -82,7 +81,7 @@ def trailing_at_events(
     aggregates, one forwards and one backwards.
     """
     enters, at = F.col("_enters"), F.col("_at")
-    block = per_group(*keys, "_stretch", "_block")
+    block = Window.partitionBy(*keys, "_stretch", "_block")
     so_far = block.orderBy(at)
     later = block.orderBy(at.desc()).rangeBetween(Window.unboundedPreceding, -1)
     whole = later.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -145,7 +144,7 @@ def _ticks_with_turnover(
     A value is ``_handed_on`` if its next sighting is in the next block, soon enough to keep it.
     """
     tick, last, following = F.col("_tick"), F.col("_last"), F.col("_next")
-    sightings = Window.partitionBy(value, *groups).orderBy(tick)
+    sightings = Window.partitionBy(*groups, value).orderBy(tick)
 
     def within_span(gap: Column) -> Column:
         return F.coalesce(gap < span, F.lit(False))

@@ -7,12 +7,14 @@ from threading import RLock
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Settings that are fixed when Spark starts: no web page, and no Python call site recorded for
-# every column expression, which would slow down the building of plans.
+# Settings that are fixed when Spark starts.
 STARTUP_SETTINGS = {
     "spark.app.name": "tillwatch",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together the consumers use more generated classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # No result depends on these. They print times in UTC and let Parquet statistics prune on them.

@@ -37,6 +37,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._store.exists(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        """Whether this is a path of the machine's own file system."""
+        return self._store.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         return self._store.getContentSummary(self._path).getLength()

@@ -12,6 +12,7 @@ from tillwatch.functions.clock import utc_day
 from tillwatch.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from tillwatch.sources.loads import Load
 from tillwatch.sources.tables import Table
+from tillwatch.streaming.running import COMPACT_EVERY
 
 BATCH_REPORT = record(
     query_id=STRING,
@@ -54,9 +55,13 @@ class ProgressTable(Table):
             if waiting_rows is not None:
                 waiting_rows -= batch.numInputRows
             lines.append(_line(batch, waiting_rows))
-        if lines:
-            report = pa.Table.from_pylist(lines, to_arrow_schema(BATCH_REPORT))
-            self.append(self.spark.createDataFrame(report), Load(query.id, lines[-1]["batch_id"]))
+        if not lines:
+            return
+        last = lines[-1]["batch_id"]
+        report = pa.Table.from_pylist(lines, to_arrow_schema(BATCH_REPORT))
+        self.append(self.spark.createDataFrame(report), Load(query.id, last))
+        if last // COMPACT_EVERY > recorded // COMPACT_EVERY:
+            self.compact()
 
 
 def _line(batch: StreamingQueryProgress, backlog: int | None) -> dict[str, object]:

@@ -34,12 +34,17 @@ from tillwatch.streaming import (
     watchlist,
 )
 from tillwatch.streaming.running import Run, stopping, wait_for
+from tillwatch.streaming.state import has_small_state
 from tillwatch.warehouse import Warehouse
 
 
-def _new_run(spark: SparkSession, purpose: str) -> tuple[str, Run]:
-    folder = new_folder(spark, purpose)
-    return folder, Run(f"{folder}/checkpoint", until_caught_up=True)
+def _new_run(
+    spark: SparkSession, data_dir: str, table: str, *, endless: bool = False
+) -> tuple[str, Run]:
+    """A new folder and a run that keeps its checkpoint there, for a job over ``table``."""
+    folder = new_folder(spark, f"{table}-stream")
+    small = has_small_state(spark, table_path(data_dir, table))
+    return folder, Run(f"{folder}/checkpoint", until_caught_up=not endless, small_state=small)
 
 
 def _alert_log(spark: SparkSession, folder: str) -> FolderLog:
@@ -71,7 +76,7 @@ def risk_alert_stream(
     in order of event time, so that windows close along the way. The result is read back from the
     alert log. Windows that end within ten minutes of the newest payment are still open.
     """
-    folder, run = _new_run(spark, "scoring")
+    folder, run = _new_run(spark, data_dir, "payment_topic")
     schemas, quarantine = registry(spark, data_dir), _quarantine(spark, folder)
     replay = _by_senders_clock(spark, data_dir, schemas)
     source, sink = FolderLog(spark, replay.inbox), _alert_log(spark, folder)
@@ -80,21 +85,25 @@ def risk_alert_stream(
     return _published(sink)
 
 
-def _score_as_it_arrived(spark: SparkSession, data_dir: str, folder: str) -> StreamingQuery:
-    """Tail a log from its end with the endless job while the stored messages arrive on it."""
+def _score_as_it_arrived(spark: SparkSession, data_dir: str) -> tuple[str, StreamingQuery]:
+    """Tail a log from its end with the endless job while the stored messages arrive on it.
+
+    Returns the job's folder and its stopped scoring query.
+    """
+    folder, run = _new_run(spark, data_dir, "payment_topic", endless=True)
     replay = Replay(spark, data_dir, "payment_topic", F.unix_micros("log_time"), least_parts=3)
     job = scoring.start_scoring(
         FolderLog(spark, replay.inbox, from_latest=True),
         registry(spark, data_dir),
         _alert_log(spark, folder),
         _quarantine(spark, folder),
-        Run(f"{folder}/checkpoint"),
+        run,
     )
     with stopping(*job):
         for _ in replay.deliveries():
             for query in job:
                 query.processAllAvailable()
-    return job.alerts
+    return folder, job.alerts
 
 
 def risk_alert_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,23 +112,21 @@ def risk_alert_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     The job is the one that ``tillwatch score`` runs on a broker: it starts at the end of the log
     and never stops by itself. Payments that arrive after their windows have closed are lost to it.
     """
-    folder = new_folder(spark, "live-scoring")
-    _score_as_it_arrived(spark, data_dir, folder)
+    folder, _ = _score_as_it_arrived(spark, data_dir)
     return _published(_alert_log(spark, folder))
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether live scoring keeps up: speed, backlog, state and late rows of each batch."""
-    folder = new_folder(spark, "live-scoring")
+    folder, query = _score_as_it_arrived(spark, data_dir)
     table = progress.ProgressTable(spark, f"{folder}/progress")
-    messages = read_table(spark, data_dir, "payment_topic").count()
-    table.record(_score_as_it_arrived(spark, data_dir, folder), waiting_rows=messages)
+    table.record(query, waiting_rows=read_table(spark, data_dir, "payment_topic").count())
     return table.read().drop("query_id", table.partition)
 
 
 def payment_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payment log into a new payment table, where each payment's last message wins."""
-    folder, run = _new_run(spark, "payment-ingest")
+    folder, run = _new_run(spark, data_dir, "payment_topic")
     source = FolderLog(spark, table_path(data_dir, "payment_topic"))
     table, quarantine = PaymentTable(spark, f"{folder}/table"), _quarantine(spark, folder)
     wait_for(ingest.start_payment_ingest(source, registry(spark, data_dir), table, quarantine, run))
@@ -128,7 +135,7 @@ def payment_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all inserts into a new hourly merchant rollup. Repeats and late rows count too."""
-    folder, run = _new_run(spark, "rollup")
+    folder, run = _new_run(spark, data_dir, "payments")
     table = RollupTable(spark, f"{folder}/table")
     wait_for(ingest.start_rollup(conform(stream_table(spark, data_dir, "payments")), table, run))
     return table.read().select(*MERCHANT_HOUR.names)
@@ -136,7 +143,7 @@ def merchant_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert log into a new alert table, stamping each alert with its time of storing."""
-    folder, run = _new_run(spark, "alert-ingest")
+    folder, run = _new_run(spark, data_dir, "alert_topic")
     source = FolderLog(spark, table_path(data_dir, "alert_topic"))
     table, quarantine = AlertTable(spark, f"{folder}/table"), _quarantine(spark, folder)
     wait_for(ingest.start_alert_ingest(source, table, quarantine, run))
@@ -149,7 +156,7 @@ def end_to_end_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     The result counts by hour what the payment, rollup and alert tables hold. It must be the same as
     without the stop.
     """
-    folder, run = _new_run(spark, "recovery")
+    folder, run = _new_run(spark, data_dir, "payment_topic")
     schemas = registry(spark, data_dir)
     replay = _by_senders_clock(spark, data_dir, schemas, least_parts=2)
     payment_log, alert_log = FolderLog(spark, replay.inbox), _alert_log(spark, folder)
@@ -165,7 +172,7 @@ def late_tolerant_windows_stream(spark: SparkSession, data_dir: str) -> DataFram
     The inserts come in three or more parts, and the job restarts from its checkpoint for each. A
     window is written once, when it closes, and a row that comes after that is missing from it.
     """
-    folder, run = _new_run(spark, "window-totals")
+    folder, run = _new_run(spark, data_dir, "payments")
     needed = ("insert_seq", "user_id", "timestamp_ms", "amount")
     replay = Replay(spark, data_dir, "payments", F.col("insert_seq"), least_parts=3, columns=needed)
     payments = with_event_time(replay.stream())
@@ -177,7 +184,7 @@ def late_tolerant_windows_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def dedup_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all inserts and keep each distinct record once: no redeliveries, all corrections."""
-    folder, run = _new_run(spark, "dedup")
+    folder, run = _new_run(spark, data_dir, "payments")
     table = repeats.DistinctPayments(spark, f"{folder}/table")
     payments = conform(stream_table(spark, data_dir, "payments"))
     wait_for(repeats.start_payment_dedup(payments, table, run))
@@ -186,7 +193,7 @@ def dedup_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request log into requests per second over the last minute, every ten seconds."""
-    folder, run = _new_run(spark, "request-rate")
+    folder, run = _new_run(spark, data_dir, "api_requests")
     table = request_rate.RequestWindows(spark, f"{folder}/table")
     log = stream_table(spark, data_dir, "api_requests")
     wait_for(request_rate.start_request_rate(log, table, run))
@@ -195,7 +202,7 @@ def request_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_user_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored alerts into a serving table with each user's newest one."""
-    folder, run = _new_run(spark, "user-risk")
+    folder, run = _new_run(spark, data_dir, "stored_alerts")
     table = user_risk.UserRiskTable(spark, f"{folder}/table")
     wait_for(user_risk.start_user_risk(stream_table(spark, data_dir, "stored_alerts"), table, run))
     newest = ("calculated_at", "window_start", "risk_score", "reason")
@@ -204,7 +211,7 @@ def latest_user_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_suppression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored alerts into notices for analysts: one per burst, not one per window."""
-    folder, run = _new_run(spark, "notices")
+    folder, run = _new_run(spark, data_dir, "stored_alerts")
     replay = Replay(spark, data_dir, "stored_alerts", F.unix_micros("window_start"))
     alerts = replay.stream()
     for _ in replay.deliveries():
@@ -214,7 +221,7 @@ def alert_suppression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impossible_travel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each user from insert to insert and store every hop too fast to be real travel."""
-    folder, run = _new_run(spark, "travel")
+    folder, run = _new_run(spark, data_dir, "payments")
     hops = travel.HopTable(spark, f"{folder}/hops")
     positions = travel.LastPositions(spark, f"{folder}/positions")
     replay = Replay(spark, data_dir, "payments", F.col("timestamp_ms"))
@@ -225,7 +232,7 @@ def impossible_travel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_after_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream payments and alerts to catch the users who keep paying within an hour of an alert."""
-    folder, run = _new_run(spark, "watchlist")
+    folder, run = _new_run(spark, data_dir, "payments")
     matches = watchlist.WatchedPayments(spark, f"{folder}/matches")
     timeline = watchlist.Timeline(spark, f"{folder}/timeline")
     payments = conform(stream_table(spark, data_dir, "payments"))

@@ -5,16 +5,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.session import is_local, unless_set
+from tillwatch.session import unless_set
 from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.tables import Table
+from tillwatch.streaming.state import disk_state_settings, single_machine_settings
 
-_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Batches between two compactions of a table.
+COMPACT_EVERY = 500
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,14 @@ class Run:
     With ``until_caught_up`` the job stops after the input that is there when it starts; otherwise
     it goes on without end, starting a batch every ``interval``. Either kind of run can continue
     from the other's checkpoint. The job's tables are compacted every ``compact_every`` batches.
+    ``small_state`` keeps the state in memory, which is about twice as fast.
     """
 
     checkpoint: str
     until_caught_up: bool = False
     interval: str = "0 seconds"
-    compact_every: int = 500
+    compact_every: int = COMPACT_EVERY
+    small_state: bool = False
 
     def part(self, name: str) -> Self:
         """The same settings with a checkpoint of its own, for one of several queries."""
@@ -78,27 +81,13 @@ class Run:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
-        with unless_set(stream.sparkSession, self._state_settings(stream.sparkSession)):
+        spark = stream.sparkSession
+        settings = single_machine_settings(spark, self.checkpoint)
+        if not self.small_state:
+            settings |= disk_state_settings(endless=not self.until_caught_up)
+        with unless_set(spark, settings):
             return writer.trigger(**pace).start(checkpointLocation=str(self.checkpoint))
 
-    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
-        """State is kept in RocksDB, which spills to disk where Spark's default fills the heap.
-
-        An endless run saves only the changes of each small batch, and counts its state rows for
-        monitoring. A run that catches up would make the next one replay its huge changes, and
-        counting would cost it a lookup for every write.
-        """
-        endless = str(not self.until_caught_up).lower()
-        settings = {
-            f"{_STORE}.providerClass": _ROCKSDB,
-            f"{_STORE}.rocksdb.changelogCheckpointing.enabled": endless,
-            f"{_STORE}.rocksdb.trackTotalNumberOfRows": endless,
-        }
-        if is_local(spark):
-            # State partitions are never coalesced, and one machine has no use for Spark's 200.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        return settings
-
 
 @contextmanager
 def stopping(*queries: StreamingQuery) -> Iterator[None]:

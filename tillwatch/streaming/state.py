@@ -1,0 +1,50 @@
+"""Where a stream keeps its state. A setting that the session has already always wins."""
+
+from pyspark.sql import SparkSession
+
+from tillwatch.session import is_local
+from tillwatch.sources.files import Location
+
+_STORE = "spark.sql.streaming.stateStore"
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
+
+# Sliding windows take about 35 bytes of heap per byte of Parquet, and get a sixth of the heap.
+HEAP_PER_INPUT_BYTE = 200
+
+
+def has_small_state(spark: SparkSession, path: str) -> bool:
+    """Whether a local run could keep state for all rows at ``path`` in memory with ease."""
+    if not is_local(spark):
+        return False
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return Location(spark, path).size() * HEAP_PER_INPUT_BYTE <= heap
+
+
+def disk_state_settings(*, endless: bool) -> dict[str, str]:
+    """State in RocksDB, which spills to disk where Spark's default store fills the heap.
+
+    An ``endless`` run saves only the changes of each batch, and counts its state rows for
+    monitoring. A run that catches up would make the next one replay its huge changes, and counting
+    would cost it a lookup for every write.
+    """
+    return {
+        f"{_STORE}.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": str(endless).lower(),
+        f"{_STORE}.rocksdb.trackTotalNumberOfRows": str(endless).lower(),
+    }
+
+
+def single_machine_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    """Settings for a job that runs and checkpoints on one machine; none on a cluster.
+
+    State partitions are never coalesced, and one machine has no use for Spark's 200. Its usual way
+    of renaming a checkpoint file starts several processes on a local disk.
+    """
+    if not (is_local(spark) and Location(spark, checkpoint).is_on_local_disk()):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
