@@ -43,6 +43,13 @@ def consumer(tillwatch, inserts, store, tmp_path) -> list:
     return [*log, *folders, *store, "--until-caught-up"]
 
 
+def test_a_new_warehouse_answers(tillwatch, store):
+    tillwatch("init", *store)
+    assert tillwatch("throughput", *store)[0]["latest_event_time"] is None
+    places = [row["location"] for row in tillwatch("history", "demo-ada", *store)]
+    assert places == ["Porto", "Lisbon"]
+
+
 def test_from_the_log_to_the_answers(tillwatch, consumer, store):
     tillwatch("consume", *consumer)
     tillwatch("compact", *store)

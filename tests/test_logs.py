@@ -45,10 +45,12 @@ def test_further_columns_become_kafka_headers(spark):
 
 def test_addresses(spark, tmp_path):
     assert open_log(spark, str(tmp_path), 3) == FolderLog(spark, str(tmp_path), 3)
-    topic = open_log(spark, "kafka://one:9092,two:9092/payments", 12, from_latest=True)
+    address = "kafka://one:9092,two:9092/payments?kafka.security.protocol=SSL"
+    topic = open_log(spark, address, 12, from_latest=True)
     assert "maxOffsetsPerTrigger" in topic.consumer_options()
     assert topic.consumer_options(whole_backlog=True) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
+        "kafka.security.protocol": "SSL",
         "subscribe": "payments",
         "startingOffsets": "latest",
     }

@@ -191,16 +191,16 @@ def test_travel_watch(trial, fail_after):
 
 
 def test_watchlist_matches_whichever_side_arrives_first(trial):
-    matches, timeline = trial.table(watchlist.WatchedPayments), trial.table(watchlist.Timeline)
+    tables = trial.table(watchlist.Watchlist)
 
     def start():
         sides = conform(trial.stream("payments")), trial.stream("stored_alerts")
-        return watchlist.start_watchlist(*sides, matches, timeline, trial.run)
+        return watchlist.start_watchlist(*sides, tables, trial.run)
 
     early, late = in_parts(TABLES["payments"], 2)
     alerts = in_parts(TABLES["stored_alerts"], 2)
-    trial.feed(start, timeline, payments=[early, late, []], stored_alerts=[[], *alerts])
-    trial.expect(matches.read().drop("day"), "payments_after_alert_stream")
+    trial.feed(start, tables.matches, payments=[early, late, []], stored_alerts=[[], *alerts])
+    trial.expect(tables.matches.read().drop("day"), "payments_after_alert_stream")
 
 
 @pytest.mark.parametrize(
@@ -209,6 +209,7 @@ def test_watchlist_matches_whichever_side_arrives_first(trial):
         ("risk_alert_stream", "payment_topic"),
         ("alert_suppression_stream", "stored_alerts"),
         ("impossible_travel_stream", "payments"),
+        ("payments_after_alert_stream", "payments"),
     ],
 )
 def test_a_backlog_too_large_for_one_batch(spark, snapshots, monkeypatch, name, table):

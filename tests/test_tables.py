@@ -53,18 +53,21 @@ def test_a_merge_can_be_stopped_before_any_rename_and_repeated(spark, tmp_path,
     table, move = RollupTable(spark, tmp_path), Location.move_to
     table.append(two_days(spark), Load("stream", 0))
 
-    for renames in count():
-        allowed = iter(range(renames))
+    def stopping_after(renames: int):
+        done = count()
 
-        def move_until_stopped(source, target):
-            if str(source).startswith(str(tmp_path)) and next(allowed, None) is None:
+        def move_or_stop(source, target):
+            if str(source).startswith(str(tmp_path)) and next(done) >= renames:
                 raise Stopped
             move(source, target)
 
+        return move_or_stop
+
+    for renames in count():
         load = Load("stream", renames + 1)
         try:
             with monkeypatch.context() as patch:
-                patch.setattr(Location, "move_to", move_until_stopped)
+                patch.setattr(Location, "move_to", stopping_after(renames))
                 table.merge(two_days(spark), load)
             break
         except Stopped:

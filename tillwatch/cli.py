@@ -54,6 +54,11 @@ def run_query(args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def init(args: Namespace) -> None:
+    """Create the missing tables, and a starter archive to try the history lookup on."""
+    _warehouse(args).archives.add_starter()
+
+
 def score(args: Namespace) -> None:
     """Score the payment log and publish alerts, recording the progress of each batch."""
     spark, run, thresholds = build_session(), _run(args), _thresholds(args)
@@ -205,6 +210,7 @@ _LOOKUP = ("--warehouse", "--output")
 COMMANDS = {
     "list": (list_queries,),
     "run": (run_query, "name", "snapshot", "--output", "--as-of", *_THRESHOLDS),
+    "init": (init, "--warehouse"),
     "score": (score, *_CONSUMER, "--from-beginning", *_THRESHOLDS),
     "consume": (consume, *_CONSUMER, *_THRESHOLDS),
     "publish": (publish, "inserts", "--payment-log", "--load", *_SCHEMA),

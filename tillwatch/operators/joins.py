@@ -14,11 +14,12 @@ def lookup_join(
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A table just aggregated by the same keys breaks
     the first condition, an aggregation afterwards the second. Joining on a hash of the keys as
-    well restores both. A table that Spark finds to be small is still broadcast.
+    well restores both, and gives the sort a number to compare first. A table that Spark finds to be
+    small is still broadcast.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.hash(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
-        .join(table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
+        .join(table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )

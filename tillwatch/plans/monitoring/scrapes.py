@@ -72,10 +72,10 @@ def request_rate(samples: DataFrame) -> DataFrame:
 def windowed_latency(samples: DataFrame, quantile: float = 0.95, minutes: int = 5) -> DataFrame:
     """``latency_s``: a quantile per route over the last ``minutes``, over all instances."""
     bound, requests = F.col("bound"), F.col("requests")
+    as_number = F.col("le").try_cast("double")
     return (
-        _increase_per_minute(samples, LATENCY_COUNTER, "route", "le")
-        .withColumn("bound", F.col("le").try_cast("double"))
-        .where(bound.isNotNull())
+        _increase_per_minute(samples.where(as_number.isNotNull()), LATENCY_COUNTER, "route", "le")
+        .withColumn("bound", as_number)
         .withColumn("window_end", window_ends("minute", MINUTE, minutes * MINUTE))
         .groupBy("window_end", "route", "bound")
         .agg(F.sum(requests).alias("requests"))

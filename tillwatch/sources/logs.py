@@ -6,6 +6,7 @@ Both kinds are read as :data:`tillwatch.schemas.MESSAGE`, so every job runs on e
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -184,10 +185,10 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 def open_log(
     spark: SparkSession, address: str, partitions: int, from_latest: bool = False
 ) -> MessageLog:
-    """Open ``kafka://host:port[,host:port]/topic``, or the folder at any other address."""
+    """Open ``kafka://host:port[,host:port]/topic[?option=value]``, or else a folder."""
     if not address.startswith("kafka://"):
         return FolderLog(spark, address, partitions, from_latest)
-    servers, _, topic = address.removeprefix("kafka://").partition("/")
-    if not servers or not topic:
+    _, servers, path, options, _ = urlsplit(address)
+    if not servers or not path.strip("/"):
         raise ValueError(f"expected kafka://host:port/topic, not {address!r}")
-    return KafkaLog(spark, servers, topic, from_latest)
+    return KafkaLog(spark, servers, path.strip("/"), from_latest, dict(parse_qsl(options)))

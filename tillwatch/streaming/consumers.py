@@ -1,5 +1,7 @@
 """The whole chain: payment log to payment table and rollup, and through scoring to alerts."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.payment_messages import Registry
 from tillwatch.streaming.ingest import start_alert_ingest, start_payment_ingest
-from tillwatch.streaming.running import Run, wait_for
+from tillwatch.streaming.running import Run, stopping, wait_for
 from tillwatch.streaming.scoring import start_scoring
 from tillwatch.warehouse import Warehouse
 
@@ -22,32 +24,36 @@ def run_consumers(
     run: Run,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> None:
-    """Run all consumers, each from its own checkpoint, until they end. Safe to call again."""
-    queries = [
-        start_payment_ingest(
+    """Run all consumers, each from its own checkpoint, until they end or one of them fails.
+
+    Scoring and ingestion read the payment log independently. It is safe to call this again.
+    """
+    with ExitStack() as started:
+        payment_ingest = start_payment_ingest(
             payment_log,
             registry,
             warehouse.payments,
             warehouse.unstored_payments,
             run.part("payment-ingest"),
             warehouse.rollup,
-        ),
-        *start_scoring(
+        )
+        started.enter_context(stopping(payment_ingest))
+        scoring = start_scoring(
             payment_log,
             registry,
             alert_log,
             warehouse.unscored_payments,
             run.part("scoring"),
             thresholds,
-        ),
-    ]
-    if run.until_caught_up:
-        # The alert consumer would otherwise stop before this run's alerts are in the log.
-        wait_for(*queries)
-    alert_ingest = start_alert_ingest(
-        alert_log, warehouse.alerts, warehouse.unstored_alerts, run.part("alert-ingest")
-    )
-    wait_for(*queries, alert_ingest)
+        )
+        started.enter_context(stopping(*scoring))
+        if run.until_caught_up:
+            # The alert consumer would otherwise stop before this run's alerts are in the log.
+            wait_for(*scoring)
+        alert_ingest = start_alert_ingest(
+            alert_log, warehouse.alerts, warehouse.unstored_alerts, run.part("alert-ingest")
+        )
+        wait_for(payment_ingest, *scoring, alert_ingest)
 
 
 def stored_by_hour(warehouse: Warehouse) -> DataFrame:

@@ -4,6 +4,8 @@ A job that takes rows in any order reads its table where it lies; the others get
 Tables and checkpoints go to a new folder under ``spark.checkpoint.dir``.
 """
 
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +39,8 @@ from tillwatch.streaming.running import Run, stopping, wait_for
 from tillwatch.streaming.state import has_small_state
 from tillwatch.warehouse import Warehouse
 
+_WHO_WHEN_AMOUNT = ("insert_seq", "user_id", "timestamp_ms", "amount")
+
 
 def _new_run(
     spark: SparkSession, data_dir: str, table: str, *, endless: bool = False
@@ -173,8 +177,8 @@ def late_tolerant_windows_stream(spark: SparkSession, data_dir: str) -> DataFram
     window is written once, when it closes, and a row that comes after that is missing from it.
     """
     folder, run = _new_run(spark, data_dir, "payments")
-    needed = ("insert_seq", "user_id", "timestamp_ms", "amount")
-    replay = Replay(spark, data_dir, "payments", F.col("insert_seq"), least_parts=3, columns=needed)
+    arrival = F.col("insert_seq")
+    replay = Replay(spark, data_dir, "payments", arrival, least_parts=3, columns=_WHO_WHEN_AMOUNT)
     payments = with_event_time(replay.stream())
     for _ in replay.deliveries():
         wait_for(scoring.start_window_totals(payments, f"{folder}/windows", run))
@@ -233,9 +237,10 @@ def impossible_travel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_after_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream payments and alerts to catch the users who keep paying within an hour of an alert."""
     folder, run = _new_run(spark, data_dir, "payments")
-    matches = watchlist.WatchedPayments(spark, f"{folder}/matches")
-    timeline = watchlist.Timeline(spark, f"{folder}/timeline")
-    payments = conform(stream_table(spark, data_dir, "payments"))
-    alerts = stream_table(spark, data_dir, "stored_alerts")
-    wait_for(watchlist.start_watchlist(payments, alerts, matches, timeline, run))
-    return matches.read().drop(matches.partition)
+    tables = watchlist.Watchlist(spark, folder)
+    paid = Replay(spark, data_dir, "payments", F.col("timestamp_ms"), columns=_WHO_WHEN_AMOUNT)
+    alerted = Replay(spark, data_dir, "stored_alerts", F.unix_micros("calculated_at"))
+    payments, alerts = with_event_time(paid.stream()), alerted.stream()
+    for _ in zip_longest(paid.deliveries(), alerted.deliveries()):
+        wait_for(watchlist.start_watchlist(payments, alerts, tables, run))
+    return tables.matches.read().drop(tables.matches.partition)

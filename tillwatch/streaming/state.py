@@ -8,8 +8,10 @@ from tillwatch.sources.files import Location
 _STORE = "spark.sql.streaming.stateStore"
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 
-# Sliding windows take about 35 bytes of heap per byte of Parquet, and get a sixth of the heap.
+# Sliding windows take about 35 bytes of heap per byte of Parquet. They may have a sixth of what is
+# left of the heap after Spark's own needs.
 HEAP_PER_INPUT_BYTE = 200
+RESERVED_HEAP_BYTES = 2 * 2**30
 
 
 def has_small_state(spark: SparkSession, path: str) -> bool:
@@ -17,7 +19,7 @@ def has_small_state(spark: SparkSession, path: str) -> bool:
     if not is_local(spark):
         return False
     heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return Location(spark, path).size() * HEAP_PER_INPUT_BYTE <= heap
+    return Location(spark, path).size() * HEAP_PER_INPUT_BYTE <= heap - RESERVED_HEAP_BYTES
 
 
 def disk_state_settings(*, endless: bool) -> dict[str, str]:

@@ -1,6 +1,13 @@
-"""Users who keep paying within an hour of an alert."""
+"""Users who keep paying within an hour of an alert.
 
-from pyspark.sql import Column, DataFrame
+A stream-stream join would emit every pair of a busy user's payments and alerts, and summing them up
+would hold the newest back until the watermark passes. So both sides are kept in tables by ``hour``,
+and each batch is matched against the hours around it.
+"""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,20 +21,31 @@ from tillwatch.sources.workspace import cached
 from tillwatch.streaming.running import Batch, Run
 
 _PAYMENT = record(insert_seq=LONG, user_id=STRING, event_time=TIMESTAMP, amount=DOUBLE)
+_ALERT = record(user_id=STRING, window_start=TIMESTAMP, risk_score=DOUBLE, calculated_at=TIMESTAMP)
 _FINDINGS = record(alert_windows=LONG, peak_score=DOUBLE, last_alert_at=TIMESTAMP)
-_USER_HOUR = ["user_id", "hour"]
+_USER_HOUR = ("user_id", "hour")
 
 
-class Timeline(Table):
-    """Both sides as seen so far. An alert has no ``insert_seq``, and its time of storing."""
+class SeenPayments(Table):
+    """The payments so far, in case an alert for them comes later."""
 
-    schema = record(_PAYMENT, window_start=TIMESTAMP, risk_score=DOUBLE, hour=LONG, day=DATE)
+    schema = record(_PAYMENT, hour=LONG, day=DATE)
     order = ("hour",)
 
     def partition_value(self) -> Column:
         return utc_day("event_time")
 
 
+class SeenAlerts(Table):
+    """The alerts so far."""
+
+    schema = record(_ALERT, hour=LONG, day=DATE)
+    order = ("hour",)
+
+    def partition_value(self) -> Column:
+        return utc_day("calculated_at")
+
+
 class WatchedPayments(KeyedTable):
     """The matched payments. More alerts only raise the findings, so the greatest are the newest."""
 
@@ -38,69 +56,71 @@ class WatchedPayments(KeyedTable):
         return utc_day("event_time")
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return keep_latest(rows, ["day", "insert_seq"], _FINDINGS.names)
+        return keep_latest(rows, ["insert_seq", "day"], _FINDINGS.names)
+
+
+class Watchlist:
+    """The result of the job and what it remembers, in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.matches = WatchedPayments(spark, f"{folder}/matches")
+        self.payments = SeenPayments(spark, f"{folder}/payments")
+        self.alerts = SeenAlerts(spark, f"{folder}/alerts")
 
 
 def start_watchlist(
-    payments: DataFrame, alerts: DataFrame, matches: WatchedPayments, timeline: Timeline, run: Run
+    payments: DataFrame, alerts: DataFrame, watchlist: Watchlist, run: Run
 ) -> StreamingQuery:
-    """Keep one row for each payment that has a matching alert, whichever side arrives first.
-
-    A stream-stream join would emit every pair of a busy user's payments and alerts, and summing
-    them up would hold the newest back until the watermark passes. Instead each batch is added to
-    the timeline, and the hours around it are matched again for the users it concerns.
-    """
-    alert_side = alerts.select(
-        "user_id", F.col("calculated_at").alias("event_time"), "window_start", "risk_score"
-    )
-    both = (
-        payments.select(*_PAYMENT.names)
-        .unionByName(alert_side, allowMissingColumns=True)
-        .withColumn("hour", period_number("event_time", WATCH_SECONDS))
-    )
+    """Keep one row for each payment that has a matching alert, whichever side arrives first."""
 
-    def match(batch: Batch) -> None:
-        batch.store(timeline, batch.rows)
-        with cached(_changed_hours(batch.rows)) as changed:
-            known = _around(changed, timeline)
-            watched = _hours_reached(known.where(_is_alert())).select(*_USER_HOUR).distinct()
-            with cached(changed.join(watched, _USER_HOUR)) as reopened:
-                batch.store(matches, _matched(reopened, known))
+    def hour(time: str) -> Column:
+        return period_number(time, WATCH_SECONDS).alias("hour")
 
-    return run.each_batch(both, match)
+    both = payments.select(*_PAYMENT.names, hour("event_time")).unionByName(
+        alerts.select(*_ALERT.names, hour("calculated_at")), allowMissingColumns=True
+    )
+    return run.each_batch(both, lambda batch: _match(batch, watchlist))
 
 
-def _is_alert() -> Column:
-    return F.col("insert_seq").isNull()
+def _match(batch: Batch, watchlist: Watchlist) -> None:
+    """Match the new payments, and again the earlier ones that a new alert can reach."""
+    is_alert = F.col("calculated_at").isNotNull()
+    new_alerts, new_payments = batch.rows.where(is_alert), batch.rows.where(~is_alert)
+    batch.store(watchlist.alerts, new_alerts)
 
+    # The list of hours grows only with the calendar.
+    hours = batch.rows.select("hour", is_alert).distinct().collect()
+    reopened_hours = {hour + ahead for hour, of_alert in hours if of_alert for ahead in (0, 1)}
+    paid_hours = reopened_hours | {hour for hour, of_alert in hours if not of_alert}
+    alerts = _in_hours(watchlist.alerts, paid_hours | {hour - 1 for hour in paid_hours})
 
-def _hours_reached(rows: DataFrame) -> DataFrame:
-    """A payment concerns its own ``hour``, an alert the next one as well."""
-    hour = F.col("hour")
-    return rows.withColumn("hour", F.explode(F.sequence(hour, hour + _is_alert().cast("int"))))
+    earlier = _in_hours(watchlist.payments, reopened_hours)
+    candidates = _in_reach(earlier, new_alerts).unionByName(
+        new_payments.select(*_PAYMENT.names, "hour")
+    )
+    with cached(_in_reach(candidates, alerts)) as payments:
+        needed = _also_in_hour(payments, -1).select(*_USER_HOUR).distinct()
+        matched = paid_after_alert(payments, lookup_join(alerts, needed, _USER_HOUR))
+        batch.store(watchlist.matches, matched)
+    batch.store(watchlist.payments, new_payments)
 
 
-def _changed_hours(new: DataFrame) -> DataFrame:
-    """The hours of users whose findings the new rows may change, and ``since`` when."""
-    return _hours_reached(new).groupBy(*_USER_HOUR).agg(F.min("event_time").alias("since"))
+def _in_hours(table: Table, hours: Collection[int]) -> DataFrame:
+    days = {hour * WATCH_SECONDS // DAY for hour in hours}
+    return table.scan().where(F.unix_date("day").isin(*days) & F.col("hour").isin(*hours))
 
 
-def _around(changed: DataFrame, timeline: Timeline) -> DataFrame:
-    """The timeline of these hours and the ones before. Their list grows only with the calendar."""
-    own = [row.hour for row in changed.select("hour").distinct().collect()]
-    hours = sorted({hour - back for hour in own for back in (0, 1)})
-    days = sorted({hour * WATCH_SECONDS // DAY for hour in hours})
-    return timeline.scan().where(F.unix_date("day").isin(days) & F.col("hour").isin(hours))
+def _also_in_hour(rows: DataFrame, step: int) -> DataFrame:
+    """Each row under its own ``hour`` and under the neighbouring one."""
+    return rows.withColumn("hour", F.explode(F.array("hour", F.col("hour") + step)))
 
 
-def _matched(reopened: DataFrame, known: DataFrame) -> DataFrame:
-    """The findings of the payments in the reopened hours, from the alerts that can reach them."""
-    hour = F.col("hour")
-    payments = lookup_join(known.where(~_is_alert()), reopened, _USER_HOUR)
-    needed = reopened.select("user_id", F.explode(F.array(hour - 1, hour)).alias("hour")).distinct()
-    return paid_after_alert(
-        payments.where(F.col("event_time") >= F.col("since")).select(*_PAYMENT.names),
-        lookup_join(known.where(_is_alert()), needed, _USER_HOUR).select(
-            "user_id", "window_start", "risk_score", F.col("event_time").alias("calculated_at")
-        ),
+def _in_reach(payments: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The payments that follow an alert of their user in the same hour or the one before."""
+    since = F.min("calculated_at").alias("since")
+    watched = _also_in_hour(alerts, 1).groupBy(*_USER_HOUR).agg(since)
+    return (
+        lookup_join(payments, watched, _USER_HOUR)
+        .where(F.col("event_time") >= F.col("since"))
+        .select(*_PAYMENT.names, "hour")
     )
