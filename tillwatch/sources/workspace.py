@@ -10,11 +10,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.session import is_local
+from tillwatch.session import is_local, unless_set
 from tillwatch.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise even a few cached rows stay spread over as many tasks as there are shuffle partitions.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # Writes rows and returns them as read back, which cuts their lineage.
 Save = Callable[[DataFrame], DataFrame]
 
@@ -64,7 +67,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    with unless_set(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -42,11 +42,11 @@ class ProgressTable(Table):
     def partition_value(self) -> Column:
         return utc_day("started_at")
 
-    def record(self, query: StreamingQuery, waiting_rows: int | None = None) -> None:
+    def record(self, query: StreamingQuery, waiting_rows: int | None = None) -> int | None:
         """Add the batches since the last call. Spark remembers the last hundred, so call often.
 
-        ``waiting_rows`` is the backlog before the first of these batches. Without it the backlog
-        is what the source reports: for Kafka, that of the partition that is furthest behind.
+        ``waiting_rows`` is the backlog before these batches, and what is left of it is returned.
+        Without it the source is asked: Kafka reports the partition that is furthest behind.
         """
         recorded, lines = self.last_applied(query.id), []
         for batch in query.recentProgress:
@@ -55,13 +55,13 @@ class ProgressTable(Table):
             if waiting_rows is not None:
                 waiting_rows -= batch.numInputRows
             lines.append(_line(batch, waiting_rows))
-        if not lines:
-            return
-        last = lines[-1]["batch_id"]
-        report = pa.Table.from_pylist(lines, to_arrow_schema(BATCH_REPORT))
-        self.append(self.spark.createDataFrame(report), Load(query.id, last))
-        if last // COMPACT_EVERY > recorded // COMPACT_EVERY:
-            self.compact()
+        if lines:
+            last = lines[-1]["batch_id"]
+            report = pa.Table.from_pylist(lines, to_arrow_schema(BATCH_REPORT))
+            self.append(self.spark.createDataFrame(report), Load(query.id, last))
+            if last // COMPACT_EVERY > recorded // COMPACT_EVERY:
+                self.compact()
+        return waiting_rows
 
 
 def _line(batch: StreamingQueryProgress, backlog: int | None) -> dict[str, object]:

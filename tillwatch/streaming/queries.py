@@ -8,7 +8,6 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.plans.inputs import registry
@@ -26,7 +25,6 @@ from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import (
     consumers,
     ingest,
-    progress,
     repeats,
     request_rate,
     scoring,
@@ -35,6 +33,7 @@ from tillwatch.streaming import (
     user_risk,
     watchlist,
 )
+from tillwatch.streaming.progress import ProgressTable
 from tillwatch.streaming.running import Run, stopping, wait_for
 from tillwatch.streaming.state import has_small_state
 from tillwatch.warehouse import Warehouse
@@ -89,25 +88,22 @@ def risk_alert_stream(
     return _published(sink)
 
 
-def _score_as_it_arrived(spark: SparkSession, data_dir: str) -> tuple[str, StreamingQuery]:
-    """Tail a log from its end with the endless job while the stored messages arrive on it.
-
-    Returns the job's folder and its stopped scoring query.
-    """
+def _score_as_it_arrived(spark: SparkSession, data_dir: str) -> tuple[FolderLog, ProgressTable]:
+    """Tail a log from its end with the endless job while the stored messages arrive on it."""
     folder, run = _new_run(spark, data_dir, "payment_topic", endless=True)
     replay = Replay(spark, data_dir, "payment_topic", F.unix_micros("log_time"), least_parts=3)
-    job = scoring.start_scoring(
-        FolderLog(spark, replay.inbox, from_latest=True),
-        registry(spark, data_dir),
-        _alert_log(spark, folder),
-        _quarantine(spark, folder),
-        run,
-    )
+    source, sink = FolderLog(spark, replay.inbox, from_latest=True), _alert_log(spark, folder)
+    schemas, quarantine = registry(spark, data_dir), _quarantine(spark, folder)
+    progress = ProgressTable(spark, f"{folder}/progress")
+    waiting = read_table(spark, data_dir, "payment_topic").count()
+
+    job = scoring.start_scoring(source, schemas, sink, quarantine, run)
     with stopping(*job):
         for _ in replay.deliveries():
             for query in job:
                 query.processAllAvailable()
-    return folder, job.alerts
+            waiting = progress.record(job.alerts, waiting)
+    return sink, progress
 
 
 def risk_alert_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,16 +112,14 @@ def risk_alert_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     The job is the one that ``tillwatch score`` runs on a broker: it starts at the end of the log
     and never stops by itself. Payments that arrive after their windows have closed are lost to it.
     """
-    folder, _ = _score_as_it_arrived(spark, data_dir)
-    return _published(_alert_log(spark, folder))
+    sink, _ = _score_as_it_arrived(spark, data_dir)
+    return _published(sink)
 
 
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether live scoring keeps up: speed, backlog, state and late rows of each batch."""
-    folder, query = _score_as_it_arrived(spark, data_dir)
-    table = progress.ProgressTable(spark, f"{folder}/progress")
-    table.record(query, waiting_rows=read_table(spark, data_dir, "payment_topic").count())
-    return table.read().drop("query_id", table.partition)
+    _, progress = _score_as_it_arrived(spark, data_dir)
+    return progress.read().drop("query_id", progress.partition)
 
 
 def payment_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
