@@ -33,7 +33,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
-    session = build_session("local[8]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

@@ -9,12 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests import awkward
 from tests.builders import EPOCH, NOON, REGISTRY, add_file, at, framed, message, payment
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
+from tillwatch.definitions import sql_for
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import FolderLog
 from tillwatch.sources.quarantine import Quarantine
 from tillwatch.sources.snapshot import table_path
 from tillwatch.streaming.progress import ProgressTable
+from tillwatch.streaming.queries import risk_alert_live_tail
 from tillwatch.streaming.running import Batch, Run, stopping, wait_for
 from tillwatch.streaming.scoring import Scoring, start_scoring
 
@@ -99,6 +101,14 @@ def test_live_job_starts_at_the_end_of_the_log_and_later_at_its_checkpoint(site)
     assert batches[-1][1:] == (9 + 9 + 10, 10, at(1))
 
 
+def test_live_scoring_of_an_ordered_log_loses_nothing(spark, tmp_path):
+    in_order = sorted(awkward.tables()["payments"], key=itemgetter("timestamp_ms"))
+    add_file(tmp_path, "payment_topic", [message(framed(row)) for row in in_order])
+    add_file(tmp_path, "payload_schemas", awkward.tables()["payload_schemas"])
+    published = risk_alert_live_tail(spark, str(tmp_path))
+    assert_matches_sql(published, sql_for("risk_alert_stream"), tmp_path)
+
+
 def test_progress_report_counts_the_backlog_down(results):
     report = results("stream_progress_report", "awkward")
     waiting = len(awkward.tables()["payment_topic"])

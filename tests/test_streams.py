@@ -151,6 +151,17 @@ def test_request_rate(trial):
     trial.expect(table.rates(), "request_rate_stream")
 
 
+def test_request_rate_with_a_horizon_drops_older_requests(trial):
+    table = trial.table(request_rate.RequestWindows)
+    answered = {"status_code": 200, "duration_s": 0.1}
+    for number, (path, minute) in enumerate({"/new": 120, "/late": 70, "/too-late": 0}.items()):
+        request = {"request_id": number, "requested_at": at(minute), "url_path": path}
+        add_file(trial.folder, "api_requests", [request | answered])
+        log = trial.stream("api_requests")
+        wait_for(request_rate.start_request_rate(log, table, trial.run, horizon="1 hour"))
+    assert rows_of(table.read(), "path") == [("/late",)] * 6 + [("/new",)] * 6
+
+
 def test_user_risk(trial):
     table = trial.table(user_risk.UserRiskTable)
     trial.feed(
