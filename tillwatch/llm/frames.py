@@ -42,6 +42,11 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division that stays exact beyond the range of doubles."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -115,8 +115,11 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+    def window_hash(start: Column) -> Column:
+        # Within a lambda, slice() would copy the whole array for every window.
+        return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + step) for step in range(width))))
+
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_hash)
     return F.when(F.size(words) > width, let(hashes, count)).otherwise(0)
 
 

@@ -6,12 +6,16 @@ The results are reports: counts and checksums derived from what the operator ret
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.embeddings import cluster_embeddings
 from tillwatch.llm.extraction import extract_main_text
 from tillwatch.llm.frames import named
+from tillwatch.llm.jaccard import cluster_near_duplicates
 from tillwatch.llm.mixing import cycling_weights, draw_mixture
+from tillwatch.llm.packing import pack_documents
 from tillwatch.llm.quality import MEASURES, assess_quality
 from tillwatch.llm.sharding import interleave_shards
-from tillwatch.llm.text import or_empty, word_count
+from tillwatch.llm.substrings import remove_repeated_passages
+from tillwatch.llm.text import or_empty, word_count, words_of
 from tillwatch.sources.snapshot import table_path
 from tillwatch.sources.workspace import materialize
 
@@ -32,6 +36,14 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return pack_documents(read_corpus(spark, data_dir)).select(
+        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),
+        *("doc_tokens", "sequence_id", "offset"),
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix of one and a half epochs takes from every document."""
     sizes = read_corpus(spark, data_dir).select("doc_id", "source", word_count("text").alias("size"))
@@ -46,6 +58,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cluster of near duplicates."""
+    clustered = cluster_near_duplicates(read_corpus(spark, data_dir))
+    return clustered.select("doc_id", "n_shingles", "component_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links and cluster among those of its label."""
+    clustered = cluster_embeddings(read_corpus(spark, data_dir, "embeddings"))
+    return clustered.select("vec_id", "n_links", "component_id", "kept")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in shards of equal length and equal mixture."""
     content = or_empty("text").cast("binary")
@@ -61,3 +85,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that the corpus repeats."""
+    digest = F.sha2(F.concat_ws(" ", words_of("kept_text")), 256)
+    return remove_repeated_passages(read_corpus(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", digest.alias("kept_sha256")
+    )

@@ -8,7 +8,7 @@ and neither a source nor a shard passes through a single task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import shuffle_partitions, unwrap, wrap
+from tillwatch.llm.frames import quotient, shuffle_partitions, unwrap, wrap
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.measures import total
 from tillwatch.operators.ordered import SLICES_PER_PARTITION, fixed_slices, with_running
@@ -44,8 +44,8 @@ def interleave_shards(
     merged = _numbered(spread, [], ["fraction", "group"], "place")
 
     position = F.col("place") - 1
-    shard = _quotient(position * shards, n_rows)
-    first_position = _quotient(shard * n_rows + shards - 1, shards)
+    shard = quotient(position * shards, n_rows)
+    first_position = quotient(shard * n_rows + shards - 1, shards)
     return unwrap(merged, shard=shard.cast("int"), slot=position - first_position)
 
 
@@ -59,7 +59,3 @@ def _numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) ->
     """Number each key's rows from 1. The first column of ``order`` is uniform between 0 and 1."""
     slices = fixed_slices(F.floor(F.col(order[0]) * shuffle_partitions(rows) * SLICES_PER_PARTITION))
     return with_running(rows, keys, order, slices, {name: total(F.lit(1))})
-
-
-def _quotient(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
