@@ -27,6 +27,17 @@ def unwrap(wrapped: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     )
 
 
+def narrowed(rows: DataFrame, *names: str) -> DataFrame:
+    """Only the named columns, for an operator to add to, with the whole row put by."""
+    return rows.select(*names, F.struct("*").alias("original"))
+
+
+def restored(narrow: DataFrame, **changed: Column) -> DataFrame:
+    """The rows that :func:`narrowed` put by, with those of the ``changed`` columns that they have."""
+    names = narrow.schema["original"].dataType.names
+    return narrow.select([changed.get(name, F.col("original")[name]).alias(name) for name in names])
+
+
 def named(**columns: Column) -> list[Column]:
     """The columns under the names of their keywords."""
     return [column.alias(name) for name, column in columns.items()]

@@ -3,15 +3,18 @@
 The results are reports: counts and checksums derived from what the operator returns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.embeddings import cluster_embeddings
 from tillwatch.llm.extraction import extract_main_text
 from tillwatch.llm.frames import named
 from tillwatch.llm.jaccard import cluster_near_duplicates
+from tillwatch.llm.licenses import scan_licenses
 from tillwatch.llm.mixing import cycling_weights, draw_mixture
 from tillwatch.llm.packing import pack_documents
+from tillwatch.llm.pii import find_personal_data
+from tillwatch.llm.pii_patterns import PATTERN_KINDS
 from tillwatch.llm.quality import MEASURES, assess_quality
 from tillwatch.llm.sharding import interleave_shards
 from tillwatch.llm.substrings import remove_repeated_passages
@@ -87,9 +90,48 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, and the confidence of the surest."""
+    base = F.filter("licenses", lambda found: found["base"])
+
+    def labels(found: Column) -> Column:
+        return F.concat_ws(",", F.sort_array(F.array_distinct(found["label"])))
+
+    return scan_licenses(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        *named(
+            n_base=F.size(base).cast("long"),
+            first_word=F.array_min(base["start"]),
+            last_word=F.array_max(base["start"]),
+            base_labels=labels(base),
+            labels=labels(F.col("licenses")),
+            score=F.coalesce(F.array_max("licenses.confidence"), F.lit(0.0)),
+        ),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that the corpus repeats."""
     digest = F.sha2(F.concat_ws(" ", words_of("kept_text")), 256)
     return remove_repeated_passages(read_corpus(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", digest.alias("kept_sha256")
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data, with counts of what the fixed patterns found."""
+    base = F.filter("pii", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        return F.concat_ws(",", parts)
+
+    return find_personal_data(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        *named(base_sha256=F.sha2(listed(base), 256), spans=listed(F.col("pii"))),
+    )
