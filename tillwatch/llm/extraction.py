@@ -21,9 +21,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | set("p pre li dt dd caption figcaption address summary".split())
 GROUPS = frozenset("ul ol dl blockquote table thead tbody tfoot tr figure hgroup".split())
-CONTAINERS = frozenset("body main article section div td th center details".split())
-FURNITURE = frozenset("nav menu header footer aside form fieldset dialog".split())
-BLOCKS = PARAGRAPHS | GROUPS | CONTAINERS | FURNITURE | {"hr"}
+LANDMARKS = frozenset("main article".split())
+CONTAINERS = LANDMARKS | set("body section div form td th center details".split())
+FURNITURE = frozenset("nav menu footer aside fieldset dialog".split())
+BLOCKS = PARAGRAPHS | GROUPS | CONTAINERS | FURNITURE | {"header", "hr"}
 UNREAD = frozenset(
     "title script style noscript template svg canvas iframe object video audio button select"
     " textarea".split()
@@ -40,11 +41,12 @@ IMPLIED_ENDS = {
 }
 # Words of a class, id or role that mark the surroundings of an article, and the article itself.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
+    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup promo related share sharing
+    sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" describes the layout and not the element.
 LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
@@ -58,6 +60,7 @@ SIBLING_SHARE = 0.2
 SIBLING_PARAGRAPH_CHARS = 80
 MAX_SIBLING_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.8
+WRAPPING_FORM_SHARE = 0.9
 
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
@@ -79,9 +82,9 @@ def _main_texts(pages: pd.Series) -> pd.Series:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = _Page(html)
-    if not page.blocks:
-        return ""
-    for element, text in page.blocks:
+    _settle_furniture(page.elements)
+    blocks = [(element, text) for element, text in page.blocks if not element.is_furniture]
+    for element, text in blocks:
         _award(element, text)
     best = _whole_article(max(page.elements, key=lambda element: element.score))
     for element in page.elements:
@@ -90,7 +93,7 @@ def main_text(html: str) -> str:
             element.kept = True
         elif parent and parent.kept:
             element.kept = not element.is_menu
-    return "\n\n".join(text for element, text in page.blocks if element.kept)
+    return "\n\n".join(text for element, text in blocks if element.kept)
 
 
 @dataclass(eq=False)
@@ -100,6 +103,7 @@ class _Element:
     tag: str
     parent: _Element | None
     is_content: bool = False
+    is_furniture: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -118,6 +122,23 @@ class _Element:
         return self.tag in ("ul", "ol", "div", "section") and self.link_density > MENU_LINK_DENSITY
 
 
+def _settle_furniture(elements: list[_Element]) -> None:
+    """Pass furniture on to what it holds, but for an article's headline.
+
+    Some sites wrap the whole page in a form, or in a container that is named after a side column.
+    """
+    landmarks = [element for element in elements if element.tag in LANDMARKS]
+    wrapper = max(landmarks, key=lambda element: element.chars, default=None)
+    while wrapper:
+        wrapper.is_furniture, wrapper = False, wrapper.parent
+    for element in elements[1:]:
+        if not landmarks and element.tag in CONTAINERS and element.parent.tag == "form":
+            element.parent.is_furniture = element.parent.chars < WRAPPING_FORM_SHARE * elements[0].chars
+    for element in elements[1:]:
+        is_headline = element.tag in HEADINGS and element.parent.tag == "header"
+        element.is_furniture |= (element.parent.parent if is_headline else element.parent).is_furniture
+
+
 def _award(element: _Element, text: str) -> None:
     """Pass a block's points to the containers above it, less with every level."""
     points = (
@@ -183,13 +204,14 @@ class _Page(HTMLParser):
         if tag in VOID or tag in ("html", "head", "body"):
             return
         element, words = self._open[-1][1], _describing_words(attrs)
-        is_landmark = tag in ("article", "main")
-        marks = {"comment", "comments", "reply"} if is_landmark else FURNITURE_WORDS
-        if tag in FURNITURE or tag in UNREAD or words & marks or _is_hidden(attrs):
+        suspect = tag in ("form", "header") or bool(words & FURNITURE_WORDS)
+        may_hold_article = tag in CONTAINERS or (tag == "header" and self._depths["article"])
+        unread = tag in FURNITURE or tag in UNREAD or words & COMMENT_WORDS or _is_hidden(attrs)
+        if unread or (suspect and not may_hold_article):
             element = None
         elif element and tag in BLOCKS:
-            element = _Element(tag, element, is_landmark or bool(words & CONTENT_WORDS))
-            self.elements.append(element)
+            is_content = tag in LANDMARKS or bool(words & CONTENT_WORDS)
+            self.elements.append(element := _Element(tag, element, is_content, suspect))
         self._open.append((tag, element))
         self._depths[tag] += 1
 

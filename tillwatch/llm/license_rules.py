@@ -274,7 +274,7 @@ bsl-1.0 | boost | boost org license 1 0 txt
 odbl-1.0 | opendatacommons | opendatacommons org licenses odbl
 mit | hereby | permission is hereby granted free of charge to any person obtaining a copy of this
 bsl-1.0 | hereby | permission is hereby granted free of charge to any person or organization
-ofl-1.1 | hereby | free of charge to any person obtaining a copy of the font software
+ofl-1.1 | font | free of charge to any person obtaining a copy of the font software
 isc | hereby | distribute this software for any purpose with or without fee is hereby granted
 postgresql | hereby | without fee and without a written agreement is hereby granted
 bsd | redistribution | redistribution and use in source and binary forms with or without modification
