@@ -154,7 +154,9 @@ def add_file(snapshot: Path, table: str, rows: Sequence[dict]) -> None:
     """Add one file to a table of a snapshot folder."""
     folder = snapshot / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, table), folder / f"part-{next(_serial):06d}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow(rows, table), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{next(_serial):06d}.parquet")
 
 
 def in_parts(rows: Sequence[dict], parts: int = 3) -> list[Sequence[dict]]:

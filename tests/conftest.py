@@ -32,6 +32,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
     }
     # As on a cluster, a task that fails is tried again.
     session = build_session("local[8,2]", settings)
@@ -40,6 +44,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Snapshots(dict[str, Path]):
+    """Looks for the realistic tables only when a test asks for them."""
+
+    def __missing__(self, name: str) -> Path:
+        return Path(os.environ["TEST_DATA_DIR"], {"typical": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
 def snapshots(tmp_path_factory) -> dict[str, Path]:
     """Realistic tables, hand-made hard cases, and tables without rows."""
@@ -48,8 +59,7 @@ def snapshots(tmp_path_factory) -> dict[str, Path]:
         add_file(empty, table, [])
         for part in in_parts(rows):
             add_file(hard, table, part)
-    given = Path(os.environ["TEST_DATA_DIR"])
-    return {"typical": given / "sf0.01", "large": given / "sf0.1", "awkward": hard, "empty": empty}
+    return Snapshots(awkward=hard, empty=empty)
 
 
 class Results:

@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 
 from tests.builders import NOON, REGISTRY, again, at, frame, framed, message, partial, payment
 from tests.compare import rows_of
+from tests.stops import completes
+from tillwatch.plans.audit.archives import ArchiveFolder
 from tillwatch.plans.ledger.payments import PaymentTable, load_inserts, merge_backlog, origin
 from tillwatch.plans.ledger.rollup import RollupTable
 from tillwatch.schemas import MERCHANT_HOUR, MESSAGE, PAYMENT_KEY
-from tillwatch.sources.files import Location
+from tillwatch.sources.files import UnfinishedWrite
 from tillwatch.sources.loads import Load
 from tillwatch.sources.quarantine import Quarantine
 
 NEXT_DAY = at(1440)
 
 
-class Stopped(Exception):
-    """Stands for the end of the writing process."""
-
-
 def data_files(path: Path | str) -> list[Path]:
     return sorted(Path(path).glob("*=*/*.parquet"))
 
@@ -49,33 +47,37 @@ def test_a_repeated_load_is_skipped_even_after_compaction(spark, tmp_path):
     assert counts(table.scan()) == [2, 2]
 
 
-def test_a_merge_can_be_stopped_before_any_rename_and_repeated(spark, tmp_path, monkeypatch):
-    table, move = RollupTable(spark, tmp_path), Location.move_to
+def test_a_merge_can_be_stopped_before_any_rename_and_repeated(spark, tmp_path):
+    table = RollupTable(spark, tmp_path)
     table.append(two_days(spark), Load("stream", 0))
-
-    def stopping_after(renames: int):
-        done = count()
-
-        def move_or_stop(source, target):
-            if str(source).startswith(str(tmp_path)) and next(done) >= renames:
-                raise Stopped
-            move(source, target)
-
-        return move_or_stop
-
     for renames in count():
         load = Load("stream", renames + 1)
-        try:
-            with monkeypatch.context() as patch:
-                patch.setattr(Location, "move_to", stopping_after(renames))
-                table.merge(two_days(spark), load)
+        if completes(lambda: table.merge(two_days(spark), load), renames, tmp_path):
             break
-        except Stopped:
-            RollupTable(spark, tmp_path).merge(two_days(spark), load)
+        assert counts(RollupTable(spark, tmp_path).read()) in ([renames + 1] * 2, [renames + 2] * 2)
+        RollupTable(spark, tmp_path).merge(two_days(spark), load)
         assert counts(table.scan()) == [load.number + 1] * 2
     assert renames >= 10
 
 
+def test_a_stopped_replacement_gives_readers_whole_content_or_an_error(spark, tmp_path):
+    table, archives = RollupTable(spark, tmp_path / "table"), ArchiveFolder(spark, tmp_path / "old")
+    cases = [
+        (lambda: table.replace(two_days(spark)), lambda: RollupTable(spark, tmp_path / "table")),
+        (lambda: archives.write("last", two_days(spark)), lambda: archives),
+    ]
+    for write, reader in cases:
+        write()
+        assert not completes(write, 0, tmp_path)
+        assert reader().read().count() == 2
+        for renames in (1, 2):
+            assert not completes(write, renames, tmp_path)
+            with pytest.raises(UnfinishedWrite):
+                reader().read()
+            write()
+            assert reader().read().count() == 2
+
+
 def test_replacing_keeps_the_old_content_until_the_new_is_whole(spark, tmp_path):
     table = RollupTable(spark, tmp_path)
     table.replace(two_days(spark))

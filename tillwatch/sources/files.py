@@ -14,6 +14,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+# Holds a complete dataset while the one that it replaces is moved away.
+_INCOMING = "_incoming"
+
 
 class Location:
     """A file or folder. ``location / name`` is a child, ``str(location)`` the path."""
@@ -37,10 +40,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._store.exists(self._path)
 
-    def is_on_local_disk(self) -> bool:
-        """Whether this is a path of the machine's own file system."""
-        return self._store.getUri().getScheme() == "file"
-
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""
         return self._store.getContentSummary(self._path).getLength()
@@ -92,12 +91,37 @@ class Location:
         self._store.delete(self._path, True)
 
 
+class UnfinishedWrite(OSError):
+    """A dataset is being replaced, or its writer stopped there. The next write finishes it."""
+
+
 def write_dataset(writer: DataFrameWriter, folder: Location, name: str) -> None:
-    """Write the Parquet dataset ``name``. An earlier one stays until the new one is complete."""
+    """Write the Parquet dataset ``name``. An earlier one stays until the new one is complete.
+
+    Exchanging the two takes two renames, during which :func:`require_whole` fails.
+    """
+    finish_writes(folder)
     with folder.draft() as draft:
         writer.parquet(str(draft))
+        if not (folder / name).exists():
+            draft.move_to(folder / name)
+            return
+        (folder / _INCOMING).make_folder()
+        draft.move_to(folder / _INCOMING / name)
+    finish_writes(folder)
+
+
+def finish_writes(folder: Location) -> None:
+    """Put the complete replacements of the folder's datasets in place."""
+    for name in (folder / _INCOMING).names():
         folder.retire(name)
-        draft.move_to(folder / name)
+        (folder / _INCOMING / name).move_to(folder / name)
+
+
+def require_whole(folder: Location) -> None:
+    """Refuse to read a folder in which a dataset may be missing just now."""
+    if names := (folder / _INCOMING).names():
+        raise UnfinishedWrite(f"{folder}/{names[0]} is being replaced; retry, or rerun its writer")
 
 
 def require_name(name: str) -> str:

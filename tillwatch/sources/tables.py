@@ -2,18 +2,20 @@
 
 Spark may repeat a batch after a failure, and Parquet folders have no transactions. So a load is
 written in full to a hidden folder, then renamed into place, then noted as applied. The renaming can
-be repeated, and the next write finishes a load that was stopped halfway.
+be repeated, and the next write finishes a load that was stopped halfway. Until then readers take
+the rest of that load from the hidden folder, so they get whole content or an error, never a part.
 
 A table has one writer at a time, and its storage must rename folders atomically.
 """
 
+from collections.abc import Iterable
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.sources.files import Location, write_dataset
+from tillwatch.sources.files import Location, finish_writes, require_whole, write_dataset
 from tillwatch.sources.loads import Load
 
 # Marks a partition that holds files of several loads. Rewriting the partition takes it away.
@@ -27,11 +29,13 @@ class Table:
     """An append-only table.
 
     A subclass declares the ``schema``, whose last column partitions the table, the
-    :meth:`partition_value` of a row, and the ``order`` of the rows within a file.
+    :meth:`partition_value` of a row, and the ``order`` of the rows within a file. A stream compacts
+    the table once in ``compact_every`` batches.
     """
 
     schema: ClassVar[StructType]
     order: ClassVar[tuple[str, ...]]
+    compact_every: ClassVar[int] = 500
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         """Open the table in ``folder``, creating it if it is absent."""
@@ -51,8 +55,32 @@ class Table:
         raise NotImplementedError
 
     def scan(self) -> DataFrame:
-        """The rows as they lie in the files."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The rows as they lie in the files. These are listed again if a writer came in between."""
+        reader = self.spark.read.schema(self.schema)
+        while True:
+            rewrites, pending = self.last_applied(_COMPACTION), self._pending()
+            rests = {load: reader.parquet(str(self._staged / str(load))) for load in pending}
+            rows = reader.parquet(self.path)
+            if (self._pending(), self.last_applied(_COMPACTION)) == (pending, rewrites):
+                break
+        for load, rest in rests.items():
+            if load.source == _COMPACTION:
+                rows = rows.where(~self.lies_in(pending[load]))
+            rows = rows.unionByName(rest)
+        return rows
+
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that there are."""
+        return sorted(set(_values(self._data.names())).union(*self._pending().values()))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The values, as text, of the partitions that ``rows`` belong to."""
+        values = rows.select(self.partition_value().cast("string")).distinct().collect()
+        return sorted(value for (value,) in values)
+
+    def lies_in(self, partitions: Iterable[str]) -> Column:
+        """A filter under which only these partitions are opened."""
+        return F.col(self.partition).cast("string").isin(list(partitions))
 
     def read(self) -> DataFrame:
         """The content of the table."""
@@ -77,18 +105,36 @@ class Table:
     def compact(self) -> None:
         """Rewrite the partitions that several loads have added to. The content stays the same."""
         self.recover()
-        if (fragmented := self._fragmented()) is not None:
-            rows = self._in_ranges(self._as_stored(self.scan().where(fragmented)))
-            self._commit(rows, Load(_COMPACTION, self.last_applied(_COMPACTION) + 1))
+        if fragmented := self._fragmented():
+            self.rewrite(fragmented, self.scan().where(self.lies_in(fragmented)))
+
+    def rewrite(self, partitions: Iterable[str], rows: DataFrame) -> None:
+        """Make ``rows`` the content of these partitions, all at once. One without rows goes."""
+        self.recover()
+        load = Load(_COMPACTION, self.last_applied(_COMPACTION) + 1)
+        self._commit(self._in_ranges(self._as_stored(rows)), load, partitions)
 
     def recover(self) -> None:
         """Finish a load that was written in full but not, or only partly, moved into place."""
-        for load in map(Load.parse, self._staged.names()):
-            if load.number > self.last_applied(load.source):
-                self._publish(load)
-
-    def _commit(self, rows: DataFrame, load: Load) -> None:
-        write_dataset(self._writer(rows), self._staged, str(load))
+        finish_writes(self._folder)
+        for load in self._pending():
+            self._publish(load)
+
+    def _pending(self) -> dict[Load, list[str]]:
+        """The loads that are written but not applied, each with the partitions yet to move."""
+        require_whole(self._folder)
+        return {
+            load: _values((self._staged / str(load)).names())
+            for load in map(Load.parse, self._staged.names())
+            if load.number > self.last_applied(load.source)
+        }
+
+    def _commit(self, rows: DataFrame, load: Load, partitions: Iterable[str] = ()) -> None:
+        with self._staged.draft() as draft:
+            self._writer(rows).parquet(str(draft))
+            for value in partitions:
+                (draft / f"{self.partition}={value}").make_folder()
+            draft.move_to(self._staged / str(load))
         self._publish(load)
         (self._staged / str(load)).discard()
 
@@ -97,7 +143,8 @@ class Table:
         for partition in staged.names():
             if load.source == _COMPACTION:
                 self._folder.retire(f"data/{partition}")
-            _move_files(staged / partition, self._data / partition)
+            if load.source != _COMPACTION or (staged / partition).names():
+                _move_files(staged / partition, self._data / partition)
         self._note_applied(load)
 
     def _note_applied(self, load: Load) -> None:
@@ -108,10 +155,10 @@ class Table:
         else:
             (notes / str(load.number)).touch()
 
-    def _fragmented(self) -> Column | None:
-        """A filter for the marked partitions, or None if there are none."""
-        values = [name.partition("=")[2] for name in self._data.folders_holding(_FRAGMENTED)]
-        return F.col(self.partition).cast("string").isin(values) if values else None
+    def _fragmented(self) -> list[str]:
+        """The partitions that hold, or are about to hold, the files of several loads."""
+        marked = _values(self._data.folders_holding(_FRAGMENTED))
+        return sorted(set(marked).union(*self._pending().values()))
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, self.partition_value()).to(self.schema)
@@ -138,8 +185,9 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         rows = self.scan()
-        if (fragmented := self._fragmented()) is None:
+        if not (partitions := self._fragmented()):
             return rows
+        fragmented = self.lies_in(partitions)
         return rows.where(~fragmented).unionByName(self.fold(rows.where(fragmented)))
 
     def merge(self, rows: DataFrame, load: Load) -> None:
@@ -160,6 +208,14 @@ class UserTable(KeyedTable):
     def partition_value(self) -> Column:
         return F.pmod(F.hash("user_id"), F.lit(self.buckets))
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """Otherwise every task would write a small file into every folder."""
+        return super()._as_stored(rows).hint("rebalance", self.partition)
+
+
+def _values(folders: Iterable[str]) -> list[str]:
+    return [name.partition("=")[2] for name in folders]
+
 
 def _move_files(source: Location, partition: Location) -> None:
     if not partition.exists():
