@@ -29,6 +29,18 @@ def test_offsets_follow_the_sequence_and_rise_from_load_to_load(spark, tmp_path)
     assert (len(set(offsets)), offsets[0], len(set(partitions))) == (5, 0, 1)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_offsets_grow_with_the_rows_and_not_with_the_tasks(spark, tmp_path, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    log = FolderLog(session, str(tmp_path), partitions=3)
+    keys = session.range(0, 400, numPartitions=32).selectExpr("binary(string(id)) AS msg_key")
+    for number in range(2):
+        log.append(keys.withColumn("msg_value", keys["msg_key"]), Load("alerts", number))
+    assert rows_of(log.read(), "log_offset") == [(offset,) for offset in range(800)]
+    assert adaptive == "false" or len(log.read().inputFiles()) == 2 * 3
+
+
 def test_kafka_records_become_messages(spark):
     columns = record(key=BINARY, value=BINARY, partition=INT, offset=LONG, timestamp=TIMESTAMP)
     received = frame(spark, [dict(zip(columns.names, (b"k", b"v", 3, 41, NOON)))], columns)
@@ -36,11 +48,12 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(from_kafka(received)) == [(NOON, 3, 41, b"k", b"v")]
 
 
-def test_further_columns_become_kafka_headers(spark):
-    assert rows_of(to_kafka(outgoing(spark, 7))) == [
-        (b"ann", b"value", [{"key": "serial", "value": b"7"}])
+def test_further_columns_and_the_load_become_kafka_headers(spark):
+    load, header = Load("scoring", 4), {"key": "load", "value": b"scoring-4"}
+    assert rows_of(to_kafka(outgoing(spark, 7), load)) == [
+        (b"ann", b"value", [{"key": "serial", "value": b"7"}, header])
     ]
-    assert rows_of(to_kafka(outgoing(spark, 7).drop("serial"))) == [(b"ann", b"value", [])]
+    assert rows_of(to_kafka(outgoing(spark, 7).drop("serial"), load), "headers") == [([header],)]
 
 
 def test_addresses(spark, tmp_path):

@@ -3,8 +3,10 @@
 Both kinds are read as :data:`tillwatch.schemas.MESSAGE`, so every job runs on either.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -16,12 +18,16 @@ from tillwatch.schemas import MESSAGE, record
 from tillwatch.sources.files import Location, write_dataset
 from tillwatch.sources.loads import Load
 from tillwatch.sources.snapshot import stream_files
+from tillwatch.sources.workspace import cached
 
 PAYMENT_LOG_PARTITIONS = 12
 ALERT_LOG_PARTITIONS = 3
 
 KAFKA_BATCH_MESSAGES_PER_CORE = 1_000_000
 
+# Spark's increasing row ids count the rows of a task below this.
+_IDS_PER_TASK = 2**33
+
 
 class MessageLog(Protocol):
     """What producers and consumers need from a log."""
@@ -79,23 +85,14 @@ class FolderLog:
         segments = [name.split("-", 2) for name in root.names() if name.startswith("segment-")]
         if any(name == str(load) for *_, name in segments):
             return False
-        if sequence:
-            place = F.col(sequence).cast("long") - messages.select(F.min(sequence)).scalar()
-        else:
-            place = F.monotonically_increasing_id()
+        first = max((int(end) for _, end, _ in segments), default=0)
         partition = F.coalesce(F.crc32("msg_key"), F.lit(0)) % self.partitions
-        placed = messages.withColumns(
-            {
-                "log_time": F.current_timestamp(),
-                "log_partition": partition,
-                "log_offset": place + max((int(end) for _, end, _ in segments), default=0),
-                "partition": partition,
-            }
-        )
+        routed = messages.withColumns({"log_partition": partition, "partition": partition})
         written = Observation()
-        with root.draft() as incoming:
+        with _with_offsets(routed, first, sequence) as placed, root.draft() as incoming:
             (
-                placed.observe(written, F.max("log_offset").alias("last"))
+                placed.withColumn("log_time", F.current_timestamp())
+                .observe(written, F.max("log_offset").alias("last"))
                 .sortWithinPartitions("partition", "log_offset")
                 .write.partitionBy("partition")
                 .parquet(str(incoming))
@@ -118,12 +115,32 @@ class FolderLog:
         return self.spark.read.schema(ends.schema).parquet(str(folder / name))
 
 
+@contextmanager
+def _with_offsets(messages: DataFrame, first: int, sequence: str | None) -> Iterator[DataFrame]:
+    """Add ``log_offset`` from ``first`` on: by ``sequence``, or else by counting the messages.
+
+    To be counted they are gathered into tasks of a useful size, so a small load makes few files.
+    """
+    if sequence:
+        place = F.col(sequence).cast("long") - messages.select(F.min(sequence)).scalar()
+        yield messages.withColumn("log_offset", first + place)
+        return
+    task = F.spark_partition_id()
+    with cached(messages.hint("rebalance", "log_partition")) as gathered:
+        counts = dict(gathered.select(task.alias("task")).groupBy("task").count().collect())
+        earlier = (counts.get(number, 0) for number in range(max(counts, default=0)))
+        starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=first))
+        place = F.monotonically_increasing_id() % _IDS_PER_TASK
+        yield gathered.withColumn("log_offset", F.expr(f"array({starts})")[task] + place)
+
+
 @dataclass(frozen=True)
 class KafkaLog:
     """A Kafka topic; needs Spark's ``spark-sql-kafka`` package.
 
-    Spark writes to Kafka at least once, so a retried load may repeat messages. ``options`` go to
-    the connector as they are, for example ``maxOffsetsPerTrigger`` or security settings.
+    Spark writes to Kafka at least once, so a retried load may repeat messages. A consumer can tell
+    such a repeat by its equal value under an equal ``load`` header. ``options`` go to the connector
+    as they are, for example ``maxOffsetsPerTrigger`` or security settings.
     """
 
     spark: SparkSession
@@ -150,7 +167,7 @@ class KafkaLog:
         """Produce the messages. A broker orders by arrival, so an ordered key has one producer."""
         if sequence:
             messages = messages.repartition("msg_key").sortWithinPartitions(sequence)
-        writer = to_kafka(messages).write
+        writer = to_kafka(messages, load).write
         writer.save(format="kafka", mode="append", topic=self.topic, **self._connection())
         return True
 
@@ -169,8 +186,9 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as rows for the Kafka sink, with their further columns as text headers."""
+def to_kafka(messages: DataFrame, load: Load) -> DataFrame:
+    """Messages as rows for the Kafka sink, with further columns and the load as text headers."""
+    messages = messages.withColumn("load", F.lit(str(load)))
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in messages.drop(*MESSAGE.names).columns
