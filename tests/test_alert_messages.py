@@ -25,6 +25,9 @@ GOOD = {
     "fraction": alert_json(SENT, window_start="2026-03-03T12:00:00.999999999Z"),
     "comma": alert_json(SENT, window_start="2026-03-03T12:00:00,5Z"),
     "no seconds": alert_json(SENT, window_start="2026-03-03T13:00+01:00"),
+    "basic form": alert_json(SENT, window_start="20260303T120000Z"),
+    "basic form with an offset": alert_json(SENT, window_start="20260303T173000.25+0530"),
+    "basic form without seconds": alert_json(SENT, window_start="20260303T1100-01"),
 }
 
 BAD = {

@@ -92,6 +92,13 @@ def test_registry_refuses_a_schema_that_is_no_payment(spark):
         payment_fields('{"fields": [{"name": "transaction_id", "type": "long"}]}')
 
 
+def test_registry_leaves_out_only_the_versions_that_it_cannot_use(spark, caplog):
+    faulty = ['{"fields": [{"name": "a", "type": ["null", "long"]}]}', "{}", "[1]", "{", None]
+    rows = [{"schema_id": 100 + n, "schema_json": text} for n, text in enumerate(faulty)]
+    assert load_registry(frame(spark, rows + schema_rows(), "payload_schemas")) == REGISTRY
+    assert "schema 100 cannot be used" in caplog.text
+
+
 def test_schema_id_must_fit_the_frame(spark):
     with pytest.raises(ValueError, match="four bytes"):
         encode_payments(frame(spark, [], "payments"), schema_rows()[0]["schema_json"], 2**32)

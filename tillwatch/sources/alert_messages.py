@@ -10,7 +10,10 @@ from pyspark.sql.types import ArrayType, DataType, VariantType
 from tillwatch.schemas import ALERT, DOUBLE, LOG_POSITION, LONG, STRING, TIMESTAMP, record
 
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "timeZone": "UTC"}
-_ZONED_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# The extended and the basic form. The groups are year to second, then the zone.
+_ZONED_TIME = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's parser would take any value for a string and a number for a time, so these types are
@@ -82,7 +85,7 @@ def _checked(sent: Column, kind: DataType) -> Column:
 
 def _instant(text: Column) -> Column:
     """An ISO 8601 time with a zone, cut to whole seconds. Rare spellings are rewritten first."""
-    whole = F.regexp_replace(text, r"[.,]\d+", "")
-    with_seconds = F.regexp_replace(whole, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    extended = F.regexp_replace(text, _ZONED_TIME, "$1-$2-$3T$4:$5:$6$7")
+    with_seconds = F.regexp_replace(extended, r":(?!\d)", ":00")
     time = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
     return F.when(text.rlike(_ZONED_TIME), F.timestamp_seconds(F.unix_seconds(time)))

@@ -1,6 +1,7 @@
 """Payments on the wire: byte 0, a four-byte big-endian schema id, then one Avro record."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from tillwatch.functions.clock import whole_second
 from tillwatch.schemas import BINARY, LOG_POSITION, PAYMENT, PAYMENT_DEFAULTS
 from tillwatch.sources import avro
 
+logger = logging.getLogger(__name__)
+
 FRAME_MARK = b"\x00"
 FRAME_BYTES = 5
 
@@ -25,6 +28,9 @@ MAX_TIMESTAMP_MS = (2**63 - 1) // 1000
 # The Avro type of each field, in wire order, by schema id.
 Registry = Mapping[int, Mapping[str, str]]
 
+# Gives the versions that are registered now. Consumers call it for every batch.
+RegistrySource = Callable[[], Registry]
+
 
 def payment_fields(schema_json: str) -> dict[str, str]:
     """The fields of a schema version. It must have each payment field that has no default."""
@@ -37,11 +43,20 @@ def payment_fields(schema_json: str) -> dict[str, str]:
 
 
 def load_registry(schemas: DataFrame) -> Registry:
-    """Read a table of ``schema_id`` and ``schema_json``."""
+    """Read a table of ``schema_id`` and ``schema_json``.
+
+    A version that cannot be used is left out with a warning, so only its messages are quarantined.
+    """
     versions = schemas.select("schema_id", "schema_json").take(MAX_SCHEMA_VERSIONS + 1)
     if len(versions) > MAX_SCHEMA_VERSIONS:
         raise ValueError(f"the registry holds more than {MAX_SCHEMA_VERSIONS} schema versions")
-    return {schema_id: payment_fields(schema_json) for schema_id, schema_json in versions}
+    registry = {}
+    for schema_id, schema_json in versions:
+        try:
+            registry[schema_id] = payment_fields(schema_json)
+        except (ValueError, KeyError, TypeError) as fault:
+            logger.warning("schema %s cannot be used: %r", schema_id, fault)
+    return registry
 
 
 def framed_schema_id() -> Column:
