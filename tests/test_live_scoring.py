@@ -1,6 +1,6 @@
 """When live scoring closes a window, what it does with late rows, and how it resumes."""
 
-from collections import Counter
+from collections import defaultdict
 from datetime import timedelta
 from operator import itemgetter
 
@@ -11,14 +11,16 @@ from tests import awkward
 from tests.builders import EPOCH, NOON, REGISTRY, add_file, at, framed, message, payment
 from tests.compare import assert_matches_sql, rows_of
 from tillwatch.definitions import sql_for
+from tillwatch.sources import payment_messages, snapshot
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import FolderLog
 from tillwatch.sources.quarantine import Quarantine
 from tillwatch.sources.snapshot import table_path
+from tillwatch.streaming.open_minutes import OpenMinutes
 from tillwatch.streaming.progress import ProgressTable
 from tillwatch.streaming.queries import risk_alert_live_tail
-from tillwatch.streaming.running import Batch, Run, stopping, wait_for
-from tillwatch.streaming.scoring import Scoring, start_scoring
+from tillwatch.streaming.running import Run, stopping
+from tillwatch.streaming.scoring import Scoring
 
 
 class Installation:
@@ -28,16 +30,21 @@ class Installation:
         self.spark, self.folder = spark, folder
         self.sink = FolderLog(spark, str(folder / "alerts"), partitions=3)
         self.quarantine = Quarantine(spark, folder / "quarantine")
+        self.progress = ProgressTable(spark, folder / "progress")
 
     def send(self, *payments: dict) -> None:
         """Add the payments to the log, followed by one unreadable message made up for the test."""
         values = [*map(framed, payments), b"noise"]
         add_file(self.folder, "payment_topic", list(map(message, values)))
 
-    def start(self, *, live: bool = False) -> Scoring:
-        source = FolderLog(self.spark, table_path(self.folder, "payment_topic"), from_latest=live)
-        run = Run(str(self.folder / "checkpoint"), until_caught_up=not live)
-        return start_scoring(source, REGISTRY, self.sink, self.quarantine, run)
+    def job(self, *, from_latest: bool = False) -> Scoring:
+        """The job as a new process would set it up."""
+        log = table_path(self.folder, "payment_topic")
+        source = FolderLog(self.spark, log, from_latest=from_latest)
+        run = Run(str(self.folder / "job"))
+        return Scoring(
+            source, REGISTRY.copy, self.sink, self.quarantine, run, progress=self.progress
+        )
 
     def alerts(self) -> list[tuple]:
         """The user, the window's start in minutes from noon, and the number of payments."""
@@ -51,54 +58,83 @@ def site(spark, tmp_path) -> Installation:
     return Installation(spark, tmp_path)
 
 
-def test_windows_close_once_and_late_rows_count_only_in_open_ones(site, monkeypatch):
+@pytest.mark.parametrize("published", [False, True])
+def test_windows_close_once_and_late_rows_count_only_in_open_ones(site, monkeypatch, published):
     site.send(payment("ann", NOON, 9000), payment("clock", at(12)))
-    wait_for(*site.start())
+    query = site.job().follow()
     closed = [("ann", -9, 1), ("ann", -8, 1)]
-    assert site.alerts() == closed
+    append = FolderLog.append
 
-    publish = Batch.publish
-
-    def publish_and_fail(batch, log, messages):
-        publish(batch, log, messages)
-        if log is site.sink and site.alerts() != closed:
+    def publish_and_fail(log, *load):
+        if published or log is not site.sink:
+            append(log, *load)
+        if log is site.sink:
             raise RuntimeError("stopped on purpose")
 
-    site.send(payment("ann", at(seconds=30), 9000), payment("clock", at(15, 59)))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
-        patch.setattr(Batch, "publish", publish_and_fail)
-        wait_for(*site.start())
+    with stopping(query), monkeypatch.context() as patch:
+        assert site.alerts() == closed
+        patch.setattr(FolderLog, "append", publish_and_fail)
+        site.send(payment("ann", at(seconds=30), 9000), payment("clock", at(15, 59)))
+        with pytest.raises(StreamingQueryException, match="on purpose"):
+            query.processAllAvailable()
 
     site.send(payment("clock", at(60)))
-    wait_for(*site.start())
+    site.job().catch_up()
     assert site.alerts() == closed + [("ann", start, 2) for start in range(-7, 1)]
     assert set(rows_of(site.sink.read(), "msg_key")) == {(b"ann",)}
     assert rows_of(site.quarantine.read(), "cause") == [("bad_frame",)] * 3
-
-    state = site.spark.read.load(str(site.folder / "checkpoint" / "alerts"), format="statestore")
-    assert rows_of(state.select("key.user_id")) == [("clock",)] * 10
+    assert OpenMinutes(site.spark, site.folder / "job" / "open-minutes").rows() == 1
 
 
 def test_live_job_starts_at_the_end_of_the_log_and_later_at_its_checkpoint(site):
     site.send(payment("before the first start", NOON, 9000))
-    job = site.start(live=True)
-    with stopping(*job):
+    with stopping(query := site.job(from_latest=True).follow()):
         site.send(payment("while running", NOON, 9000))
-        job.alerts.processAllAvailable()
+        query.processAllAvailable()
 
     site.send(payment("while stopped", NOON, 9000), payment("clock", at(11)))
-    job, progress = site.start(live=True), ProgressTable(site.spark, site.folder / "progress")
-    with stopping(*job):
-        job.alerts.processAllAvailable()
-        progress.record(job.alerts)
+    with stopping(query := site.job(from_latest=True).follow()):
         site.send(payment("an hour late", at(-60), 9000))
-        job.alerts.processAllAvailable()
-    progress.record(job.alerts)
+        query.processAllAvailable()
+        site.progress.record(query)
+    site.progress.record(query)
 
     assert site.alerts() == [("while running", -9, 1), ("while stopped", -9, 1)]
-    batches = rows_of(progress.read(), "batch_id", "state_rows", "rows_dropped_late", "watermark")
-    assert len({number for number, *_ in batches}) == len(batches)
-    assert batches[-1][1:] == (9 + 9 + 10, 10, at(1))
+    figures = ("batch_id", "state_rows", "rows_dropped_late", "watermark")
+    assert rows_of(site.progress.read(), *figures)[-2:] == [(2, 3, 0, at(1)), (3, 3, 1, at(1))]
+
+
+def test_a_backlog_is_decoded_once_in_bounded_batches_and_nothing_is_late(site, monkeypatch):
+    decoded, decode = site.spark.sparkContext.accumulator(0), payment_messages.decode_bodies
+    usual = snapshot.batch_bytes
+
+    def counting(schema_ids, bodies, registry):
+        decoded.add(sum(b"counted" in (body or b"") for body in bodies.to_pylist()))
+        return decode(schema_ids, bodies, registry)
+
+    site.spark = small = site.spark.newSession()
+    monkeypatch.setattr(payment_messages, "decode_bodies", counting)
+    monkeypatch.setattr(snapshot, "batch_bytes", lambda own: 1 if own is small else usual(own))
+    for minute in (600, 300, 0):
+        site.send(payment("counted", at(minute), 9000))
+    site.job().catch_up()
+
+    assert [start for _, start, _ in site.alerts()] == [*range(-9, 1), *range(291, 301)]
+    assert rows_of(site.progress.read(), "input_rows") == [(2,)] * 3
+    assert decoded.value == 3
+    assert len(list((site.folder / "job" / "open-minutes").iterdir())) == 1
+
+
+def test_a_clock_that_runs_a_day_ahead_shows_as_a_lead(site, caplog):
+    with stopping(query := site.job().follow()):
+        for time in (NOON, at(1440), NOON):
+            sent = message(framed(payment(time=time)), log_time=NOON)
+            add_file(site.folder, "payment_topic", [sent])
+            query.processAllAvailable()
+    site.progress.record(query)
+    batches = rows_of(site.progress.read(), "batch_id", "watermark_lead_s", "rows_dropped_late")
+    assert batches == [(0, -600, 0), (1, 85_800, 0), (2, 85_800, 1)]
+    assert "85800 s ahead" in caplog.text
 
 
 def test_live_scoring_of_an_ordered_log_loses_nothing(spark, tmp_path):
@@ -119,19 +155,20 @@ def test_progress_report_counts_the_backlog_down(results):
 
 
 def test_window_totals_miss_only_late_rows(results):
-    on_time, arrived, newest = Counter(), Counter(), 0
+    arrived, newest = defaultdict(list), 0
     for row in sorted(awkward.tables()["payments"], key=itemgetter("insert_seq")):
         second = row["timestamp_ms"] // 1000
-        windows = [(row["user_id"], second // 60 - back) for back in range(10)]
-        arrived.update(windows)
-        if second >= newest - 600:
-            on_time.update(windows)
+        for back in range(10):
+            arrived[row["user_id"], second // 60 - back].append((row["amount"], newest - second))
         newest = max(newest, second)
 
     written = rows_of(results("late_tolerant_windows_stream", "awkward"))
-    counted = Counter(
-        {(user, (start - EPOCH) // timedelta(minutes=1)): n for user, start, _, n, _ in written}
-    )
+    totals = {(row[0], (row[1] - EPOCH) // timedelta(minutes=1)): row[3:] for row in written}
     closed = {(user, start) for user, start in arrived if (start + 20) * 60 <= newest}
-    assert len(counted) == len(written) and counted.keys() <= closed
-    assert all(on_time[window] <= counted[window] <= arrived[window] for window in closed)
+    assert len(totals) == len(written) and totals.keys() <= closed
+    for window in closed:
+        # A window counts its rows up to the moment when it closes.
+        count, amount = totals.get(window, (0, 0))
+        counted, missed = arrived[window][:count], arrived[window][count:]
+        assert (count, amount) == (len(counted), round(sum(paid for paid, _ in counted), 2))
+        assert all(behind > 600 for _, behind in missed)

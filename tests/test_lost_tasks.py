@@ -7,7 +7,7 @@ from tests.compare import rows_of
 from tillwatch.plans.ledger.payments import conform
 from tillwatch.sources.files import Location, write_dataset
 from tillwatch.sources.snapshot import stream_table
-from tillwatch.streaming.repeats import DistinctPayments, first_sightings
+from tillwatch.streaming.repeats import DistinctPayments
 from tillwatch.streaming.running import Run, wait_for
 
 
@@ -27,16 +27,16 @@ def test_half_written_files_are_not_published(spark, tmp_path):
     assert written.count() == written.distinct().count() == 100_000
 
 
-def test_state_that_a_lost_task_had_updated_does_not_hide_its_rows(spark, tmp_path):
+def test_rows_that_a_lost_task_had_written_are_not_taken_for_repeats(spark, tmp_path):
     table = DistinctPayments(spark, tmp_path / "table")
     run = Run(str(tmp_path / "checkpoint"), until_caught_up=True)
     inserts = [payment(f"user{number}", at(number)) for number in range(20)]
 
     def store(batch):
-        batch.store(table, losing_first_attempts(batch.rows))
+        with table.unseen(batch.rows) as new:
+            batch.store(table, losing_first_attempts(new))
 
     for delivery in (inserts[:12], inserts[8:]):
         add_file(tmp_path, "payments", delivery)
-        new = first_sightings(conform(stream_table(spark, tmp_path, "payments")))
-        wait_for(run.each_batch(new, store, "update"))
+        wait_for(run.each_batch(conform(stream_table(spark, tmp_path, "payments")), store))
     assert rows_of(table.read(), "user_id") == sorted((row["user_id"],) for row in inserts)

@@ -6,6 +6,7 @@ single windows only at the end.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tillwatch.functions import risk
 from tillwatch.functions.clock import MINUTE, period_number, period_start
 from tillwatch.functions.money import from_cents, to_cents
 from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.measures import Measure, distinct_sketch, greatest, least, total
+from tillwatch.operators.measures import Measure, distinct_sketch, greatest, least, started, total
 from tillwatch.operators.trailing import trailing_at_events, trailing_runs
 
 WINDOW_MINUTES = 10
@@ -84,6 +85,22 @@ def window_runs(
     return with_risk_measures(_runs(payments, keys, payment_measures(), distinct))
 
 
+def minute_measures(payments: DataFrame) -> DataFrame:
+    """The :func:`payment_measures` per user, device and ``minute``: all that windows need."""
+    by_minute = payments.groupBy("user_id", "device_fingerprint", event_minute().alias("minute"))
+    return by_minute.agg(*started(payment_measures()))
+
+
+def runs_of_minutes(minutes: DataFrame) -> DataFrame:
+    """:func:`window_runs` from :func:`minute_measures`, where a minute may come in several rows."""
+    measures = {
+        name: replace(measure, start=measure.merge(F.col(name)))
+        for name, measure in payment_measures().items()
+    }
+    timed = minutes.withColumn("event_time", period_start(F.col("minute"), MINUTE))
+    return with_risk_measures(_runs(timed, ["user_id"], measures, "device_fingerprint"))
+
+
 def sketched_device_runs(payments: DataFrame) -> DataFrame:
     """Runs with their payment count and a device count estimated in bounded memory."""
     measures = {

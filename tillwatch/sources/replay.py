@@ -1,43 +1,29 @@
-"""Replaying a stored table as a stream, for jobs whose result depends on the order of arrival."""
+"""Replaying stored rows as a stream, for jobs whose result depends on the order of arrival."""
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.sources.files import Location
-from tillwatch.sources.snapshot import batch_bytes, read_table, stream_files, table_path
+from tillwatch.sources.snapshot import stream_files
 from tillwatch.sources.workspace import new_folder
 
 
 class Replay:
-    """Deliver a table's rows, unchanged, to an ``inbox`` in consecutive ranges of ``order``.
+    """Deliver rows, unchanged, to an ``inbox`` in the order of their integer ``part``.
 
-    There are ``least_parts`` parts, or more if one would be too much for a batch. A table that
-    makes a single part is its own inbox. Any other is split in one pass, without a shuffle.
-
-    ``order`` is a number. Rows that are equal in it arrive together, and rows without one first.
+    Which rows arrive together depends on the rows alone, never on their files or on the cluster.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        table: str,
-        order: Column,
-        least_parts: int = 1,
-        columns: Sequence[str] = ("*",),
-    ) -> None:
-        self._rows = read_table(spark, data_dir, table).select(*columns)
-        self._inbox = Location(spark, table_path(data_dir, table))
-        self._waiting: list[Location] = []
-        parts = max(least_parts, math.ceil(self._inbox.size() / batch_bytes(spark)))
-        if parts > 1:
-            folder = Location(spark, new_folder(spark, "replay"))
-            self._waiting = _split(self._rows, order, parts, folder / "waiting")
-            self._inbox = folder / "inbox"
-            self._inbox.make_folder()
+    def __init__(self, rows: DataFrame, part: Column) -> None:
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        folder = Location(self._spark, new_folder(self._spark, "replay"))
+        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        parted = rows.withColumn("part", part).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(str(self._waiting))
+        self._inbox.make_folder()
+        self.parts = sorted(int(name.removeprefix("part=")) for name in self._waiting.names())
 
     @property
     def inbox(self) -> str:
@@ -46,23 +32,30 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The rows as they arrive, one delivery per batch."""
-        spark, schema = self._rows.sparkSession, self._rows.schema
-        return stream_files(spark, self.inbox, schema, whole_backlog=True)
+        return stream_files(self._spark, self.inbox, self._schema, whole_backlog=True)
+
+    def deliver(self, part: int) -> None:
+        """Let one of the ``parts`` arrive."""
+        (self._waiting / f"part={part}").move_to(self._inbox / f"delivery-{part}")
 
-    def deliveries(self) -> Iterator[int]:
-        """Deliver one part per step and yield its number. There is always at least one step."""
-        if not self._waiting:
-            yield 0
-        for number, part in enumerate(self._waiting):
-            part.move_to(self._inbox / f"delivery-{number}")
-            yield number
+    def deliveries(self) -> Iterator[None]:
+        """Deliver one part per step. There is always at least one step."""
+        if not self.parts:
+            yield
+        for part in self.parts:
+            yield self.deliver(part)
 
 
-def _split(rows: DataFrame, order: Column, parts: int, folder: Location) -> list[Location]:
-    ordered = rows.withColumn("_order", order.cast("double"))
-    fractions = [step / parts for step in range(1, parts)]
-    cuts = F.lit(ordered.approxQuantile("_order", fractions, 0.01 / parts)).cast("array<double>")
-    part = F.size(F.filter(cuts, lambda cut: cut < F.col("_order")))
-    ordered.withColumn("part", part).drop("_order").write.partitionBy("part").parquet(str(folder))
-    names = sorted(folder.names(), key=lambda name: int(name.removeprefix("part=")))
-    return [folder / name for name in names]
+def equal_spans(
+    rows: DataFrame, arrival: Column, spans: int, order: Column | None = None
+) -> Column:
+    """Cut the range of the integer ``arrival`` into equal ``spans`` and say which one a row is in.
+
+    With ``order``, such as the sender's clock, that value places the row. One that is null or lies
+    outside the range counts to the nearest end, so a few wild clocks do not stretch the spans.
+    """
+    if spans < 1:
+        raise ValueError("there must be at least one delivery")
+    first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
+    within = F.least(F.greatest(arrival if order is None else order, F.lit(first)), F.lit(last))
+    return F.call_function("div", within - first, F.lit((last - first) // spans + 1))

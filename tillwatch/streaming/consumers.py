@@ -1,7 +1,5 @@
 """The whole chain: payment log to payment table and rollup, and through scoring to alerts."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,51 +7,53 @@ from tillwatch.functions.clock import utc_hour
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.sources.logs import MessageLog
-from tillwatch.sources.payment_messages import Registry
+from tillwatch.sources.payment_messages import RegistrySource
 from tillwatch.streaming.ingest import start_alert_ingest, start_payment_ingest
 from tillwatch.streaming.running import Run, stopping, wait_for
-from tillwatch.streaming.scoring import start_scoring
+from tillwatch.streaming.scoring import Scoring
 from tillwatch.warehouse import Warehouse
 
 
 def run_consumers(
     payment_log: MessageLog,
     alert_log: MessageLog,
-    registry: Registry,
+    registry: RegistrySource,
     warehouse: Warehouse,
     run: Run,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    scored_log: MessageLog | None = None,
 ) -> None:
     """Run all consumers, each from its own checkpoint, until they end or one of them fails.
 
-    Scoring and ingestion read the payment log independently. It is safe to call this again.
+    Scoring and ingestion read the payment log independently. ``scored_log`` is the same log as
+    scoring should open it, if that differs, for example at its end. It is safe to call this again.
     """
-    with ExitStack() as started:
-        payment_ingest = start_payment_ingest(
-            payment_log,
-            registry,
-            warehouse.payments,
-            warehouse.unstored_payments,
-            run.part("payment-ingest"),
-            warehouse.rollup,
-        )
-        started.enter_context(stopping(payment_ingest))
-        scoring = start_scoring(
-            payment_log,
-            registry,
-            alert_log,
-            warehouse.unscored_payments,
-            run.part("scoring"),
-            thresholds,
-        )
-        started.enter_context(stopping(*scoring))
+    scoring = Scoring(
+        scored_log or payment_log,
+        registry,
+        alert_log,
+        warehouse.unscored_payments,
+        run.part("scoring"),
+        thresholds,
+    )
+    payment_ingest = start_payment_ingest(
+        payment_log,
+        registry,
+        warehouse.payments,
+        warehouse.unstored_payments,
+        run.part("payment-ingest"),
+        warehouse.rollup,
+    )
+    with stopping(payment_ingest):
+        # An alert consumer that only catches up must find this run's alerts in the log.
         if run.until_caught_up:
-            # The alert consumer would otherwise stop before this run's alerts are in the log.
-            wait_for(*scoring)
+            scoring.catch_up()
         alert_ingest = start_alert_ingest(
             alert_log, warehouse.alerts, warehouse.unstored_alerts, run.part("alert-ingest")
         )
-        wait_for(payment_ingest, *scoring, alert_ingest)
+        with stopping(alert_ingest):
+            live_scoring = [] if run.until_caught_up else [scoring.follow()]
+            wait_for(payment_ingest, alert_ingest, *live_scoring)
 
 
 def stored_by_hour(warehouse: Warehouse) -> DataFrame:

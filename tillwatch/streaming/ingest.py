@@ -8,7 +8,7 @@ from tillwatch.plans.ledger.rollup import RollupTable, as_partials
 from tillwatch.plans.risk.alerts import AlertTable, stamped
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import MessageLog
-from tillwatch.sources.payment_messages import Registry, decode_payments, readable_payments
+from tillwatch.sources.payment_messages import RegistrySource, decode_payments, readable_payments
 from tillwatch.sources.quarantine import Quarantine, rejected, without_spent_bytes
 from tillwatch.sources.workspace import cached
 from tillwatch.streaming.running import Batch, Run
@@ -16,22 +16,25 @@ from tillwatch.streaming.running import Batch, Run
 
 def start_payment_ingest(
     source: MessageLog,
-    registry: Registry,
+    registry: RegistrySource,
     table: PaymentTable,
     quarantine: Quarantine,
     run: Run,
     rollup: RollupTable | None = None,
 ) -> StreamingQuery:
-    """Upsert every readable message, and add it to ``rollup`` if given. Quarantine the rest."""
+    """Upsert every readable message, and add it to ``rollup`` if given. Quarantine the rest.
+
+    The registry is read for every batch, so a new schema version needs no restart.
+    """
 
     def store(batch: Batch) -> None:
-        with cached(without_spent_bytes(batch.rows)) as decoded:
+        with cached(without_spent_bytes(decode_payments(batch.rows, registry()))) as decoded:
             batch.store(quarantine, rejected(decoded))
             batch.store(table, readable_payments(decoded))
             if rollup:
                 batch.store(rollup, as_partials(readable_payments(decoded)))
 
-    return run.each_batch(decode_payments(source.stream(run.checkpoint), registry), store)
+    return run.each_batch(source.stream(run.checkpoint), store)
 
 
 def start_rollup(payments: DataFrame, rollup: RollupTable, run: Run) -> StreamingQuery:

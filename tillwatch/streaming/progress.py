@@ -3,7 +3,7 @@
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -12,7 +12,6 @@ from tillwatch.functions.clock import utc_day
 from tillwatch.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, record
 from tillwatch.sources.loads import Load
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.running import COMPACT_EVERY
 
 BATCH_REPORT = record(
     query_id=STRING,
@@ -23,6 +22,7 @@ BATCH_REPORT = record(
     rows_per_second=DOUBLE,
     backlog_rows=LONG,
     watermark=TIMESTAMP,
+    watermark_lead_s=LONG,
     state_rows=LONG,
     state_bytes=LONG,
     rows_dropped_late=LONG,
@@ -30,56 +30,61 @@ BATCH_REPORT = record(
 
 
 class ProgressTable(Table):
-    """One row per batch.
+    """One row per batch, with the watermark and the state as the batch left them.
 
-    Late rows are counted as Spark drops them: once per closed window, after the rows of a group
-    have been combined. Only an endless run counts its ``state_rows``.
+    ``rows_dropped_late`` counts the payments that found all their windows closed.
+    ``watermark_lead_s`` is the watermark less the batch's newest time of arrival. It is about -600
+    when all is well, and positive while a sender's clock that runs ahead keeps punctual payments
+    out.
     """
 
     schema = record(BATCH_REPORT, day=DATE)
     order = ("query_id", "batch_id")
 
+    def __init__(self, spark: SparkSession, folder: str, waiting_rows: int | None = None) -> None:
+        """The backlog is counted down from ``waiting_rows``. Without them the source is asked.
+
+        Kafka reports the partition that is furthest behind.
+        """
+        super().__init__(spark, folder)
+        self._waiting_rows = waiting_rows
+        self._notes: dict[int, dict[str, int | None]] = {}
+
     def partition_value(self) -> Column:
         return utc_day("started_at")
 
-    def record(self, query: StreamingQuery, waiting_rows: int | None = None) -> int | None:
-        """Add the batches since the last call. Spark remembers the last hundred, so call often.
+    def note(self, batch_id: int, **figures: int | None) -> None:
+        """Keep the columns that only the job knows, times in microseconds, until it is recorded."""
+        self._notes[batch_id] = figures
 
-        ``waiting_rows`` is the backlog before these batches, and what is left of it is returned.
-        Without it the source is asked: Kafka reports the partition that is furthest behind.
-        """
-        recorded, lines = self.last_applied(query.id), []
-        for batch in query.recentProgress:
-            if batch.batchId <= recorded or "addBatch" not in batch.durationMs:
-                continue
-            if waiting_rows is not None:
-                waiting_rows -= batch.numInputRows
-            lines.append(_line(batch, waiting_rows))
+    def record(self, query: StreamingQuery) -> None:
+        """Add the batches since the last call. Spark remembers the last hundred, so call often."""
+        recorded = self.last_applied(query.id)
+        lines = [
+            self._line(batch)
+            for batch in query.recentProgress
+            if batch.batchId > recorded and "addBatch" in batch.durationMs
+        ]
         if lines:
             last = lines[-1]["batch_id"]
             report = pa.Table.from_pylist(lines, to_arrow_schema(BATCH_REPORT))
             self.append(self.spark.createDataFrame(report), Load(query.id, last))
-            if last // COMPACT_EVERY > recorded // COMPACT_EVERY:
+            if (last + 1) // self.compact_every > (recorded + 1) // self.compact_every:
                 self.compact()
-        return waiting_rows
-
 
-def _line(batch: StreamingQueryProgress, backlog: int | None) -> dict[str, object]:
-    if backlog is None:
-        behind = batch.sources[0].metrics.get("maxOffsetsBehindLatest")
-        backlog = behind and int(behind)
-    watermark, states = batch.eventTime.get("watermark"), batch.stateOperators
-    state_rows = sum(state.numRowsTotal for state in states)
-    return {
-        "query_id": str(batch.id),
-        "batch_id": batch.batchId,
-        "started_at": datetime.fromisoformat(batch.timestamp),
-        "duration_ms": batch.batchDuration,
-        "input_rows": batch.numInputRows,
-        "rows_per_second": float(batch.processedRowsPerSecond),
-        "backlog_rows": backlog,
-        "watermark": watermark and datetime.fromisoformat(watermark),
-        "state_rows": state_rows if state_rows >= 0 else None,
-        "state_bytes": sum(state.memoryUsedBytes for state in states),
-        "rows_dropped_late": sum(state.numRowsDroppedByWatermark for state in states),
-    }
+    def _line(self, batch: StreamingQueryProgress) -> dict[str, object]:
+        if self._waiting_rows is None:
+            behind = batch.sources[0].metrics.get("maxOffsetsBehindLatest")
+            backlog = behind and int(behind)
+        else:
+            backlog = self._waiting_rows = self._waiting_rows - batch.numInputRows
+        return {
+            "query_id": str(batch.id),
+            "batch_id": batch.batchId,
+            "started_at": datetime.fromisoformat(batch.timestamp),
+            "duration_ms": batch.batchDuration,
+            "input_rows": batch.numInputRows,
+            "rows_per_second": float(batch.processedRowsPerSecond),
+            "backlog_rows": backlog,
+            **self._notes.pop(batch.batchId, {}),
+        }

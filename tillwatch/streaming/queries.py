@@ -1,25 +1,26 @@
 """The streaming jobs, run over a snapshot until its rows are used up. Each returns what it stored.
 
-A job that takes rows in any order reads its table where it lies; the others get it replayed.
+A job that takes rows in any order reads its table where it lies. The others get it replayed in
+``deliveries`` equal spans of its time of arrival, one batch each; a longer history wants more.
 Tables and checkpoints go to a new folder under ``spark.checkpoint.dir``.
 """
 
-from itertools import zip_longest
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.plans.inputs import registry
+from tillwatch.plans.inputs import all_payments, registry
 from tillwatch.plans.ledger.payments import PaymentTable, conform, with_event_time
 from tillwatch.plans.ledger.rollup import RollupTable
 from tillwatch.plans.risk.alerts import AlertTable
 from tillwatch.schemas import ALERT, MERCHANT_HOUR, PAYMENT
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import ALERT_LOG_PARTITIONS, FolderLog
-from tillwatch.sources.payment_messages import Registry, decoded_payment
+from tillwatch.sources.payment_messages import decoded_payment
 from tillwatch.sources.quarantine import Quarantine
-from tillwatch.sources.replay import Replay
+from tillwatch.sources.replay import Replay, equal_spans
 from tillwatch.sources.snapshot import read_table, stream_table, table_path
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import (
@@ -35,19 +36,15 @@ from tillwatch.streaming import (
 )
 from tillwatch.streaming.progress import ProgressTable
 from tillwatch.streaming.running import Run, stopping, wait_for
-from tillwatch.streaming.state import has_small_state
 from tillwatch.warehouse import Warehouse
 
-_WHO_WHEN_AMOUNT = ("insert_seq", "user_id", "timestamp_ms", "amount")
+DELIVERIES = 3
 
 
-def _new_run(
-    spark: SparkSession, data_dir: str, table: str, *, endless: bool = False
-) -> tuple[str, Run]:
-    """A new folder and a run that keeps its checkpoint there, for a job over ``table``."""
-    folder = new_folder(spark, f"{table}-stream")
-    small = has_small_state(spark, table_path(data_dir, table))
-    return folder, Run(f"{folder}/checkpoint", until_caught_up=not endless, small_state=small)
+def _new_run(spark: SparkSession, *, endless: bool = False) -> tuple[str, Run]:
+    """A new folder and a run that keeps its checkpoint there."""
+    folder = new_folder(spark, "stream")
+    return folder, Run(f"{folder}/checkpoint", until_caught_up=not endless)
 
 
 def _alert_log(spark: SparkSession, folder: str) -> FolderLog:
@@ -58,14 +55,6 @@ def _quarantine(spark: SparkSession, folder: str) -> Quarantine:
     return Quarantine(spark, f"{folder}/quarantine")
 
 
-def _by_senders_clock(
-    spark: SparkSession, data_dir: str, schemas: Registry, least_parts: int = 1
-) -> Replay:
-    """The payment log in an order in which no message is late."""
-    clock = decoded_payment(schemas)["timestamp_ms"]
-    return Replay(spark, data_dir, "payment_topic", clock, least_parts)
-
-
 def _published(log: FolderLog) -> DataFrame:
     return readable_alerts(decode_alerts(log.read())).select(*ALERT.names)
 
@@ -75,65 +64,72 @@ def risk_alert_stream(
 ) -> DataFrame:
     """Score the payment log and publish an alert for every user window that looks like fraud.
 
-    This is the main job. The log is taken as a backlog in which nothing is late; a large one is fed
-    in order of event time, so that windows close along the way. The result is read back from the
-    alert log. Windows that end within ten minutes of the newest payment are still open.
+    This is the main job. The log is taken as a backlog in which nothing is late. The result is read
+    back from the alert log. Windows that end within ten minutes of the newest payment are still
+    open.
     """
-    folder, run = _new_run(spark, data_dir, "payment_topic")
-    schemas, quarantine = registry(spark, data_dir), _quarantine(spark, folder)
-    replay = _by_senders_clock(spark, data_dir, schemas)
-    source, sink = FolderLog(spark, replay.inbox), _alert_log(spark, folder)
-    for _ in replay.deliveries():
-        wait_for(*scoring.start_scoring(source, schemas, sink, quarantine, run, thresholds))
+    folder, run = _new_run(spark)
+    source = FolderLog(spark, table_path(data_dir, "payment_topic"))
+    schemas, sink = partial(registry, spark, data_dir), _alert_log(spark, folder)
+    scoring.Scoring(source, schemas, sink, _quarantine(spark, folder), run, thresholds).catch_up()
     return _published(sink)
 
 
-def _score_as_it_arrived(spark: SparkSession, data_dir: str) -> tuple[FolderLog, ProgressTable]:
-    """Tail a log from its end with the endless job while the stored messages arrive on it."""
-    folder, run = _new_run(spark, data_dir, "payment_topic", endless=True)
-    replay = Replay(spark, data_dir, "payment_topic", F.unix_micros("log_time"), least_parts=3)
+def _score_as_it_arrived(
+    spark: SparkSession, data_dir: str, deliveries: int
+) -> tuple[FolderLog, ProgressTable]:
+    """Tail a log with the endless job while the stored messages arrive, restarting it for each."""
+    folder, run = _new_run(spark, endless=True)
+    messages = read_table(spark, data_dir, "payment_topic")
+    replay = Replay(messages, equal_spans(messages, F.unix_millis("log_time"), deliveries))
     source, sink = FolderLog(spark, replay.inbox, from_latest=True), _alert_log(spark, folder)
-    schemas, quarantine = registry(spark, data_dir), _quarantine(spark, folder)
-    progress = ProgressTable(spark, f"{folder}/progress")
-    waiting = read_table(spark, data_dir, "payment_topic").count()
-
-    job = scoring.start_scoring(source, schemas, sink, quarantine, run)
-    with stopping(*job):
-        for _ in replay.deliveries():
-            for query in job:
-                query.processAllAvailable()
-            waiting = progress.record(job.alerts, waiting)
+    schemas, quarantine = partial(registry, spark, data_dir), _quarantine(spark, folder)
+    progress = ProgressTable(spark, f"{folder}/progress", waiting_rows=messages.count())
+
+    for part in replay.parts:
+        job = scoring.Scoring(source, schemas, sink, quarantine, run, progress=progress)
+        query = job.follow()
+        with stopping(query):
+            replay.deliver(part)
+            query.processAllAvailable()
+        job.record(query)
     return sink, progress
 
 
-def risk_alert_live_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_alert_live_tail(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Rehearse live scoring: the alerts it publishes as the log fills in its true order.
 
-    The job is the one that ``tillwatch score`` runs on a broker: it starts at the end of the log
-    and never stops by itself. Payments that arrive after their windows have closed are lost to it.
+    The job is the endless one that ``tillwatch score`` runs on a broker. It first starts at the end
+    of the log, and is stopped after each delivery and started again at its checkpoint. Payments
+    that arrive after their windows have closed are lost to it.
     """
-    sink, _ = _score_as_it_arrived(spark, data_dir)
+    sink, _ = _score_as_it_arrived(spark, data_dir, deliveries)
     return _published(sink)
 
 
-def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_report(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Show whether live scoring keeps up: speed, backlog, state and late rows of each batch."""
-    _, progress = _score_as_it_arrived(spark, data_dir)
+    _, progress = _score_as_it_arrived(spark, data_dir, deliveries)
     return progress.read().drop("query_id", progress.partition)
 
 
 def payment_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payment log into a new payment table, where each payment's last message wins."""
-    folder, run = _new_run(spark, data_dir, "payment_topic")
+    folder, run = _new_run(spark)
     source = FolderLog(spark, table_path(data_dir, "payment_topic"))
     table, quarantine = PaymentTable(spark, f"{folder}/table"), _quarantine(spark, folder)
-    wait_for(ingest.start_payment_ingest(source, registry(spark, data_dir), table, quarantine, run))
+    schemas = partial(registry, spark, data_dir)
+    wait_for(ingest.start_payment_ingest(source, schemas, table, quarantine, run))
     return table.read().select(*PAYMENT.names, "event_time", "event_date")
 
 
 def merchant_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all inserts into a new hourly merchant rollup. Repeats and late rows count too."""
-    folder, run = _new_run(spark, data_dir, "payments")
+    folder, run = _new_run(spark)
     table = RollupTable(spark, f"{folder}/table")
     wait_for(ingest.start_rollup(conform(stream_table(spark, data_dir, "payments")), table, run))
     return table.read().select(*MERCHANT_HOUR.names)
@@ -141,7 +137,7 @@ def merchant_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert log into a new alert table, stamping each alert with its time of storing."""
-    folder, run = _new_run(spark, data_dir, "alert_topic")
+    folder, run = _new_run(spark)
     source = FolderLog(spark, table_path(data_dir, "alert_topic"))
     table, quarantine = AlertTable(spark, f"{folder}/table"), _quarantine(spark, folder)
     wait_for(ingest.start_alert_ingest(source, table, quarantine, run))
@@ -151,12 +147,15 @@ def alert_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop all consumers halfway through the log, resume, and take stock.
 
-    The result counts by hour what the payment, rollup and alert tables hold. It must be the same as
-    without the stop.
+    The log is halved by the senders' clocks, so that the stop makes no message late. The result
+    counts by hour what the payment, rollup and alert tables hold, and must be the same as without
+    the stop.
     """
-    folder, run = _new_run(spark, data_dir, "payment_topic")
-    schemas = registry(spark, data_dir)
-    replay = _by_senders_clock(spark, data_dir, schemas, least_parts=2)
+    folder, run = _new_run(spark)
+    messages = read_table(spark, data_dir, "payment_topic")
+    schemas = partial(registry, spark, data_dir)
+    clock = decoded_payment(schemas())["timestamp_ms"]
+    replay = Replay(messages, equal_spans(messages, F.unix_millis("log_time"), 2, clock))
     payment_log, alert_log = FolderLog(spark, replay.inbox), _alert_log(spark, folder)
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     for _ in replay.deliveries():
@@ -164,15 +163,19 @@ def end_to_end_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.stored_by_hour(warehouse)
 
 
-def late_tolerant_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_tolerant_windows_stream(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Total each user's windows as the inserts really arrived, waiting ten minutes for late ones.
 
-    The inserts come in three or more parts, and the job restarts from its checkpoint for each. A
-    window is written once, when it closes, and a row that comes after that is missing from it.
+    The inserts come in equal ranges of ``insert_seq``, and the job restarts from its checkpoint for
+    each. A window is written once, when it closes, and a row that comes after that is missing from
+    it.
     """
-    folder, run = _new_run(spark, data_dir, "payments")
-    arrival = F.col("insert_seq")
-    replay = Replay(spark, data_dir, "payments", arrival, least_parts=3, columns=_WHO_WHEN_AMOUNT)
+    folder, run = _new_run(spark)
+    inserts = read_table(spark, data_dir, "payments")
+    part = equal_spans(inserts, F.col("insert_seq"), deliveries)
+    replay = Replay(inserts.select("insert_seq", "user_id", "timestamp_ms", "amount"), part)
     payments = with_event_time(replay.stream())
     for _ in replay.deliveries():
         wait_for(scoring.start_window_totals(payments, f"{folder}/windows", run))
@@ -182,7 +185,7 @@ def late_tolerant_windows_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def dedup_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all inserts and keep each distinct record once: no redeliveries, all corrections."""
-    folder, run = _new_run(spark, data_dir, "payments")
+    folder, run = _new_run(spark)
     table = repeats.DistinctPayments(spark, f"{folder}/table")
     payments = conform(stream_table(spark, data_dir, "payments"))
     wait_for(repeats.start_payment_dedup(payments, table, run))
@@ -191,50 +194,58 @@ def dedup_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request log into requests per second over the last minute, every ten seconds."""
-    folder, run = _new_run(spark, data_dir, "api_requests")
+    folder, run = _new_run(spark)
     table = request_rate.RequestWindows(spark, f"{folder}/table")
+    counted = request_rate.CountedRequests(spark, f"{folder}/counted")
     log = stream_table(spark, data_dir, "api_requests")
-    wait_for(request_rate.start_request_rate(log, table, run))
+    wait_for(request_rate.start_request_rate(log, table, counted, run))
     return table.rates()
 
 
 def latest_user_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored alerts into a serving table with each user's newest one."""
-    folder, run = _new_run(spark, data_dir, "stored_alerts")
+    folder, run = _new_run(spark)
     table = user_risk.UserRiskTable(spark, f"{folder}/table")
     wait_for(user_risk.start_user_risk(stream_table(spark, data_dir, "stored_alerts"), table, run))
     newest = ("calculated_at", "window_start", "risk_score", "reason")
     return table.read().select("user_id", *newest, "alert_rows", "peak_score")
 
 
-def alert_suppression_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_suppression_stream(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Stream the stored alerts into notices for analysts: one per burst, not one per window."""
-    folder, run = _new_run(spark, data_dir, "stored_alerts")
-    replay = Replay(spark, data_dir, "stored_alerts", F.unix_micros("window_start"))
+    folder, run = _new_run(spark)
+    stored = read_table(spark, data_dir, "stored_alerts")
+    arrival, order = F.unix_seconds("calculated_at"), F.unix_seconds("window_start")
+    part = equal_spans(stored, arrival, deliveries, order)
+    replay = Replay(stored.select("user_id", "window_start", "risk_score"), part)
     alerts = replay.stream()
     for _ in replay.deliveries():
         wait_for(suppression.start_notices(alerts, f"{folder}/notices", run))
     return spark.read.schema(suppression.notices(alerts).schema).parquet(f"{folder}/notices")
 
 
-def impossible_travel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def impossible_travel_stream(
+    spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Follow each user from insert to insert and store every hop too fast to be real travel."""
-    folder, run = _new_run(spark, data_dir, "payments")
+    folder, run = _new_run(spark)
     hops = travel.HopTable(spark, f"{folder}/hops")
     positions = travel.LastPositions(spark, f"{folder}/positions")
-    replay = Replay(spark, data_dir, "payments", F.col("timestamp_ms"))
+    inserts = all_payments(spark, data_dir)
+    part = equal_spans(inserts, F.unix_millis("inserted_at"), deliveries, F.col("timestamp_ms"))
+    replay = Replay(inserts.select(*travel.POSITION.names), part)
     for _ in replay.deliveries():
-        wait_for(travel.start_travel_watch(conform(replay.stream()), hops, positions, run))
+        wait_for(travel.start_travel_watch(replay.stream(), hops, positions, run))
     return hops.read().drop(hops.partition)
 
 
 def payments_after_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream payments and alerts to catch the users who keep paying within an hour of an alert."""
-    folder, run = _new_run(spark, data_dir, "payments")
+    folder, run = _new_run(spark)
     tables = watchlist.Watchlist(spark, folder)
-    paid = Replay(spark, data_dir, "payments", F.col("timestamp_ms"), columns=_WHO_WHEN_AMOUNT)
-    alerted = Replay(spark, data_dir, "stored_alerts", F.unix_micros("calculated_at"))
-    payments, alerts = with_event_time(paid.stream()), alerted.stream()
-    for _ in zip_longest(paid.deliveries(), alerted.deliveries()):
-        wait_for(watchlist.start_watchlist(payments, alerts, tables, run))
+    payments = with_event_time(stream_table(spark, data_dir, "payments"))
+    alerts = stream_table(spark, data_dir, "stored_alerts")
+    wait_for(watchlist.start_watchlist(payments, alerts, tables, run))
     return tables.matches.read().drop(tables.matches.partition)

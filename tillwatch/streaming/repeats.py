@@ -1,4 +1,11 @@
-"""Dropping the repeated rows of a stream."""
+"""Dropping the repeated rows of a stream, exactly and without streaming state.
+
+Copies bear the same time. A batch is therefore held against the stored rows of just the days and
+times that it touches, and a copy is caught however long after the first it arrives.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,25 +14,42 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.clock import utc_day, whole_second
 from tillwatch.schemas import DATE, PAYMENT, record
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.running import Run
+from tillwatch.sources.workspace import cached
+from tillwatch.streaming.running import Batch, Run
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch where it first occurs. Needs the update output mode.
+class DistinctRows(Table):
+    """A table by day without repeated rows. Its ``order`` begins with an integer time."""
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation folds copies
-    before the shuffle, and a row is new exactly if all its copies bear the same batch time.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    @contextmanager
+    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Each of the distinct ``rows`` that the table lacks. Copies fold before any shuffle."""
+        self.recover()
+        names = self.schema.names[:-1]
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in names]
+        with cached(rows.select(names).distinct()) as distinct:
+            new = distinct.alias("new")
+            if (stored := self._at_times_of(distinct)) is None:
+                yield new
+            else:
+                # This way round Spark can broadcast a small batch and spare the stored rows.
+                yield new.join(stored.alias("old").join(new, same, "left_semi"), same, "left_anti")
 
+    def _at_times_of(self, rows: DataFrame) -> DataFrame | None:
+        time, day = self.order[0], self.partition_value().cast("string")
+        stored_days = set(self.partitions())
+        spans = rows.groupBy(day).agg(F.min(time), F.max(time)).collect()
+        touched = {
+            day: f"{time} BETWEEN {first}L AND {last}L"
+            for day, first, last in spans
+            if day in stored_days
+        }
+        if not touched:
+            return None
+        return self.scan().where(self.lies_in(touched)).where(" OR ".join(touched.values()))
 
-class DistinctPayments(Table):
+
+class DistinctPayments(DistinctRows):
     """Payment records without their redeliveries."""
 
     schema = record(PAYMENT, event_date=DATE)
@@ -35,16 +59,11 @@ class DistinctPayments(Table):
         return utc_day(whole_second("timestamp_ms"))
 
 
-def start_payment_dedup(
-    payments: DataFrame, table: DistinctPayments, run: Run, horizon: str | None = None
-) -> StreamingQuery:
-    """Append each conformed record once. One that differs in any field is a correction and stays.
+def start_payment_dedup(payments: DataFrame, table: DistinctPayments, run: Run) -> StreamingQuery:
+    """Append each conformed record once. One that differs in any field is a correction."""
+
+    def store(batch: Batch) -> None:
+        with table.unseen(batch.rows) as new:
+            batch.store(table, new)
 
-    By default every record is remembered, so copies are caught however far apart they arrive. A
-    ``horizon`` such as ``"7 days"`` bounds the state, but drops records that are later than that.
-    """
-    records = payments.select(*PAYMENT.names, "event_time")
-    if horizon:
-        records = records.withWatermark("event_time", horizon)
-    new = first_sightings(records)
-    return run.each_batch(new, lambda batch: batch.store(table, batch.rows), "update")
+    return run.each_batch(payments.select(*PAYMENT.names), store)

@@ -8,7 +8,8 @@ from tillwatch.functions.clock import utc_day
 from tillwatch.plans.monitoring.api import completed, window_counts, with_rate
 from tillwatch.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
 from tillwatch.sources.tables import KeyedTable
-from tillwatch.streaming.repeats import first_sightings
+from tillwatch.sources.workspace import cached
+from tillwatch.streaming.repeats import DistinctRows
 from tillwatch.streaming.running import Batch, Run
 
 
@@ -29,19 +30,29 @@ class RequestWindows(KeyedTable):
         return with_rate(self.read().drop("day"))
 
 
+class CountedRequests(DistinctRows):
+    """The requests that have been counted, with their times in microseconds."""
+
+    schema = record(requested_us=LONG, request_id=LONG, path=STRING, status_code=INT, day=DATE)
+    order = ("requested_us",)
+
+    def partition_value(self) -> Column:
+        return utc_day(F.timestamp_micros("requested_us"))
+
+
 def start_request_rate(
-    log: DataFrame, table: RequestWindows, run: Run, horizon: str | None = None
+    log: DataFrame, table: RequestWindows, counted: CountedRequests, run: Run
 ) -> StreamingQuery:
     """Count each request once. Windows never close, so a late request still corrects its own.
 
-    By default every request is remembered. A ``horizon`` such as ``"1 day"`` bounds the state, but
-    drops requests that are later than that.
+    The counts are stored first, so a repeated batch finds either them or its requests uncounted.
     """
-    requests = completed(log).select("request_id", "requested_at", "path", "status_code")
-    if horizon:
-        requests = requests.withWatermark("requested_at", horizon)
 
     def store(batch: Batch) -> None:
-        batch.store(table, window_counts(batch.rows))
+        with counted.unseen(batch.rows) as unseen, cached(unseen) as new:
+            requests = new.withColumn("requested_at", F.timestamp_micros("requested_us"))
+            batch.store(table, window_counts(requests))
+            batch.store(counted, new)
 
-    return run.each_batch(first_sightings(requests), store, "update")
+    requests = completed(log).withColumn("requested_us", F.unix_micros("requested_at"))
+    return run.each_batch(requests.select(counted.schema.names[:-1]), store)

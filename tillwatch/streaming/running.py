@@ -10,12 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.session import unless_set
 from tillwatch.sources.loads import Load
-from tillwatch.sources.logs import MessageLog
 from tillwatch.sources.tables import Table
-from tillwatch.streaming.state import disk_state_settings, single_machine_settings
 
-# Batches between two compactions of a table.
-COMPACT_EVERY = 500
+_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -24,24 +22,14 @@ class Batch:
 
     rows: DataFrame
     load: Load
-    compacts: bool
+    compact_every: int | None = None
 
     def store(self, table: Table, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``, unless an earlier attempt at this batch has."""
-        if not table.append(rows, self.load):
-            self._read_to_end()
-        if self.compacts:
+        table.append(rows, self.load)
+        if (self.load.number + 1) % (self.compact_every or table.compact_every) == 0:
             table.compact()
 
-    def publish(self, log: MessageLog, messages: DataFrame) -> None:
-        """Add ``messages`` to ``log``, unless an earlier attempt at this batch has."""
-        if not log.append(messages, self.load):
-            self._read_to_end()
-
-    def _read_to_end(self) -> None:
-        """Spark commits the state of a batch only as its rows are read."""
-        self.rows.write.save(format="noop", mode="append")
-
 
 @dataclass(frozen=True)
 class Run:
@@ -49,31 +37,27 @@ class Run:
 
     With ``until_caught_up`` the job stops after the input that is there when it starts; otherwise
     it goes on without end, starting a batch every ``interval``. Either kind of run can continue
-    from the other's checkpoint. The job's tables are compacted every ``compact_every`` batches.
-    ``small_state`` keeps the state in memory, which is about twice as fast.
+    from the other's checkpoint. With ``compact_every`` the job's tables are compacted after so many
+    batches, and not each at its own pace.
     """
 
     checkpoint: str
     until_caught_up: bool = False
     interval: str = "0 seconds"
-    compact_every: int = COMPACT_EVERY
-    small_state: bool = False
+    compact_every: int | None = None
 
     def part(self, name: str) -> Self:
         """The same settings with a checkpoint of its own, for one of several queries."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def each_batch(
-        self, stream: DataFrame, handle: Callable[[Batch], None], output_mode: str = "append"
-    ) -> StreamingQuery:
-        """Start a query that passes each batch to ``handle``."""
+    def each_batch(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
+        """Start a query that passes each batch of a stream without state to ``handle``."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, Load(query_id, number), (number + 1) % self.compact_every == 0))
+            handle(Batch(rows, Load(query_id, number), self.compact_every))
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-        return self._start(stream, writer)
+        return self._start(stream, stream.writeStream.foreachBatch(on_batch))
 
     def into_files(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Start a query that appends to a Parquet folder; Spark makes this exactly-once."""
@@ -81,11 +65,15 @@ class Run:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"availableNow": True} if self.until_caught_up else {"processingTime": self.interval}
-        spark = stream.sparkSession
-        settings = single_machine_settings(spark, self.checkpoint)
-        if not self.small_state:
-            settings |= disk_state_settings(endless=not self.until_caught_up)
-        with unless_set(spark, settings):
+        # RocksDB spills to disk where Spark's default store fills the heap. A run that catches up
+        # saves whole snapshots, since the next one would take long to replay its huge changes.
+        only_changes = "false" if self.until_caught_up else "true"
+        settings = {
+            f"{_STORE}.providerClass": _ROCKSDB,
+            f"{_STORE}.rocksdb.changelogCheckpointing.enabled": only_changes,
+            f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+        }
+        with unless_set(stream.sparkSession, settings):
             return writer.trigger(**pace).start(checkpointLocation=str(self.checkpoint))
 
 

@@ -1,103 +1,135 @@
 """Live risk scoring: payment log in, alert log out."""
 
-from typing import NamedTuple
+import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.clock import MICROS
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.operators.measures import merged, started
 from tillwatch.plans.risk.alerts import as_alerts, judged
-from tillwatch.plans.risk.windows import WINDOW_MINUTES, payment_measures, with_risk_measures
+from tillwatch.plans.risk.windows import WINDOW_MINUTES, each_window, event_minute
 from tillwatch.sources.alert_messages import encode_alerts
+from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import MessageLog
-from tillwatch.sources.payment_messages import Registry, decode_payments, readable_payments
-from tillwatch.sources.quarantine import Quarantine, rejected
-from tillwatch.streaming.running import Batch, Run
+from tillwatch.sources.payment_messages import RegistrySource, decode_payments, readable_payments
+from tillwatch.sources.quarantine import Quarantine, rejected, without_spent_bytes
+from tillwatch.sources.workspace import cached
+from tillwatch.streaming.open_minutes import DELAY_MINUTES, OpenMinutes
+from tillwatch.streaming.progress import ProgressTable
+from tillwatch.streaming.running import Batch, Run, wait_for
 
-# A window closes when the newest event is this far past its end. Later rows for it are ignored.
-ALLOWED_DELAY = "10 minutes"
+logger = logging.getLogger(__name__)
 
-_BOUNDS = {"window_start": "window.start", "window_end": "window.end"}
 
+class Scoring:
+    """Publishes an alert for each closed user window that breaks a rule. Repeated payments count.
 
-class Scoring(NamedTuple):
-    """The two queries of the scoring job."""
-
-    alerts: StreamingQuery
-    rejects: StreamingQuery
-
-
-def _by_window(payments: DataFrame, delay: str, *keys: str) -> GroupedData:
-    window = F.window("event_time", f"{WINDOW_MINUTES} minutes", "1 minute")
-    return payments.withWatermark("event_time", delay).groupBy(window, *keys)
-
-
-def _with_bounds(windows: DataFrame) -> DataFrame:
-    return windows.withColumns({name: F.col(field) for name, field in _BOUNDS.items()})
-
-
-def closed_window_totals(payments: DataFrame, delay: str = ALLOWED_DELAY) -> DataFrame:
-    """Each user's count and amount per window, emitted once when the window closes."""
-    totals = _by_window(payments, delay, "user_id").agg(
-        F.count("*").alias("transaction_count"), money_sum("amount").alias("total_amount")
-    )
-    return _with_bounds(totals).select("user_id", *_BOUNDS, "transaction_count", "total_amount")
-
-
-def closed_device_windows(payments: DataFrame, delay: str = ALLOWED_DELAY) -> DataFrame:
-    """The measures per user, device and window, emitted once when the window closes.
-
-    A stream cannot count distinct values, and a set of devices would grow without bound for a busy
-    user. With the device in the key, every state row has a fixed size and such a user is spread
-    over all tasks.
-    """
-    grouped = _by_window(payments, delay, "user_id", "device_fingerprint")
-    measured = grouped.agg(*started(payment_measures()))
-    return _with_bounds(measured).drop("window", "device_fingerprint")
-
-
-def alerts_of(closed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Judge one batch of :func:`closed_device_windows`; all of a window's rows close together."""
-    windows = closed.groupBy("user_id", *_BOUNDS).agg(
-        *merged(payment_measures()), F.count("*").alias("distinct_devices")
-    )
-    return as_alerts(judged(with_risk_measures(windows), thresholds))
-
-
-def start_scoring(
-    source: MessageLog,
-    registry: Registry,
-    sink: MessageLog,
-    quarantine: Quarantine,
-    run: Run,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    delay: str = ALLOWED_DELAY,
-) -> Scoring:
-    """Publish an alert for each closed user window that breaks a rule. Repeated payments count.
-
-    A window is emitted once and then forgotten. Unreadable messages have no window to travel in,
-    so a second query sets them aside.
+    Each message is decoded once, by the schemas registered at the time, and set aside if it is
+    unreadable. A window is emitted once and then forgotten. The job keeps its progress in the
+    checkpoint of ``run``, from which either :meth:`catch_up` or :meth:`follow` resumes.
     """
-    decoded = decode_payments(source.stream(run.checkpoint, whole_backlog=True), registry)
-
-    def publish(batch: Batch) -> None:
-        batch.publish(sink, encode_alerts(alerts_of(batch.rows, thresholds)))
-
-    def set_aside(batch: Batch) -> None:
-        batch.store(quarantine, batch.rows)
 
-    closed = closed_device_windows(readable_payments(decoded), delay)
-    return Scoring(
-        run.part("alerts").each_batch(closed, publish),
-        run.part("rejects").each_batch(rejected(decoded), set_aside),
+    def __init__(
+        self,
+        source: MessageLog,
+        registry: RegistrySource,
+        sink: MessageLog,
+        quarantine: Quarantine,
+        run: Run,
+        thresholds: Thresholds = DEFAULT_THRESHOLDS,
+        progress: ProgressTable | None = None,
+    ) -> None:
+        self._source, self._registry, self._sink = source, registry, sink
+        self._quarantine, self._run = quarantine, run
+        self._thresholds, self._progress = thresholds, progress
+        self._open = OpenMinutes(quarantine.spark, f"{run.checkpoint}/open-minutes")
+
+    def catch_up(self) -> None:
+        """Score what is waiting, in batches of bounded size, and return.
+
+        Windows close only after the last batch, so nothing in a backlog is late, however it is cut.
+        """
+        query = self._start(live=False)
+        wait_for(query, meanwhile=lambda: self.record(query))
+        self._open.close(self._publish)
+
+    def follow(self) -> StreamingQuery:
+        """Catch up, then start the endless query. Each of its batches closes the windows due."""
+        self.catch_up()
+        return self._start(live=True)
+
+    def record(self, query: StreamingQuery) -> None:
+        """Add the finished batches to the progress table, if there is one."""
+        if self._progress:
+            self._progress.record(query)
+
+    def _start(self, *, live: bool) -> StreamingQuery:
+        def handle(batch: Batch) -> None:
+            seen = self._take_in(batch)
+            if live:
+                self._open.close(self._publish)
+            self._report(batch, seen)
+
+        if self._open.was_closing():
+            self._open.close(self._publish)
+        messages = self._source.stream(self._run.checkpoint, whole_backlog=live)
+        run = replace(self._run.part("messages"), until_caught_up=not live)
+        return run.each_batch(messages, handle)
+
+    def _take_in(self, batch: Batch) -> Row:
+        with cached(without_spent_bytes(decode_payments(batch.rows, self._registry()))) as decoded:
+            batch.store(self._quarantine, rejected(decoded))
+            payments = readable_payments(decoded)
+            seen = payments.agg(
+                F.unix_seconds(F.max("event_time")).alias("newest_event"),
+                F.unix_seconds(F.max("log_time")).alias("newest_arrival"),
+                F.count_if(event_minute() < self._open.first_open).alias("too_late"),
+            ).first()
+            if seen.newest_event is not None:
+                self._open.add(payments, seen.newest_event, batch.load)
+        return seen
+
+    def _publish(self, runs: DataFrame, load: Load) -> None:
+        alerts = as_alerts(each_window(judged(runs, self._thresholds)))
+        self._sink.append(encode_alerts(alerts), load)
+
+    def _report(self, batch: Batch, seen: Row) -> None:
+        watermark = self._open.watermark
+        lead = None if seen.newest_arrival is None else watermark - seen.newest_arrival
+        if lead is not None and lead > 0:
+            logger.warning(
+                "a sender's clock has put the watermark %d s ahead of the log; until the log gets"
+                " there, punctual payments miss their windows (%d in this batch)",
+                lead,
+                seen.too_late,
+            )
+        if self._progress:
+            self._progress.note(
+                batch.load.number,
+                watermark=None if watermark is None else watermark * MICROS,
+                watermark_lead_s=lead,
+                state_rows=self._open.rows(),
+                state_bytes=self._open.size(),
+                rows_dropped_late=seen.too_late,
+            )
+
+
+def closed_window_totals(payments: DataFrame) -> DataFrame:
+    """Each user's count and amount per window, emitted once when the window closes."""
+    window = F.window("event_time", f"{WINDOW_MINUTES} minutes", "1 minute")
+    return (
+        payments.withWatermark("event_time", f"{DELAY_MINUTES} minutes")
+        .groupBy(window, "user_id")
+        .agg(F.count("*").alias("transaction_count"), money_sum("amount").alias("total_amount"))
+        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        .select("user_id", "window_start", "window_end", "transaction_count", "total_amount")
     )
 
 
-def start_window_totals(
-    payments: DataFrame, path: str, run: Run, delay: str = ALLOWED_DELAY
-) -> StreamingQuery:
+def start_window_totals(payments: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append :func:`closed_window_totals` to a folder. A written window is never revised."""
-    return run.into_files(closed_window_totals(payments, delay), path)
+    return run.into_files(closed_window_totals(payments), path)

@@ -71,10 +71,11 @@ def _notify(
     key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Holds one score per minute of the batch, however many rows the user has."""
-    scores: dict[int, float] = {}
+    highest = None
     for chunk in chunks:
-        for start, score in zip(chunk["window_start"].tolist(), chunk["risk_score"].tolist()):
-            scores[start] = max(score, scores.get(start, score))
+        own = chunk.groupby("window_start")["risk_score"].max()
+        highest = own if highest is None else pd.concat([highest, own]).groupby(level=0).max()
+    scores = highest.to_dict()
 
     last_alert, last_notice, number, suppressed = state.getOption or (-math.inf, -math.inf, 0, 0)
     sent = []

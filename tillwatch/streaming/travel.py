@@ -20,9 +20,11 @@ POSITION = record(
 
 
 class LastPositions(UserTable):
-    """Where and when each user last paid."""
+    """Where and when each user last paid. Every batch reads it, so it is compacted often."""
 
     schema = record(POSITION, bucket=INT)
+    buckets = 32
+    compact_every = 10
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, ["user_id"], _ORDER)
@@ -82,11 +84,10 @@ def start_travel_watch(
     """
 
     def follow(batch: Batch) -> None:
-        moved = keep_latest(batch.rows, ["user_id"], _ORDER)
-        with cached(moved):
-            known = positions.fold(positions.scan().join(moved, "user_id", "left_semi"))
-            with cached(known):
-                trail = batch.rows.unionByName(known, allowMissingColumns=True)
+        with cached(batch.rows) as paid, cached(keep_latest(paid, ["user_id"], _ORDER)) as moved:
+            stored = positions.scan().where(positions.lies_in(positions.partitions_of(moved)))
+            with cached(positions.fold(stored.join(moved, "user_id", "left_semi"))) as known:
+                trail = paid.unionByName(known, allowMissingColumns=True)
                 is_new = F.col(positions.partition).isNull()
                 batch.store(hops, impossible_hops(trail).where(is_new))
             batch.store(positions, moved)

@@ -29,8 +29,8 @@ _USER_HOUR = ("user_id", "hour")
 class SeenPayments(Table):
     """The payments so far, in case an alert for them comes later."""
 
-    schema = record(_PAYMENT, hour=LONG, day=DATE)
-    order = ("hour",)
+    schema = record(_PAYMENT, hour=LONG, second=LONG, day=DATE)
+    order = ("hour", "second")
 
     def partition_value(self) -> Column:
         return utc_day("event_time")
@@ -79,7 +79,13 @@ def start_watchlist(
     both = payments.select(*_PAYMENT.names, hour("event_time")).unionByName(
         alerts.select(*_ALERT.names, hour("calculated_at")), allowMissingColumns=True
     )
-    return run.each_batch(both, lambda batch: _match(batch, watchlist))
+
+    def match(batch: Batch) -> None:
+        with cached(batch.rows):
+            _match(batch, watchlist)
+
+    second = F.unix_seconds(F.coalesce("event_time", "calculated_at"))
+    return run.each_batch(both.withColumn("second", second), match)
 
 
 def _match(batch: Batch, watchlist: Watchlist) -> None:
@@ -89,12 +95,14 @@ def _match(batch: Batch, watchlist: Watchlist) -> None:
     batch.store(watchlist.alerts, new_alerts)
 
     # The list of hours grows only with the calendar.
-    hours = batch.rows.select("hour", is_alert).distinct().collect()
-    reopened_hours = {hour + ahead for hour, of_alert in hours if of_alert for ahead in (0, 1)}
-    paid_hours = reopened_hours | {hour for hour, of_alert in hours if not of_alert}
+    hours = batch.rows.groupBy("hour").agg(F.min(F.when(is_alert, F.col("second")))).collect()
+    first_alerts = {hour: second for hour, second in hours if second is not None}
+    reopened_hours = {hour + ahead for hour in first_alerts for ahead in (0, 1)}
+    paid_hours = reopened_hours | {hour for hour, _ in hours}
     alerts = _in_hours(watchlist.alerts, paid_hours | {hour - 1 for hour in paid_hours})
 
-    earlier = _in_hours(watchlist.payments, reopened_hours)
+    since_first_alert = F.col("second") >= min(first_alerts.values(), default=0)
+    earlier = _in_hours(watchlist.payments, reopened_hours).where(since_first_alert)
     candidates = _in_reach(earlier, new_alerts).unionByName(
         new_payments.select(*_PAYMENT.names, "hour")
     )
