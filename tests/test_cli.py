@@ -51,7 +51,7 @@ def test_a_new_warehouse_answers(tillwatch, store):
 
 
 def test_from_the_log_to_the_answers(tillwatch, consumer, store):
-    tillwatch("consume", *consumer)
+    tillwatch("consume", *consumer, "--from-beginning")
     tillwatch("compact", *store)
 
     assert tillwatch("throughput", *store, "--as-of", at(31)) == [
@@ -73,11 +73,25 @@ def test_from_the_log_to_the_answers(tillwatch, consumer, store):
     assert archived["event_time"] == "2026-03-03T12:30:00"
 
 
+def test_consumers_store_the_backlog_but_score_from_the_newest_offset(tillwatch, consumer, store):
+    tillwatch("consume", *consumer)
+    (figures,) = tillwatch("throughput", *store, "--as-of", at(31))
+    assert (figures["transactions_total"], figures["anomalies_last_hour"]) == (2, 0)
+
+
+def test_from_the_quarantine_to_the_archive(tillwatch, consumer, store):
+    tillwatch("consume", *consumer, "--schema-id", 4)
+    assert tillwatch("replay", *store, "--schema-id", 3) == [{"recovered": 3}]
+    assert tillwatch("retain", *store, "--before", "2026-03-04") == [{"moved_days": ["2026-03-03"]}]
+    assert tillwatch("throughput", *store)[0]["transactions_total"] == 0
+    assert [row["amount"] for row in tillwatch("history", "ann", *store)] == [4500]
+
+
 def test_scoring_alone_records_its_progress(spark, tillwatch, consumer, tmp_path):
     tillwatch("score", *consumer, "--from-beginning")
     assert FolderLog(spark, str(tmp_path / "alert-log")).read().count() == 10
     progress = ProgressTable(spark, tmp_path / "warehouse" / "scoring_progress")
-    assert rows_of(progress.read(), "batch_id", "input_rows") == [(0, 3), (1, 0)]
+    assert rows_of(progress.read(), "batch_id", "input_rows") == [(0, 3)]
 
 
 def test_bulk_load_and_rescoring(spark, tillwatch, inserts, store, tmp_path):

@@ -7,16 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.builders import REGISTRY, add_file, again, at, in_parts, payment
+from tests.builders import REGISTRY, add_file, again, at, framed, in_parts, message, payment
 from tests.compare import assert_matches_sql, rows_of
 from tillwatch.catalog import QUERIES
 from tillwatch.definitions import sql_for
 from tillwatch.plans.ledger.payments import PaymentTable, conform
+from tillwatch.plans.ledger.recovery import replay_quarantine
 from tillwatch.plans.ledger.rollup import RollupTable
 from tillwatch.plans.risk.alerts import AlertTable
 from tillwatch.schemas import PAYMENT
-from tillwatch.sources import replay
-from tillwatch.sources.files import Location
+from tillwatch.sources import snapshot
 from tillwatch.sources.logs import FolderLog
 from tillwatch.sources.quarantine import Quarantine
 from tillwatch.sources.snapshot import stream_table, table_path
@@ -29,7 +29,7 @@ from tillwatch.streaming import (
     user_risk,
     watchlist,
 )
-from tillwatch.streaming.running import Batch, Run, wait_for
+from tillwatch.streaming.running import Batch, Run, stopping, wait_for
 
 TABLES = awkward.tables()
 
@@ -37,10 +37,10 @@ TABLES = awkward.tables()
 class Trial:
     """Delivers input in parts and runs a job from its checkpoint after each."""
 
-    def __init__(self, spark, folder, snapshot, monkeypatch) -> None:
+    def __init__(self, spark, folder, data_dir, monkeypatch) -> None:
         self.spark, self.folder = spark, folder
         self.run = Run(str(folder / "checkpoint"), until_caught_up=True, compact_every=2)
-        self._snapshot, self._monkeypatch = snapshot, monkeypatch
+        self._snapshot, self._monkeypatch = data_dir, monkeypatch
 
     def table(self, kind):
         return kind(self.spark, self.folder / kind.__name__)
@@ -58,7 +58,10 @@ class Trial:
                 add_file(self.folder, name, rows)
             if number == 1 and fail_after:
                 self._fail_once(start, fail_after)
-            wait_for(start())
+            wait_for(query := start())
+            # Spark counts a batch's rows again whenever they are read again.
+            read = sum(batch.numInputRows for batch in query.recentProgress)
+            assert read <= sum(map(len, delivery))
 
     def _fail_once(self, start: Callable, fail_after) -> None:
         store = Batch.store
@@ -86,7 +89,7 @@ def test_payment_ingest(trial):
     table, quarantine = trial.table(PaymentTable), trial.table(Quarantine)
     log = trial.log("payment_topic")
     trial.feed(
-        lambda: ingest.start_payment_ingest(log, REGISTRY, table, quarantine, trial.run),
+        lambda: ingest.start_payment_ingest(log, REGISTRY.copy, table, quarantine, trial.run),
         fail_after=quarantine,
         payment_topic=in_parts(TABLES["payment_topic"]),
     )
@@ -98,6 +101,22 @@ def test_payment_ingest(trial):
     trial.expect(rejects, "payment_message_rejects")
 
 
+def test_ingest_picks_up_a_new_schema_while_it_runs_and_loses_no_payment(trial):
+    table, quarantine = trial.table(PaymentTable), trial.table(Quarantine)
+    known = {7: REGISTRY[7]}
+    log, run = trial.log("payment_topic"), Run(trial.run.checkpoint)
+    query = ingest.start_payment_ingest(log, known.copy, table, quarantine, run)
+    with stopping(query):
+        for user in ("before", "since"):
+            add_file(trial.folder, "payment_topic", [message(framed(payment(user)))])
+            query.processAllAvailable()
+            known[12] = REGISTRY[12]
+    assert rows_of(table.read(), "user_id") == [("since",)]
+    assert replay_quarantine(quarantine, known, table) == 1
+    assert rows_of(table.read(), "user_id", "recovered") == [("before", True), ("since", None)]
+    assert quarantine.read().isEmpty()
+
+
 def test_rollup(trial):
     table = trial.table(RollupTable)
     trial.feed(
@@ -131,35 +150,27 @@ def test_payment_dedup(trial):
     trial.expect(table.read().drop("event_date"), "dedup_payments_stream")
 
 
-def test_payment_dedup_with_a_horizon_forgets_old_records(trial):
+def test_payment_dedup_catches_a_copy_days_later_without_state(trial):
     table = trial.table(repeats.DistinctPayments)
-    old, new = payment("old"), payment("new", at(120))
-    for rows in ([old, new], [again(old), again(new), payment("too late")]):
+    old, new = payment("old"), payment("new", at(5 * 1440))
+    for rows in ([old], [new], [again(old), again(old, amount=2.0), payment("late")]):
         add_file(trial.folder, "payments", rows)
-        payments = conform(trial.stream("payments"))
-        wait_for(repeats.start_payment_dedup(payments, table, trial.run, horizon="1 hour"))
-    assert rows_of(table.read(), "user_id") == [("new",), ("old",)]
+        wait_for(repeats.start_payment_dedup(conform(trial.stream("payments")), table, trial.run))
+    stored = rows_of(table.read(), "user_id", "amount")
+    assert stored == [("late", 1), ("new", 1), ("old", 1), ("old", 2)]
+    assert not (trial.folder / "checkpoint" / "state").exists()
 
 
-def test_request_rate(trial):
-    table = trial.table(request_rate.RequestWindows)
+@pytest.mark.parametrize("fail_after", [0, 1])
+def test_request_rate(trial, fail_after):
+    tables = trial.table(request_rate.RequestWindows), trial.table(request_rate.CountedRequests)
     trial.feed(
-        lambda: request_rate.start_request_rate(trial.stream("api_requests"), table, trial.run),
-        fail_after=table,
-        api_requests=in_parts(TABLES["api_requests"]),
+        lambda: request_rate.start_request_rate(trial.stream("api_requests"), *tables, trial.run),
+        fail_after=tables[fail_after],
+        api_requests=[*in_parts(TABLES["api_requests"]), TABLES["api_requests"]],
     )
-    trial.expect(table.rates(), "request_rate_stream")
-
-
-def test_request_rate_with_a_horizon_drops_older_requests(trial):
-    table = trial.table(request_rate.RequestWindows)
-    answered = {"status_code": 200, "duration_s": 0.1}
-    for number, (path, minute) in enumerate({"/new": 120, "/late": 70, "/too-late": 0}.items()):
-        request = {"request_id": number, "requested_at": at(minute), "url_path": path}
-        add_file(trial.folder, "api_requests", [request | answered])
-        log = trial.stream("api_requests")
-        wait_for(request_rate.start_request_rate(log, table, trial.run, horizon="1 hour"))
-    assert rows_of(table.read(), "path") == [("/late",)] * 6 + [("/new",)] * 6
+    trial.expect(tables[0].rates(), "request_rate_stream")
+    assert not (trial.folder / "checkpoint" / "state").exists()
 
 
 def test_user_risk(trial):
@@ -214,19 +225,28 @@ def test_watchlist_matches_whichever_side_arrives_first(trial):
     trial.expect(tables.matches.read().drop("day"), "payments_after_alert_stream")
 
 
+@pytest.mark.parametrize("name", ["alert_suppression_stream", "impossible_travel_stream"])
+def test_the_number_of_deliveries_does_not_matter(spark, snapshots, name):
+    data_dir = str(snapshots["awkward"])
+    assert_matches_sql(QUERIES[name](spark, data_dir, deliveries=1), sql_for(name), data_dir)
+
+
 @pytest.mark.parametrize(
-    ("name", "table"),
+    ("name", "columns"),
     [
-        ("risk_alert_stream", "payment_topic"),
-        ("alert_suppression_stream", "stored_alerts"),
-        ("impossible_travel_stream", "payments"),
-        ("payments_after_alert_stream", "payments"),
+        ("risk_alert_stream", ()),
+        ("risk_alert_live_tail", ()),
+        ("late_tolerant_windows_stream", ()),
+        ("alert_suppression_stream", ()),
+        ("impossible_travel_stream", ()),
+        ("payments_after_alert_stream", ()),
+        ("stream_progress_report", ("batch_id", "input_rows", "rows_dropped_late", "state_rows")),
     ],
 )
-def test_a_backlog_too_large_for_one_batch(spark, snapshots, monkeypatch, name, table):
-    data_dir, small_cluster = str(snapshots["awkward"]), spark.newSession()
-    limit, usual = 0.6 * Location(spark, table_path(data_dir, table)).size(), replay.batch_bytes
+def test_the_size_of_batches_does_not_matter(spark, snapshots, results, monkeypatch, name, columns):
+    small_cluster, usual = spark.newSession(), snapshot.batch_bytes
     monkeypatch.setattr(
-        replay, "batch_bytes", lambda session: limit if session is small_cluster else usual(session)
+        snapshot, "batch_bytes", lambda session: 1 if session is small_cluster else usual(session)
     )
-    assert_matches_sql(QUERIES[name](small_cluster, data_dir), sql_for(name), data_dir)
+    file_by_file = QUERIES[name](small_cluster, str(snapshots["awkward"]))
+    assert rows_of(file_by_file, *columns) == rows_of(results(name, "awkward"), *columns)

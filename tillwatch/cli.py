@@ -9,7 +9,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.catalog import QUERIES, purpose
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
+from tillwatch.plans.audit.retention import move_old_days
 from tillwatch.plans.ledger.payments import conform
+from tillwatch.plans.ledger.recovery import replay_quarantine
 from tillwatch.plans.ledger.rollup import as_partials
 from tillwatch.plans.messaging.publishing import CURRENT_SCHEMA_ID, send_payments
 from tillwatch.plans.risk.alerts import AlertTable, backfill
@@ -25,11 +27,11 @@ from tillwatch.schemas import INPUT_TABLES, PAYMENT_AVRO_FILE
 from tillwatch.session import build_session
 from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import ALERT_LOG_PARTITIONS, PAYMENT_LOG_PARTITIONS, open_log
-from tillwatch.sources.payment_messages import Registry, load_registry, payment_fields
+from tillwatch.sources.payment_messages import RegistrySource, load_registry, payment_fields
 from tillwatch.streaming.consumers import run_consumers
 from tillwatch.streaming.progress import ProgressTable
 from tillwatch.streaming.running import Run, wait_for
-from tillwatch.streaming.scoring import start_scoring
+from tillwatch.streaming.scoring import Scoring
 from tillwatch.warehouse import Warehouse
 
 
@@ -62,16 +64,20 @@ def init(args: Namespace) -> None:
 def score(args: Namespace) -> None:
     """Score the payment log and publish alerts, recording the progress of each batch."""
     spark, run, thresholds = build_session(), _run(args), _thresholds(args)
-    progress = ProgressTable(spark, f"{args.warehouse}/scoring_progress")
-    job = start_scoring(
+    job = Scoring(
         open_log(spark, args.payment_log, PAYMENT_LOG_PARTITIONS, not args.from_beginning),
         _registry(spark, args),
         open_log(spark, args.alert_log, ALERT_LOG_PARTITIONS),
         _warehouse(args).unscored_payments,
         run.part("scoring"),
         thresholds,
+        ProgressTable(spark, f"{args.warehouse}/scoring_progress"),
     )
-    wait_for(*job, meanwhile=lambda: progress.record(job.alerts))
+    if run.until_caught_up:
+        job.catch_up()
+    else:
+        query = job.follow()
+        wait_for(query, meanwhile=lambda: job.record(query))
 
 
 def consume(args: Namespace) -> None:
@@ -84,9 +90,23 @@ def consume(args: Namespace) -> None:
         _warehouse(args),
         _run(args),
         _thresholds(args),
+        open_log(spark, args.payment_log, PAYMENT_LOG_PARTITIONS, not args.from_beginning),
     )
 
 
+def replay(args: Namespace) -> None:
+    """Merge the quarantined payments that can be read by now, while no consumer is running."""
+    tables, registry = _warehouse(args), _registry(build_session(), args)()
+    count = replay_quarantine(tables.unstored_payments, registry, tables.payments, tables.rollup)
+    print(json.dumps({"recovered": count}))
+
+
+def retain(args: Namespace) -> None:
+    """Move the payment table's old days to the audit archive, while no consumer is running."""
+    tables = _warehouse(args)
+    print(json.dumps({"moved_days": move_old_days(tables.payments, tables.archives, args.before)}))
+
+
 def publish(args: Namespace) -> None:
     """Publish a Parquet table of payment inserts to the payment log."""
     spark = build_session()
@@ -155,10 +175,12 @@ def _inserts(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(INPUT_TABLES["payments"]).parquet(args.inserts)
 
 
-def _registry(spark: SparkSession, args: Namespace) -> Registry:
+def _registry(spark: SparkSession, args: Namespace) -> RegistrySource:
     if not args.registry:
-        return {args.schema_id: payment_fields(args.schema_file.read_text(encoding="utf-8"))}
-    return load_registry(spark.read.schema(INPUT_TABLES["payload_schemas"]).parquet(args.registry))
+        fields = payment_fields(args.schema_file.read_text(encoding="utf-8"))
+        return lambda: {args.schema_id: fields}
+    schema = INPUT_TABLES["payload_schemas"]
+    return lambda: load_registry(spark.read.schema(schema).parquet(args.registry))
 
 
 def _run(args: Namespace) -> Run:
@@ -186,10 +208,11 @@ ARGUMENTS = {
     "--load": {"required": True, "help": "name of this load; a repeat of it changes nothing"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the time to take as now (ISO 8601, UTC)"},
+    "--before": {"required": True, "type": date.fromisoformat, "help": "first UTC day to stay"},
     "--limit": {"type": int, "help": "number of rows"},
     "--minutes": {"type": int, "help": "how far back to reach, 1 to 1440 (default 60)"},
     "--distinct": {"action": "store_true", "help": "show copies in several archives once"},
-    "--from-beginning": {"action": "store_true", "help": "on first start, read the backlog too"},
+    "--from-beginning": {"action": "store_true", "help": "on first start, score the backlog too"},
     "--until-caught-up": {"action": "store_true", "help": "stop when the log is used up"},
     "--interval": {"default": "10 seconds", "help": "time between batches (default: %(default)s)"},
     "--registry": {"help": "Parquet table of schema_id and schema_json, for several versions"},
@@ -212,7 +235,9 @@ COMMANDS = {
     "run": (run_query, "name", "snapshot", "--output", "--as-of", *_THRESHOLDS),
     "init": (init, "--warehouse"),
     "score": (score, *_CONSUMER, "--from-beginning", *_THRESHOLDS),
-    "consume": (consume, *_CONSUMER, *_THRESHOLDS),
+    "consume": (consume, *_CONSUMER, "--from-beginning", *_THRESHOLDS),
+    "replay": (replay, "--warehouse", "--registry", *_SCHEMA),
+    "retain": (retain, "--warehouse", "--before"),
     "publish": (publish, "inserts", "--payment-log", "--load", *_SCHEMA),
     "load": (load, "inserts", "--warehouse", "--load"),
     "rescore": (rescore, "table", "--warehouse", *_THRESHOLDS),

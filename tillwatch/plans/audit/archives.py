@@ -7,16 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import MICROS, MINUTE, epoch_micros, seconds_before, utc_day
+from tillwatch.operators.ranking import keep_latest
 from tillwatch.plans.audit.history import user_history
+from tillwatch.plans.ledger.payments import VERSION, PaymentTable
 from tillwatch.plans.serving.requests import Limit
-from tillwatch.schemas import AUDIT_ROW
-from tillwatch.sources.files import Location, require_name, write_dataset
+from tillwatch.schemas import AUDIT_ROW, DATE, PAYMENT_KEY, record
+from tillwatch.sources.files import Location, require_name, require_whole, write_dataset
 
 ARCHIVE_MINUTES = Limit(default=60, highest=1440)
 
 # The audit columns that older archives were written without.
 LATER_COLUMNS = ("currency", "location", "latitude", "longitude")
 
+_RETAINED = "retained"
+
 # Made-up payments that give a new installation something to search.
 _STARTER_ROWS = """
     VALUES
@@ -48,8 +52,18 @@ def recent(payments: DataFrame, as_of: datetime, minutes: int) -> DataFrame:
     return payments.where((F.col("timestamp_ms") >= start_ms) & (F.col("event_time") >= start))
 
 
+class RetainedPayments(PaymentTable):
+    """Payments that have left the live table, each with the ``cutoff`` that first moved it."""
+
+    schema = record(PaymentTable.schema[:-1], cutoff=DATE, event_date=DATE)
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("earliness", -F.unix_date("cutoff"))
+        return keep_latest(dated, PAYMENT_KEY, [*VERSION, "earliness"]).drop("earliness")
+
+
 class ArchiveFolder:
-    """Each archive is the dataset ``<name>.parquet``."""
+    """Each archive is the dataset ``<name>.parquet``. Retained days are a table beside them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         """Open the folder, creating it if it is absent."""
@@ -59,9 +73,20 @@ class ArchiveFolder:
 
     def read(self, dataset: str | None = None) -> DataFrame:
         """All archives, or the one at ``dataset``. Columns match by name; absent ones are null."""
-        return self.spark.read.schema(AUDIT_ROW).parquet(
-            dataset or self.path, recursiveFileLookup=True, pathGlobFilter="*.parquet"
+        require_whole(self._folder)
+        names = self._folder.names()
+        require_whole(self._folder)
+        paths = [dataset] if dataset else [f"{self._folder}/{n}" for n in names if n != _RETAINED]
+        rows = self.spark.read.schema(AUDIT_ROW).parquet(
+            *paths, recursiveFileLookup=True, pathGlobFilter="*.parquet"
         )
+        if dataset or _RETAINED not in names:
+            return rows
+        return rows.unionByName(self.retained().read().select(*AUDIT_ROW.names))
+
+    def retained(self) -> RetainedPayments:
+        """The table of the days that were moved here, created if it is absent."""
+        return RetainedPayments(self.spark, str(self._folder / _RETAINED))
 
     def history(self, user_id: str, *, distinct: bool = False) -> DataFrame:
         """Everything that the archives hold about one user. A malformed id is refused."""

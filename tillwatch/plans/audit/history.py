@@ -9,6 +9,7 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.measures import total
 from tillwatch.operators.ordered import fixed_slices, with_running
 from tillwatch.schemas import AUDIT_ROW
+from tillwatch.sources.workspace import materialize
 
 _OLDER_THAN_ANY = 2**62
 
@@ -20,8 +21,12 @@ def user_history(archived: DataFrame, user_id: str, *, distinct: bool = False) -
 
 
 def histories(archived: DataFrame, users: DataFrame) -> DataFrame:
-    """All rows of every ``user_id`` in ``users``, once however often it is listed."""
-    return _ranked(lookup_join(archived, users.select("user_id").distinct(), ["user_id"]))
+    """All rows of every ``user_id`` in ``users``, once however often it is listed.
+
+    Ranking reads its rows several times, so they are picked out of the archives once.
+    """
+    requested = lookup_join(archived, users.select("user_id").distinct(), ["user_id"])
+    return _ranked(materialize(requested.select(*AUDIT_ROW.names), "histories"))
 
 
 def _ranked(rows: DataFrame) -> DataFrame:

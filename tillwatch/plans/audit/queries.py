@@ -1,19 +1,27 @@
 """Archive jobs over a snapshot."""
 
 import logging
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.clock import utc_day
 from tillwatch.plans.audit import consolidation
 from tillwatch.plans.audit.archives import ARCHIVE_MINUTES, ArchiveFolder, recent
+from tillwatch.plans.audit.retention import move_old_days
 from tillwatch.plans.inputs import all_payments, current_payments
-from tillwatch.plans.ledger.payments import current
+from tillwatch.plans.ledger.payments import PaymentTable, current
+from tillwatch.schemas import PAYMENT
+from tillwatch.sources.loads import Load
 from tillwatch.sources.snapshot import SNAPSHOT_TIME, read_table
 from tillwatch.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+RETENTION_CUTOFFS = (date(2026, 3, 3), date(2026, 3, 4))
+
 
 def archive_recent(
     spark: SparkSession,
@@ -32,6 +40,33 @@ def archive_recent(
     return folder.read(receipt.path)
 
 
+def payments_retention(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = RETENTION_CUTOFFS
+) -> DataFrame:
+    """Fill a live table, move its old days to the archive, and show where each payment ends up.
+
+    There is one run for each of the rising ``cutoffs``. It finds the inserts that arrived before
+    its cutoff, and the last run finds all. ``moved_in_run`` counts from 1 and is null for live
+    payments.
+    """
+    folder = new_folder(spark, "retention")
+    live = PaymentTable(spark, f"{folder}/live")
+    archives = ArchiveFolder(spark, f"{folder}/archives")
+    missed = ((utc_day("inserted_at") >= cutoff).cast("int") for cutoff in cutoffs[:-1])
+    due_for_run = sum(missed, F.lit(1))
+    for run, cutoff in enumerate(cutoffs, 1):
+        live.append(all_payments(spark, data_dir).where(due_for_run == run), Load("inserts", run))
+        move_old_days(live, archives, cutoff)
+    stored = archives.retained().read().unionByName(live.read(), allowMissingColumns=True)
+    return stored.select(
+        "insert_seq",
+        *PAYMENT.names,
+        "event_time",
+        F.when(F.col("cutoff").isNull(), "live").otherwise("archive").alias("tier"),
+        F.array_position(F.lit(list(cutoffs)), F.col("cutoff")).cast("int").alias("moved_in_run"),
+    )
+
+
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one archive that holds each archived payment once, as completely as any copy has it.
 

@@ -7,6 +7,7 @@ from tillwatch.functions.clock import day_number, utc_day, whole_second
 from tillwatch.functions.identifiers import is_valid_id
 from tillwatch.operators.ranking import keep_latest
 from tillwatch.schemas import (
+    BOOLEAN,
     DATE,
     LOG_POSITION,
     LONG,
@@ -22,6 +23,9 @@ from tillwatch.sources.quarantine import Quarantine, rejected, without_spent_byt
 from tillwatch.sources.tables import KeyedTable
 from tillwatch.sources.workspace import cached
 
+# The columns that decide, in this order, which version of a payment is the later one.
+VERSION = (*LOG_POSITION.names, "insert_seq")
+
 
 def with_event_time(inserts: DataFrame) -> DataFrame:
     """Add ``event_time``, the sender's clock in whole seconds."""
@@ -57,18 +61,26 @@ class PaymentTable(KeyedTable):
     """One row per payment, by day.
 
     A row records where it came from: ``insert_seq`` for a bulk load, a log position for a message.
-    The last message wins, and any message wins over a bulk load.
+    The last message wins, and any message wins over a bulk load. ``recovered`` is true for a
+    message that came by way of the quarantine.
     """
 
-    schema = record(PAYMENT, LOG_POSITION, insert_seq=LONG, event_time=TIMESTAMP, event_date=DATE)
+    schema = record(
+        PAYMENT,
+        LOG_POSITION,
+        insert_seq=LONG,
+        recovered=BOOLEAN,
+        event_time=TIMESTAMP,
+        event_date=DATE,
+    )
     order = PAYMENT_KEY
 
     def partition_value(self) -> Column:
         return utc_day("event_time")
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        fields = [name for name in PAYMENT.names if name not in PAYMENT_KEY]
-        version = F.struct(*LOG_POSITION.names, "insert_seq", *fields)
+        fields = [name for name in PAYMENT.names if name not in PAYMENT_KEY] + ["recovered"]
+        version = F.struct(*VERSION, *fields)
         return (
             rows.groupBy("event_date", *PAYMENT_KEY)
             .agg(F.max(version).alias("last"), F.max("insert_seq").alias("insert_seq"))

@@ -42,7 +42,7 @@ def payment_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unreadable payment messages and list them with their cause.
 
     The cause is ``no_value``, ``bad_frame``, ``unknown_schema`` or ``bad_body``. The quarantine
-    keeps the original bytes, so the messages can be sent again once the fault is mended.
+    keeps the original bytes, so ``replay_quarantine`` can merge them once their schema is known.
     """
     return _quarantined(_decoded_payments(spark, data_dir))
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_day
-from tillwatch.schemas import DATE, MESSAGE, STRING, record
+from tillwatch.schemas import DATE, LOG_POSITION, MESSAGE, STRING, record
+from tillwatch.sources.files import Location
 from tillwatch.sources.loads import Load
 from tillwatch.sources.tables import Table
 
@@ -25,6 +26,18 @@ class Quarantine(Table):
         """Every task finds a few rejects, so they are gathered into files of a useful size."""
         return super().append(rows.hint("rebalance", "log_partition"), load)
 
+    @property
+    def replays(self) -> Location:
+        """Where each replay records the messages that it has recovered."""
+        return self._folder / "replays"
+
+    def release(self, messages: DataFrame) -> None:
+        """Take out the messages at these places of the log. Other days keep their files."""
+        self.recover()
+        days = self.partitions_of(messages)
+        waiting = self.scan().where(self.lies_in(days))
+        self.rewrite(days, waiting.join(messages, LOG_POSITION.names, "left_anti"))
+
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Those of the decoded messages that belong in a :class:`Quarantine`."""
