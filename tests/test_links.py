@@ -8,9 +8,11 @@ from random import Random
 import pytest
 
 from tests import awkward
-from tests.builders import frame
+from tests.builders import NOON, conformed, frame, payment
 from tests.compare import rows_of
+from tillwatch.operators import graph
 from tillwatch.operators.graph import connected_components, nearest_sources
+from tillwatch.plans.casework.links import distance_to_fraud
 from tillwatch.schemas import LONG, record
 
 
@@ -92,3 +94,24 @@ def test_fraud_proximity(results, devices, links):
 
     expected = sorted((user, *reached.get(user, (None, None))) for user in devices)
     assert rows_of(results("fraud_proximity", "awkward")) == expected
+
+
+def test_a_chain_with_two_devices_per_link_takes_few_steps(spark, monkeypatch):
+    session, steps, step = spark.newSession(), [], graph._improvements
+
+    def counting(improved, *others):
+        steps.append(improved.sparkSession)
+        return step(improved, *others)
+
+    monkeypatch.setattr(graph, "_improvements", counting)
+    inserts = [
+        payment(f"user{link + side:02}", device_fingerprint=f"{kind} {link}")
+        for link in range(40)
+        for side in (0, 1)
+        for kind in ("phone", "laptop")
+    ]
+    label = {"transaction_id": inserts[0]["transaction_id"], "is_fraud": True, "labeled_at": NOON}
+    labels = frame(session, [label], "fraud_labels")
+    reached = distance_to_fraud(conformed(session, inserts), labels)
+    assert rows_of(reached) == [(f"user{hops:02}", hops, "user00") for hops in range(41)]
+    assert steps.count(session) <= 8

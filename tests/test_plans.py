@@ -6,13 +6,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import AS_OF, conformed, payment
+from tests.builders import AS_OF, at, conformed, payment
 from tillwatch.catalog import QUERIES
 from tillwatch.plans.audit.archives import recent
 from tillwatch.plans.ledger.rollup import as_partials
 from tillwatch.sources.loads import Load
 from tillwatch.sources.workspace import materialize, scratch, shared_root
-from tillwatch.streaming.state import has_small_state
+from tillwatch.streaming.repeats import DistinctPayments
 from tillwatch.warehouse import Warehouse
 
 
@@ -81,8 +81,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_state_stays_in_memory_only_for_small_input(spark, tmp_path):
-    with (tmp_path / "sparse").open("wb") as file:
-        assert has_small_state(spark, str(tmp_path))
-        file.truncate(100 * 2**20)
-    assert not has_small_state(spark, str(tmp_path))
+@pytest.mark.parametrize("name", ["merchant_stats_lookups", "risk_score_lookups"])
+def test_batch_lookups_rank_only_the_requested_subjects(spark, snapshots, plan, name):
+    tree = plan(QUERIES[name](spark, str(snapshots["awkward"]))).partition("\n\n")[0]
+    above, _, below = tree.partition("LeftSemi")
+    assert "Window" in above and "Aggregate" in above
+    assert below and not re.search("Window|Aggregate", below.partition("Scan")[0])
+
+
+def test_repeats_are_sought_only_at_their_days_and_times(spark, tmp_path, plan):
+    table, inserts = DistinctPayments(spark, tmp_path), [payment(), payment(time=at(1440))]
+    table.append(conformed(spark, inserts), Load("test"))
+    with table.unseen(conformed(spark, inserts[:1])) as new:
+        explained = plan(new)
+    assert re.search("PartitionFilters: .*2026-03-03", explained)
+    assert f"LessThanOrEqual(timestamp_ms,{inserts[0]['timestamp_ms']})" in explained

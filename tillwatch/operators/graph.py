@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.workspace import Save, materialize, scratch
 
+# The labels of so many steps are merged, which keeps the plan of a step small.
+_LABEL_PARTS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node that has an edge to another the least node of its ``component``.
@@ -82,20 +85,28 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     a long chain does not take one step per edge, each step also adds shortcuts of twice the
     previous length through nodes with exactly two neighbours. An edge continues in only one way
     through such a node, so no length has more shortcuts than there are edges.
+
+    A step writes only the labels that it has improved.
     """
     with scratch(edges.sparkSession) as save:
         walks, extendable = _save_counting(save, _single_edge_walks(edges), F.col("in_chain"))
         routes = [walks]
         own = F.struct(F.lit(0).cast("long").alias("distance"), F.col("node").alias("source"))
-        best = sources.distinct().select("node", own.alias("label"), F.lit(True).alias("improved"))
-        best, improved = _save_counting(save, best, F.col("improved"))
-        while improved:
+        improved = save(sources.distinct().select("node", own.alias("label")))
+        labels = [improved]
+        while not improved.isEmpty():
             if extendable:
                 walks, extendable = _save_counting(save, _doubled(walks), F.col("in_chain"))
                 routes.append(walks)
-            relaxed = _relaxed(best, reduce(DataFrame.unionByName, routes))
-            best, improved = _save_counting(save, relaxed, F.col("improved"))
-        return materialize(best.select("node", "label.*"), "distances")
+            if len(labels) == _LABEL_PARTS:
+                labels = [save(_least(_union(labels)))]
+            improved = save(_improvements(improved, _union(routes), _union(labels)))
+            labels.append(improved)
+        return materialize(_least(_union(labels)).select("node", "label.*"), "distances")
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _save_counting(save: Save, rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
@@ -138,15 +149,14 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
-def _relaxed(best: DataFrame, routes: DataFrame) -> DataFrame:
-    """Offer the labels that just improved along every route, and keep each node's least."""
+def _least(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.min("label").alias("label"))
+
+
+def _improvements(improved: DataFrame, routes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Offer the labels that just improved along every route; keep offers that beat all so far."""
     offer = F.struct((F.col("label.distance") + F.col("length")).alias("distance"), "label.source")
-    offers = lookup_join(routes, best.where("improved"), ["node"]).select(
-        F.col("target").alias("node"), offer.alias("offer")
-    )
-    label = F.least(F.min("label"), F.min("offer"))
-    return (
-        best.unionByName(offers, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(label.alias("label"), (~label.eqNullSafe(F.min("label"))).alias("improved"))
-    )
+    reached = lookup_join(routes, improved, ["node"])
+    offers = _least(reached.select(F.col("target").alias("node"), offer.alias("label")))
+    as_good = (F.col("holder") == F.col("node")) & (F.col("held") <= F.col("label"))
+    return offers.join(labels.toDF("holder", "held"), as_good, "left_anti")

@@ -12,13 +12,17 @@ from tillwatch.sources.workspace import materialize
 def _device_uses(payments: DataFrame) -> DataFrame:
     """Each user and device once, with the device's ``first_user`` and whether it is ``shared``.
 
-    The empty fingerprint is no device: it has neither.
+    A device of just two users also names the ``second_user``. The empty fingerprint is no device.
     """
     uses = payments.select("user_id", F.col("device_fingerprint").alias("device")).distinct()
     devices = (
         uses.where(F.col("device") != "")
         .groupBy("device")
-        .agg(F.min("user_id").alias("first_user"), (F.count("*") > 1).alias("shared"))
+        .agg(
+            F.min("user_id").alias("first_user"),
+            F.when(F.count("*") == 2, F.max("user_id")).alias("second_user"),
+            (F.count("*") > 1).alias("shared"),
+        )
     )
     return materialize(lookup_join(uses, devices, ["device"], "left"), "device-uses")
 
@@ -50,10 +54,11 @@ def rings(payments: DataFrame) -> DataFrame:
 def distance_to_fraud(payments: DataFrame, labels: DataFrame) -> DataFrame:
     """Each user's shared-device ``hops`` to the nearest user with confirmed fraud; null if none.
 
-    Users and shared devices are both nodes, told apart by a prefix, so a hop is two edges.
+    Users and shared devices are both nodes, told apart by a prefix, so a hop is two edges. All
+    devices of the same two users are one node, which keeps a chain of couples a chain.
     """
 
-    def node(prefix: str, column: str) -> Column:
+    def node(prefix: str, column: Column | str) -> Column:
         return F.concat(F.lit(prefix), column)
 
     def user_of(column: str) -> Column:
@@ -61,7 +66,9 @@ def distance_to_fraud(payments: DataFrame, labels: DataFrame) -> DataFrame:
 
     uses = _device_uses(payments)
     user_node = node("u", "user_id").alias("node")
-    edges = uses.where("shared").select(user_node, node("d", "device").alias("neighbour"))
+    couple = F.concat(F.length("first_user"), F.lit(":"), "first_user", "second_user")
+    device_node = F.coalesce(node("c", couple), node("d", "device")).alias("neighbour")
+    edges = uses.where("shared").select(user_node, device_node)
     confirmed = with_verdict(payments, labels).where("verdict").select(user_node)
     reached = (
         nearest_sources(edges, confirmed)

@@ -21,8 +21,8 @@ from tillwatch.sources.workspace import cached
 # Half of this times the sum of the squared weights is added to the mean loss.
 RIDGE_PENALTY = 0.001
 
-# Each step of the classifier's training is a pass over all examples; later ones gain nothing.
-TRAINING_STEPS = 30
+# A fit ends when it has converged, never because its steps have run out.
+_NO_STEP_LIMIT = 2**31 - 1
 
 _RULE_WEIGHT = pa.schema({"term": pa.string(), "weight": pa.float64()})
 
@@ -46,7 +46,7 @@ def fraud_probabilities(payments: DataFrame, labels: DataFrame, cutoff: datetime
     with cached(_examples(known, features, F.lit(1))) as examples:
         fraud, honest = _class_sizes(examples)
         if fraud and honest:
-            model = _fit(examples, standardization=True, tol=1e-4, maxIter=TRAINING_STEPS)
+            model = _fit(examples, standardization=True, tol=1e-4)
             probability = _probability(model, features)
         else:
             probability = F.lit((fraud + 1) / (fraud + honest + 2))
@@ -93,7 +93,8 @@ def _class_sizes(examples: DataFrame) -> tuple[int, int]:
 
 
 def _fit(examples: DataFrame, **settings: float) -> LogisticRegressionModel:
-    return LogisticRegression(regParam=RIDGE_PENALTY, weightCol="copies", **settings).fit(examples)
+    shared = {"regParam": RIDGE_PENALTY, "weightCol": "copies", "maxIter": _NO_STEP_LIMIT}
+    return LogisticRegression(**shared, **settings).fit(examples)
 
 
 def _probability(model: LogisticRegressionModel, features: list[Column]) -> Column:

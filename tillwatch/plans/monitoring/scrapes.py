@@ -18,6 +18,7 @@ from tillwatch.functions.clock import (
 from tillwatch.functions.histograms import bucket, bucket_quantile
 from tillwatch.operators.ordered import Slicing, fixed_slices, with_previous
 from tillwatch.plans.monitoring.api import with_rate
+from tillwatch.sources.workspace import materialize
 
 # The metrics that an instance exposes.
 REQUEST_COUNTER = "requests_total"
@@ -112,7 +113,7 @@ def outages(samples: DataFrame) -> DataFrame:
         .agg(F.bool_or("fell").alias("restarted"))
     )
     return (
-        with_previous(scrapes, ["instance_id"], ["scraped_at"], _by_hour())
+        with_previous(materialize(scrapes, "scrapes"), ["instance_id"], ["scraped_at"], _by_hour())
         .select(
             *scrape,
             F.col("previous.scraped_at").alias("previous_at"),

@@ -60,11 +60,12 @@ def _answer(
     subject: str,
     newest: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
-    """Prepare the longest allowed answer once per subject; each request takes the start of it."""
-    ranked = _times_as_text(newest(rows, ROW_LIMITS[kind].highest))
+    """Prepare the longest allowed answer once per requested subject; a request takes its start."""
+    requests = accepted(lookups, kind).withColumnRenamed("subject_id", subject)
+    requested = lookup_join(rows, requests.select(subject).distinct(), [subject], "left_semi")
+    ranked = _times_as_text(newest(requested, ROW_LIMITS[kind].highest))
     line = F.struct("recency_rank", *ranked.drop("recency_rank").columns)
     answers = ranked.groupBy(subject).agg(F.sort_array(F.collect_list(line)).alias("lines"))
-    requests = accepted(lookups, kind).withColumnRenamed("subject_id", subject)
     return lookup_join(requests, answers, [subject]).select(
         "lookup_id", F.inline(F.slice("lines", 1, F.col("effective_limit")))
     )
