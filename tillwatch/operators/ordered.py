@@ -89,14 +89,19 @@ def with_running(
     order: Sequence[str],
     slicing: Slicing,
     measures: Mapping[str, Measure],
+    outline: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each measure over the key's rows up to and including this one."""
+    """Add each measure over the key's rows up to and including this one.
+
+    The rows are read twice, once for the totals of the slices. If they are costly, pass an
+    ``outline`` for that: the same rows with just the columns that are named here.
+    """
     so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = [
         measure.combine(F.col("_carried")[name], measure.start.over(so_far)).alias(name)
         for name, measure in measures.items()
     ]
-    return _with_carried(rows, keys, slicing, measures).select(*rows.columns, *running)
+    return _with_carried(rows, keys, slicing, measures, outline).select(*rows.columns, *running)
 
 
 def with_previous(
@@ -119,20 +124,25 @@ def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def _with_carried(
-    rows: DataFrame, keys: Sequence[str], slicing: Slicing, measures: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    slicing: Slicing,
+    measures: Mapping[str, Measure],
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_slice`` and the struct ``_carried``: the measures over the key's earlier slices."""
     groups = [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     figures = [part.merge(F.col(name)).over(earlier).alias(name) for name, part in measures.items()]
-    sliced = rows.withColumn("_slice", slicing.number)
     carried = (
-        sliced.where(slicing.is_split)
+        (rows if outline is None else outline)
+        .withColumn("_slice", slicing.number)
+        .where(slicing.is_split)
         .groupBy(*groups)
         .agg(*started(measures))
         .select(*groups, F.struct(*figures).alias("_carried"))
     )
-    return sliced.join(carried, groups, "left")
+    return rows.withColumn("_slice", slicing.number).join(carried, groups, "left")
 
 
 def as_of_join(

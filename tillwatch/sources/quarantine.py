@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import utc_day
 from tillwatch.schemas import DATE, LOG_POSITION, MESSAGE, STRING, record
 from tillwatch.sources.files import Location
-from tillwatch.sources.loads import Load
 from tillwatch.sources.tables import Table
 
 
@@ -22,9 +21,9 @@ class Quarantine(Table):
     def partition_value(self) -> Column:
         return utc_day("log_time")
 
-    def append(self, rows: DataFrame, load: Load) -> bool:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Every task finds a few rejects, so they are gathered into files of a useful size."""
-        return super().append(rows.hint("rebalance", "log_partition"), load)
+        return rows.hint("rebalance", "log_partition")
 
     @property
     def replays(self) -> Location:

@@ -99,7 +99,7 @@ class Table:
         self.recover()
         if load.number <= self.last_applied(load.source):
             return False
-        self._commit(self._as_stored(rows), load)
+        self._commit(self._gathered(self._as_stored(rows)), load)
         return True
 
     def compact(self) -> None:
@@ -163,6 +163,10 @@ class Table:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition, self.partition_value()).to(self.schema)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """A load in the tasks that write it. By default it is not shuffled for that."""
+        return rows
+
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
         """Balanced files that do not overlap, so that a lookup opens few of them."""
         return rows.repartitionByRange(self.partition, *self.order)
@@ -208,9 +212,9 @@ class UserTable(KeyedTable):
     def partition_value(self) -> Column:
         return F.pmod(F.hash("user_id"), F.lit(self.buckets))
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         """Otherwise every task would write a small file into every folder."""
-        return super()._as_stored(rows).hint("rebalance", self.partition)
+        return rows.hint("rebalance", self.partition)
 
 
 def _values(folders: Iterable[str]) -> list[str]:
