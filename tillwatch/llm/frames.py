@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from tillwatch.session import unless_set
 from tillwatch.sources.workspace import Save, scratch
 
-# Otherwise shuffle files stay until a garbage collection, and the steps' disk needs add up.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Otherwise shuffle files stay until a garbage collection, and the steps' disk needs add up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held outside the heap on both sides, and that memory is seldom returned.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
@@ -69,5 +73,5 @@ def steps(spark: SparkSession) -> Iterator[Save]:
 
     A lost executor then repeats part of one step at most. The steps are removed after the block.
     """
-    with unless_set(spark, _RELEASE_SHUFFLES), scratch(spark) as save:
+    with unless_set(spark, _STEP_SETTINGS), scratch(spark) as save:
         yield save

@@ -17,7 +17,8 @@ _CHUNK_BYTES = 8
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about :data:`SLICE_BYTES` in the column ``text``."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        filled = (np.cumsum(sizes) - sizes) // SLICE_BYTES
         for first, end in pairwise([*run_starts(filled), len(batch)]):
             yield batch.slice(first, end - first)
 
@@ -43,8 +44,8 @@ def equal_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     order = np.argsort(values)
     starts = run_starts(values[order])
     sizes = np.diff(starts, append=len(values))
-    group = np.empty(len(values), np.int64)
-    group[order] = np.repeat(np.arange(len(starts)), sizes)
+    group = np.empty(len(values), np.int32)
+    group[order] = np.repeat(np.arange(len(starts), dtype=np.int32), sizes)
     return group, order[starts], sizes
 
 

@@ -15,10 +15,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import named, steps, unwrap, wrap
+from tillwatch.llm.frames import let, named, steps, unwrap, wrap
 from tillwatch.llm.hashing import (
     RollingHash,
     Words,
@@ -36,13 +36,15 @@ from tillwatch.llm.postings import (
     packed,
     packed_schema,
 )
-from tillwatch.llm.text import or_empty, text_key, word_count
+from tillwatch.llm.text import WORD, or_empty, text_key, word_count
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.workspace import materialize
 
 # The bits of a posting's role: it wants an answer; it is in the index; it stands for several.
 _ASKS, _INDEXED, _SEVERAL = 1, 2, 4
 
+_BLANKS = r"[\x20\x09-\x0D]*"
+
 
 def remove_repeated_passages(
     documents: DataFrame, window: int = 35, *, text: str = "text"
@@ -63,8 +65,7 @@ def remove_repeated_passages(
     keyed = wrap(documents, key=text_key(text), text=F.col(text))
     found = lookup_join(keyed, _repeats_by_text(texts, window), ["key"], "left")
     lengths = F.transform("repeats", lambda span: span["end"] - span["start"])
-    touched = F.when(F.size("repeats") > 0, F.col("text")).otherwise("")
-    rest = F.arrow_udf(_without_spans, "string")(touched, "repeats")
+    rest = _without_spans(F.col("text"), F.col("repeats"))
     return unwrap(
         found,
         "n_words",
@@ -207,15 +208,17 @@ def _chained(window: int, key: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"key": key[first[texts]], "repeats": lists(spans, texts)})
 
 
-def _without_spans(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Cut each span out of its text, together with the white space that follows it."""
-    kept = []
-    for batch in text_slices([pa.record_batch({"text": texts, "repeats": repeats})]):
-        words = Words(batch["text"])
-        contents = batch["text"].cast(pa.binary()).to_pylist()
-        for text, (content, spans) in enumerate(zip(contents, batch["repeats"].to_pylist())):
-            own = slice(words.firsts[text], words.firsts[text] + words.counts[text])
-            at = np.append(words.starts[own] - words.offsets[text], len(content))
-            cuts = [0, *(at[span[side]] for span in spans for side in ("start", "end")), at[-1]]
-            kept.append(b"".join(content[begin:end] for begin, end in zip(cuts[::2], cuts[1::2])))
-    return pa.array(kept, pa.binary()).view(pa.string())
+def _without_spans(text: Column, spans: Column) -> Column:
+    """Cut the spans' words out of the text, each with the white space that follows it."""
+
+    def rest(words: Column) -> Column:
+        def between(first: Column, end: Column) -> Column:
+            kept = F.transform(F.sequence(first, end - 1), lambda n: F.get(words, n.cast("int")))
+            return F.when(first < end, F.concat_ws("", kept))
+
+        firsts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
+        ends = F.array_append(spans["start"], F.size(words).cast("long"))
+        return F.concat_ws("", F.zip_with(firsts, ends, between))
+
+    words = F.regexp_extract_all(text, F.lit(WORD + _BLANKS), 0)
+    return F.concat(F.regexp_extract(text, _BLANKS, 0), let(words, rest))
