@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,8 @@ from tillwatch.llm.packing_plan import non_negative_least_squares, plan_layouts
 from tillwatch.llm.queries import packed_pieces
 from tillwatch.llm.tokens import TOKEN_TYPE, Encoder, default_tokenizer
 
+TRICKY = [*"  \n\t'sa1.é\xa0\x85\u3000", "<word break>", "<word", " break>", "<|endoftext|>"]
+
 
 def plain_encoder(path):
     tokenizer = Tokenizer.from_file(str(path))
@@ -76,19 +79,20 @@ def test_empty_table(spark):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text() | st.text(" \n\t'sa1.é "))
-def test_quick_encoding_gives_the_tokenizers_ids(encoder, ids_of, text):
-    assert encoder(text).tolist() == ids_of(text)
+@given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
+def test_quick_encoding_gives_the_tokenizers_ids(encoder, ids_of, texts):
+    assert encoder(pa.array(["skipped", *texts])[1:]).to_pylist() == [*map(ids_of, texts)]
 
 
 def test_encoding_survives_a_million_blanks(encoder, ids_of):
-    text = "a" + " " * 1_100_000 + "b"
-    assert encoder(text).tolist() == ids_of(text)
+    text = "a" + " " * 1_100_000 + "\nb"
+    assert encoder(pa.array([text])).to_pylist() == [ids_of(text)]
 
 
 def test_other_kinds_of_tokenizer():
     path, text = default_tokenizer().with_name("word_bpe_49k.json"), "Hello,  World"
-    assert Encoder(path.read_text(encoding="utf-8"))(text).tolist() == plain_encoder(path)(text)
+    encoded = Encoder(path.read_text(encoding="utf-8"))(pa.array([text]))
+    assert encoded.to_pylist() == [plain_encoder(path)(text)]
 
 
 @pytest.mark.parametrize("seed", range(5))

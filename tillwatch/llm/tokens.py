@@ -4,11 +4,13 @@ import json
 import os
 from collections.abc import Iterator
 from contextlib import suppress
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +18,23 @@ from tokenizers import Tokenizer
 
 from tillwatch.llm.frames import named
 from tillwatch.llm.hashing import counted_out, text_slices
+from tillwatch.llm.postings import lists
 from tillwatch.llm.text import or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_TYPE = np.dtype("<u4")
 
 # How byte-level BPE splits a text before merging, and the bytes that its files write as themselves.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
+# No white space begins with these bytes, so no token reaches back over a space before one of them.
+_OPENS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Keeps words apart that are encoded in one call. No word holds it, since it would be cut there.
+_SEPARATOR, _SEPARATOR_ID = "<word break>", 2**31
+
 
 def default_tokenizer() -> Path:
     """The byte-level BPE file in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -42,11 +52,12 @@ def token_pieces(
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder(definition), np.array([end_id], TOKEN_TYPE)
+        encode = Encoder(definition)
         for batch in text_slices(batches):
-            encoded = [encode(content) for content in batch["text"].to_pylist()]
-            ids = np.concatenate([part for own in encoded for part in (own, end)], dtype=TOKEN_TYPE)
-            totals = np.array([len(own) + 1 for own in encoded])
+            encoded = encode(batch["text"])
+            firsts = encoded.offsets.to_numpy()
+            ids = np.insert(encoded.values.to_numpy().astype(TOKEN_TYPE), firsts[1:], end_id)
+            totals = np.diff(firsts).astype(np.int64) + 1
             document, number = counted_out(-(-totals // window))
             length = np.minimum(totals[document] - number * window, window)
             bounds = np.append(0, np.cumsum(length) * TOKEN_TYPE.itemsize).astype(np.int32)
@@ -68,24 +79,47 @@ def token_pieces(
 class Encoder:
     """Encodes texts by a ``tokenizers`` definition. The names of special tokens are plain text.
 
-    Plain byte-level BPE is run by ``tiktoken``, which gives the same ids in a third of the time.
+    Plain byte-level BPE is run by ``tiktoken``, once for each distinct word of a batch. That gives the
+    same ids in a small part of the time.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._general: Tokenizer | None = None
         self._quick = _byte_level_encoding(json.loads(definition))
 
-    def __call__(self, text: str) -> np.ndarray:
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. None may be null."""
         if self._quick:
             with suppress(ValueError):  # Its splitter gives up on a million blanks in a row.
-                return self._quick.encode_to_numpy(text, disallowed_special=())
-        if self._general is None:
-            self._general = Tokenizer.from_str(self._definition)
-            self._general.encode_special_tokens = True
-            self._general.no_truncation()
-            self._general.no_padding()
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
+                return self._by_distinct_words(texts)
+        encoded = self._general.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([own.ids for own in encoded], pa.list_(pa.uint32()))
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _by_distinct_words(self, texts: pa.Array) -> pa.ListArray:
+        texts = pa.concat_arrays([texts.cast(pa.string())])
+        offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+        content = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1])
+        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[spaces[_OPENS_WORD[content[spaces + 1]]]] = is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
+        coded = words.dictionary_encode()
+
+        joined = pc.binary_join(lists(coded.dictionary, np.zeros(1)), _SEPARATOR)[0].as_py()
+        ids = self._quick.encode_to_numpy(joined, allowed_special="all")
+        breaks = np.flatnonzero(ids == _SEPARATOR_ID)
+        by_word = lists(ids[ids != _SEPARATOR_ID], np.append(0, breaks - np.arange(len(breaks))))
+        in_order = by_word.take(coded.indices)
+        return lists(in_order.values, in_order.offsets.to_numpy()[cuts.searchsorted(offsets[:-1])])
 
 
 def _byte_level_encoding(definition: dict) -> tiktoken.Encoding | None:
@@ -108,6 +142,7 @@ def _byte_level_encoding(definition: dict) -> tiktoken.Encoding | None:
     byte_of = {byte: byte for byte in _VISIBLE_BYTES} | dict(enumerate(hidden, 256))
     tokens = [*map(chr, byte_of), *merged]
     ranks = {token.translate(byte_of).encode("latin-1"): vocabulary[token] for token in tokens}
+    special = {_SEPARATOR: _SEPARATOR_ID}
     return tiktoken.Encoding(
-        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
     )
