@@ -24,7 +24,8 @@ def words(text: str | None) -> list[str]:
 def prose(seed: int | str, count: int) -> str:
     """So many random words, which no other seed shares a run of."""
     random = Random(seed)
-    return " ".join("".join(random.choices("bcfgjklquvxz", k=random.randint(3, 11))) for _ in range(count))
+    lengths = (random.randint(3, 11) for _ in range(count))
+    return " ".join("".join(random.choices("bcfgjklquvxz", k=length)) for length in lengths)
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: pa.Schema = DOCUMENT) -> DataFrame:

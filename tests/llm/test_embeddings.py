@@ -51,7 +51,8 @@ def test_clusters_larger_than_a_window_or_a_block_are_counted_exactly(spark):
     groups = [(0, 2100, 0.999), (0, 60, 0.95), (1, 300, 0.97), (2, 20, 1.0), (2, 20, 1.0)]
     vectors = np.vstack([at_cosine(centres[[n] * size], near, random) for n, size, near in groups])
     labels = (np.arange(len(vectors)) >= len(vectors) - 20).astype(int)
-    assert figures(cluster_embeddings(table(spark, vectors, labels))) == brute_force(vectors, labels)
+    clustered = cluster_embeddings(table(spark, vectors, labels))
+    assert figures(clustered) == brute_force(vectors, labels)
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):

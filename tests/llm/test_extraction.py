@@ -18,6 +18,7 @@ ONE = "The river rose overnight, covering the lower fields, the old road and mos
 TWO = "By noon, however, the water had begun to fall, and people returned to look at the damage."
 BOTH = f"{ONE}\n\n{TWO}"
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
+MARKUP = [" ", *"< > </ <! <![ <? -- p div a li td nav form header article & &# ; = ' x".split()]
 LINKS = "".join(f"<p><a href='/{n}'>{ONE}</a></p>" for n in range(9))
 
 
@@ -36,8 +37,8 @@ def test_report_gives_the_article_of_every_page(spark, data_dir):
         (f"<div>{LINKS}</div><div>{STORY}</div><div>Imprint</div>", BOTH),
         (f"<main>{STORY}</main><section id='comments'>{STORY * 5}</section>", BOTH),
         (f"<div class='has-sidebar'><aside>{ONE}</aside>{STORY}<form>{ONE}</form></div>", BOTH),
-        (f"<div><p>{ONE}</p><div class='ad-slot'>Buy, buy</div><p hidden>x</p><p>{TWO}</div>", BOTH),
-        (f"<div><div>{STORY * 2}</div><div>{STORY}</div><div>Top</div></div>", "\n\n".join([BOTH] * 3)),
+        (f"<div><p>{ONE}</p><div class='ad-slot'>Buy</div><p hidden>x</p><p>{TWO}</div>", BOTH),
+        (f"<div>{STORY * 2}</div><div>{STORY}</div><div>Top</div>", "\n\n".join([BOTH] * 3)),
         (f"<table><tr><td><a href=/>Home</a><td>{STORY}<tr><td>2026</table>", BOTH),
         (f"<header>Site</header><article><h1>Flood</h1><div>{STORY}</div>", f"Flood\n\n{BOTH}"),
         (f"<article><header><h1>Flood</h1>By us</header>{STORY}</article>", f"Flood\n\n{BOTH}"),
@@ -58,7 +59,7 @@ def test_very_long_and_very_deep_pages():
     assert main_text("<div><b>" * 20_000 + STORY + "</i>" * 20_000) == BOTH
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- p div a li td nav & &# ; = ' x".split() + [" "])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == text.strip()

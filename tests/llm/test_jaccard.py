@@ -65,7 +65,7 @@ def test_threshold_chains_case_and_odd_texts(spark):
 @pytest.mark.parametrize("similarity", [Similarity(1, 75), Similarity(2, 50)])
 def test_dense_sets_whose_links_bypass_the_hubs(spark, similarity):
     random = Random(3)
-    texts = [" ".join(random.choices("abcdefghijklmnop", k=random.randint(1, 9))) for _ in range(600)]
+    texts = [" ".join(random.choices("abcdefghijklmnop", k=1 + n % 9)) for n in range(600)]
     found = figures(cluster_near_duplicates(corpus(spark, texts), similarity))
     assert found == brute_force(texts, similarity)
 

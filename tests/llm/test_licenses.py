@@ -3,7 +3,14 @@
 import re
 from random import Random
 
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, corpus, frame, records, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    corpus,
+    frame,
+    records,
+    with_clashes,
+)
 from tillwatch.llm.license_rules import RULES
 from tillwatch.llm.licenses import LICENSE_WORD, scan_licenses
 from tillwatch.llm.queries import license_findings
@@ -14,7 +21,10 @@ NOTICES = {
     "Licensed under the Apache License, Version 2.0.": {"apache-2.0"},
     "Licensed under CC BY-NC-SA 4.0.": {"cc-by", "cc-by-nc-sa-4.0"},
     "GNU Lesser General Public License, version 3": {"gpl", "lgpl-3.0"},
-    "GNU General Public License v2 or (at your option) any later version": {"gpl", "gpl-2.0-or-later"},
+    "GNU General Public License v2 or (at your option) any later version": {
+        "gpl",
+        "gpl-2.0-or-later",
+    },
     "// SPDX-License-Identifier: MIT-0": {"mit-0"},
     "See https://creativecommons.org/licenses/by-nd/4.0/": {"cc-by-nd"},
     "This is not licensed under the MIT License. ALL RIGHTS\nRESERVED": {"reserved"},
@@ -75,7 +85,8 @@ def test_common_notices(spark):
 
 def test_prefilter_and_suppression_on_crowded_and_odd_texts(spark):
     random = Random(1)
-    phrases = [*NOTICES, *(re.sub(r"\(\?:[^()]*\)\?|\[c|[\]?]", "", rule.pattern) for rule in RULES)]
+    phrases = [re.sub(r"\(\?:[^()]*\)\?|\[c|[\]?]", "", rule.pattern) for rule in RULES]
+    phrases += NOTICES
     texts = [*ODD_TEXTS, *phrases, *(" ".join(random.choices(phrases, k=12)) for _ in range(40))]
     found = [detections(row) for row in records(scan_licenses(corpus(spark, texts)))]
     assert found == [brute_force(text) for text in texts]

@@ -29,6 +29,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a_@.-+ ()1", "0255", "256", "1.1.", "4111111111111111", "b@c.d"]
 MASKED = {
     "Ask Dr. Ada Quill or ada@example.org.": "Ask Dr. [NAME] or [EMAIL].",
     "😀 from 10.0.0.1\ncard 4111 1111 1111 1111": "😀 from [IP]\ncard [CARD]",
@@ -75,7 +76,7 @@ def test_report_keeps_the_base_finds_secrets_and_spares_clean_texts(spark, data_
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in base)
 
 
-@given(st.lists(st.sampled_from([*"a_@.-+ ()1", "0255", "256", "1.1.", "4111111111111111", "b@c.d"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_linear_patterns_match_what_the_plain_ones_do(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 

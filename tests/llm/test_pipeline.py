@@ -1,5 +1,6 @@
 """The stages of the corpus pipeline, each on what the one before has kept."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from tests.llm.corpora import ODD_TEXTS, corpus, frame, prose, records, with_cla
 from tillwatch.llm import queries
 from tillwatch.sources.workspace import materialize
 
-OUTPUT_NAMES = ("kept", "clean_text", "pii", "masked_text", "size", "copies", "copy", "component_id")
+OUTPUT_NAMES = "kept clean_text pii masked_text size copies copy component_id".split()
 
 
 def test_each_decision_takes_effect(spark, tmp_path):
@@ -51,10 +52,8 @@ def test_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, place, n_
 
 
 @pytest.mark.parametrize(
-    "query",
-    [queries.document_quality, queries.source_mixture, queries.document_shards, queries.license_findings],
+    "name", ["document_quality", "source_mixture", "document_shards", "license_findings"]
 )
-def test_built_in_operators_run_no_python_and_no_cross_join(spark, data_dir, query, capsys):
-    query(spark, data_dir).explain()
-    plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+def test_built_in_operators_run_no_python_and_no_cross_join(spark, data_dir, name, capsys):
+    getattr(queries, name)(spark, data_dir).explain()
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)

@@ -3,7 +3,14 @@
 import zlib
 from collections import Counter, defaultdict
 
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, corpus, frame, records, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    corpus,
+    frame,
+    records,
+    with_clashes,
+)
 from tillwatch.llm.queries import document_shards
 from tillwatch.llm.sharding import interleave_shards, write_shards
 
@@ -41,7 +48,8 @@ def test_order_depends_on_the_seed_and_not_on_the_layout(spark):
 
 
 def test_odd_rows_round_trip_through_files(spark, tmp_path):
-    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "x", ""), (9, "y", "a")] * 3
+    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    rows += [(None, "x", ""), (9, "y", "a")] * 3
     write_shards(interleave_shards(with_clashes(frame(spark, rows), "slot"), 4), f"{tmp_path}/out")
     stored = records(spark.read.parquet(f"{tmp_path}/out"))
     assert Counter((row["doc_id"], row["text"], row["source"]) for row in stored) == Counter(rows)

@@ -29,7 +29,8 @@ def brute_force(texts: list[str | None], window: int) -> list[tuple]:
     results = []
     for own in map(words, texts):
         gone = {at + n for at, run in enumerate(runs(own)) if seen[run] > 1 for n in range(window)}
-        results.append((len(own), len(gone), [word for at, word in enumerate(own) if at not in gone]))
+        kept = [word for at, word in enumerate(own) if at not in gone]
+        results.append((len(own), len(gone), kept))
     return results
 
 

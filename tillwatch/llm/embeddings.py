@@ -1,9 +1,9 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, STOC 2002).
 
 Each pass gives a vector a code of random hyperplane signs, sorts all vectors by code, and checks
-each against a bounded window of its successors by exact cosine. The verified pairs of all passes are
-united into components. The sorted order is cut into blocks by rank, so neither a large label nor a
-crowd of copies fills a task, and the result does not depend on the partitioning.
+each against a bounded window of its successors by exact cosine. The verified pairs of all passes
+are united into components. The sorted order is cut into blocks by rank, so neither a large label
+nor a crowd of copies fills a task, and the result does not depend on the partitioning.
 
 A window cannot hold all links of a large cluster. The links within each component are therefore
 counted exactly afterwards, without listing them.
@@ -38,8 +38,8 @@ PASSES_AT_ONCE = 3
 class CosineSearch:
     """Link vectors from a cosine of ``threshold``, looking ``window`` places ahead in each pass.
 
-    There are enough passes to find a pair right at the threshold with about the odds ``recall`` among
-    evenly spread vectors. Closer pairs are found more surely.
+    There are enough passes to find a pair right at the threshold with about the odds ``recall``
+    among evenly spread vectors. Closer pairs are found more surely.
     """
 
     threshold: float = 0.93
@@ -66,7 +66,7 @@ def cluster_embeddings(
     label: str = "label",
     vec_id: str = "vec_id",
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id`` (the least id that links reach) and ``kept`` (it is this id).
+    """Add ``n_links``, ``component_id`` (the least id in reach) and ``kept`` (it is this id).
 
     Only vectors of equal label and dimension are compared, in double precision. A null label, or a
     vector that is null, empty, zero or has a null or non-finite part, links with nothing. Equal
@@ -175,8 +175,8 @@ def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
 def _described(members: DataFrame, threshold: float, save: Save) -> DataFrame:
     """``component_id`` and ``n_links`` of the members of all components.
 
-    Vectors within half the threshold's angle of one pivot, the core, are all linked to each other and
-    are only counted. The rest, the fringe, is compared with its component tile by tile.
+    Vectors within half the threshold's angle of one pivot, the core, are all linked to each other
+    and are only counted. The rest, the fringe, is compared with its component tile by tile.
     """
     pivots = members.where(F.col("node") == F.col("component")).select(
         "component", F.col("vector").alias("pivot")

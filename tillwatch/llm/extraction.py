@@ -67,9 +67,9 @@ def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """Add ``text``: the article's blocks in page order, joined by an empty line.
 
     Character references are decoded and white space within a block becomes one space. A null or
-    empty page, or one with nothing but furniture, gives the empty text. Broken markup is read as far
-    as it goes, at any length and depth. Of equally good containers the first wins. Repeated rows
-    each get their text.
+    empty page, or one with nothing but furniture, gives the empty text. Broken markup is read as
+    far as it goes, at any length and depth. Of equally good containers the first wins. Repeated
+    rows each get their text.
     """
     extract = F.pandas_udf(_main_texts, "string")
     return pages.withColumn("text", extract(F.coalesce(html, F.lit(""))))
@@ -132,11 +132,12 @@ def _settle_furniture(elements: list[_Element]) -> None:
     while wrapper:
         wrapper.is_furniture, wrapper = False, wrapper.parent
     for element in elements[1:]:
-        if not landmarks and element.tag in CONTAINERS and element.parent.tag == "form":
-            element.parent.is_furniture = element.parent.chars < WRAPPING_FORM_SHARE * elements[0].chars
+        if not landmarks and element.tag in CONTAINERS and (form := element.parent).tag == "form":
+            form.is_furniture = form.chars < WRAPPING_FORM_SHARE * elements[0].chars
     for element in elements[1:]:
         is_headline = element.tag in HEADINGS and element.parent.tag == "header"
-        element.is_furniture |= (element.parent.parent if is_headline else element.parent).is_furniture
+        holder = element.parent.parent if is_headline else element.parent
+        element.is_furniture |= holder.is_furniture
 
 
 def _award(element: _Element, text: str) -> None:

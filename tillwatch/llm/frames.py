@@ -37,7 +37,7 @@ def narrowed(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def restored(narrow: DataFrame, **changed: Column) -> DataFrame:
-    """The rows that :func:`narrowed` put by, with those of the ``changed`` columns that they have."""
+    """The rows that :func:`narrowed` put by, with the ``changed`` columns that they have."""
     names = narrow.schema["original"].dataType.names
     return narrow.select([changed.get(name, F.col("original")[name]).alias(name) for name in names])
 

@@ -63,8 +63,8 @@ def counted_out(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """The words of some texts, none of them null: the runs of bytes between ASCII white space.
 
-    Text ``i`` has ``counts[i]`` words from word ``firsts[i]`` on. It begins at byte ``offsets[i]`` of
-    a buffer in which the words have their ``starts`` and ``ends``.
+    Text ``i`` has ``counts[i]`` words from word ``firsts[i]`` on. It begins at byte ``offsets[i]``
+    of a buffer in which the words have their ``starts`` and ``ends``.
     """
 
     def __init__(self, texts: pa.Array) -> None:

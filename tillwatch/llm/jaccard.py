@@ -126,7 +126,7 @@ def drop_near_duplicates(
 def _clustered_texts(
     documents: DataFrame, similarity: Similarity, text: str, doc_id: str
 ) -> DataFrame:
-    """For each distinct text with words: ``key``, ``size`` and its component's ``first`` (id, key)."""
+    """Per distinct text with words: ``key``, ``size`` and its component's ``first`` (id, key)."""
     texts = documents.select(
         *named(key=text_key(text), id=F.col(doc_id).cast("long"), text=or_empty(text))
     )
@@ -159,7 +159,9 @@ def _gram_sets(texts: pa.Array, keys: np.ndarray, width: int) -> tuple[np.ndarra
 def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of every text, and the texts of the n-grams that crowd a slice."""
 
-    def rows(is_text: bool, hashes: np.ndarray, counts: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
+    def rows(
+        is_text: bool, hashes: np.ndarray, counts: np.ndarray, ids: pa.Array
+    ) -> pa.RecordBatch:
         kind = np.full(len(hashes), is_text)
         return pa.record_batch({"is_text": kind, "hash": hashes, "count": counts, "id": ids})
 
@@ -278,13 +280,12 @@ def _components(sets: DataFrame, similarity: Similarity, save: Save) -> DataFram
 def _spokes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each rare ``gram`` of a ``text``, with the ``hub``: the text that has it earliest.
 
-    ``onwards`` counts a text's n-grams that are no rarer, which bounds the overlap of two texts whose
-    rarest common n-gram this is.
+    ``onwards`` counts a text's n-grams that are no rarer, which bounds the overlap of two texts
+    whose rarest common n-gram this is.
     """
     onwards = F.col("size") - F.col("unshared") - F.col("place")
-    entries = sets.select("*", F.posexplode("rarest").alias("place", "gram")).select(
-        "gram", F.struct("key", "size", "unshared", "sketch", onwards.alias("onwards")).alias("text")
-    )
+    text = F.struct("key", "size", "unshared", "sketch", onwards.alias("onwards")).alias("text")
+    entries = sets.select("*", F.posexplode("rarest").alias("place", "gram")).select("gram", text)
     earliness = F.struct((F.col("text.onwards") / F.col("text.size")).alias("share"), "text")
     hubs = (
         entries.groupBy("gram")
@@ -318,9 +319,10 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     """Count each pair's overlap fragment by fragment, and keep those whose sum is enough."""
     segments = sets.select("key", F.posexplode("segments")).where(F.size("col") > 0)
     ours = lookup_join(pairs.distinct(), segments.toDF("node", "fragment", "ours"), ["node"])
-    both = lookup_join(ours, segments.toDF("neighbour", "fragment", "theirs"), ["neighbour", "fragment"])
+    theirs = segments.toDF("neighbour", "fragment", "theirs")
     return (
-        both.groupBy("node", "neighbour", "sizes")
+        lookup_join(ours, theirs, ["neighbour", "fragment"])
+        .groupBy("node", "neighbour", "sizes")
         .agg(F.sum(F.size(F.array_intersect("ours", "theirs"))).alias("overlap"))
         .where(similarity.is_met(F.col("overlap"), F.col("sizes")))
         .select("node", "neighbour")

@@ -1,15 +1,15 @@
 """Signatures of licences, labelled with lower-case SPDX identifiers where there are some.
 
-A pattern is a Java regular expression over a text's words in lower case, joined by single spaces, so
-"Apache License, Version 2.0" reads ``apache license version 2 0``. It must match whole words. Its
-keyword is a word that every match has; only texts with that word are searched.
+A pattern is a Java regular expression over a text's words in lower case, joined by single spaces,
+so "Apache License, Version 2.0" reads ``apache license version 2 0``. It must match whole words.
+Its keyword is a word that every match has; only texts with that word are searched.
 """
 
 from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """A signature. One without a label only suppresses others; a ``base`` one is never suppressed."""
+    """A signature. Without a label it only suppresses others; a ``base`` one always stands."""
 
     label: str | None
     keyword: str
@@ -23,7 +23,9 @@ class Rule(NamedTuple):
 _PARTS = {
     "<licence>": "licen[cs]e",
     "<v>": "(?:version |ver |v ?)?",
-    "<later>": "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer)(?: version)?",
+    "<later>": (
+        "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer)(?: version)?"
+    ),
     "<fsf>": "(?:as published by the free software foundation )?(?:either )?",
     "<nc>": "non ?commercial",
     "<sa>": "share ?alike",
@@ -277,10 +279,10 @@ bsl-1.0 | hereby | permission is hereby granted free of charge to any person or
 ofl-1.1 | font | free of charge to any person obtaining a copy of the font software
 isc | hereby | distribute this software for any purpose with or without fee is hereby granted
 postgresql | hereby | without fee and without a written agreement is hereby granted
-bsd | redistribution | redistribution and use in source and binary forms with or without modification
+bsd | redistribution | redistribution and use in source and binary forms with or without
 bsd-3-clause | endorse | neither the name of (?:<word> ){1,20}may be used to endorse or promote
 bsd-4-clause | advertising | all advertising materials mentioning features or use of this software
-apache-2.0 | contributor | licensed to the apache software foundation asf under one or more contributor
+apache-2.0 | contributor | apache software foundation asf under one or more contributor
 zlib | misrepresented | the origin of this software must not be misrepresented
 unlicense | unencumbered | free and unencumbered software released into the public domain
 json | evil | the software shall be used for good not evil

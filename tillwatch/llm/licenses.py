@@ -1,7 +1,7 @@
 """Scanning texts for licences with ordered signature rules.
 
-Only built-in functions are used, and nothing is shuffled. The rules are a constant of the plan, keyed
-by keyword, so a text runs only the few expressions whose keyword it has.
+Only built-in functions are used, and nothing is shuffled. The rules are a constant of the plan,
+keyed by keyword, so a text runs only the few expressions whose keyword it has.
 """
 
 import json
@@ -26,13 +26,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``n_words`` and ``licenses``, the detections that stand, in text order.
 
-    A detection has a ``start`` and an exclusive ``end`` in words from 0, and its rule's ``priority``,
-    ``label``, ``confidence`` and ``base``. Unless it is a base one, it is suppressed by an overlapping
-    detection of higher priority, or by one of equal priority that properly contains it. Detections
-    that tie in both stand together.
+    A detection has a ``start`` and an exclusive ``end`` in words from 0, and its rule's
+    ``priority``, ``label``, ``confidence`` and ``base``. Unless it is a base one, it is suppressed
+    by an overlapping detection of higher priority, or by one of equal priority that properly
+    contains it. Detections that tie in both stand together.
 
-    A null or empty text has no words and no detections. Repeated rows each get their result. For given
-    rules the work is linear in a text's length.
+    A null or empty text has no words and no detections. Repeated rows each get their result. For
+    given rules the work is linear in a text's length.
     """
     words = F.regexp_extract_all(ascii_lower("text"), F.lit(LICENSE_WORD), 0)
 
@@ -69,7 +69,8 @@ def _matches(line: Column, rule: Column) -> Column:
     """Bracket the rule's matches, with characters that no word has, and see where they fall."""
 
     def places(marked: Column, bracket: str) -> Column:
-        return F.array_compact(F.transform(marked, lambda word, n: F.when(word.contains(bracket), n)))
+        numbers = F.transform(marked, lambda word, number: F.when(word.contains(bracket), number))
+        return F.array_compact(numbers)
 
     def detection(first: Column, last: Column) -> Column:
         traits = {name: rule[name] for name in ("priority", "label", "confidence", "base")}
@@ -93,7 +94,8 @@ def _unsuppressed(found: Column, n_rules: Column) -> Column:
 
     def within(reach: Column) -> Column:
         def stands(own: Column, place: Column) -> Column:
-            first, last = F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.size(found) - 1)
+            first = F.greatest(place - reach, F.lit(0))
+            last = F.least(place + reach, F.size(found) - 1)
             beaten = F.exists(F.sequence(first, last), lambda n: suppresses(F.get(found, n), own))
             return own["base"] | (own["label"].isNotNull() & ~beaten)
 

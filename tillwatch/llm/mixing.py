@@ -27,7 +27,7 @@ def cycling_weights(weights: Sequence[float]) -> Column:
 
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Column:
     """Give the named sources their weights, and the rest the weight ``others``."""
-    table = F.create_map(*(F.lit(part) for name in weights for part in (name, float(weights[name]))))
+    table = F.map_from_arrays(F.lit([*weights]), F.lit([*map(float, weights.values())]))
     return F.coalesce(F.try_element_at(table, "source"), F.lit(float(others)))
 
 
@@ -50,9 +50,9 @@ def draw_mixture(
     offset, and a document gets a copy for every whole number that its step crosses. They stand in
     order of size, so a source misses its target by less than its largest document.
 
-    Also adds ``size``, ``source_size``, ``target`` and ``taken`` (size times copies). Null sources form
-    one source. A null size is 0, and a document of size 0 gets no copy. Ties in size are ordered by a
-    seeded hash of the id. Rows with a null or repeated id are documents of their own.
+    Also adds ``size``, ``source_size``, ``target`` and ``taken`` (size times copies). Null sources
+    form one source. A null size is 0, and a document of size 0 gets no copy. Ties in size are
+    ordered by a seeded hash of the id. Rows with a null or repeated id are documents of their own.
     """
     sized = wrap(
         documents,
@@ -102,7 +102,7 @@ def _targets(outline: DataFrame, weight: Column, budget: float, max_epochs: floa
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
     onwards = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = budget * F.sum("source_size").over(whole) - F.coalesce(F.sum("cap").over(before), F.lit(0))
+    left = budget * F.sum("source_size").over(whole) - F.zeroifnull(F.sum("cap").over(before))
     levels = sources.withColumn("level", F.try_divide(left, F.sum("weight").over(onwards)))
     share = F.coalesce(F.max("level").over(whole), F.lit(0.0)) * F.col("weight")
     return levels.select("group", "source_size", F.least("cap", share).alias("target"))

@@ -21,10 +21,10 @@ from tillwatch.operators.ordered import sampled_slices, with_running
 from tillwatch.session import unless_set
 from tillwatch.sources.workspace import materialize
 
-# Bounds the histogram and with it the broadcast slots: each layout exhausts a length or a combination.
+# Bounds the histogram, and the broadcast slots too: each layout uses up a length or a combination.
 MAX_WINDOW = 2**16
 
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
@@ -40,10 +40,10 @@ def pack_documents(
 ) -> DataFrame:
     """Place every token of every document in a sequence of at most ``window`` tokens.
 
-    A document is cut only where it is longer than the window. Returns one row per piece: ``doc_id``,
-    ``start`` within the document, ``length``, ``doc_tokens``, ``ids`` (little-endian unsigned 32-bit),
-    ``sequence_id`` and ``offset``, both gapless from 0. Pieces of equal length are dealt out in a
-    seeded random order.
+    A document is cut only where it is longer than the window. Returns one row per piece:
+    ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens``, ``ids`` (little-endian
+    unsigned 32-bit), ``sequence_id`` and ``offset``, both gapless from 0. Pieces of equal length
+    are dealt out in a seeded random order.
 
     A null or empty text is the single token ``end_id``. Rows with a null or repeated id are all
     packed, so a document that a mix repeats is there as often. Other columns are not returned.

@@ -26,8 +26,8 @@ def plan_layouts(histogram: Mapping[int, int], window: int) -> list[Layout]:
     """Layouts that use up exactly the pieces that ``histogram`` counts by length.
 
     The combinations of up to three length classes that fill the window get their repeat counts by
-    non-negative least squares. The counts are rounded and served as far as pieces last. What is left
-    is packed greedily, with any number of pieces to a window.
+    non-negative least squares. The counts are rounded and served as far as pieces last. What is
+    left is packed greedily, with any number of pieces to a window.
     """
     stock = +Counter(histogram)
     grain = -(-window // LENGTH_CLASSES)

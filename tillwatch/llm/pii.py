@@ -61,14 +61,16 @@ def find_personal_data(
 ) -> DataFrame:
     """Add ``pii``, the spans of personal data, and ``masked_text``, with "[KIND]" in their place.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``base`` if a fixed
-    pattern found it. Spans are ordered by the :data:`KINDS`, then by start. They never cross a line
-    feed. The model's spans are left out where base spans cover them; other overlaps are masked as one.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and ``base`` if a
+    fixed pattern found it. Spans are ordered by the :data:`KINDS`, then by start. They never cross
+    a line feed. The model's spans are left out where base spans cover them; other overlaps are
+    masked as one.
 
     A null or empty text has no spans and is returned as it is. Repeated rows each get their result.
     Texts are searched whole, in time linear in their length.
     """
-    found = wrap(documents, text=F.col(text), found=_findings(or_empty(text), model or default_model()))
+    findings = _findings(or_empty(text), model or default_model())
+    found = wrap(documents, text=F.col(text), found=findings)
     return unwrap(found, pii=F.col("found.spans"), masked_text=F.coalesce("found.masked", "text"))
 
 
@@ -102,7 +104,7 @@ def _spans(text: str, model: SegmentModel) -> list[dict]:
             base, covered = pattern_spans(line), np.zeros(len(line), bool)
             for start, end, _ in base:
                 covered[start:end] = True
-            more = [own for own in model_spans(line, model) if not covered[own.start : own.end].all()]
+            more = [own for own in model_spans(line, model) if not covered[slice(*own[:2])].all()]
             spans += [
                 {"kind": kind, "start": offset + start, "end": offset + end, "base": n < len(base)}
                 for n, (start, end, kind) in enumerate(base + more)

@@ -35,7 +35,8 @@ _ENTITIES = {
     ),
     "address": (
         ["", "lives at ", "Address: "],
-        ["## {Word} {Street}", "### {Word} {Word} {Street}", "#### {Word} {Street}", "# {Word} {Street}"],
+        ["## {Word} {Street}", "### {Word} {Word} {Street}"]
+        + ["#### {Word} {Street}", "# {Word} {Street}"],
     ),
     "national_id": (["", "SSN ", "social security number "], ["###-##-####"]),
     "bank_account": (["", "IBAN ", "IBAN: ", "account "], ["{iban}"]),
@@ -45,12 +46,12 @@ _ENTITIES = {
     ),
 }
 _LOOK_ALIKES = (
-    "#; ##; ###; 19##; 20##; #####; ########; #.#; Version #.#; version #; v#.#.#; {WORD} #.#; $##.##;"
-    " ##%; #,###,###; ##:##; pages ##-##; 19##-20##; order ##########; ISBN 978-#-##-######-#;"
-    " 20##-0#-1#; on 1#/0#/20##; 2#.0#.20##; {day} {Month} 20##; {Month} {day}, 20##; commit {hex};"
-    " {hex}; id={hex}; {word}#; {Word} ##; ## {Word} {Word}; ### ### ###; {wrong_card}; 3##.4##.#.#;"
-    " the name of; a {secret} {word}; {naming} {word}; {title} {word}; {secret}. {Word}; @{word};"
-    " name. {Word}; ## {word} {street}; {calling} {word}"
+    "#; ##; ###; 19##; 20##; #####; ########; #.#; Version #.#; version #; v#.#.#; {WORD} #.#;"
+    " $##.##; ##%; #,###,###; ##:##; pages ##-##; 19##-20##; order ##########;"
+    " ISBN 978-#-##-######-#; 20##-0#-1#; on 1#/0#/20##; 2#.0#.20##; {day} {Month} 20##;"
+    " {Month} {day}, 20##; commit {hex}; {hex}; id={hex}; {word}#; {Word} ##; ## {Word} {Word};"
+    " ### ### ###; {wrong_card}; 3##.4##.#.#; the name of; a {secret} {word}; {naming} {word};"
+    " {title} {word}; {secret}. {Word}; @{word}; name. {Word}; ## {word} {street}; {calling} {word}"
 ).split("; ")
 
 
@@ -81,7 +82,8 @@ class _Fields:
 
     def filled(self, form: str) -> str:
         """The form with all its digits and names filled in."""
-        return "".join(self._of(digits, 1) if sign == "#" else sign for sign in form).format_map(self)
+        numbered = "".join(self._of(digits, 1) if sign == "#" else sign for sign in form)
+        return numbered.format_map(self)
 
     def prose(self) -> str:
         """Up to three meaningless words, each with a space after it."""
@@ -112,7 +114,8 @@ class _Fields:
                 last = next(one for one in digits if passes_luhn(stem + one) == (name == "card"))
                 return _in_fours(stem + last, random.choice(["", "", " ", "-"]))
             case "iban":
-                country, number = self._of(ascii_uppercase, 2), self._of(digits, random.randint(14, 22))
+                country = self._of(ascii_uppercase, 2)
+                number = self._of(digits, random.randint(14, 22))
                 check = 98 - iban_remainder(f"{country}00{number}")
                 return _in_fours(f"{country}{check:02}{number}", random.choice(["", " "]))
         return random.choice(WORD_CLASSES[name].split())

@@ -15,7 +15,9 @@ WORD_CLASSES = {
     "birth": "born birth birthday dob geboren né née nacido nacida",
     "identity": "ssn passport security",
     "street": "street road avenue lane drive boulevard ave rd straße strasse weg rue calle",
-    "month": "january february march april may june july august september october november december",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
 }
 # How well-known kinds of access keys begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk_live_", "xoxb-")

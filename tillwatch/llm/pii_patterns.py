@@ -1,4 +1,4 @@
-"""Personal data that its form alone gives away: e-mail and IP addresses, cards and phone numbers."""
+"""Personal data that its form gives away: e-mail and IP addresses, card and phone numbers."""
 
 import re
 
@@ -30,13 +30,17 @@ def _is_card(match: str) -> bool:
     return 16 <= len(digits := digits_of(match)) <= 19 and passes_luhn(digits)
 
 
+def _is_phone(match: str) -> bool:
+    return 8 <= len(digits_of(match)) <= 15
+
+
 # A match counts if its group took part. Where the group is optional, a run of characters that leads
 # nowhere is consumed at once instead of being tried again from each of them.
 _PATTERNS = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), "@", bool),
     "ip": (re.compile(r"[0-9]++((?:\.[0-9]++){3})?"), ".", has_byte_parts),
     "card": (re.compile(r"([0-9])(?:[ -]?[0-9])++"), "", _is_card),
-    "phone": (re.compile(r"(\+)[0-9][ ().0-9-]+[0-9]"), "+", lambda m: 8 <= len(digits_of(m)) <= 15),
+    "phone": (re.compile(r"(\+)[0-9][ ().0-9-]+[0-9]"), "+", _is_phone),
 }
 PATTERN_KINDS = tuple(_PATTERNS)
 

@@ -27,8 +27,8 @@ class QualityRules:
     ``max_repeat_percent`` of them in windows of ``repeat_window`` words that it has twice.
 
     A line is boilerplate if it stands in more than ``max_line_documents`` of its host's documents
-    and in more than ``max_line_share`` of them. A document is depleted if removing such lines leaves
-    it fewer than ``min_words`` words, or less than ``min_share_left`` of its words.
+    and in more than ``max_line_share`` of them. A document is depleted if removing such lines
+    leaves it fewer than ``min_words`` words, or less than ``min_share_left`` of its words.
     """
 
     min_words: int = 20
@@ -49,8 +49,8 @@ def assess_quality(
     """Measure every document, remove its boilerplate lines and say whether it is worth keeping.
 
     Adds the :data:`MEASURES`, ``base_failed``, ``kept`` (neither failed nor depleted),
-    ``n_removed_lines``, ``n_removed_words`` and ``clean_text``. Lines are compared in lower case, with
-    blanks collapsed and all numbers alike.
+    ``n_removed_lines``, ``n_removed_words`` and ``clean_text``. Lines are compared in lower case,
+    with blanks collapsed and all numbers alike.
 
     Equal texts of a host, repeated rows among them, count as one document, so that being copied
     never depletes a text; each row gets its result. Null hosts form one host. A null or empty text
@@ -138,7 +138,7 @@ def _hashed_lines(documents: DataFrame, text: str, keys: dict[str, Column]) -> D
 
 def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     """The numbers of the ``removed_lines`` and their ``removed_words``, by host and text."""
-    limit = F.greatest(F.lit(rules.max_line_documents), rules.max_line_share * F.countDistinct("key"))
+    limit = rules.max_line_share * F.countDistinct("key")
     limits = lines.groupBy("host").agg(limit.alias("limit"))
     common = (
         lines.groupBy("host", "line")

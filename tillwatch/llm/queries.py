@@ -49,8 +49,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix of one and a half epochs takes from every document."""
-    sizes = read_corpus(spark, data_dir).select("doc_id", "source", word_count("text").alias("size"))
-    drawn = draw_mixture(materialize(sizes, "sizes"), F.col("size"), cycling_weights(SOURCE_WEIGHTS))
+    size = word_count("text").alias("size")
+    sizes = materialize(read_corpus(spark, data_dir).select("doc_id", "source", size), "sizes")
+    drawn = draw_mixture(sizes, F.col("size"), cycling_weights(SOURCE_WEIGHTS))
     return drawn.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
@@ -127,7 +128,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        parts = F.transform(spans, lambda own: F.concat_ws(":", own["kind"], own["start"], own["end"]))
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.concat_ws(",", parts)
 
     return find_personal_data(read_corpus(spark, data_dir)).select(

@@ -1,8 +1,9 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
-A line of tokens is cut into segments. Each is either a single token outside any entity, which scores
-zero, or a candidate span with a type, scored by features of the whole span. Transition weights score
-the types of adjacent segments. Boundaries and types are chosen together by dynamic programming.
+A line of tokens is cut into segments. Each is either a single token outside any entity, which
+scores zero, or a candidate span with a type, scored by features of the whole span. Transition
+weights score the types of adjacent segments. Boundaries and types are chosen together by dynamic
+programming.
 """
 
 from collections import defaultdict

@@ -20,9 +20,9 @@ def interleave_shards(
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0.
 
-    Row r of a source's n, in seeded random order, stands at the fraction (r - 1/2) / n. All rows are
-    sorted by that fraction and cut into ``shards`` runs whose lengths are at most one apart. Any
-    stretch of a shard therefore holds the sources in proportion.
+    Row r of a source's n, in seeded random order, stands at the fraction (r - 1/2) / n. All rows
+    are sorted by that fraction and cut into ``shards`` runs whose lengths are at most one apart.
+    Any stretch of a shard therefore holds the sources in proportion.
 
     Null sources form one source. Rows with a null or repeated id are placed like any other, next to
     each other in their source's order; equal texts under different ids are scattered. Equal
@@ -57,5 +57,6 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
     """Number each key's rows from 1. The first column of ``order`` is uniform between 0 and 1."""
-    slices = fixed_slices(F.floor(F.col(order[0]) * shuffle_partitions(rows) * SLICES_PER_PARTITION))
+    count = shuffle_partitions(rows) * SLICES_PER_PARTITION
+    slices = fixed_slices(F.floor(F.col(order[0]) * count))
     return with_running(rows, keys, order, slices, {name: total(F.lit(1))})

@@ -2,8 +2,8 @@
 
 Every text is cut into non-overlapping blocks of half a window, so each window holds a whole block.
 These blocks are the index, and every rolling run of as many words probes it. A hit is extended to
-both sides in all the ways that make it a window, and an extension holds if another hit grew into the
-same words. Those that hold chain into maximal repeats.
+both sides in all the ways that make it a window, and an extension holds if another hit grew into
+the same words. Those that hold chain into maximal repeats.
 
 Hits are compared through hashes and never in pairs, so a passage that a million documents have
 costs a million lookups. Anchors travel as 32 bits, since a false hit only fails to extend.
@@ -52,8 +52,8 @@ def remove_repeated_passages(
     """Remove every word in a run of ``window`` words that also starts anywhere else.
 
     Adds ``n_words``, ``n_removed``, ``repeats`` (the removed stretches as ``start`` and exclusive
-    ``end``, in words from 0) and ``kept_text``, which has its white space as it was. All occurrences go,
-    also within one text, and runs are judged on the input and not on what is left.
+    ``end``, in words from 0) and ``kept_text``, which has its white space as it was. All
+    occurrences go, also within one text, and runs are judged on the input and not on what is left.
 
     A null text is the empty one, and a text shorter than the window is never touched. Equal texts,
     repeated rows among them, repeat each other and are emptied. Ids are not read. Texts of any

@@ -24,6 +24,8 @@ from tillwatch.llm.text import or_empty
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_TYPE = np.dtype("<u4")
 
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+
 # How byte-level BPE splits a text before merging, and the bytes that its files write as themselves.
 _BYTE_LEVEL_SPLIT = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,8 +48,8 @@ def token_pieces(
 ) -> DataFrame:
     """Cut each document's ids, closed by ``end_id``, into whole windows and one shorter rest.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the latter as the bytes of
-    :data:`TOKEN_TYPE`. The tokenizer's file is read here and travels with the tasks.
+    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, the latter as the bytes
+    of :data:`TOKEN_TYPE`. The tokenizer's file is read here and travels with the tasks.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
 
@@ -73,14 +75,14 @@ def token_pieces(
             )
 
     texts = documents.select(*named(doc_id=F.col(doc_id).cast("long"), text=or_empty(text)))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 class Encoder:
     """Encodes texts by a ``tokenizers`` definition. The names of special tokens are plain text.
 
-    Plain byte-level BPE is run by ``tiktoken``, once for each distinct word of a batch. That gives the
-    same ids in a small part of the time.
+    Plain byte-level BPE is run by ``tiktoken``, once for each distinct word of a batch. That gives
+    the same ids in a small part of the time.
     """
 
     def __init__(self, definition: str) -> None:
