@@ -31,14 +31,15 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, and a null text stays null."""
+    """Replace personal data by the name of its kind. Every row stays; a null text stays null."""
     return _with_text(find_personal_data(narrowed(docs, "text")), "masked_text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the weighted mix takes it; a wordless one never."""
     own = narrowed(docs, "doc_id", "text", "source")
-    return restored(emit_copies(draw_mixture(own, word_count("text"), cycling_weights(SOURCE_WEIGHTS))))
+    drawn = draw_mixture(own, word_count("text"), cycling_weights(SOURCE_WEIGHTS))
+    return restored(emit_copies(drawn))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
