@@ -1,6 +1,8 @@
 """Personal-data detection. All names, numbers and credentials here are made up for the tests."""
 
 import re
+import tracemalloc
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
@@ -21,7 +23,7 @@ from tillwatch.llm.pii import default_model, find_personal_data, model_spans
 from tillwatch.llm.pii_examples import invented_examples
 from tillwatch.llm.pii_patterns import pattern_spans
 from tillwatch.llm.queries import personal_data
-from tillwatch.llm.segments import Segment, SegmentModel
+from tillwatch.llm.segments import Candidate, Segment, SegmentModel
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -92,12 +94,14 @@ def test_accuracy_on_held_out_lines():
 @pytest.mark.parametrize("seed", range(20))
 def test_decoding_finds_the_best_of_all_segmentations(seed):
     random = np.random.default_rng(seed)
-    spans = [(start, end) for start in range(6) for end in range(start + 1, min(start + 4, 7))]
+    ends = (1, 2, 3, 4, 6, 21, 22)
+    spans = [(start, end) for end in ends for start in range(max(end - 3, 0), end)]
     rows = {str(span): row for row, span in enumerate(spans, 1)}
     weights, steps = random.normal(-2, 3, (len(spans) + 1, 2)), random.normal(0, seed / 10, (3, 3))
 
+    @cache
     def best(at: int, before: int) -> tuple[float, list[Segment]]:
-        if at == 7:
+        if at == 23:
             return 0.0, []
         score, rest = best(at + 1, 0)
         options = [(score + steps[before, 0], rest)]
@@ -109,7 +113,7 @@ def test_decoding_finds_the_best_of_all_segmentations(seed):
         return max(options)
 
     model = SegmentModel(("x", "y"), rows, weights, steps)
-    assert model.decode({span: [str(span)] for span in spans}) == best(0, 0)[1]
+    assert model.decode(Candidate(*span, [str(span)]) for span in spans) == best(0, 0)[1]
 
 
 def test_masking_of_usual_odd_and_very_long_texts(spark):
@@ -122,6 +126,15 @@ def test_masking_of_usual_odd_and_very_long_texts(spark):
     assert rows[1]["pii"][0] == {"kind": "ip", "start": 7, "end": 15, "base": True}
 
 
+def test_a_long_table_of_numbers_takes_little_memory():
+    line, model = "7; " * 3000 + "ada@example.org", default_model()
+    tracemalloc.start()
+    spans = model_spans(line, model)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert spans == [(9000, len(line), "email")] and peak < 300 * len(line)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     documents = with_clashes(frame(spark, [(None, "a@example.org", None)] * 2), "pii")
     rows = records(find_personal_data(documents))

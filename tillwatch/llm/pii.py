@@ -45,8 +45,7 @@ def fit_model(
             Segment(int(np.sum(ends <= start)), int(np.sum(starts < end)), kind)
             for start, end, kind in entities
         ]
-        groups = line.candidate_groups()
-        prepared.append(({span: own for group in groups for span, own in group.items()}, marked))
+        prepared.append((list(line.candidates()), marked))
     return fit_segments(prepared, KINDS)
 
 
@@ -79,8 +78,7 @@ def model_spans(text: str, model: SegmentModel) -> list[Segment]:
     line = Line(text)
     return [
         Segment(line.bounds[start][0], line.bounds[end - 1][1], kind)
-        for candidates in line.candidate_groups()
-        for start, end, kind in model.decode(candidates)
+        for start, end, kind in model.decode(line.candidates())
     ]
 
 

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 
 from tillwatch.llm.pii_patterns import digits_of, has_byte_parts, iban_remainder, passes_luhn
-from tillwatch.llm.segments import MAX_SEGMENT_TOKENS, Candidates
+from tillwatch.llm.segments import MAX_SEGMENT_TOKENS, Candidate
 
 # Words that announce or form part of personal data, by the class that the model sees.
 WORD_CLASSES = {
@@ -46,47 +46,33 @@ class Line:
     def __init__(self, text: str) -> None:
         self.bounds = [match.span() for match in _TOKEN.finditer(text)]
         self.tokens = [text[start:end] for start, end in self.bounds]
+        self._shapes: list[str | None] = [None] * len(self.tokens)
 
-    def candidate_groups(self) -> Iterator[Candidates]:
-        """All spans of bounded length that hold an anchor, in groups too far apart to interact.
+    def candidates(self) -> Iterator[Candidate]:
+        """All spans of bounded length that hold an anchor, in the order of their ends.
 
         An anchor has a digit, an at sign or a key's prefix, or closely follows a word that
         announces a name or a secret.
         """
-        anchors = set()
-        for place, token in enumerate(self.tokens):
+        anchor = opening = -MAX_SEGMENT_TOKENS
+        for last, token in enumerate(self.tokens):
+            if last - opening <= CUE_REACH or _TELLING.search(token):
+                anchor = last
             if _CLASS_OF.get(token.lower()) in _OPENING_CLASSES:
-                anchors.update(range(place + 1, min(place + CUE_REACH + 1, len(self.tokens))))
-            elif _TELLING.search(token):
-                anchors.add(place)
-        group: list[int] = []
-        for anchor in sorted(anchors):
-            if group and anchor - group[-1] >= 2 * MAX_SEGMENT_TOKENS:
-                yield self._described(group)
-                group = []
-            group.append(anchor)
-        if group:
-            yield self._described(group)
+                opening = last
+            if last - anchor < MAX_SEGMENT_TOKENS and token[-1].isalnum():
+                for start in range(max(last + 1 - MAX_SEGMENT_TOKENS, 0), anchor + 1):
+                    yield Candidate(start, last + 1, self._features(start, last + 1))
 
-    def _described(self, anchors: list[int]) -> Candidates:
-        margin = MAX_SEGMENT_TOKENS + CUE_REACH
-        near = range(max(anchors[0] - margin, 0), min(anchors[-1] + margin, len(self.tokens)))
-        shapes = {place: _shape(self.tokens[place]) for place in near}
-        spans = {
-            (start, end)
-            for anchor in anchors
-            for start in range(max(anchor - MAX_SEGMENT_TOKENS + 1, 0), anchor + 1)
-            for end in range(anchor + 1, min(start + MAX_SEGMENT_TOKENS, len(self.tokens)) + 1)
-        }
-        return {
-            (start, end): self._features(start, end, shapes)
-            for start, end in sorted(spans)
-            if self.tokens[end - 1][-1].isalnum()
-        }
+    def _shape_at(self, place: int) -> str:
+        if not 0 <= place < len(self.tokens):
+            return "edge"
+        self._shapes[place] = self._shapes[place] or _shape(self.tokens[place])
+        return self._shapes[place]
 
-    def _features(self, start: int, end: int, shapes: dict[int, str]) -> list[str]:
-        own = [shapes[place] for place in range(start, end)]
-        before = [shapes.get(start - back, "^") for back in range(1, CUE_REACH + 1)]
+    def _features(self, start: int, end: int) -> list[str]:
+        own = [*map(self._shape_at, range(start, end))]
+        before = [self._shape_at(start - back) for back in range(1, CUE_REACH + 1)]
         cue = next((shape for shape in before if shape in WORD_CLASSES), "")
         whole, content = " ".join(own), "".join(self.tokens[start:end])
         digits = digits_of(content)
@@ -102,7 +88,7 @@ class Line:
             f"first {own[0]}",
             f"last {own[-1]}",
             f"entry {before[0]} {own[0]}",
-            f"exit {own[-1]} {shapes.get(end, '$')}",
+            f"exit {own[-1]} {self._shape_at(end)}",
             f"lead {before[1]} {before[0]}",
             f"cue {cue}",
             f"cued {cue} {whole}",

@@ -6,9 +6,10 @@ weights score the types of adjacent segments. Boundaries and types are chosen to
 programming.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,8 +27,16 @@ class Segment(NamedTuple):
     kind: str
 
 
-# A line's candidate spans as (start, end) in tokens, each with the same number of features.
-Candidates = Mapping[tuple[int, int], Sequence[str]]
+class Candidate(NamedTuple):
+    """A span of tokens that may be an entity. All candidates have the same number of features."""
+
+    start: int
+    end: int
+    features: Sequence[str]
+
+
+# A line's candidates, and the segments that are marked as its entities.
+Example = tuple[Sequence[Candidate], Sequence[Segment]]
 
 
 @dataclass(frozen=True)
@@ -42,45 +51,57 @@ class SegmentModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def decode(self, candidates: Candidates) -> list[Segment]:
-        """The entities of the best-scoring segmentation, in order."""
-        if not candidates:
-            return []
-        scores = self.weights[self.feature_rows(candidates)].sum(axis=1)
-        # No gain from transitions could make up for a lower score than this.
-        hopeless = -(MAX_SEGMENT_TOKENS + 1) * np.ptp(self.transitions)
-        ending_at = defaultdict(list)
-        for (start, end), score, top in zip(candidates, scores, scores.max(axis=1)):
-            if top > hopeless:
-                ending_at[end].append((start, np.append(_IMPOSSIBLE, score)))
-        first = min((start for spans in ending_at.values() for start, _ in spans), default=0)
-        last = max(ending_at, default=0)
-
-        outside = np.append(0.0, np.full(len(self.kinds), _IMPOSSIBLE))
-        best, entering, came_from, began_at = outside, {}, {}, {}
-        for end in range(first + 1, last + 1):
+    def decode(self, candidates: Iterable[Candidate]) -> list[Segment]:
+        """The entities of the best-scoring segmentation, in order.
+
+        The candidates come in the order of their ends and are read once. Only two bytes per token
+        and label are kept for the way back, so a long table of numbers does not fill the memory.
+        """
+        labels = len(self.transitions)
+        best = np.append(0.0, np.full(labels - 1, _IMPOSSIBLE))
+        entering = np.full((MAX_SEGMENT_TOKENS, labels), _IMPOSSIBLE)
+        came_from, lengths, ends = bytearray(), bytearray(), []
+        for end, scores in self._scores_by_end(candidates):
             paths = best[:, None] + self.transitions
-            entering[end - 1], came_from[end - 1] = paths.max(axis=0), paths.argmax(axis=0)
-            spans = [(end - 1, outside), *ending_at[end]]
-            totals = np.array([entering[start] + score for start, score in spans])
-            best, began_at[end] = totals.max(axis=0), [spans[n][0] for n in totals.argmax(axis=0)]
-
-        found, end, label = [], last, (best + self.transitions[:, 0]).argmax()
-        while end > first:
-            start = began_at[end][label]
+            entering[1:], entering[0] = entering[:-1], paths.max(axis=0)
+            totals = entering + scores
+            best = totals.max(axis=0)
+            came_from.extend(paths.argmax(axis=0).tolist())
+            lengths.extend((totals.argmax(axis=0) + 1).tolist())
+            ends.append(end)
+
+        found, steps, label = [], len(ends), (best + self.transitions[:, 0]).argmax()
+        while steps:
+            end, length = ends[steps - 1], lengths[(steps - 1) * labels + label]
             if label:
-                found.append(Segment(start, end, self.kinds[label - 1]))
-            end, label = start, came_from[start][label]
+                found.append(Segment(end - length, end, self.kinds[label - 1]))
+            steps -= length
+            label = came_from[steps * labels + label]
         return found[::-1]
 
-    def feature_rows(self, candidates: Candidates) -> np.ndarray:
+    def feature_rows(self, candidates: Iterable[Candidate]) -> np.ndarray:
         """For each candidate, the rows of ``weights`` that it sums."""
         row_of = self.features.get
-        return np.array([[row_of(name, 0) for name in names] for names in candidates.values()])
+        return np.array([[row_of(name, 0) for name in span.features] for span in candidates])
+
+    def _scores_by_end(self, candidates: Iterable[Candidate]) -> Iterator[tuple[int, np.ndarray]]:
+        """The scores, by length and label, of the segments that end at each token boundary.
+
+        A long stretch without candidates is shortened, as every segmentation scores it alike.
+        """
+        outside = np.full((MAX_SEGMENT_TOKENS, len(self.transitions)), _IMPOSSIBLE)
+        outside[0, 0], reached = 0, 0
+        for end, ending in groupby(candidates, attrgetter("end")):
+            for passed in range(max(reached + 1, end - MAX_SEGMENT_TOKENS), end):
+                yield passed, outside
+            spans, scores, reached = list(ending), outside.copy(), end
+            summed = self.weights[self.feature_rows(spans)].sum(axis=1)
+            scores[[end - span.start - 1 for span in spans], 1:] = summed
+            yield end, scores
 
 
 def fit_segments(
-    examples: Sequence[tuple[Candidates, Sequence[Segment]]],
+    examples: Sequence[Example],
     kinds: Sequence[str],
     *,
     epochs: int = 3,
@@ -94,9 +115,9 @@ def fit_segments(
     examples = [
         (spans, marked)
         for spans, marked in examples
-        if spans and all(segment[:2] in spans for segment in marked)
+        if spans and {span[:2] for span in spans} >= {segment[:2] for segment in marked}
     ]
-    names = dict.fromkeys(name for spans, _ in examples for own in spans.values() for name in own)
+    names = dict.fromkeys(name for spans, _ in examples for span in spans for name in span.features)
     model = SegmentModel(
         tuple(kinds),
         {name: row for row, name in enumerate(names, 1)},
@@ -119,14 +140,12 @@ def fit_segments(
 class _Batch:
     """Examples as arrays indexed by start, length less one, example and label."""
 
-    def __init__(
-        self, model: SegmentModel, examples: Sequence[tuple[Candidates, Sequence[Segment]]]
-    ) -> None:
-        places = [(a, b - a - 1, n) for n, (spans, _) in enumerate(examples) for a, b in spans]
+    def __init__(self, model: SegmentModel, examples: Sequence[Example]) -> None:
+        places = [(a, b - a - 1, n) for n, (spans, _) in enumerate(examples) for a, b, _ in spans]
         self._places = tuple(np.array(places).T)
         self._rows = np.concatenate([model.feature_rows(spans) for spans, _ in examples])
         # Lines are filled up with outside tokens, one at least.
-        tokens = max(end for spans, _ in examples for _, end in spans) + 1
+        tokens = max(span.end for spans, _ in examples for span in spans) + 1
         self._shape = tokens, MAX_SEGMENT_TOKENS, len(examples), len(model.kinds) + 1
         marked = np.zeros(self._shape)
         self._marked_steps = np.zeros_like(model.transitions)
