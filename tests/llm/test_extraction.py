@@ -47,6 +47,9 @@ def test_report_gives_the_article_of_every_page(spark, data_dir):
         (f"<article>{STORY}<ul><li>a<li>b</ul><ul><li><a href=/>c</a></ul>", f"{BOTH}\n\na\n\nb"),
         ("<p>a<b>b</b> \n c<br>d &amp;lt; &eacute;&#x41;<!-- e --></p>", "ab c d &lt; éA"),
         ("<title>t</title><script>let p = '<p>x</p>'</script><style>p {}</style>plain", "plain"),
+        (f"{STORY}<a href='/cut-o", BOTH),
+        (f"{STORY}<!-- never closed <p>{ONE}", BOTH),
+        pytest.param(f"<![x]>a &#{'9' * 5000}; 1 < 2 &am", "a \ufffd 1 < 2 &am", id="references"),
         ("<nav><p>Only, a, menu</p></nav><div class='ad'>and, an, advert</div>", ""),
     ],
 )

@@ -51,6 +51,9 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" describes the layout and not the element.
 LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 
+# The parser would raise an error on these, and on unknown sections that begin with "<![".
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
+
 CHARS_PER_POINT = 100
 MAX_LENGTH_POINTS = 3
 FULL_PARAGRAPH_CHARS = 25
@@ -187,8 +190,8 @@ class _Page(HTMLParser):
         self._open: list[tuple[str, _Element | None]] = [("", self.elements[0])]
         self._depths: Counter[str] = Counter()
         self._parts: list[str] = []
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        # The last tag brings out all pending text, but not markup that the page's end has cut off.
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html).replace("<![", "<!-[") + "<br>")
         self._end_block()
         for element in reversed(self.elements[1:]):
             element.parent.chars += element.chars
