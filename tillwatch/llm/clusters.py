@@ -27,7 +27,10 @@ def spanning_stars(nodes: np.ndarray, neighbours: np.ndarray) -> pa.RecordBatch:
 
 
 def clusters(links: DataFrame) -> DataFrame:
-    """The ``component`` of every linked ``node``. Each task first thins out its own links."""
+    """The ``component`` of every linked ``node``. Each task first thins out its own links.
+
+    ``links`` must be read from files, so that a task that is run again keeps the same ones.
+    """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -87,7 +87,8 @@ def _repeats_by_text(texts: DataFrame, window: int) -> DataFrame:
         answer = partial(_answers, fragments)
         answers = packed_schema(key="long", found="int")
 
-        probes = texts.mapInArrow(
+        # The order decides what crowds a slice, and a task that is run again must decide the same.
+        probes = texts.sortWithinPartitions("key").mapInArrow(
             partial(_probes, block, window, fragments),
             packed_schema(key="long", role="byte", sought="int"),
         )
@@ -95,7 +96,8 @@ def _repeats_by_text(texts: DataFrame, window: int) -> DataFrame:
         anchors = save(by_fragment(hits, fragments, _anchors, "key long, anchors array<int>"))
 
         to_extend = anchors.join(census.where("copied").drop("n_words"), "key", "full")
-        extensions = lookup_join(texts, to_extend, ["key"]).mapInArrow(
+        hit_texts = lookup_join(texts, to_extend, ["key"])
+        extensions = hit_texts.sortWithinPartitions("key").mapInArrow(
             partial(_extensions, block, window, fragments),
             packed_schema(key="long", role="byte", sought="long", start="int"),
         )
