@@ -17,22 +17,30 @@ from tests.llm.corpora import (
     words,
 )
 from tillwatch.llm import jaccard
-from tillwatch.llm.jaccard import Similarity, cluster_near_duplicates, drop_near_duplicates
+from tillwatch.llm.jaccard import (
+    Similarity,
+    cluster_near_duplicates,
+    drop_near_duplicates,
+    similar_pairs,
+)
 from tillwatch.llm.queries import near_duplicate_documents
 
 
-def brute_force(texts: list[str | None], similarity: Similarity = Similarity()) -> list[tuple]:
-    def grams(text: str | None) -> set[int]:
-        own = [word.encode().lower() for word in words(text)]
-        starts = range(max(len(own) - similarity.width + 1, bool(own)))
-        return {hash(tuple(own[start : start + similarity.width])) for start in starts}
+def grams(text: str | None, width: int = 5) -> set[int]:
+    own = [word.encode().lower() for word in words(text)]
+    starts = range(max(len(own) - width + 1, bool(own)))
+    return {hash(tuple(own[start : start + width])) for start in starts}
 
-    def link(one: set[int], other: set[int]) -> bool:
-        shared = len(one & other)
-        return shared > 0 and 100 * shared >= similarity.percent * (len(one) + len(other) - shared)
 
-    sets = [grams(text) for text in texts]
-    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if link(sets[a], sets[b])]
+def link(one: set[int], other: set[int], percent: int = 75) -> bool:
+    shared = len(one & other)
+    return shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
+def brute_force(texts: list[str | None], similarity: Similarity = Similarity()) -> list[tuple]:
+    sets = [grams(text, similarity.width) for text in texts]
+    pairs = combinations(range(len(sets)), 2)
+    links = [(a, b) for a, b in pairs if link(sets[a], sets[b], similarity.percent)]
     return list(zip(map(len, sets), least_reachable(range(len(sets)), links)))
 
 
@@ -83,6 +91,18 @@ def test_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 15 * len(texts)
 
 
+def test_pairs_are_all_links_between_different_texts(spark):
+    random = Random(6)
+    texts = [edited(prose(n % 5, 80), random.randint(0, 3), random) for n in range(150)]
+    sets = [grams(text) for text in texts]
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(map(texts.index, texts))), 2)
+        if link(sets[a], sets[b])
+    ]
+    assert sorted(similar_pairs(corpus(spark, [*texts, None])).collect()) == expected
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a b", None), (4, "a b", None), (4, "a b", None), (5, "A b", None)]
     rows += [(6, None, None), (7, "", None), (None, "c", None)]

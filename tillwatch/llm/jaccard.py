@@ -5,56 +5,25 @@ texts is counted in each fragment separately and summed per pair, so two whole s
 
 Which pairs are counted follows from bounds that lose no link:
 
-1. The fragments count the texts of every n-gram. One that a single text has adds to no overlap, and
-   a text with too many of these is done.
+1. A text with too many n-grams that no other text has is done (:mod:`tillwatch.llm.gram_sets`).
 2. Linked texts share one of their rarest n-grams. Each text is first compared with just one hub per
    such n-gram, which connects a group of near copies with linear work.
 3. Only texts that this left apart from a hub are compared with the n-gram's other texts.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.clusters import clusters
 from tillwatch.llm.frames import named, steps, unwrap, wrap
-from tillwatch.llm.hashing import (
-    RollingHash,
-    Words,
-    among,
-    counted_out,
-    equal_groups,
-    run_starts,
-    text_slices,
-)
-from tillwatch.llm.postings import (
-    CROWDED,
-    by_fragment,
-    fragment_count,
-    lists,
-    packed,
-    packed_schema,
-)
+from tillwatch.llm.gram_sets import SKETCH_WORDS, gram_sets
 from tillwatch.llm.text import WORD, or_empty, text_key
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.workspace import Save, materialize
 
-# Overlaps are counted in 2 ** OVERLAP_FRAGMENT_BITS ranges of the n-gram order.
-OVERLAP_FRAGMENT_BITS = 3
-# The commonest n-grams are spread over the fragments. How many affects only the balance.
-MAX_SPREAD_GRAMS = 500_000
-SKETCH_WORDS = 4
-
-_SETS = (
-    "key long, size long, unshared long, rarest array<long>, sketch array<long>,"
-    " segments array<array<long>>"
-)
+_ENDS = ("node", "neighbour")
 
 
 @dataclass(frozen=True)
@@ -123,137 +92,61 @@ def drop_near_duplicates(
     return unwrap(staying.dropDuplicates(["identity"]))
 
 
+def similar_pairs(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    text: str = "text",
+    doc_id: str = "doc_id",
+) -> DataFrame:
+    """Every link between different texts: ``doc_id`` < ``other_id``, ``overlap``, ``jaccard``.
+
+    Equal texts stand under their least id. A group of near copies can have quadratically many
+    links, so :func:`cluster_near_duplicates` is the one to use for deduplication.
+    """
+    rows = _keyed_texts(documents, text, doc_id)
+    with steps(documents.sparkSession) as save:
+        texts, sets = gram_sets(rows, similarity.width, similarity.percent, save)
+        spokes = save(_spokes(sets, similarity))
+        hubs = spokes.select("gram", F.col("hub").alias("text")).distinct()
+        entries = spokes.drop("hub").unionByName(hubs)
+        pairs = entries.join(entries.toDF("gram", "other"), "gram").where(
+            (F.col("text.key") > F.col("other.key")) & _may_link("text", "other", similarity)
+        )
+        links = _links(pairs.select(*_pair("text", "other")), sets, similarity)
+        for end in _ENDS:
+            links = lookup_join(links, texts.select("key", "id").toDF(end, f"{end}_id"), [end])
+        ids = F.sort_array(F.array("node_id", "neighbour_id"))
+        jaccard = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
+        columns = named(doc_id=ids[0], other_id=ids[1], overlap=F.col("overlap"), jaccard=jaccard)
+        return materialize(links.select(columns), "similar-pairs")
+
+
 def _clustered_texts(
     documents: DataFrame, similarity: Similarity, text: str, doc_id: str
 ) -> DataFrame:
     """Per distinct text with words: ``key``, ``size`` and its component's ``first`` (id, key)."""
-    texts = documents.select(
-        *named(key=text_key(text), id=F.col(doc_id).cast("long"), text=or_empty(text))
-    )
+    rows = _keyed_texts(documents, text, doc_id)
     with steps(documents.sparkSession) as save:
-        schema = "is_text boolean, hash long, count long, id long"
-        census = save(texts.mapInArrow(partial(_census, similarity.width), schema))
-        sets = save(_linkable_sets(texts.drop("id"), census, similarity))
-        members = (
-            census.where(F.col("is_text") & (F.col("count") > 0))
-            .groupBy(F.col("hash").alias("key"))
-            .agg(F.min("id").alias("id"), F.min("count").alias("size"))
-            .join(_components(sets, similarity, save), "key", "left")
-            .withColumn("component", F.coalesce("component", "key"))
-        )
+        texts, sets = gram_sets(rows, similarity.width, similarity.percent, save)
+        linked = texts.join(_components(sets, similarity, save), "key", "left")
+        members = linked.withColumn("component", F.coalesce("component", "key"))
         rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")
         firsts = members.groupBy("component").agg(F.min(rank).alias("first"))
         named_texts = lookup_join(members, firsts, ["component"]).select("key", "size", "first")
         return materialize(named_texts, "near-duplicates")
 
 
-def _gram_sets(texts: pa.Array, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of different texts, and which text each belongs to."""
-    words = Words(pc.ascii_lower(texts))
-    text, start = counted_out(np.maximum(words.counts - width + 1, words.counts > 0))
-    grams = RollingHash(words)(text, start, np.minimum(words.counts, width)[text])
-    distinct = np.sort(equal_groups(grams ^ keys[text])[1])
-    return grams[distinct], text[distinct]
-
-
-def _census(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the n-grams of every text, and the texts of the n-grams that crowd a slice."""
-
-    def rows(
-        is_text: bool, hashes: np.ndarray, counts: np.ndarray, ids: pa.Array
-    ) -> pa.RecordBatch:
-        kind = np.full(len(hashes), is_text)
-        return pa.record_batch({"is_text": kind, "hash": hashes, "count": counts, "id": ids})
-
-    for batch in text_slices(batches):
-        keys = batch["key"].to_numpy()
-        copy_of, distinct, _ = equal_groups(keys)
-        grams, text = _gram_sets(batch["text"].take(distinct), keys[distinct], width)
-        yield rows(True, keys, np.bincount(text, minlength=len(distinct))[copy_of], batch["id"])
-        grams, counts = np.unique(grams, return_counts=True)
-        crowded = np.flatnonzero(counts >= CROWDED)
-        yield rows(False, grams[crowded], counts[crowded], pa.nulls(len(crowded), pa.int64()))
-
-
-def _linkable_sets(texts: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that share enough of their n-grams with others to have a link, as ``_SETS``."""
-    fragments = fragment_count(texts, census.where("is_text").agg(F.sum("count")).first()[0] or 0)
-    commonest = (
-        census.where(~F.col("is_text"))
-        .groupBy("hash")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "hash")
-        .limit(MAX_SPREAD_GRAMS)
-        .toArrow()
-    )
-    spread, spread_counts = commonest["hash"].to_numpy(), commonest["count"].to_numpy()
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            keys, distinct = np.unique(batch["key"].to_numpy(), return_index=True)
-            gram, text = _gram_sets(batch["text"].take(distinct), keys, similarity.width)
-            size = np.bincount(text).astype(np.int32)[text]
-            route = np.where(among(gram, spread), keys[text], gram)
-            yield packed(route, fragments, gram=gram, key=keys[text], size=size)
-
-    def shared(gram: np.ndarray, key: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
-        group, member, counts = equal_groups(gram)
-        _, here, there = np.intersect1d(gram[member], spread, True, return_indices=True)
-        counts[here] = spread_counts[there]
-        # Copies of a text that different tasks have read count once.
-        rows = np.flatnonzero(counts[group] > 1)
-        rows = np.sort(rows[equal_groups(gram[rows] ^ key[rows])[1]])
-        counts = np.bincount(group[rows], minlength=len(counts))
-        counts[here] = spread_counts[there]
-        rows = rows[counts[group[rows]] > 1]
-        found = np.minimum(counts[group[rows]], np.iinfo(np.int32).max).astype(np.int32)
-        columns = {"gram": gram[rows], "key": key[rows], "size": size[rows], "found": found}
-        return packed(key[rows], fragments, **columns)
-
-    fields = {"gram": "long", "key": "long", "size": "int"}
-    postings = texts.mapInArrow(post, packed_schema(**fields))
-    counted = by_fragment(postings, fragments, shared, packed_schema(**fields, found="int"))
-    return by_fragment(counted, fragments, partial(_assembled, similarity.percent), _SETS)
-
-
-def _assembled(
-    percent: int, gram: np.ndarray, key: np.ndarray, size: np.ndarray, found: np.ndarray
-) -> pa.RecordBatch:
-    """Make ``_SETS`` of the texts' shared n-grams, each ``found`` in so many texts."""
-    text, member, shared = equal_groups(key)
-    sizes = size[member].astype(np.int64)
-    needed = -(-percent * sizes // 100)
-    linkable = shared >= needed
-    rows = np.flatnonzero(linkable[text])
-    gram = gram[rows[np.lexsort((gram[rows], found[rows], text[rows]))]]
-    keys, sizes, shared, needed = (each[linkable] for each in (key[member], sizes, shared, needed))
-    text, place = counted_out(shared)
-    texts = np.arange(len(keys))
-
-    rare = place <= (shared - needed)[text]
-    sketch = np.zeros(len(keys) * SKETCH_WORDS, np.int64)
-    np.bitwise_xor.at(sketch, text * SKETCH_WORDS + (gram >> 6) % SKETCH_WORDS, 1 << (gram & 63))
-    per_text = 2**OVERLAP_FRAGMENT_BITS
-    segment = text * per_text + (gram >> (64 - OVERLAP_FRAGMENT_BITS)) + per_text // 2
-    order = np.argsort(segment)
-    segments = lists(gram[order], np.searchsorted(segment[order], np.arange(len(keys) * per_text)))
-    return pa.record_batch(
-        {
-            "key": keys,
-            "size": sizes,
-            "unshared": sizes - shared,
-            "rarest": lists(gram[rare], run_starts(text[rare])),
-            "sketch": lists(sketch, texts * SKETCH_WORDS),
-            "segments": lists(segments, texts * per_text),
-        }
-    )
+def _keyed_texts(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
+    columns = named(key=text_key(text), id=F.col(doc_id).cast("long"), text=or_empty(text))
+    return documents.select(columns)
 
 
 def _components(sets: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
     """The ``component`` of every ``key`` that has a link."""
     spokes = save(_spokes(sets, similarity))
     to_hubs = spokes.where(_may_link("text", "hub", similarity)).select(*_pair("text", "hub"))
-    links = save(_links(to_hubs, sets, similarity))
+    links = save(_links(to_hubs, sets, similarity).select(*_ENDS))
     components = clusters(links).withColumnRenamed("node", "key")
 
     of_hubs = components.toDF("hub_key", "hub_component")
@@ -270,7 +163,7 @@ def _components(sets: DataFrame, similarity: Similarity, save: Save) -> DataFram
     )
     if unsettled.isEmpty():
         return components
-    further = save(_links(unsettled, sets, similarity))
+    further = save(_links(unsettled, sets, similarity).select(*_ENDS))
     if further.isEmpty():
         return components
     merged = clusters(components.toDF("node", "neighbour").unionByName(further))
@@ -325,5 +218,4 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
         .groupBy("node", "neighbour", "sizes")
         .agg(F.sum(F.size(F.array_intersect("ours", "theirs"))).alias("overlap"))
         .where(similarity.is_met(F.col("overlap"), F.col("sizes")))
-        .select("node", "neighbour")
     )

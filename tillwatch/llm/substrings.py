@@ -62,16 +62,16 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("the window must have at least one word")
     texts = documents.select(*named(key=text_key(text), text=or_empty(text)))
-    keyed = wrap(documents, key=text_key(text), text=F.col(text))
+    keyed, content = wrap(documents, key=text_key(text)), or_empty(F.col("row")[text])
     found = lookup_join(keyed, _repeats_by_text(texts, window), ["key"], "left")
     lengths = F.transform("repeats", lambda span: span["end"] - span["start"])
-    rest = _without_spans(F.col("text"), F.col("repeats"))
+    rest = _without_spans(content, F.col("repeats"))
     return unwrap(
         found,
         "n_words",
         "repeats",
         n_removed=F.aggregate(lengths, F.lit(0).cast("long"), lambda total, more: total + more),
-        kept_text=F.when(F.size("repeats") > 0, rest).otherwise(or_empty("text")),
+        kept_text=F.when(F.size("repeats") > 0, rest).otherwise(content),
     )
 
 
