@@ -6,6 +6,7 @@ most once, and only if the caller selects it.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +59,8 @@ def assess_quality(
     """
     keys = {"host": F.xxhash64(host), "key": text_key(text)}
     lines = materialize(_hashed_lines(documents, text, keys), "lines")
-    measured = computed_once(
-        wrap(documents, **keys, text=F.col(text)), measures=_measures(F.col("text"), rules)
-    )
+    content = F.col("row")[text]
+    measured = computed_once(wrap(documents, **keys), measures=_measures(content, rules))
     judged = lookup_join(measured, _boilerplate(lines, rules), list(keys), "left")
 
     words, removed = F.col("measures.n_words"), F.coalesce("removed_words", F.lit(0))
@@ -74,7 +74,7 @@ def assess_quality(
         kept=~failed & ~depleted,
         n_removed_lines=F.coalesce(F.array_size("removed_lines"), F.lit(0)).cast("long"),
         n_removed_words=removed,
-        clean_text=_without_lines(F.col("text"), F.col("removed_lines")),
+        clean_text=_without_lines(content, F.col("removed_lines")),
     )
 
 
@@ -115,11 +115,16 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(starts, covered))
 
-    def window_hash(start: Column) -> Column:
-        # Within a lambda, slice() would copy the whole array for every window.
-        return F.xxhash64(F.concat_ws(" ", *(F.get(words, start + step) for step in range(width))))
+    def widened(runs: Column, step: int) -> Column:
+        length = F.size(runs) - step
+        return F.zip_with(
+            F.slice(runs, 1, length), F.slice(runs, step + 1, length), lambda a, b: F.xxhash64(a, b)
+        )
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_hash)
+    # The hashes of two runs make that of a run up to twice as long.
+    hashes, spanned = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(spanned, width - spanned):
+        hashes, spanned = let(hashes, partial(widened, step=step)), spanned + step
     return F.when(F.size(words) > width, let(hashes, count)).otherwise(0)
 
 
