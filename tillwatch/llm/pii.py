@@ -7,7 +7,7 @@ nothing is shuffled; the model is of bounded size and travels with the tasks.
 
 from collections.abc import Iterable, Sequence
 from functools import cache
-from itertools import islice
+from itertools import islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from tillwatch.llm.frames import unwrap, wrap
 from tillwatch.llm.pii_examples import invented_examples
 from tillwatch.llm.pii_features import TRIGGER, Line
 from tillwatch.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from tillwatch.llm.segments import Segment, SegmentModel, fit_segments
+from tillwatch.llm.segments import Example, Segment, SegmentModel, fit_segments
 from tillwatch.llm.text import or_empty
 
 KINDS = (*PATTERN_KINDS, "secret", "name", "address", "national_id", "bank_account", "birth_date")
@@ -37,16 +37,7 @@ def fit_model(
 
     An entity has one of the :data:`KINDS` and is widened to whole tokens.
     """
-    prepared = []
-    for text, entities in islice(examples, max_examples):
-        line = Line(text)
-        starts, ends = np.array(line.bounds).reshape(-1, 2).T
-        marked = [
-            Segment(int(np.sum(ends <= start)), int(np.sum(starts < end)), kind)
-            for start, end, kind in entities
-        ]
-        prepared.append((list(line.candidates()), marked))
-    return fit_segments(prepared, KINDS)
+    return fit_segments(starmap(_in_tokens, islice(examples, max_examples)), KINDS)
 
 
 @cache
@@ -82,6 +73,16 @@ def model_spans(text: str, model: SegmentModel) -> list[Segment]:
     ]
 
 
+def _in_tokens(text: str, entities: Sequence[Segment]) -> Example:
+    line = Line(text)
+    starts, ends = np.array(line.bounds).reshape(-1, 2).T
+    marked = [
+        Segment(int(np.sum(ends <= start)), int(np.sum(starts < end)), kind)
+        for start, end, kind in entities
+    ]
+    return list(line.candidates()), marked
+
+
 def _findings(text: Column, model: SegmentModel) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def search(texts: pa.Array) -> pa.Array:

@@ -6,9 +6,10 @@ weights score the types of adjacent segments. Boundaries and types are chosen to
 programming.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count, groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -79,11 +80,6 @@ class SegmentModel:
             label = came_from[steps * labels + label]
         return found[::-1]
 
-    def feature_rows(self, candidates: Iterable[Candidate]) -> np.ndarray:
-        """For each candidate, the rows of ``weights`` that it sums."""
-        row_of = self.features.get
-        return np.array([[row_of(name, 0) for name in span.features] for span in candidates])
-
     def _scores_by_end(self, candidates: Iterable[Candidate]) -> Iterator[tuple[int, np.ndarray]]:
         """The scores, by length and label, of the segments that end at each token boundary.
 
@@ -95,13 +91,13 @@ class SegmentModel:
             for passed in range(max(reached + 1, end - MAX_SEGMENT_TOKENS), end):
                 yield passed, outside
             spans, scores, reached = list(ending), outside.copy(), end
-            summed = self.weights[self.feature_rows(spans)].sum(axis=1)
-            scores[[end - span.start - 1 for span in spans], 1:] = summed
+            rows = [[self.features.get(name, 0) for name in span.features] for span in spans]
+            scores[[end - span.start - 1 for span in spans], 1:] = self.weights[rows, :].sum(axis=1)
             yield end, scores
 
 
 def fit_segments(
-    examples: Sequence[Example],
+    examples: Iterable[Example],
     kinds: Sequence[str],
     *,
     epochs: int = 3,
@@ -112,22 +108,19 @@ def fit_segments(
 
     An example with a segment that is not among its candidates cannot be learnt and is left out.
     """
-    examples = [
+    features = defaultdict(count(1).__next__)
+    learnable = (
         (spans, marked)
         for spans, marked in examples
         if spans and {span[:2] for span in spans} >= {segment[:2] for segment in marked}
-    ]
-    names = dict.fromkeys(name for spans, _ in examples for span in spans for name in span.features)
+    )
+    batches = [_Batch(some, kinds, features) for some in _in_lists(learnable, batch_size)]
     model = SegmentModel(
         tuple(kinds),
-        {name: row for row, name in enumerate(names, 1)},
-        np.zeros((len(names) + 1, len(kinds))),
+        dict(features),
+        np.zeros((len(features) + 1, len(kinds))),
         np.zeros((len(kinds) + 1, len(kinds) + 1)),
     )
-    batches = [
-        _Batch(model, examples[first : first + batch_size])
-        for first in range(0, len(examples), batch_size)
-    ]
     parameters = model.weights, model.transitions
     squares = [np.full_like(values, 0.1) for values in parameters]
     for batch in batches * epochs:
@@ -140,17 +133,20 @@ def fit_segments(
 class _Batch:
     """Examples as arrays indexed by start, length less one, example and label."""
 
-    def __init__(self, model: SegmentModel, examples: Sequence[Example]) -> None:
+    def __init__(
+        self, examples: Sequence[Example], kinds: Sequence[str], features: Mapping[str, int]
+    ) -> None:
         places = [(a, b - a - 1, n) for n, (spans, _) in enumerate(examples) for a, b, _ in spans]
         self._places = tuple(np.array(places).T)
-        self._rows = np.concatenate([model.feature_rows(spans) for spans, _ in examples])
+        described = (span.features for spans, _ in examples for span in spans)
+        self._rows = np.array([[features[name] for name in own] for own in described], np.int32)
         # Lines are filled up with outside tokens, one at least.
         tokens = max(span.end for spans, _ in examples for span in spans) + 1
-        self._shape = tokens, MAX_SEGMENT_TOKENS, len(examples), len(model.kinds) + 1
+        self._shape = tokens, MAX_SEGMENT_TOKENS, len(examples), len(kinds) + 1
         marked = np.zeros(self._shape)
-        self._marked_steps = np.zeros_like(model.transitions)
+        self._marked_steps = np.zeros((len(kinds) + 1, len(kinds) + 1))
         for number, (_, segments) in enumerate(examples):
-            entities = {start: (end, model.kinds.index(kind) + 1) for start, end, kind in segments}
+            entities = {start: (end, kinds.index(kind) + 1) for start, end, kind in segments}
             start = before = 0
             while start < tokens:
                 end, label = entities.get(start, (start + 1, 0))
@@ -187,6 +183,10 @@ class _Batch:
         return np.stack(by_kind, axis=1), self._marked_steps - np.exp(steps).sum(axis=(0, 1))
 
 
+def _in_lists(examples: Iterator[Example], size: int) -> Iterator[list[Example]]:
+    return iter(lambda: list(islice(examples, size)), [])
+
+
 def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     top = values.max(axis=axis, keepdims=True)
     return np.log(np.exp(values - top).sum(axis=axis)) + top.squeeze(axis)
