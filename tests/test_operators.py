@@ -102,6 +102,9 @@ def test_running_totals_and_previous_rows_cross_slices(events, measures, keys, s
 
     totals = with_running(events, keys, order, slicing, measures)
     assert rows_of(totals, "id", "sum", "peak") == sorted(running)
+    outline = events.select("key", *order, "value")
+    outlined = with_running(events, keys, order, slicing, measures, outline)
+    assert rows_of(outlined) == rows_of(totals)
     before = with_previous(events, keys, order, slicing, ["value"])
     assert rows_of(before.select("id", "previous.value")) == sorted(previous)
 

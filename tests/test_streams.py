@@ -5,6 +5,7 @@ from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.builders import REGISTRY, add_file, again, at, framed, in_parts, message, payment
@@ -19,6 +20,7 @@ from tillwatch.schemas import PAYMENT
 from tillwatch.sources import snapshot
 from tillwatch.sources.logs import FolderLog
 from tillwatch.sources.quarantine import Quarantine
+from tillwatch.sources.replay import equal_spans
 from tillwatch.sources.snapshot import stream_table, table_path
 from tillwatch.streaming import (
     ingest,
@@ -225,6 +227,12 @@ def test_watchlist_matches_whichever_side_arrives_first(trial):
     trial.expect(tables.matches.read().drop("day"), "payments_after_alert_stream")
 
 
+def test_wild_clocks_fall_into_the_first_and_last_delivery(spark):
+    rows = spark.range(10, 40).withColumn("clock", F.expr("IF(id = 20, NULL, (id - 25) * 4 + 25)"))
+    spans = rows_of(rows.select("id", equal_spans(rows, rows["id"], 3, rows["clock"])))
+    assert [span for _, span in spans] == [0] * 14 + [1] * 3 + [2] * 13
+
+
 @pytest.mark.parametrize("name", ["alert_suppression_stream", "impossible_travel_stream"])
 def test_the_number_of_deliveries_does_not_matter(spark, snapshots, name):
     data_dir = str(snapshots["awkward"])

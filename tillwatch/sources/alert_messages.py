@@ -79,7 +79,7 @@ def _checked(sent: Column, kind: DataType) -> Column:
     if kind == DOUBLE:
         return F.when(F.abs(sent) < float("inf"), sent)
     if kind == STRING:
-        return F.when(F.to_json(sent).startswith('"'), sent.cast("string"))
+        return F.when(F.schema_of_variant(sent) == "STRING", sent.cast("string"))
     return _instant(sent)
 
 

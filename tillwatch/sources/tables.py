@@ -8,6 +8,7 @@ the rest of that load from the hidden folder, so they get whole content or an er
 A table has one writer at a time, and its storage must rename folders atomically.
 """
 
+import time
 from collections.abc import Iterable
 from typing import ClassVar
 
@@ -24,6 +25,8 @@ _FRAGMENTED = "_FRAGMENTED"
 # Loads of this source replace their partitions and do not add to them.
 _COMPACTION = "table-compaction"
 
+_PATIENCE_SECONDS = 1.0
+
 
 class Table:
     """An append-only table.
@@ -58,7 +61,7 @@ class Table:
         """The rows as they lie in the files. These are listed again if a writer came in between."""
         reader = self.spark.read.schema(self.schema)
         while True:
-            rewrites, pending = self.last_applied(_COMPACTION), self._pending()
+            pending, rewrites = self._stalled(), self.last_applied(_COMPACTION)
             rests = {load: reader.parquet(str(self._staged / str(load))) for load in pending}
             rows = reader.parquet(self.path)
             if (self._pending(), self.last_applied(_COMPACTION)) == (pending, rewrites):
@@ -129,6 +132,13 @@ class Table:
             if load.number > self.last_applied(load.source)
         }
 
+    def _stalled(self) -> dict[Load, list[str]]:
+        """The pending loads, after giving a writer that is still running time to finish them."""
+        deadline = time.monotonic() + _PATIENCE_SECONDS
+        while (pending := self._pending()) and time.monotonic() < deadline:
+            time.sleep(_PATIENCE_SECONDS / 20)
+        return pending
+
     def _commit(self, rows: DataFrame, load: Load, partitions: Iterable[str] = ()) -> None:
         with self._staged.draft() as draft:
             self._writer(rows).parquet(str(draft))

@@ -24,7 +24,7 @@ class LastPositions(UserTable):
 
     schema = record(POSITION, bucket=INT)
     buckets = 32
-    compact_every = 10
+    compact_every = 25
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return keep_latest(rows, ["user_id"], _ORDER)
