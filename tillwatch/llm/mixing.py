@@ -63,14 +63,15 @@ def draw_mixture(
     outline = materialize(sized.drop("row"), "sizes")
     sources = materialize(_targets(outline, weight, budget, max_epochs), "targets")
 
-    one = 2**_FRACTION_BITS
-    rate = F.round(F.col("target") / F.col("source_size") * one).cast("long")
-    rated = lookup_join(sized, sources, ["group"]).withColumn(
-        "expected", F.when(F.col("size") > 0, rate).otherwise(0)
-    )
-    order = ["size", "draw"]
-    slices = sampled_slices(outline, ["group"], order)
-    summed = with_running(rated, ["group"], order, slices, {"so_far": total(F.col("expected"))})
+    one, order = 2**_FRACTION_BITS, ["size", "draw"]
+
+    def rated(rows: DataFrame) -> DataFrame:
+        rate = F.round(F.col("target") / F.col("source_size") * one).cast("long")
+        expected = F.when(F.col("size") > 0, rate).otherwise(0)
+        return lookup_join(rows, sources, ["group"]).withColumn("expected", expected)
+
+    slices, so_far = sampled_slices(outline, ["group"], order), {"so_far": total(F.col("expected"))}
+    summed = with_running(rated(sized), ["group"], order, slices, so_far, rated(outline))
 
     end = F.col("so_far") + F.pmod(F.xxhash64(F.lit(seed), "group"), F.lit(one))
     start = end - F.col("expected")
