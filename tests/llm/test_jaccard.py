@@ -71,7 +71,8 @@ def test_threshold_chains_case_and_odd_texts(spark):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(1, 75), Similarity(2, 50)])
-def test_dense_sets_whose_links_bypass_the_hubs(spark, similarity):
+def test_dense_sets_whose_links_bypass_the_hubs(spark, similarity, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 7)
     random = Random(3)
     texts = [" ".join(random.choices("abcdefghijklmnop", k=1 + n % 9)) for n in range(600)]
     found = figures(cluster_near_duplicates(corpus(spark, texts), similarity))
@@ -91,7 +92,8 @@ def test_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 15 * len(texts)
 
 
-def test_pairs_are_all_links_between_different_texts(spark):
+def test_pairs_are_all_links_between_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 7)
     random = Random(6)
     texts = [edited(prose(n % 5, 80), random.randint(0, 3), random) for n in range(150)]
     sets = [grams(text) for text in texts]

@@ -16,7 +16,9 @@ from tests.llm.corpora import (
     with_clashes,
     words,
 )
+from tests.test_lost_tasks import losing_first_attempts
 from tillwatch.definitions import sql_for
+from tillwatch.llm import hashing, postings
 from tillwatch.llm.queries import repeated_passages
 from tillwatch.llm.substrings import remove_repeated_passages
 
@@ -64,6 +66,14 @@ def test_chance_repeats_with_other_windows(spark, window, vocabulary):
     assert figures(spark, texts, window) == brute_force(texts, window)
 
 
+def test_small_slices_many_fragments_and_lost_tasks_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(hashing, "SLICE_BYTES", 4000)
+    monkeypatch.setattr(postings, "POSTINGS_PER_FRAGMENT", 1000)
+    texts = [f"{prose(n % 150, n % 25)} {prose(n % 3 == 0, 40)}" for n in range(200)]
+    rows = records(remove_repeated_passages(losing_first_attempts(corpus(spark, texts))))
+    assert [row["n_removed"] for row in rows] == [gone for _, gone, _ in brute_force(texts, 35)]
+
+
 def test_white_space_stays_and_repeated_rows_are_emptied(spark):
     rows = [(None, "é\n\na b  c\td ", None), (1, "a b c", None), *[(2, "x y z", None)] * 2]
     cut = records(remove_repeated_passages(with_clashes(frame(spark, rows), "repeats"), 3))

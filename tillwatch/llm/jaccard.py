@@ -23,6 +23,9 @@ from tillwatch.llm.text import WORD, or_empty, text_key
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.workspace import Save, materialize
 
+# The texts of one n-gram that a task holds against others.
+BLOCK_TEXTS = 1000
+
 _ENDS = ("node", "neighbour")
 
 
@@ -108,9 +111,9 @@ def similar_pairs(
     with steps(documents.sparkSession) as save:
         texts, sets = gram_sets(rows, similarity.width, similarity.percent, save)
         spokes = save(_spokes(sets, similarity))
-        hubs = spokes.select("gram", F.col("hub").alias("text")).distinct()
+        hubs = spokes.select("gram", "blocks", F.col("hub").alias("text")).distinct()
         entries = spokes.drop("hub").unionByName(hubs)
-        pairs = entries.join(entries.toDF("gram", "other"), "gram").where(
+        pairs = _met(entries, entries.withColumnRenamed("text", "other")).where(
             (F.col("text.key") > F.col("other.key")) & _may_link("text", "other", similarity)
         )
         links = _links(pairs.select(*_pair("text", "other")), sets, similarity)
@@ -150,14 +153,14 @@ def _components(sets: DataFrame, similarity: Similarity, save: Save) -> DataFram
     components = clusters(links).withColumnRenamed("node", "key")
 
     of_hubs = components.toDF("hub_key", "hub_component")
-    placed = spokes.select("gram", "text", "text.key", F.col("hub.key").alias("hub_key"))
+    placed = spokes.select("gram", "blocks", "text", "text.key", F.col("hub.key").alias("hub_key"))
     placed = lookup_join(placed.join(components, "key", "left"), of_hubs, ["hub_key"], "left")
     component = F.coalesce("component", "key")
     apart = placed.where(component != F.coalesce("hub_component", "hub_key")).select(
-        "gram", *named(other=F.col("text"), other_component=component)
+        "gram", "blocks", *named(other=F.col("text"), other_component=component)
     )
     unsettled = save(
-        placed.join(apart, "gram")
+        _met(placed, apart)
         .where((component != F.col("other_component")) & _may_link("text", "other", similarity))
         .select(*_pair("text", "other"))
     )
@@ -189,10 +192,17 @@ def _spokes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         lookup_join(entries, hubs, ["gram"])
         .where(has_chance & (F.col("text.key") != F.col("hub.key")))
-        .select("gram", "text", "hub")
+        .select("gram", F.ceil(F.col("texts") / BLOCK_TEXTS).alias("blocks"), "text", "hub")
     )
 
 
+def _met(texts: DataFrame, others: DataFrame) -> DataFrame:
+    """Join by ``gram``. A common one's texts are dealt into ``blocks``, to be met in many tasks."""
+    dealt = texts.withColumn("block", F.pmod("text.key", "blocks"))
+    visiting = others.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.join(visiting.drop("blocks"), ["gram", "block"])
+
+
 def _may_link(one: str, other: str, similarity: Similarity) -> Column:
     """Upper bounds on the overlap. Sketches differ in no more bits than the sets in n-grams."""
     a, b = F.col(one), F.col(other)
