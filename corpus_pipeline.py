@@ -8,7 +8,6 @@ executor never repeats an earlier stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import narrowed, restored
 from tillwatch.llm.jaccard import drop_near_duplicates
 from tillwatch.llm.mixing import cycling_weights, draw_mixture, emit_copies
 from tillwatch.llm.packing import pack_documents
@@ -21,8 +20,8 @@ from tillwatch.sources.workspace import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines, and the documents that are null, short, repetitive or depleted."""
-    kept = assess_quality(narrowed(docs, "text", "source")).where("kept")
-    return _with_text(kept, "clean_text")
+    kept = assess_quality(_narrowed(docs, "source")).where("kept")
+    return _restored(kept, "clean_text")
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +31,14 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind. Every row stays; a null text stays null."""
-    return _with_text(find_personal_data(narrowed(docs, "text")), "masked_text")
+    return _restored(find_personal_data(_narrowed(docs)), "masked_text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the weighted mix takes it; a wordless one never."""
-    own = narrowed(docs, "doc_id", "text", "source")
+    own = _narrowed(docs, "doc_id", "source")
     drawn = draw_mixture(own, word_count("text"), cycling_weights(SOURCE_WEIGHTS))
-    return restored(emit_copies(drawn))
+    return _restored(emit_copies(drawn), "text")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +63,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _with_text(judged: DataFrame, column: str) -> DataFrame:
-    return restored(judged, text=F.col(column), n_chars=F.length(column).cast("long"))
+def _narrowed(docs: DataFrame, *names: str) -> DataFrame:
+    """The text and the named columns, with the rest put by where no operator's output clashes."""
+    rest = F.struct("*").withField("text", F.lit("")).alias("original")
+    return docs.select("text", *names, rest)
+
+
+def _restored(narrow: DataFrame, text: str) -> DataFrame:
+    """The columns that :func:`_narrowed` was given, with this text and its length."""
+    changed = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    names = narrow.schema["original"].dataType.names
+    return narrow.select([changed.get(name, F.col("original")[name]).alias(name) for name in names])
