@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from tillwatch.session import unless_set
 from tillwatch.sources.workspace import Save, scratch
 
-_STEP_SETTINGS = {
-    # Otherwise shuffle files stay until a garbage collection, and the steps' disk needs add up.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch for Python is held outside the heap on both sides, and that memory is seldom returned.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+# A batch for Python is held outside the heap on both sides, and that memory is seldom returned.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+# Otherwise shuffle files stay until a garbage collection, and the steps' disk needs add up.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
@@ -31,17 +30,6 @@ def unwrap(wrapped: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     )
 
 
-def narrowed(rows: DataFrame, *names: str) -> DataFrame:
-    """Only the named columns, for an operator to add to, with the whole row put by."""
-    return rows.select(*names, F.struct("*").alias("original"))
-
-
-def restored(narrow: DataFrame, **changed: Column) -> DataFrame:
-    """The rows that :func:`narrowed` put by, with the ``changed`` columns that they have."""
-    names = narrow.schema["original"].dataType.names
-    return narrow.select([changed.get(name, F.col("original")[name]).alias(name) for name in names])
-
-
 def named(**columns: Column) -> list[Column]:
     """The columns under the names of their keywords."""
     return [column.alias(name) for name, column in columns.items()]
@@ -73,5 +61,5 @@ def steps(spark: SparkSession) -> Iterator[Save]:
 
     A lost executor then repeats part of one step at most. The steps are removed after the block.
     """
-    with unless_set(spark, _STEP_SETTINGS), scratch(spark) as save:
+    with unless_set(spark, SMALL_BATCHES | _RELEASE_SHUFFLES), scratch(spark) as save:
         yield save

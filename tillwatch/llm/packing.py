@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import named, quotient
+from tillwatch.llm.frames import SMALL_BATCHES, named, quotient
 from tillwatch.llm.packing_plan import Layout, plan_layouts
 from tillwatch.llm.tokens import TOKEN_TYPE, default_tokenizer, token_pieces
 from tillwatch.operators.measures import total
@@ -52,7 +52,7 @@ def pack_documents(
         raise ValueError(f"the window must have 1 to {MAX_WINDOW} tokens")
     spark = documents.sparkSession
     pieces = token_pieces(documents, tokenizer or default_tokenizer(), window, end_id, text, doc_id)
-    with unless_set(spark, _COMPACT_FILES):
+    with unless_set(spark, SMALL_BATCHES | _COMPACT_FILES):
         draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
         pieces = materialize(pieces.withColumn("draw", draw), "pieces")
     layouts = plan_layouts(dict(pieces.groupBy("length").count().collect()), window)
