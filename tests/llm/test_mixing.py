@@ -71,6 +71,11 @@ def test_draw_depends_on_the_seed_and_not_on_the_layout(spark):
     assert drawn != records(mixed(documents, seed=1))
 
 
+def test_every_web_host_may_be_a_source(spark):
+    rows = [(n, "w " * (1 + n % 7), f"host-{n % 100_000}") for n in range(120_000)]
+    assert_meets_targets(records(mixed(frame(spark, rows))))
+
+
 def test_named_weights_and_emitted_copies(spark):
     documents = frame(spark, [(n, "a b", "xyz"[n % 3]) for n in range(300)])
     drawn = draw_mixture(documents, word_count("text"), named_weights({"x": 5, "y": 1}), budget=1)

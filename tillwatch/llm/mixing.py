@@ -99,9 +99,12 @@ def _targets(outline: DataFrame, weight: Column, budget: float, max_epochs: floa
         .select("*", "group.source")
         .select("*", *named(weight=weight, cap=float(max_epochs) * F.col("source_size")))
     )
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
+    room = F.try_divide("cap", "weight")
+    filling = Window.orderBy(room.asc_nulls_last(), "source")
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Spark sums a frame with an open end anew for every row, so this one is walked backwards.
+    emptying = Window.orderBy(room.desc_nulls_first(), F.desc("source"))
+    onwards = emptying.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = budget * F.sum("source_size").over(whole) - F.zeroifnull(F.sum("cap").over(before))
     levels = sources.withColumn("level", F.try_divide(left, F.sum("weight").over(onwards)))
