@@ -57,6 +57,42 @@ def test_layouts(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='post comments-open'>{STORY}</div>",
+        f"<div>{STORY}</div><div id='commentList'>{STORY * 3}</div>",
+        f"<div>{STORY}<ol class='commentlist'><li>{ONE}</ol></div>",
+        f"<div class='cookieBanner'>{STORY}</div><div>{STORY}</div><div id=sideBar>{STORY}</div>",
+        f"<article>{STORY}<section><h2>Comments (2)</h2><article>{STORY * 3}</article></section>",
+        f"<div>{STORY}</div><div><div><h3>12 comments</h3></div><article>{STORY * 9}</div>",
+        f"<div>{STORY}<h2>Leave a Reply</h2><div id='respond'>{STORY}</div></div>",
+        f"<div class='sidebar'><article><p>{ONE}</p></article></div><div>{STORY}</div>",
+        f"<div>{STORY}<p aria-hidden=true>{ONE}<p style='Visibility: hidden'>{ONE}</div>",
+        f"<div class='site-header'><h1>The Valley News</h1></div><div>{STORY}</div>",
+    ],
+)
+def test_only_the_story_is_left(page):
+    assert main_text(page) == BOTH
+
+
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        (f"<div><div class='entry-header'><h1>Flood</h1>By us</div>{STORY}", ["Flood", BOTH]),
+        (f"<header class='post-top'><h1>Flood</h1></header><div>{STORY}", ["Flood", BOTH]),
+        (f"<article><h1 class='header'>Flood</h1>{STORY}", ["Flood", BOTH]),
+        (f"<div>{STORY}<h2 id='related-work'>Related work</h2>", [BOTH, "Related work"]),
+        (f"<div>{STORY}<h2>Comments</h2><p>None.</p></div>", [BOTH, "Comments", "None."]),
+        (f"<div>{STORY}<pre>x = 1 <span class=comment># one</span></pre>", [BOTH, "x = 1 # one"]),
+        (f"<section>{STORY * 4}</section><section>The end.</section>", [BOTH] * 4 + ["The end."]),
+        (f"<div>{STORY * 4}</div><p>Later.</p><div>{STORY}</div>", [BOTH] * 4 + ["Later.", BOTH]),
+    ],
+)
+def test_no_part_of_the_article_is_lost(page, blocks):
+    assert main_text(page) == "\n\n".join(blocks)
+
+
 def test_very_long_and_very_deep_pages():
     assert main_text(f"<div>{STORY * 10_000}") == "\n\n".join([BOTH] * 10_000)
     assert main_text("<div><b>" * 20_000 + STORY + "</i>" * 20_000) == BOTH

@@ -46,13 +46,21 @@ FURNITURE_WORDS = frozenset(
     nav navbar navigation newsletter notice pager pagination popup promo related share sharing
     sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A class such as "has-sidebar" describes the layout and not the element.
-LAYOUT_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
+# A class such as "has-sidebar" or "comments-open" describes the layout and not the element.
+LAYOUT_CLASS = re.compile(
+    r"(?i)(?:has|with|without|no|tag|category)[-_].*|.*[-_](?:open|closed|enabled|disabled)"
+)
+# The heading under which readers write, such as "Comments (3)" or "Leave a reply".
+COMMENT_HEADING = re.compile(
+    r"(?i)(?:[0-9]+ |readers?'? |user |leave a )?"
+    r"(?:comments?|replies|reply|kommentare?|commentaires?|comentarios?):?(?: \(?[0-9]+\)?)?"
+)
 
 # The parser would raise an error on these, and on unknown sections that begin with "<![".
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
+_DESCRIBING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
 CHARS_PER_POINT = 100
 MAX_LENGTH_POINTS = 3
@@ -85,28 +93,35 @@ def _main_texts(pages: pd.Series) -> pd.Series:
 def main_text(html: str) -> str:
     """The article of one page."""
     page = _Page(html)
+    _mark_comments(page.blocks)
     _settle_furniture(page.elements)
     blocks = [(element, text) for element, text in page.blocks if not element.is_furniture]
     for element, text in blocks:
         _award(element, text)
     best = _whole_article(max(page.elements, key=lambda element: element.score))
-    for element in page.elements:
-        parent = element.parent
-        if element is best or (parent is best.parent and _belongs_with(element, best)):
-            element.kept = True
-        elif parent and parent.kept:
+    _keep_with_siblings(best, [one for one in page.elements if one.parent is best.parent])
+    for element in page.elements[1:]:
+        if element.parent.kept:
             element.kept = not element.is_menu
-    return "\n\n".join(text for element, text in blocks if element.kept)
+    kept = [text for element, text in blocks if element.kept]
+    # The heading of the comments may stand before their container.
+    if len(kept) > 1 and COMMENT_HEADING.fullmatch(kept[-1]):
+        kept.pop()
+    return "\n\n".join(kept)
 
 
 @dataclass(eq=False)
 class _Element:
-    """A block-level element. The counts include its descendants."""
+    """A block-level element. Its counts include descendants; ``first_block`` is where it opens."""
 
     tag: str
     parent: _Element | None
     is_content: bool = False
     is_furniture: bool = False
+    words: frozenset[str] = frozenset()
+    first_block: int = 0
+    in_article: bool = False
+    is_comment: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -116,6 +131,16 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def prose_chars(self) -> int:
+        return self.chars - self.link_chars
+
+    @property
+    def heads_article(self) -> bool:
+        is_header = self.tag == "header" or "header" in self.words
+        is_only_that = self.words & FURNITURE_WORDS <= {"header"}
+        return is_header and is_only_that and (self.is_content or self.in_article)
+
     @property
     def score(self) -> float:
         return self.points * (1 - self.link_density) * (CONTENT_FACTOR if self.is_content else 1)
@@ -125,20 +150,39 @@ class _Element:
         return self.tag in ("ul", "ol", "div", "section") and self.link_density > MENU_LINK_DENSITY
 
 
+def _mark_comments(blocks: list[tuple[_Element, str]]) -> None:
+    """A container after the first paragraph is the readers' if it opens with their heading."""
+    after_paragraph = False
+    for number, (element, text) in enumerate(blocks):
+        if element.tag not in HEADINGS:
+            after_paragraph |= len(text) >= SIBLING_PARAGRAPH_CHARS and not element.is_furniture
+        elif after_paragraph and element.tag != "h1" and COMMENT_HEADING.fullmatch(text):
+            while (element := element.parent).first_block == number:
+                element.is_furniture = element.is_comment = True
+
+
 def _settle_furniture(elements: list[_Element]) -> None:
     """Pass furniture on to what it holds, but for an article's headline.
 
     Some sites wrap the whole page in a form, or in a container that is named after a side column.
+    Such a wrapper holds a landmark with more prose than the page has outside of furniture.
     """
-    landmarks = [element for element in elements if element.tag in LANDMARKS]
+    enclosed, free_prose = set(), elements[0].prose_chars
+    for element in elements[1:]:
+        element.is_comment |= element.parent.is_comment
+        if element.is_furniture or element.parent in enclosed:
+            enclosed.add(element)
+            free_prose -= 0 if element.parent in enclosed else element.prose_chars
+    landmarks = [one for one in elements if one.tag in LANDMARKS and not one.is_comment]
     wrapper = max(landmarks, key=lambda element: element.chars, default=None)
-    while wrapper:
-        wrapper.is_furniture, wrapper = False, wrapper.parent
+    if wrapper and wrapper.prose_chars > free_prose:
+        while wrapper:
+            wrapper.is_furniture, wrapper = False, wrapper.parent
     for element in elements[1:]:
         if not landmarks and element.tag in CONTAINERS and (form := element.parent).tag == "form":
             form.is_furniture = form.chars < WRAPPING_FORM_SHARE * elements[0].chars
     for element in elements[1:]:
-        is_headline = element.tag in HEADINGS and element.parent.tag == "header"
+        is_headline = element.tag in HEADINGS and element.parent.heads_article
         holder = element.parent.parent if is_headline else element.parent
         element.is_furniture |= holder.is_furniture
 
@@ -171,11 +215,24 @@ def _whole_article(best: _Element) -> _Element:
     return best
 
 
+def _keep_with_siblings(best: _Element, siblings: list[_Element]) -> None:
+    """Keep the siblings that belong with the best, and any short paragraphs between them."""
+    places = [n for n, one in enumerate(siblings) if one is best or _belongs_with(one, best)]
+    for place in places:
+        siblings[place].kept = True
+    for sibling in siblings[places[0] : places[-1]]:
+        sibling.kept |= sibling.tag not in CONTAINERS and sibling.link_density <= MENU_LINK_DENSITY
+
+
 def _belongs_with(sibling: _Element, best: _Element) -> bool:
     if sibling.link_density > MAX_SIBLING_LINK_DENSITY:
         return False
+    if sibling.heads_article:
+        return True
     if sibling.tag in CONTAINERS:
-        return sibling.score >= SIBLING_SHARE * best.score
+        is_alike = (sibling.tag, sibling.words) == (best.tag, best.words)
+        continues = is_alike and (bool(best.words) or best.tag == "section")
+        return continues or sibling.score >= SIBLING_SHARE * best.score
     return sibling.tag in HEADINGS or sibling.chars >= SIBLING_PARAGRAPH_CHARS
 
 
@@ -207,15 +264,22 @@ class _Page(HTMLParser):
             self.handle_data(" ")
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        element, words = self._open[-1][1], _describing_words(attrs)
+        element, in_article = self._open[-1][1], self._depths["article"] > 0
+        # In a listing, a class such as "comment" only colours the code.
+        in_listing = self._depths["pre"] or self._depths["code"]
+        words = frozenset() if in_listing and tag not in BLOCKS else _describing_words(tag, attrs)
+        is_content = tag in LANDMARKS or bool(words & CONTENT_WORDS)
+        if tag in HEADINGS and (in_article or is_content):
+            words -= {"header"}
         suspect = tag in ("form", "header") or bool(words & FURNITURE_WORDS)
-        may_hold_article = tag in CONTAINERS or (tag == "header" and self._depths["article"])
+        may_hold_article = tag in CONTAINERS or (tag == "header" and (in_article or is_content))
         unread = tag in FURNITURE or tag in UNREAD or words & COMMENT_WORDS or _is_hidden(attrs)
         if unread or (suspect and not may_hold_article):
             element = None
         elif element and tag in BLOCKS:
-            is_content = tag in LANDMARKS or bool(words & CONTENT_WORDS)
-            self.elements.append(element := _Element(tag, element, is_content, suspect))
+            opening = len(self.blocks)
+            element = _Element(tag, element, is_content, suspect, words, opening, in_article)
+            self.elements.append(element)
         self._open.append((tag, element))
         self._depths[tag] += 1
 
@@ -247,13 +311,24 @@ class _Page(HTMLParser):
             self._parts.clear()
 
 
-def _describing_words(attrs: list[tuple[str, str | None]]) -> set[str]:
-    names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-    return set(re.findall("[a-z]+", LAYOUT_CLASS.sub("", names.lower()))) if names else set()
+def _describing_words(tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+    """The words of an element's names; "sideBar" is "side", "bar" and "sidebar".
+
+    A heading's id is left out, since it is made from the heading's own words.
+    """
+    words = []
+    for attribute, value in attrs:
+        if value and attribute in _DESCRIBING_ATTRIBUTES:
+            for name in () if attribute == "id" and tag in HEADINGS else value.split():
+                if not LAYOUT_CLASS.fullmatch(name):
+                    words += re.findall("[A-Za-z]+", name) + re.findall("[A-Z]?[a-z]+", name)
+    return frozenset(map(str.lower, words))
 
 
 def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
-    return any(
-        name == "hidden" or (name == "style" and "display:none" in (value or "").replace(" ", ""))
-        for name, value in attrs
-    )
+    if not attrs:
+        return False
+    values = dict(attrs)
+    style = (values.get("style") or "").replace(" ", "").lower()
+    invisible = "display:none" in style or "visibility:hidden" in style
+    return invisible or "hidden" in values or values.get("aria-hidden") == "true"
