@@ -2,6 +2,8 @@
 
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime
+from operator import itemgetter
 
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -57,6 +59,27 @@ def test_odd_rows_round_trip_through_files(spark, tmp_path):
     assert_clashes_survive(stored)
 
 
+def test_crowds_of_equal_rows_and_equal_ids(spark):
+    rows = [(1, "same", "a")] * 2500 + [(None, f"text {n}", "ab"[n % 2]) for n in range(2000)]
+    documents = frame(spark, rows)
+    placed = sorted(records(interleave_shards(documents, 7)), key=itemgetter("shard", "slot"))
+    assert Counter((row["doc_id"], row["text"], row["source"]) for row in placed) == Counter(rows)
+    assert_even_and_mixed(placed, 7)
+    again = records(interleave_shards(documents.repartition(5), 7))
+    assert placed == sorted(again, key=itemgetter("shard", "slot"))
+
+
+def test_rows_that_barely_differ_stay_apart(spark):
+    noon = datetime(2026, 3, 2, 12)
+    plain = ("web", "x", None, [1, None], {"k": noon})
+    changes = [{}, {1: None, 2: "x"}, {3: [None, 1]}, {4: {"k": noon.replace(microsecond=1)}}]
+    rows = [[change.get(n, value) for n, value in enumerate(plain)] for change in changes]
+    schema = "source string, a string, b string, list array<int>, times map<string, timestamp>"
+    documents = spark.createDataFrame(rows, schema)
+    placed = interleave_shards(documents, 2).drop("shard", "slot")
+    assert sorted(map(repr, placed.collect())) == sorted(map(repr, documents.collect()))
+
+
 def test_fewer_rows_than_shards(spark):
     assert_even_and_mixed(records(interleave_shards(corpus(spark, "abc"), 40)), 40)
     assert records(interleave_shards(corpus(spark, []), 40)) == []

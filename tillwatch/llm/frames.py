@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from tillwatch.session import unless_set
 from tillwatch.sources.workspace import Save, scratch
@@ -15,6 +16,12 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # Otherwise shuffle files stay until a garbage collection, and the steps' disk needs add up.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_EXACT_TIMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, where no working column clashes."""
@@ -30,6 +37,17 @@ def unwrap(wrapped: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     )
 
 
+def row_hash(wrapped: DataFrame, salt: int) -> Column:
+    """A 64-bit hash of all columns that :func:`wrap` was given. Salts give independent hashes."""
+    parts = []
+    for field in wrapped.schema["row"].dataType:
+        value, kind = F.col("row")[field.name], field.dataType
+        is_plain = isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
+        # Spark's hash skips nulls, nested ones too, and refuses maps.
+        parts += [value.isNull(), value if is_plain else F.to_json(F.array(value), _EXACT_TIMES)]
+    return F.xxhash64(F.lit(salt), *parts)
+
+
 def named(**columns: Column) -> list[Column]:
     """The columns under the names of their keywords."""
     return [column.alias(name) for name, column in columns.items()]

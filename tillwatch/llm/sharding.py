@@ -2,21 +2,27 @@
 
 Only built-in functions are used. Both orders, the shuffled one within a source and the interleaved
 one over all sources, are uniform by construction, so they are cut into even slices without sampling
-and neither a source nor a shard passes through a single task.
+and neither a source nor a shard passes through a single task. Only fingerprints are ordered; the
+rows themselves are shuffled once, to meet their places.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import quotient, shuffle_partitions, unwrap, wrap
+from tillwatch.llm.frames import named, quotient, row_hash, shuffle_partitions, steps, unwrap, wrap
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.measures import total
 from tillwatch.operators.ordered import SLICES_PER_PARTITION, fixed_slices, with_running
 from tillwatch.sources.workspace import materialize
 
+# Two hashes of a whole row. With 128 bits, even a trillion different rows stay apart.
+_FINGERPRINT = ["high", "low"]
+# The copies of one row that a task gives their ranks.
+BLOCK_COPIES = 1000
+
 
 def interleave_shards(
-    rows: DataFrame, shards: int, *, seed: int = 0, source: str = "source", row_id: str = "doc_id"
+    rows: DataFrame, shards: int, *, seed: int = 0, source: str = "source"
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, gapless from 0.
 
@@ -24,29 +30,30 @@ def interleave_shards(
     are sorted by that fraction and cut into ``shards`` runs whose lengths are at most one apart.
     Any stretch of a shard therefore holds the sources in proportion.
 
-    Null sources form one source. Rows with a null or repeated id are placed like any other, next to
-    each other in their source's order; equal texts under different ids are scattered. Equal
-    fractions are ordered by source. With fewer rows than shards, some shards stay empty.
+    The random order comes from the seed and all columns, so ids may be null or repeated, and equal
+    texts under different ids are scattered. Wholly equal rows each get a place, next to each other
+    in their source's order. Null sources form one source, and equal fractions are ordered by
+    source. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    drawn = wrap(
-        rows,
-        group=F.struct(F.col(source).alias("source")),
-        draw=F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / 2.0**53,
-        id=F.col(row_id),
+    wrapped = wrap(rows, group=F.struct(F.col(source).alias("source")))
+    marked = wrapped.withColumns({"high": row_hash(wrapped, seed), "low": row_hash(wrapped, ~seed)})
+    outline = materialize(
+        marked.groupBy("group", *_FINGERPRINT).agg(F.count("*").alias("copies")), "fingerprints"
     )
-    sources = materialize(drawn.groupBy("group").count(), "sources")
-    n_rows = sources.agg(F.sum("count")).first()[0] or 1
-
-    ranked = _numbered(lookup_join(drawn, sources, ["group"]), ["group"], ["draw", "id"], "rank")
-    spread = ranked.withColumn("fraction", (F.col("rank") - 0.5) / F.col("count"))
-    merged = _numbered(spread, [], ["fraction", "group"], "place")
+    places = _places(outline, shards)
+    repeated = materialize(outline.where(F.col("copies") > 1).select(_FINGERPRINT), "repeated")
 
-    position = F.col("place") - 1
-    shard = quotient(position * shards, n_rows)
-    first_position = quotient(shard * n_rows + shards - 1, shards)
-    return unwrap(merged, shard=shard.cast("int"), slot=position - first_position)
+    content = marked.drop("group")
+    # A hash table of the narrow places saves sorting the rows.
+    own_places = places.where(F.col("copies") == 1).hint("shuffle_hash")
+    # Equal rows are reduced to one, on the map side first, and that one fills all their places.
+    samples = lookup_join(content, repeated, _FINGERPRINT, "left_semi").dropDuplicates(_FINGERPRINT)
+    placed = lookup_join(content, own_places, _FINGERPRINT).unionByName(
+        lookup_join(places.where(F.col("copies") > 1), samples, _FINGERPRINT)
+    )
+    return unwrap(placed, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -55,8 +62,39 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _numbered(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
-    """Number each key's rows from 1. The first column of ``order`` is uniform between 0 and 1."""
+def _places(outline: DataFrame, shards: int) -> DataFrame:
+    """A ``shard`` and a ``slot`` for each of the ``copies`` of every fingerprint."""
+    n_rows = outline.agg(F.sum("copies")).first()[0] or 1
+    position = F.col("so_far") - 1
+    shard = quotient(position * shards, n_rows)
+    first_position = quotient(shard * n_rows + shards - 1, shards)
+    cut = named(shard=shard.cast("int"), slot=position - first_position)
+    with steps(outline.sparkSession) as save:
+        merged = _counted(save(_fractions(outline)), [], ["fraction", "group"], F.lit(1))
+        return materialize(merged.select(*_FINGERPRINT, "copies", *cut), "places")
+
+
+def _fractions(outline: DataFrame) -> DataFrame:
+    """Every copy with the ``fraction`` of its source's shuffled order at which it stands."""
+    sources = outline.groupBy("group").agg(F.sum("copies").alias("source_rows"))
+    drawn = outline.withColumn("draw", F.shiftrightunsigned("high", 11) / 2.0**53)
+    ranked = _counted(drawn, ["group"], ["draw", *_FINGERPRINT], F.col("copies"))
+
+    last, first = F.col("so_far"), F.col("first_rank")
+    blocks = F.sequence(last - F.col("copies") + 1, last, F.lit(BLOCK_COPIES))
+    ranks = F.sequence(first, F.least(first + BLOCK_COPIES - 1, last))
+    fraction = (F.col("rank") - 0.5) / F.col("source_rows")
+    return (
+        lookup_join(ranked, sources, ["group"])
+        .withColumn("first_rank", F.explode(blocks))
+        .repartition("high", "first_rank")
+        .withColumn("rank", F.explode(ranks))
+        .select("group", *_FINGERPRINT, "copies", fraction.alias("fraction"))
+    )
+
+
+def _counted(rows: DataFrame, keys: list[str], order: list[str], weight: Column) -> DataFrame:
+    """Add up ``weight`` by key as ``so_far``. The first of ``order`` is uniform from 0 to 1."""
     count = shuffle_partitions(rows) * SLICES_PER_PARTITION
     slices = fixed_slices(F.floor(F.col(order[0]) * count))
-    return with_running(rows, keys, order, slices, {name: total(F.lit(1))})
+    return with_running(rows, keys, order, slices, {"so_far": total(weight)})
