@@ -55,6 +55,20 @@ def test_clusters_larger_than_a_window_or_a_block_are_counted_exactly(spark):
     assert figures(clustered) == brute_force(vectors, labels)
 
 
+def test_crowds_of_equal_vectors_count_with_all_their_copies(spark):
+    random = np.random.default_rng(3)
+    distinct = at_cosine(units(random.normal(size=(1, 32)))[[0] * 40], 0.96, random)
+    vectors = random.permutation(np.repeat(distinct, [700, 700, *range(1, 39)], axis=0))
+    labels = np.zeros(len(vectors), int)
+    clustered = cluster_embeddings(table(spark, vectors, labels))
+    assert figures(clustered) == brute_force(vectors, labels)
+
+
+def test_a_null_part_does_not_make_a_copy_of_a_shorter_vector(spark):
+    rows = [(1, [1.0], 1), (2, [1.0, None], 1), (3, [1.0], 1)]
+    assert figures(cluster_embeddings(frame(spark, rows, VECTOR))) == [(1, 1), (0, 2), (1, 1)]
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(2)
     centres = units(random.normal(size=(2000, 64)))

@@ -2,8 +2,9 @@
 
 Each pass gives a vector a code of random hyperplane signs, sorts all vectors by code, and checks
 each against a bounded window of its successors by exact cosine. The verified pairs of all passes
-are united into components. The sorted order is cut into blocks by rank, so neither a large label
-nor a crowd of copies fills a task, and the result does not depend on the partitioning.
+are united into components. Equal vectors go through this once, as one point with a weight. The
+sorted order is cut into blocks by rank, so neither a large label nor a crowd of near copies fills a
+task, and the result does not depend on the partitioning.
 
 A window cannot hold all links of a large cluster. The links within each component are therefore
 counted exactly afterwards, without listing them.
@@ -79,13 +80,20 @@ def cluster_embeddings(
         & F.forall(parts, lambda part: F.abs(part) < float("inf"))
         & F.exists(parts, lambda part: part != 0)
     )
-    identity = {"node": F.xxhash64(vec_id, label, vector), "id": F.col(vec_id)}
-    points = rows.where(usable).select(*named(**identity, label=F.xxhash64(label), vector=parts))
-    with steps(rows.sparkSession) as save:
-        points = save(points.dropDuplicates(["node"]))
-        members = points.join(clusters(_window_links(points, search, save)), "node")
-        linked = materialize(_described(members, search.threshold, save), "vector-clusters")
+    # The hash skips nulls, so a vector with a null part would otherwise pass for a shorter one.
+    identity = {"node": F.xxhash64(usable.eqNullSafe(True), label, vector), "id": F.col(vec_id)}
+    vectors = rows.where(usable).select(*named(**identity, label=F.xxhash64(label), vector=parts))
+    copies = named(id=F.min("id"), weight=F.countDistinct(F.struct("id")))
     component_id = F.coalesce("component_id", "id")
+    with steps(rows.sparkSession) as save:
+        points = save(vectors.drop("id").dropDuplicates(["node"]))
+        weights = save(vectors.groupBy("node").agg(*copies))
+        components = clusters(_window_links(points, search, save))
+        members = points.join(components, "node").join(weights, "node")
+        n_links = F.col("weight") - 1 + F.zeroifnull("links")
+        described = weights.join(_described(members, search.threshold, save), "node", "left")
+        figures = named(component_id=component_id, n_links=n_links)
+        linked = materialize(described.select("node", *figures), "vector-clusters")
     return unwrap(
         lookup_join(wrap(rows, **identity), linked, ["node"], "left"),
         n_links=F.coalesce("n_links", F.lit(0)),
@@ -110,7 +118,7 @@ def _window_links(points: DataFrame, search: CosineSearch, save: Save) -> DataFr
         with_running(codes, keys, order, slices, {"rank": total(F.lit(1))})
         .groupBy("node", "dimension")
         .agg(F.sort_array(F.collect_list(F.struct("pass", "rank"))).alias("places"))
-        .join(points.drop("id"), "node")
+        .join(points, "node")
     )
 
     def compare(block: pa.Table) -> pa.Table:
@@ -173,7 +181,7 @@ def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
 
 
 def _described(members: DataFrame, threshold: float, save: Save) -> DataFrame:
-    """``component_id`` and ``n_links`` of the members of all components.
+    """Each member's ``component_id``, and its ``links``: the weight of the points it links with.
 
     Vectors within half the threshold's angle of one pivot, the core, are all linked to each other
     and are only counted. The rest, the fringe, is compared with its component tile by tile.
@@ -185,10 +193,15 @@ def _described(members: DataFrame, threshold: float, save: Save) -> DataFrame:
     in_core = F.arrow_udf(_cosines, "double")("vector", "pivot") >= safely_near
     members = save(
         lookup_join(members, pivots, ["component"]).select(
-            "component", "node", "id", "vector", in_core.alias("in_core")
+            "component", "node", "id", "weight", "vector", in_core.alias("in_core")
         )
     )
-    figures = named(component_id=F.min("id"), size=F.count("*"), core=F.count_if("in_core"))
+    figures = named(
+        component_id=F.min("id"),
+        size=F.count("*"),
+        core=F.count_if("in_core"),
+        core_weight=F.sum(F.when(F.col("in_core"), F.col("weight"))),
+    )
     members = lookup_join(members, members.groupBy("component").agg(*figures), ["component"])
 
     def tiled(rows: DataFrame, is_fringe: bool) -> DataFrame:
@@ -196,7 +209,7 @@ def _described(members: DataFrame, threshold: float, save: Save) -> DataFrame:
         own, crossed = list(counts) if is_fringe else reversed(counts)
         tiles = {name: F.ceil(count / BLOCK_ROWS) for name, count in counts.items()}
         return rows.select(
-            *("component", "node", "vector", "in_core", F.lit(is_fringe).alias("is_row")),
+            *("component", "node", "weight", "vector", "in_core", F.lit(is_fringe).alias("is_row")),
             F.pmod("node", tiles[own]).alias(own),
             F.explode(F.sequence(F.lit(0), tiles[crossed] - 1)).alias(crossed),
         )
@@ -213,18 +226,19 @@ def _described(members: DataFrame, threshold: float, save: Save) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("links").alias("links"))
     )
-    within_core = F.when(F.col("in_core"), F.col("core") - 1).otherwise(0)
+    within_core = F.when(F.col("in_core"), F.col("core_weight") - F.col("weight")).otherwise(0)
     return members.join(compared, "node", "left").select(
-        "node", "component_id", (within_core + F.coalesce("links", F.lit(0))).alias("n_links")
+        "node", "component_id", (within_core + F.zeroifnull("links")).alias("links")
     )
 
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Count the links between a tile's rows and columns, for its rows and its core columns."""
+    """Weigh the links between a tile's rows and columns, for its rows and its core columns."""
     units, nodes = _unit_rows(tile["vector"]), tile["node"].to_numpy()
     is_row, in_core = tile["is_row"].to_numpy(), tile["in_core"].to_numpy()
     linked = units[is_row] @ units[~is_row].T >= threshold
     linked &= nodes[is_row, None] != nodes[~is_row]
-    links = np.zeros(len(tile), np.int64)
-    links[is_row], links[~is_row] = linked.sum(axis=1), linked.sum(axis=0) * in_core[~is_row]
+    links, weights = np.zeros(len(tile), np.int64), tile["weight"].to_numpy()
+    links[is_row] = linked @ weights[~is_row]
+    links[~is_row] = (weights[is_row] @ linked) * in_core[~is_row]
     return pa.table({"node": nodes, "links": links})
