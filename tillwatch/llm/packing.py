@@ -5,24 +5,27 @@ comes back as a table of slots whose size depends on the window alone. Each piec
 its rank among the pieces of its length; a common length is ranked in slices.
 """
 
+import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import SMALL_BATCHES, named, quotient
+from tillwatch.llm.frames import SMALL_BATCHES, named, quotient, shuffle_partitions
 from tillwatch.llm.packing_plan import Layout, plan_layouts
 from tillwatch.llm.tokens import TOKEN_TYPE, default_tokenizer, token_pieces
 from tillwatch.operators.measures import total
-from tillwatch.operators.ordered import sampled_slices, with_running
+from tillwatch.operators.ordered import Slicing, with_running
 from tillwatch.session import unless_set
 from tillwatch.sources.workspace import materialize
 
 # Bounds the histogram, and the broadcast slots too: each layout uses up a length or a combination.
 MAX_WINDOW = 2**16
+# Slices are dealt to the tasks by hash, which comes out even only if each task gets many.
+SLICES_PER_TASK = 32
 
 _SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 _COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
@@ -55,10 +58,10 @@ def pack_documents(
     with unless_set(spark, SMALL_BATCHES | _COMPACT_FILES):
         draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids")
         pieces = materialize(pieces.withColumn("draw", draw), "pieces")
-    layouts = plan_layouts(dict(pieces.groupBy("length").count().collect()), window)
-    slots = F.broadcast(spark.createDataFrame(_slots(layouts)))
+    histogram = dict(pieces.groupBy("length").count().collect())
+    slots = F.broadcast(spark.createDataFrame(_slots(plan_layouts(histogram, window))))
 
-    slices = sampled_slices(pieces, ["length"], ["draw"])
+    slices = _even_slices(histogram, window, shuffle_partitions(pieces) * SLICES_PER_TASK)
     ranked = with_running(pieces, ["length"], ["draw"], slices, {"number": total(F.lit(1))})
     rank = F.col("number") - 1
     place = rank - F.col("first_rank")
@@ -95,6 +98,16 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024) -> DataFrame:
     )
 
 
+def _even_slices(histogram: Mapping[int, int], window: int, slices: int) -> Slicing:
+    """Cut the uniform draws of each length so that all slices hold about equally many tokens."""
+    tokens = [length * histogram.get(length, 0) for length in range(window + 1)]
+    per_slice = sum(tokens) // slices + 1
+    by_length = json.dumps([-(-own // per_slice) for own in tokens])
+    count = F.get(F.from_json(F.lit(by_length), "array<int>"), F.col("length").cast("int"))
+    fraction = F.shiftright("draw", 11) / 2.0**53 + 0.5
+    return Slicing(F.floor(fraction * count), count > 1)
+
+
 def _slots(layouts: Sequence[Layout]) -> pa.Table:
     """Give each length of each layout the next free range of that length's ranks."""
     slots, used, sequence = [], Counter(), 0
