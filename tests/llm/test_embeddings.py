@@ -79,6 +79,18 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert not links[4000:].any()
 
 
+def test_recall_in_a_large_label_around_a_common_direction(spark):
+    random, pairs = np.random.default_rng(4), 10_000
+    crowded = at_cosine(units(random.normal(size=(1, 64)))[[0] * pairs], 0.85, random)
+    centres = np.vstack([crowded, units(random.normal(size=(500, 64)))])
+    vectors = np.vstack([centres, at_cosine(centres, 0.931, random)])
+    labels = np.tile(np.arange(len(centres)) >= pairs, 2).astype(int)
+    clustered = cluster_embeddings(table(spark, vectors, labels))
+    one, other = np.array(figures(clustered))[:, 1].reshape(2, -1)
+    assert (one == other)[:pairs].mean() >= 0.98
+    assert (one == other)[pairs:].mean() >= 0.98
+
+
 def test_odd_vectors_null_ids_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]

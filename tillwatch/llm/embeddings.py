@@ -6,6 +6,10 @@ are united into components. Equal vectors go through this once, as one point wit
 sorted order is cut into blocks by rank, so neither a large label nor a crowd of near copies fills a
 task, and the result does not depend on the partitioning.
 
+How many passes a label needs depends on how its vectors lie: if they share a direction, unlinked
+ones crowd the windows. So probes, made-up vectors right at the threshold from real ones, are sorted
+along, and a label gets further passes until enough of its probes have met a link in their window.
+
 A window cannot hold all links of a large cluster. The links within each component are therefore
 counted exactly afterwards, without listing them.
 """
@@ -33,14 +37,19 @@ CODE_BITS = 62
 BLOCK_ROWS = 2048
 # Every pass shuffles the vectors once, so only a few are on disk together.
 PASSES_AT_ONCE = 3
+# A label gets so many probes that about this many are missed at the recall asked for.
+MISSED_PROBES = 40
+
+# Only vectors that agree in these are compared.
+_GROUP = ["label", "dimension"]
 
 
 @dataclass(frozen=True)
 class CosineSearch:
     """Link vectors from a cosine of ``threshold``, looking ``window`` places ahead in each pass.
 
-    There are enough passes to find a pair right at the threshold with about the odds ``recall``
-    among evenly spread vectors. Closer pairs are found more surely.
+    Each label gets passes until a vector right at the threshold from one of its own is measured to
+    find a link with the odds ``recall``. Closer pairs are found more surely.
     """
 
     threshold: float = 0.93
@@ -53,11 +62,19 @@ class CosineSearch:
             raise ValueError(f"threshold and recall lie in (0, 1), window in 1 to {BLOCK_ROWS}")
 
     def passes(self, vectors: int) -> int:
-        """A pair shares a window if its codes begin alike for longer than a window's do."""
+        """The passes to begin with, which are enough if the vectors are evenly spread.
+
+        A pair shares a window if its codes begin alike for longer than a window's do.
+        """
         bit_agrees = 1 - math.acos(self.threshold) / math.pi
         found = bit_agrees ** (math.log2(max(vectors / self.window, 1)) + 1)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found))
 
+    def further_passes(self, done: int, missed: float) -> int:
+        """The passes to add before measuring again, after ``done`` left a share ``missed``."""
+        factor = math.log1p(-self.recall) / math.log(missed) if missed < 1 else math.inf
+        return PASSES_AT_ONCE * math.ceil(done * min(factor - 1, 2) / PASSES_AT_ONCE + 1e-9)
+
 
 def cluster_embeddings(
     rows: DataFrame,
@@ -104,25 +121,67 @@ def cluster_embeddings(
 
 def _window_links(points: DataFrame, search: CosineSearch, save: Save) -> DataFrame:
     """Links that connect all pairs which some pass has verified."""
-    passes = search.passes(points.groupBy("label").count().agg(F.max("count")).first()[0] or 0)
+    points = points.withColumns({"dimension": F.size("vector"), "is_probe": F.lit(False)})
+    sizes = save(points.groupBy(*_GROUP).count())
+    passes = range(search.passes(sizes.agg(F.max("count")).first()[0] or 0))
+    probes = save(_probes(points, sizes, search))
+    planted = probes.groupBy(*_GROUP).agg(F.count("*").alias("planted"))
+    links = []
+    while True:
+        found = _run_passes(points.unionByName(probes), passes, search, save)
+        links.append(found.where(F.col("neighbour").isNotNull()))
+        probes = save(probes.join(found.where(F.col("neighbour").isNull()), "node", "left_anti"))
+        short = (
+            probes.groupBy(*_GROUP)
+            .count()
+            .join(planted, _GROUP)
+            .withColumn("missed", F.col("count") / F.col("planted"))
+            .where(F.col("missed") > 1 - search.recall)
+        )
+        if (missed := short.agg(F.max("missed")).first()[0]) is None:
+            return reduce(DataFrame.unionByName, links)
+        points = save(lookup_join(points, short, _GROUP, "left_semi"))
+        probes = save(lookup_join(probes, short, _GROUP, "left_semi"))
+        passes = range(passes.stop, passes.stop + search.further_passes(passes.stop, missed))
+
+
+def _probes(points: DataFrame, sizes: DataFrame, search: CosineSearch) -> DataFrame:
+    """Copies of points, drawn evenly from each label that a single window does not hold."""
+    wanted = math.ceil(MISSED_PROBES / (1 - search.recall))
+    return (
+        lookup_join(points, sizes.where(F.col("count") > search.window + 1), _GROUP)
+        .withColumns({"node": F.xxhash64("node", F.lit(search.seed)), "is_probe": F.lit(True)})
+        .where(F.pmod("node", "count") < wanted)
+        .drop("count")
+    )
+
+
+def _run_passes(points: DataFrame, passes: range, search: CosineSearch, save: Save) -> DataFrame:
+    """The links that these passes verify, and without a neighbour the probes that met a link."""
 
     @F.arrow_udf("array<long>")
-    def codes_of(vectors: pa.Array) -> pa.Array:
-        return _codes(vectors, passes, search.seed)
+    def codes_of(vectors: pa.Array, nodes: pa.Array, is_probe: pa.Array) -> pa.Array:
+        rows = pa.table({"vector": vectors, "node": nodes, "is_probe": is_probe})
+        return _codes(rows, passes, search)
 
     keys, order = ["pass", "dimension"], ["label", "code", "node"]
-    each_pass = F.posexplode(codes_of("vector")).alias("pass", "code")
-    codes = save(points.select("node", "label", F.size("vector").alias("dimension"), each_pass))
+    each_pass = F.posexplode(codes_of("vector", "node", "is_probe")).alias("pass", "code")
+    codes = save(points.select("node", *_GROUP, "is_probe", each_pass))
     slices = sampled_slices(codes, keys, order)
+    # A probe shares the rank of the point before it, so it takes no place in a window.
+    rank = total((~F.col("is_probe")).cast("int"))
     ranked = save(
-        with_running(codes, keys, order, slices, {"rank": total(F.lit(1))})
-        .groupBy("node", "dimension")
+        with_running(codes, keys, order, slices, {"rank": rank})
+        .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("pass", "rank"))).alias("places"))
         .join(points, "node")
     )
 
     def compare(block: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_links_in_block(block, search)])
+        block, is_probe = block.sort_by("rank"), pc.field("is_probe")
+        real, probes = block.filter(~is_probe), block.filter(is_probe)
+        found = [_links_in_block(real, search), _linked_probes(probes, real, search)]
+        return pa.Table.from_batches(found)
 
     def run(first_pass: int) -> DataFrame:
         # The first rows of a block also close the windows at the end of the block before.
@@ -135,7 +194,7 @@ def _window_links(points: DataFrame, search: CosineSearch, save: Save) -> DataFr
             .applyInArrow(compare, LINKS)
         )
 
-    return reduce(DataFrame.unionByName, map(run, range(0, passes, PASSES_AT_ONCE)))
+    return reduce(DataFrame.unionByName, map(run, range(0, len(passes), PASSES_AT_ONCE)))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -145,23 +204,36 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _by_dimension(vectors: pa.Array) -> list[np.ndarray]:
+def _directions(points: pa.Table, search: CosineSearch) -> np.ndarray:
+    """Unit vectors. A probe is turned aside, as its node decides, until it only just links."""
+    units, is_probe = _unit_rows(points["vector"]), points["is_probe"].to_numpy()
+    if is_probe.any() and units.shape[1] > 1:
+        origins, seeds = units[is_probe], points["node"].to_numpy()[is_probe].astype(np.uint64)
+        aside = np.array([np.random.default_rng(own).normal(size=units.shape[1]) for own in seeds])
+        aside -= origins * (aside * origins).sum(axis=1, keepdims=True)
+        aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+        angle = math.acos(search.threshold) * (1 - 1e-4)
+        units[is_probe] = math.cos(angle) * origins + math.sin(angle) * aside
+    return units
+
+
+def _by_dimension(vectors: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     dimensions = pc.list_value_length(vectors).to_numpy()
     return [np.flatnonzero(dimensions == dimension) for dimension in np.unique(dimensions)]
 
 
-def _codes(vectors: pa.Array, passes: int, seed: int) -> pa.Array:
-    codes = np.zeros((len(vectors), passes), np.int64)
-    for rows in _by_dimension(vectors):
-        units = _unit_rows(vectors.take(rows))
-        for number in range(passes):
-            planes = np.random.default_rng([seed, number]).normal(size=(units.shape[1], CODE_BITS))
-            codes[rows, number] = (units @ planes > 0) @ (1 << np.arange(CODE_BITS))
-    return lists(codes.ravel(), np.arange(len(vectors)) * passes)
+def _codes(points: pa.Table, passes: range, search: CosineSearch) -> pa.Array:
+    codes = np.zeros((len(points), len(passes)), np.int64)
+    for rows in _by_dimension(points["vector"]):
+        units = _directions(points.take(rows), search)
+        for place, number in enumerate(passes):
+            random = np.random.default_rng([search.seed, number])
+            planes = random.normal(size=(units.shape[1], CODE_BITS))
+            codes[rows, place] = (units @ planes > 0) @ (1 << np.arange(CODE_BITS))
+    return lists(codes.ravel(), np.arange(len(points)) * len(passes))
 
 
 def _links_in_block(block: pa.Table, search: CosineSearch) -> pa.RecordBatch:
-    block = block.sort_by("rank")
     units = _unit_rows(block["vector"])
     nodes, labels = block["node"].to_numpy(), block["label"].to_numpy()
     found = []
@@ -173,6 +245,19 @@ def _links_in_block(block: pa.Table, search: CosineSearch) -> pa.RecordBatch:
     return spanning_stars(*nodes[np.hstack(found)])
 
 
+def _linked_probes(probes: pa.Table, block: pa.Table, search: CosineSearch) -> pa.RecordBatch:
+    """The probes that link with a point at most a window before or after them."""
+    linked = np.zeros(len(probes), bool)
+    if len(probes):
+        turned, units = _directions(probes, search), _unit_rows(block["vector"])
+        places = np.searchsorted(block["rank"].to_numpy(), probes["rank"].to_numpy(), "right")
+        for number, place in enumerate(places):
+            around = units[max(place - search.window, 0) : place + search.window]
+            linked[number] = (around @ turned[number] >= search.threshold).any()
+    nodes = probes["node"].to_numpy()[linked]
+    return pa.record_batch({"node": nodes, "neighbour": pa.nulls(len(nodes), pa.int64())})
+
+
 def _cosines(vectors: pa.Array, others: pa.Array) -> pa.Array:
     cosines = np.zeros(len(vectors))
     for rows in _by_dimension(vectors):
