@@ -19,7 +19,7 @@ from tests.llm.corpora import (
     records,
     with_clashes,
 )
-from tillwatch.llm.pii import default_model, find_personal_data, model_spans
+from tillwatch.llm.pii import default_model, find_personal_data, fit_model, model_spans
 from tillwatch.llm.pii_examples import invented_examples
 from tillwatch.llm.pii_patterns import pattern_spans
 from tillwatch.llm.queries import personal_data
@@ -126,6 +126,32 @@ def test_masking_of_usual_odd_and_very_long_texts(spark):
     assert rows[1]["pii"][0] == {"kind": "ip", "start": 7, "end": 15, "base": True}
 
 
+def test_names_and_streets_without_a_digit_or_a_cue_on_their_line(spark):
+    expected = {
+        "Ada Quill lives on Mill Road": "[NAME] lives on [ADDRESS]",
+        "Hello\nÉmile Öst lives in town": "Hello\n[NAME] lives in town",
+        "Sincerely,\nAda Quill": "Sincerely,\n[NAME]",
+        "Sincerely\r\n\r\nAda\r\n": "Sincerely\r\n\r\n[NAME]\r\n",
+        "See the General Public License": "See the General Public License",
+    }
+    rows = records(find_personal_data(corpus(spark, expected)))
+    assert {row["text"]: row["masked_text"] for row in rows} == expected
+
+
+def test_a_model_learns_entities_that_have_no_anchor(spark):
+    examples = [("thanks, ada!", [Segment(8, 11, "name")]), ("all is well, then", [])]
+    found = find_personal_data(corpus(spark, ["fine\nthanks, bob!"]), fit_model(examples * 100))
+    assert records(found)[0]["masked_text"] == "fine\nthanks, [NAME]!"
+
+
+def test_fitting_reports_the_examples_that_it_leaves_out(caplog):
+    long = "1 2 3 4 5 6 7 8 9"
+    examples = [("Dr. Quill", [Segment(4, 9, "name")]), (long, [Segment(0, len(long), "phone")])]
+    model = fit_model(examples)
+    assert "left out" in caplog.text and "[1]" in caplog.text
+    assert not model.every_span
+
+
 def test_a_long_table_of_numbers_takes_little_memory():
     line, model = "7; " * 3000 + "ada@example.org", default_model()
     tracemalloc.start()

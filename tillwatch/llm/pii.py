@@ -6,8 +6,9 @@ nothing is shuffled; the model is of bounded size and travels with the tasks.
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import cache
-from itertools import islice, starmap
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tillwatch.llm.frames import unwrap, wrap
 from tillwatch.llm.pii_examples import invented_examples
 from tillwatch.llm.pii_features import TRIGGER, Line
 from tillwatch.llm.pii_patterns import PATTERN_KINDS, pattern_spans
-from tillwatch.llm.segments import Example, Segment, SegmentModel, fit_segments
+from tillwatch.llm.segments import Example, Segment, SegmentModel, fit_segments, is_learnable
 from tillwatch.llm.text import or_empty
 
 KINDS = (*PATTERN_KINDS, "secret", "name", "address", "national_id", "bank_account", "birth_date")
@@ -35,9 +36,17 @@ def fit_model(
 ) -> SegmentModel:
     """Learn from at most ``max_examples`` lines, each with its entities in characters.
 
-    An entity has one of the :data:`KINDS` and is widened to whole tokens.
+    An entity has one of the :data:`KINDS` and is widened to whole tokens. If the spans that hold an
+    anchor leave one out, as they do a lone or lower-case name, the model scores every span of every
+    line, which is much slower. Lines with an entity too long for a segment are reported.
     """
-    return fit_segments(starmap(_in_tokens, islice(examples, max_examples)), KINDS)
+    lines = list(islice(examples, max_examples))
+    every_span = any(
+        not is_learnable(_in_tokens(*line, False)) and is_learnable(_in_tokens(*line, True))
+        for line in lines
+    )
+    model = fit_segments((_in_tokens(*line, every_span) for line in lines), KINDS)
+    return replace(model, every_span=every_span)
 
 
 @cache
@@ -66,44 +75,56 @@ def find_personal_data(
 
 def model_spans(text: str, model: SegmentModel) -> list[Segment]:
     """The entities that the model finds in one line, in characters."""
-    line = Line(text)
+    return _entities(Line(text), model)
+
+
+def _entities(line: Line, model: SegmentModel) -> list[Segment]:
     return [
         Segment(line.bounds[start][0], line.bounds[end - 1][1], kind)
-        for start, end, kind in model.decode(line.candidates())
+        for start, end, kind in model.decode(line.candidates(model.every_span))
     ]
 
 
-def _in_tokens(text: str, entities: Sequence[Segment]) -> Example:
+def _in_tokens(text: str, entities: Sequence[Segment], every_span: bool) -> Example:
     line = Line(text)
     starts, ends = np.array(line.bounds).reshape(-1, 2).T
     marked = [
         Segment(int(np.sum(ends <= start)), int(np.sum(starts < end)), kind)
         for start, end, kind in entities
     ]
-    return list(line.candidates()), marked
+    return list(line.candidates(every_span)), marked
+
+
+def _triggered(texts: pa.Array, model: SegmentModel) -> pa.Array:
+    return pc.match_substring_regex(texts, "" if model.every_span else TRIGGER)
 
 
 def _findings(text: Column, model: SegmentModel) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def search(texts: pa.Array) -> pa.Array:
         findings = [{"spans": [], "masked": None}] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER)).to_pylist():
-            content = texts[row].as_py()
-            if spans := _spans(content, model):
+        # All lines are matched at once, as the pattern is compiled anew for every call.
+        lines = pc.split_pattern(texts, "\n")
+        triggered, firsts = _triggered(lines.flatten(), model), lines.offsets.to_pylist()
+        for row in pc.list_parent_indices(lines).filter(triggered).unique().to_pylist():
+            content, own = texts[row].as_py(), triggered[firsts[row] : firsts[row + 1]]
+            if spans := _spans(content, own.to_pylist(), model):
                 findings[row] = {"spans": spans, "masked": _masked(content, spans)}
         return pa.array(findings, _FINDINGS)
 
     return search(text)
 
 
-def _spans(text: str, model: SegmentModel) -> list[dict]:
-    spans, offset, lines = [], 0, text.split("\n")
-    for line, triggered in zip(lines, pc.match_substring_regex(lines, TRIGGER).to_pylist()):
-        if triggered:
+def _spans(text: str, triggered: list[bool], model: SegmentModel) -> list[dict]:
+    spans, offset, lead = [], 0, []
+    for line, is_triggered in zip(text.split("\n"), triggered, strict=True):
+        if is_triggered or lead:
+            tokens = Line(line, lead)
+            lead = tokens.open_cue()
             base, covered = pattern_spans(line), np.zeros(len(line), bool)
             for start, end, _ in base:
                 covered[start:end] = True
-            more = [own for own in model_spans(line, model) if not covered[slice(*own[:2])].all()]
+            more = [own for own in _entities(tokens, model) if not covered[slice(*own[:2])].all()]
             spans += [
                 {"kind": kind, "start": offset + start, "end": offset + end, "base": n < len(base)}
                 for n, (start, end, kind) in enumerate(base + more)

@@ -53,6 +53,13 @@ _LOOK_ALIKES = (
     " ### ### ###; {wrong_card}; 3##.4##.#.#; the name of; a {secret} {word}; {naming} {word};"
     " {title} {word}; {secret}. {Word}; @{word}; name. {Word}; ## {word} {street}; {calling} {word}"
 ).split("; ")
+# Runs of capitalised words, which are personal data only where the words around them say so.
+_FULL_NAMES = ("{Word} {Word}", "{Word} {Word}", "{Word} {initial}. {Word}")
+_STREETS = ("{Word} {Street}", "{Word} {Word} {Street}")
+_HEADINGS = (
+    "{Word} {Word}; {Word} {Word}; {Word} {Word} {Word}; {WORD} {Word}; {WORD} {WORD} {WORD};"
+    " {WORD} {Word} {Word} {Word}; {Word} {Street}; {Word} {Word} {word} {living}"
+).split("; ")
 
 
 def invented_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Segment]]]:
@@ -62,8 +69,19 @@ def invented_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Seg
     for _ in range(count):
         line, spans = fields.prose(), []
         for _ in range(random.randint(1, 2)):
-            if random.random() < 0.4:
+            if (choice := random.random()) < 0.3:
                 line += fields.filled(random.choice(_LOOK_ALIKES))
+            elif choice < 0.4:
+                line += fields.filled(random.choice(_HEADINGS))
+            elif choice < 0.46:
+                name, street = (fields.filled(random.choice(of)) for of in (_FULL_NAMES, _STREETS))
+                if random.random() < 0.7:
+                    spans.append(Segment(len(line), len(line) + len(name), "name"))
+                    line += f"{name} "
+                line += fields.filled("{living} {word}")
+                if random.random() < 0.7:
+                    line += f" {street}"
+                    spans.append(Segment(len(line) - len(street), len(line), "address"))
             else:
                 kind = random.choice(list(_ENTITIES))
                 lead, value = (fields.filled(random.choice(forms)) for forms in _ENTITIES[kind])

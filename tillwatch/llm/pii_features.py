@@ -1,7 +1,7 @@
 """The spans of a line that might be personal data, and what the model gets to know about them."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from tillwatch.llm.pii_patterns import digits_of, has_byte_parts, iban_remainder, passes_luhn
 from tillwatch.llm.segments import MAX_SEGMENT_TOKENS, Candidate
@@ -13,6 +13,7 @@ WORD_CLASSES = {
     "secret": "password passwd pwd passwort contraseña secret token api_key apikey bearer",
     "calling": "phone tel telephone mobile fax call telefon téléphone teléfono",
     "birth": "born birth birthday dob geboren né née nacido nacida",
+    "living": "lives lived resides resided wohnt wohnte habite",
     "identity": "ssn passport security",
     "street": "street road avenue lane drive boulevard ave rd straße strasse weg rue calle",
     "month": (
@@ -27,10 +28,11 @@ _CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in word
 _OPENING_CLASSES = ("title", "naming", "secret")
 _OPENING_WORDS = "|".join(" ".join(WORD_CLASSES[name] for name in _OPENING_CLASSES).split())
 
-# A line that this does not match has neither a candidate span nor a match of a pattern.
+# A line that this does not match has no anchor of its own, no cue and no match of a pattern.
 TRIGGER = (
     rf"[0-9@]|[\[(]at[\])]|{'|'.join(KEY_PREFIXES)}"
-    rf"|(?:^|[^A-Za-z])(?i:{_OPENING_WORDS})[^A-Za-z]"
+    rf"|(?:^|[^A-Za-z])(?i:{_OPENING_WORDS})(?:$|[^A-Za-z])"
+    r"|\p{Lu}(?:\S*[^\s.,;:!?])?[\s\pZ]+\p{Lu}"
 )
 
 _TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|\+?\w++(?:[.%+@/-]\w++)*+|\S")
@@ -41,30 +43,45 @@ _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
 
 class Line:
-    """A line's ``tokens`` and their ``bounds`` in characters."""
+    """A line's ``tokens`` and their ``bounds`` in characters.
 
-    def __init__(self, text: str) -> None:
+    ``lead`` is the :meth:`open_cue` of the line before.
+    """
+
+    def __init__(self, text: str, lead: Sequence[str] = ()) -> None:
+        self._lead = lead
         self.bounds = [match.span() for match in _TOKEN.finditer(text)]
         self.tokens = [text[start:end] for start, end in self.bounds]
         self._shapes: list[str | None] = [None] * len(self.tokens)
 
-    def candidates(self) -> Iterator[Candidate]:
-        """All spans of bounded length that hold an anchor, in the order of their ends.
+    def open_cue(self) -> list[str]:
+        """The last tokens, if they announce a name or a secret that may stand on the next line."""
+        tail = [*self._lead, *self.tokens[-CUE_REACH:]][-CUE_REACH:]
+        return tail if any(map(_opens, tail)) else []
+
+    def candidates(self, every_span: bool = False) -> Iterator[Candidate]:
+        """The spans of bounded length that hold an anchor, or all, in the order of their ends.
 
-        An anchor has a digit, an at sign or a key's prefix, or closely follows a word that
-        announces a name or a secret.
+        An anchor has a digit, an at sign or a key's prefix, is one of a run of capitalised words,
+        or closely follows a word that announces a name or a secret.
         """
-        anchor = opening = -MAX_SEGMENT_TOKENS
+        anchor = -MAX_SEGMENT_TOKENS
+        lead = enumerate(self._lead, -len(self._lead))
+        opening = max((place for place, token in lead if _opens(token)), default=anchor)
+        capital = [token[0].isupper() for token in self.tokens] + [False]
         for last, token in enumerate(self.tokens):
-            if last - opening <= CUE_REACH or _TELLING.search(token):
+            in_run = capital[last] and (capital[last - 1] or capital[last + 1])
+            if every_span or in_run or last - opening <= CUE_REACH or _TELLING.search(token):
                 anchor = last
-            if _CLASS_OF.get(token.lower()) in _OPENING_CLASSES:
+            if _opens(token):
                 opening = last
-            if last - anchor < MAX_SEGMENT_TOKENS and token[-1].isalnum():
+            if last - anchor < MAX_SEGMENT_TOKENS and (every_span or token[-1].isalnum()):
                 for start in range(max(last + 1 - MAX_SEGMENT_TOKENS, 0), anchor + 1):
                     yield Candidate(start, last + 1, self._features(start, last + 1))
 
     def _shape_at(self, place: int) -> str:
+        if -len(self._lead) <= place < 0:
+            return _shape(self._lead[place])
         if not 0 <= place < len(self.tokens):
             return "edge"
         self._shapes[place] = self._shapes[place] or _shape(self.tokens[place])
@@ -98,6 +115,10 @@ class Line:
         ]
 
 
+def _opens(token: str) -> bool:
+    return _CLASS_OF.get(token.lower()) in _OPENING_CLASSES
+
+
 def _shape(token: str) -> str:
     """A token's class or its outline: "555-0100" is "3-4", "Anna" is "Aa"."""
     if known := _CLASS_OF.get(token.lower()):

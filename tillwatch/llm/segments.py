@@ -6,6 +6,7 @@ weights score the types of adjacent segments. Boundaries and types are chosen to
 programming.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 MAX_SEGMENT_TOKENS = 8
 
 _IMPOSSIBLE = -1e9
@@ -45,12 +48,14 @@ class SegmentModel:
     """``weights`` has a column per kind and a row per feature, after a row for unknown features.
 
     ``transitions`` goes from row to column; place 0 is the outside and the kinds follow.
+    ``every_span`` says that the model learnt from all spans of a line and is to be offered all.
     """
 
     kinds: tuple[str, ...]
     features: Mapping[str, int]
     weights: np.ndarray
     transitions: np.ndarray
+    every_span: bool = False
 
     def decode(self, candidates: Iterable[Candidate]) -> list[Segment]:
         """The entities of the best-scoring segmentation, in order.
@@ -96,6 +101,12 @@ class SegmentModel:
             yield end, scores
 
 
+def is_learnable(example: Example) -> bool:
+    """Whether every marked segment is among the candidates."""
+    spans, marked = example
+    return {span[:2] for span in spans} >= {segment[:2] for segment in marked}
+
+
 def fit_segments(
     examples: Iterable[Example],
     kinds: Sequence[str],
@@ -106,14 +117,11 @@ def fit_segments(
 ) -> SegmentModel:
     """Raise the conditional likelihood of the marked segments by AdaGrad, in the order given.
 
-    An example with a segment that is not among its candidates cannot be learnt and is left out.
+    An example with a segment that is not among its candidates cannot be learnt. It is left out,
+    and a warning gives its number, counted from 0.
     """
     features = defaultdict(count(1).__next__)
-    learnable = (
-        (spans, marked)
-        for spans, marked in examples
-        if spans and {span[:2] for span in spans} >= {segment[:2] for segment in marked}
-    )
+    learnable = _learnable(examples)
     batches = [_Batch(some, kinds, features) for some in _in_lists(learnable, batch_size)]
     model = SegmentModel(
         tuple(kinds),
@@ -183,6 +191,17 @@ class _Batch:
         return np.stack(by_kind, axis=1), self._marked_steps - np.exp(steps).sum(axis=(0, 1))
 
 
+def _learnable(examples: Iterable[Example]) -> Iterator[Example]:
+    left_out = []
+    for number, (spans, marked) in enumerate(examples):
+        if not is_learnable((spans, marked)):
+            left_out.append(number)
+        elif spans:
+            yield spans, marked
+    if left_out:
+        logger.warning("examples left out, as an entity is no candidate span: %s", left_out)
+
+
 def _in_lists(examples: Iterator[Example], size: int) -> Iterator[list[Example]]:
     return iter(lambda: list(islice(examples, size)), [])
 
