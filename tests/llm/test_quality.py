@@ -37,11 +37,12 @@ def removed_words(documents: list[dict], rules: QualityRules) -> list[int]:
         for key in (row["source"], *lines(row)):
             texts[key].add(row["text"])
 
-    def limit(host: str) -> float:
-        return max(rules.max_line_documents, rules.max_line_share * len(texts[host]))
+    def limit(host: str, *line: str) -> float:
+        share = rules.max_line_share if len(line) <= rules.short_line_words else 0
+        return max(rules.max_line_documents, share * len(texts[host]))
 
     return [
-        sum(len(line) - 1 for line in lines(row) if len(texts[line]) > limit(row["source"]))
+        sum(len(line) - 1 for line in lines(row) if len(texts[line]) > limit(*line))
         for row in documents
     ]
 
@@ -78,6 +79,14 @@ def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark):
     assert not judged[6]["base_failed"]
 
 
+def test_a_footer_goes_at_any_host_size_and_a_short_line_only_by_its_share(spark):
+    endings = ["All rights reserved"] * 6 + ["Said only five times"] * 5
+    endings += ["Thank you"] * 8 + ["Log in"] * 9
+    texts = [f"{prose(n, 25)}\n{ending}" for n, ending in enumerate(endings + [""] * 4000)]
+    judged = records(assess_quality(frame(spark, [(*row, "web") for row in enumerate(texts)])))
+    assert [row["n_removed_lines"] for row in judged] == [1] * 6 + [0] * 13 + [1] * 9 + [0] * 4000
+
+
 def test_copies_do_not_deplete_each_other(spark):
     rows = [(doc_id, prose(1, 30), "web") for doc_id in (None, 1, 1, *range(2, 20))]
     judged = records(assess_quality(with_clashes(frame(spark, rows), "KEPT")))

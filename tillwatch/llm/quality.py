@@ -27,9 +27,10 @@ class QualityRules:
     A document fails by itself with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in windows of ``repeat_window`` words that it has twice.
 
-    A line is boilerplate if it stands in more than ``max_line_documents`` of its host's documents
-    and in more than ``max_line_share`` of them. A document is depleted if removing such lines
-    leaves it fewer than ``min_words`` words, or less than ``min_share_left`` of its words.
+    A line is boilerplate if it stands in more than ``max_line_documents`` of its host's documents,
+    however large the host. Lines of up to ``short_line_words`` words recur by chance, so they must
+    also stand in more than ``max_line_share`` of them. A document is depleted if removing such
+    lines leaves it fewer than ``min_words`` words, or less than ``min_share_left`` of its words.
     """
 
     min_words: int = 20
@@ -38,6 +39,7 @@ class QualityRules:
     max_line_documents: int = 5
     max_line_share: float = 0.002
     min_share_left: float = 0.25
+    short_line_words: int = 2
 
 
 def assess_quality(
@@ -147,10 +149,11 @@ def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
     limits = lines.groupBy("host").agg(limit.alias("limit"))
     common = (
         lines.groupBy("host", "line")
-        .agg(F.countDistinct("key").alias("documents"))
+        .agg(*named(documents=F.countDistinct("key"), length=F.max("words")))
         .where(F.col("documents") > rules.max_line_documents)
     )
-    frequent = lookup_join(common, limits, ["host"]).where(F.col("documents") > F.col("limit"))
+    no_chance = (F.col("length") > rules.short_line_words) | (F.col("documents") > F.col("limit"))
+    frequent = lookup_join(common, limits, ["host"]).where(no_chance)
     removed = F.collect_set(F.struct("number", "words"))
     words = F.aggregate(removed["words"], F.lit(0).cast("long"), lambda total, more: total + more)
     return (
