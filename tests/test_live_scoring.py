@@ -11,14 +11,16 @@ from tests import awkward
 from tests.builders import EPOCH, NOON, REGISTRY, add_file, at, framed, message, payment
 from tests.compare import assert_matches_sql, rows_of
 from tillwatch.definitions import sql_for
+from tillwatch.session import partitions_at_least
 from tillwatch.sources import payment_messages, snapshot
 from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import FolderLog
 from tillwatch.sources.quarantine import Quarantine
 from tillwatch.sources.snapshot import table_path
+from tillwatch.streaming import scoring
 from tillwatch.streaming.open_minutes import OpenMinutes
 from tillwatch.streaming.progress import ProgressTable
-from tillwatch.streaming.queries import risk_alert_live_tail
+from tillwatch.streaming.queries import late_tolerant_windows_stream, risk_alert_live_tail
 from tillwatch.streaming.running import Run, stopping
 from tillwatch.streaming.scoring import Scoring
 
@@ -172,3 +174,38 @@ def test_window_totals_miss_only_late_rows(results):
         counted, missed = arrived[window][:count], arrived[window][count:]
         assert (count, amount) == (len(counted), round(sum(paid for paid, _ in counted), 2))
         assert all(behind > 600 for _, behind in missed)
+
+
+def test_window_totals_of_a_larger_delivery_get_more_tasks(spark, tmp_path, monkeypatch):
+    session, started, start = spark.newSession(), [], scoring.start_window_totals
+
+    def remembered(*arguments):
+        started.append(start(*arguments))
+        return started[-1]
+
+    monkeypatch.setattr(scoring, "PAYMENTS_PER_TASK", 10)
+    monkeypatch.setattr(scoring, "start_window_totals", remembered)
+    first = [payment("ann", NOON, 5) | {"insert_seq": 0}]
+    second = [payment("ann", at(n), 5) | {"insert_seq": 100 + n} for n in range(1, 46)]
+    add_file(tmp_path, "payments", first + second)
+    totals = late_tolerant_windows_stream(session, str(tmp_path), deliveries=2)
+
+    counts = {at(minute): min(minute + 10, 10) for minute in range(-9, 26)}
+    assert rows_of(totals, "window_start", "transaction_count", "total_amount") == [
+        (window, count, 5.0 * count) for window, count in counts.items()
+    ]
+    tracker = spark.sparkContext.statusTracker()
+    job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(started[-1].runId)))
+    # One task reads the file, five add up its windows, and five keep them.
+    assert [tracker.getStageInfo(stage).numTasks for stage in sorted(job.stageIds)] == [1, 5, 5]
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, "300"), ("3", "300"), ("400", "400")])
+def test_more_partitions_for_a_job_leave_the_session_as_it_was(spark, own, used):
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(setting)
+    if own:
+        session.conf.set(setting, own)
+    with partitions_at_least(session, 300):
+        assert session.conf.get(setting) == used
+    assert session.conf.get(setting, None) == own

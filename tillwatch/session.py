@@ -23,6 +23,8 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A session's settings are shared by all threads.
 _SETTINGS_LOCK = RLock()
 
@@ -56,6 +58,19 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
 
 
+@contextmanager
+def partitions_at_least(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Within the block, shuffle into ``partitions``, unless the session asks for more."""
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        with unless_set(spark, {_SHUFFLE_PARTITIONS: usual}):
+            spark.conf.set(_SHUFFLE_PARTITIONS, max(partitions, int(usual)))
+            try:
+                yield
+            finally:
+                spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     absent = [name for name in settings if spark.conf.get(name, None) is None]
     for name in absent:

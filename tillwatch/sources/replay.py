@@ -46,6 +46,11 @@ class Replay:
             yield self.deliver(part)
 
 
+def largest_delivery(rows: DataFrame, part: Column) -> int:
+    """The most rows that have the same ``part``, and so arrive together."""
+    return rows.groupBy(part).count().agg(F.max("count")).first()[0] or 0
+
+
 def equal_spans(
     rows: DataFrame, arrival: Column, spans: int, order: Column | None = None
 ) -> Column:

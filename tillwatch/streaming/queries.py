@@ -20,7 +20,7 @@ from tillwatch.sources.alert_messages import decode_alerts, readable_alerts
 from tillwatch.sources.logs import ALERT_LOG_PARTITIONS, FolderLog
 from tillwatch.sources.payment_messages import decoded_payment
 from tillwatch.sources.quarantine import Quarantine
-from tillwatch.sources.replay import Replay, equal_spans
+from tillwatch.sources.replay import Replay, equal_spans, largest_delivery
 from tillwatch.sources.snapshot import read_table, stream_table, table_path
 from tillwatch.sources.workspace import new_folder
 from tillwatch.streaming import (
@@ -176,9 +176,9 @@ def late_tolerant_windows_stream(
     inserts = read_table(spark, data_dir, "payments")
     part = equal_spans(inserts, F.col("insert_seq"), deliveries)
     replay = Replay(inserts.select("insert_seq", "user_id", "timestamp_ms", "amount"), part)
-    payments = with_event_time(replay.stream())
+    payments, batch_rows = with_event_time(replay.stream()), largest_delivery(inserts, part)
     for _ in replay.deliveries():
-        wait_for(scoring.start_window_totals(payments, f"{folder}/windows", run))
+        wait_for(scoring.start_window_totals(payments, f"{folder}/windows", run, batch_rows))
     schema = scoring.closed_window_totals(payments).schema
     return spark.read.schema(schema).parquet(f"{folder}/windows")
 

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillwatch.functions.money import money_sum
 from tillwatch.functions.risk import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.plans.risk.alerts import as_alerts, judged
 from tillwatch.plans.risk.windows import WINDOW_MINUTES, each_window, event_minute
+from tillwatch.session import partitions_at_least
 from tillwatch.sources.alert_messages import encode_alerts
 from tillwatch.sources.loads import Load
 from tillwatch.sources.logs import MessageLog
@@ -24,6 +26,9 @@ from tillwatch.streaming.running import Batch, Run, wait_for
 
 logger = logging.getLogger(__name__)
 
+# A task that totals windows holds its share of a batch in memory, up to ten rows per payment.
+PAYMENTS_PER_TASK = 100_000
+
 
 class Scoring:
     """Publishes an alert for each closed user window that breaks a rule. Repeated payments count.
@@ -119,10 +124,15 @@ class Scoring:
 
 
 def closed_window_totals(payments: DataFrame) -> DataFrame:
-    """Each user's count and amount per window, emitted once when the window closes."""
+    """Each user's count and amount per window, emitted once when the window closes.
+
+    The payments are dealt out first, or the task that reads a file would hold all its windows. With
+    the minute in the key, a busy user is spread over all tasks.
+    """
     window = F.window("event_time", f"{WINDOW_MINUTES} minutes", "1 minute")
     return (
         payments.withWatermark("event_time", f"{DELAY_MINUTES} minutes")
+        .repartition("user_id", event_minute())
         .groupBy(window, "user_id")
         .agg(F.count("*").alias("transaction_count"), money_sum("amount").alias("total_amount"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -130,6 +140,13 @@ def closed_window_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def start_window_totals(payments: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append :func:`closed_window_totals` to a folder. A written window is never revised."""
-    return run.into_files(closed_window_totals(payments), path)
+def start_window_totals(
+    payments: DataFrame, path: str, run: Run, batch_rows: int = 0
+) -> StreamingQuery:
+    """Append :func:`closed_window_totals` to a folder. A written window is never revised.
+
+    The job gets enough tasks for batches of ``batch_rows`` payments. Name the largest batch to
+    come: Spark divides the state on the first start and keeps that division in the checkpoint.
+    """
+    with partitions_at_least(payments.sparkSession, ceil(batch_rows / PAYMENTS_PER_TASK)):
+        return run.into_files(closed_window_totals(payments), path)
