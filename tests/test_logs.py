@@ -41,6 +41,24 @@ def test_offsets_grow_with_the_rows_and_not_with_the_tasks(spark, tmp_path, adap
     assert adaptive == "false" or len(log.read().inputFiles()) == 2 * 3
 
 
+@pytest.mark.parametrize("keys", [1, 400])
+def test_a_large_load_is_spread_over_all_tasks(spark, tmp_path, keys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    # As with a large load, no two tasks are small enough to be merged.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    columns = f"binary(string(id % {keys})) AS msg_key", "binary(string(id)) AS msg_value"
+    messages = session.range(1600).selectExpr(*columns)
+    log = FolderLog(session, str(tmp_path), partitions=3)
+    log.append(messages, Load("refill"))
+
+    stored = log.read()
+    assert max(rows_of(stored.groupBy("_metadata.file_path").count(), "count")) < (200,)
+    assert rows_of(stored, "msg_key", "msg_value") == rows_of(messages)
+    assert rows_of(stored, "log_offset") == [(offset,) for offset in range(1600)]
+    assert stored.select("msg_key", "log_partition").distinct().count() == keys
+
+
 def test_kafka_records_become_messages(spark):
     columns = record(key=BINARY, value=BINARY, partition=INT, offset=LONG, timestamp=TIMESTAMP)
     received = frame(spark, [dict(zip(columns.names, (b"k", b"v", 3, 41, NOON)))], columns)

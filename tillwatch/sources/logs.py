@@ -120,13 +120,14 @@ def _with_offsets(messages: DataFrame, first: int, sequence: str | None) -> Iter
     """Add ``log_offset`` from ``first`` on: by ``sequence``, or else by counting the messages.
 
     To be counted they are gathered into tasks of a useful size, so a small load makes few files.
+    Their content picks the task, so a large load spreads out however few its partitions or keys.
     """
     if sequence:
         place = F.col(sequence).cast("long") - messages.select(F.min(sequence)).scalar()
         yield messages.withColumn("log_offset", first + place)
         return
     task = F.spark_partition_id()
-    with cached(messages.hint("rebalance", "log_partition")) as gathered:
+    with cached(messages.hint("rebalance", "msg_key", "msg_value")) as gathered:
         counts = dict(gathered.select(task.alias("task")).groupBy("task").count().collect())
         earlier = (counts.get(number, 0) for number in range(max(counts, default=0)))
         starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=first))
