alert_suppression_stream: spend less Python time on each user

Symptom: Suppressing alerts took far more CPU than its simple rule needs, nearly all of it in Python.
Evidence: On 250,000 alerts Python took 3299 of 3779 CPU seconds a GB; every user of every batch paid for a pandas groupby and a typed result frame, mostly for a few rows.
Fix: A user's windows are reduced with numpy, and Spark types the notices of many users at once. The plan's shuffles and the stored state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 850 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3094 -> 2167 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 983 -> 834 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,6 +7,7 @@ expresses, so this is a custom stateful operator.
 import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ QUIET_MICROS = WINDOW_MINUTES * MINUTE * MICROS
 
 _ALERT = record(user_id=STRING, window_start=LONG, risk_score=DOUBLE)
 _NOTICE = record(_ALERT, notice_number=LONG, suppressed_before=LONG)
+_NOTICE_COLUMNS = pd.Index(_NOTICE.names)
 _STATE = record(last_alert=LONG, last_notice=LONG, notices=LONG, suppressed=LONG)
 
 # Rows that a map task folds at a time before the shuffle.
@@ -33,10 +35,11 @@ def notices(alerts: DataFrame) -> DataFrame:
     """Pass on an alert unless its window overlaps that of the user's last notice.
 
     Batches must come in order of ``window_start``, as scoring emits them. A row for a window that
-    an earlier batch has already passed is a repeat, and is ignored.
+    an earlier batch has already passed is a repeat, and is ignored. So is a row without a window.
     """
     return (
         alerts.select("user_id", F.unix_micros("window_start").alias("window_start"), "risk_score")
+        .where(F.col("window_start").isNotNull())
         .mapInArrow(_fold_repeats, _ALERT)
         .groupBy("user_id")
         .applyInPandasWithState(_notify, _NOTICE, _STATE, "append", GroupStateTimeout.NoTimeout)
@@ -67,25 +70,38 @@ def _fold_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from folded(held)
 
 
+def _highest_scores(chunks: Iterable[pd.DataFrame]) -> tuple[list[int], list[float]]:
+    """The distinct window starts in rising order, and the greatest score of each.
+
+    Most users have a few rows, for which setting up a pandas aggregation costs more than the rest.
+    """
+    starts, highest = np.empty(0, np.int64), np.empty(0)
+    for chunk in chunks:
+        starts = np.concatenate([starts, chunk["window_start"].to_numpy()])
+        scores = np.concatenate([highest, chunk["risk_score"].to_numpy()])
+        order = starts.argsort()
+        starts, firsts = np.unique(starts[order], return_index=True)
+        highest = np.fmax.reduceat(scores[order], firsts)
+    return starts.tolist(), highest.tolist()
+
+
 def _notify(
     key: tuple[str], chunks: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Holds one score per minute of the batch, however many rows the user has."""
-    highest = None
-    for chunk in chunks:
-        own = chunk.groupby("window_start")["risk_score"].max()
-        highest = own if highest is None else pd.concat([highest, own]).groupby(level=0).max()
-    scores = highest.to_dict()
-
     last_alert, last_notice, number, suppressed = state.getOption or (-math.inf, -math.inf, 0, 0)
     sent = []
-    for start in sorted(start for start in scores if start > last_alert):
+    for start, score in zip(*_highest_scores(chunks), strict=True):
+        if start <= last_alert:
+            continue
+        last_alert = start
         if start - last_notice >= QUIET_MICROS:
             number += 1
-            sent.append((*key, start, scores[start], number, suppressed))
+            sent.append((*key, start, score, number, suppressed))
             last_notice, suppressed = start, 0
         else:
             suppressed += 1
-    state.update((max(last_alert, *scores), last_notice, number, suppressed))
+    state.update((last_alert, last_notice, number, suppressed))
     if sent:
-        yield pd.DataFrame(sent, columns=_NOTICE.names)
+        # Spark types the columns of many users' notices at once, so pandas need not for each.
+        yield pd.DataFrame(np.array(sent, dtype=object), columns=_NOTICE_COLUMNS, dtype=object)
