@@ -8,7 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NOON, REGISTRY, again, at, frame, framed, message, partial, payment
+from tests.builders import (
+    NOON,
+    REGISTRY,
+    again,
+    at,
+    conformed,
+    frame,
+    framed,
+    message,
+    partial,
+    payment,
+)
 from tests.compare import rows_of
 from tests.stops import completes
 from tillwatch.plans.audit.archives import ArchiveFolder
@@ -60,6 +71,22 @@ def test_a_merge_can_be_stopped_before_any_rename_and_repeated(spark, tmp_path):
     assert renames >= 10
 
 
+def test_a_merge_that_looks_ahead_is_whole_and_counts_once_wherever_it_stops(spark, tmp_path):
+    def merge(table: RollupTable) -> None:
+        table.merge(two_days(spark), Load("stream", 1), look_ahead=True)
+
+    for renames in count():
+        table = RollupTable(spark, tmp_path / str(renames))
+        table.append(frame(spark, [partial("mall", NOON)], MERCHANT_HOUR), Load("stream", 0))
+        ended = completes(lambda: merge(table), renames, tmp_path)
+        assert counts(table.read()) in ([1], [2, 1])
+        merge(table)
+        assert counts(table.scan()) == [2, 1]
+        if ended:
+            break
+    assert renames >= 5
+
+
 def test_a_stopped_replacement_gives_readers_whole_content_or_an_error(spark, tmp_path):
     table, archives = RollupTable(spark, tmp_path / "table"), ArchiveFolder(spark, tmp_path / "old")
     cases = [
@@ -127,6 +154,48 @@ def test_merging_a_backlog_leaves_other_days_untouched(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("times", [[NOON], [NOON, NEXT_DAY], [NEXT_DAY], []])
+def test_a_backlog_is_written_only_once(spark, tmp_path, times):
+    table, quarantine = PaymentTable(spark, tmp_path / "table"), Quarantine(spark, tmp_path / "bad")
+    load_inserts(frame(spark, [payment("ann", NOON)], "payments"), table)
+    backlog = frame(spark, [message(framed(payment("bob", time))) for time in times], MESSAGE)
+    merge_backlog(backlog, REGISTRY, table, quarantine, Load("backlog"))
+
+    ever_written = [
+        user
+        for file in (tmp_path / "table").rglob("*.parquet")
+        for user in pq.ParquetFile(file).read()["user_id"].to_pylist()
+    ]
+    assert ever_written.count("bob") == len(times)
+    assert rows_of(table.scan(), "user_id") == [("ann",)] + [("bob",)] * len(times)
+    assert table.last_applied("backlog") == 0
+
+
+def test_a_backlog_merges_with_null_keys_repeats_and_wild_clocks(spark, tmp_path):
+    nameless, timeless = payment(None, NOON, 1), payment("ann", NOON, 2, timestamp_ms=None)
+    resent, streamed = payment("bob", NOON, 3), payment("cy", NOON, 4)
+    wild = [payment("dee", timestamp_ms=clock) for clock in (-(10**15), 10**15)]
+    table, quarantine = PaymentTable(spark, tmp_path / "table"), Quarantine(spark, tmp_path / "bad")
+    inserts = [nameless, again(nameless, amount=5.0), timeless, resent, *wild]
+    load_inserts(frame(spark, inserts, "payments"), table)
+    table.append(conformed(spark, [streamed, again(resent)]), Load("stream"))
+
+    sent = [resent, resent, resent | {"amount": 6.0}, *[payment("", NEXT_DAY, 7)] * 2]
+    sent += [row | {"user_id": "eve"} for row in wild]
+    backlog = frame(spark, map(message, [*map(framed, sent), None]), MESSAGE)
+    merge_backlog(backlog, REGISTRY, table, quarantine, Load("backlog"))
+
+    assert rows_of(table.scan().select("user_id", "amount", origin())) == [
+        ("", 7, "inserted"),
+        ("ann", 2, "kept"),
+        ("bob", 6, "replaced"),
+        ("cy", 4, "kept"),
+        *[("dee", 1, "kept")] * 2,
+        *[("eve", 1, "inserted")] * 2,
+        (None, 5, "kept"),
+    ]
+
+
 @pytest.mark.parametrize("name", ["", "../up", "_hidden", "a/b"])
 def test_a_load_name_cannot_leave_the_table(name):
     with pytest.raises(ValueError):

@@ -113,4 +113,4 @@ def merge_backlog(
     """Merge log messages into the table. Days without messages are neither read nor written."""
     with cached(without_spent_bytes(decode_payments(messages, registry))) as decoded:
         quarantine.append(rejected(decoded), load)
-        table.merge(readable_payments(decoded), load)
+        table.merge(readable_payments(decoded), load, look_ahead=True)

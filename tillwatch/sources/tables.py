@@ -25,6 +25,9 @@ _FRAGMENTED = "_FRAGMENTED"
 # Loads of this source replace their partitions and do not add to them.
 _COMPACTION = "table-compaction"
 
+# In a staged rewrite, names the load whose rows it has taken in.
+_INCLUDED = "_included"
+
 _PATIENCE_SECONDS = 1.0
 
 
@@ -111,11 +114,25 @@ class Table:
         if fragmented := self._fragmented():
             self.rewrite(fragmented, self.scan().where(self.lies_in(fragmented)))
 
-    def rewrite(self, partitions: Iterable[str], rows: DataFrame) -> None:
-        """Make ``rows`` the content of these partitions, all at once. One without rows goes."""
+    def rewrite(
+        self,
+        partitions: Iterable[str],
+        rows: DataFrame,
+        *,
+        added: DataFrame | None = None,
+        included: Load | None = None,
+    ) -> None:
+        """Make ``rows`` the content of these partitions, all at once. One without rows goes.
+
+        In the same step the rows ``added``, whose partitions must be new, are stored as by
+        :meth:`append`, and the load ``included`` is noted as applied.
+        """
         self.recover()
         load = Load(_COMPACTION, self.last_applied(_COMPACTION) + 1)
-        self._commit(self._in_ranges(self._as_stored(rows)), load, partitions)
+        content = self._in_ranges(self._as_stored(rows))
+        if added is not None:
+            content = content.unionByName(self._gathered(self._as_stored(added)))
+        self._commit(content, load, partitions, included)
 
     def recover(self) -> None:
         """Finish a load that was written in full but not, or only partly, moved into place."""
@@ -139,11 +156,19 @@ class Table:
             time.sleep(_PATIENCE_SECONDS / 20)
         return pending
 
-    def _commit(self, rows: DataFrame, load: Load, partitions: Iterable[str] = ()) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        load: Load,
+        partitions: Iterable[str] = (),
+        included: Load | None = None,
+    ) -> None:
         with self._staged.draft() as draft:
             self._writer(rows).parquet(str(draft))
             for value in partitions:
                 (draft / f"{self.partition}={value}").make_folder()
+            if included:
+                (draft / f"{_INCLUDED}/{included}").touch()
             draft.move_to(self._staged / str(load))
         self._publish(load)
         (self._staged / str(load)).discard()
@@ -155,6 +180,9 @@ class Table:
                 self._folder.retire(f"data/{partition}")
             if load.source != _COMPACTION or (staged / partition).names():
                 _move_files(staged / partition, self._data / partition)
+        for included in map(Load.parse, (staged / _INCLUDED).names()):
+            if included.number > self.last_applied(included.source):
+                self._note_applied(included)
         self._note_applied(load)
 
     def _note_applied(self, load: Load) -> None:
@@ -204,9 +232,25 @@ class KeyedTable(Table):
         fragmented = self.lies_in(partitions)
         return rows.where(~fragmented).unionByName(self.fold(rows.where(fragmented)))
 
-    def merge(self, rows: DataFrame, load: Load) -> None:
-        """Fold ``rows`` into the stored files. Partitions that no load added to are not touched."""
-        self.append(rows, load)
+    def merge(self, rows: DataFrame, load: Load, *, look_ahead: bool = False) -> None:
+        """Fold ``rows`` into the stored files. Partitions that no load added to are not touched.
+
+        The rows are appended, and read back where their partition held others. With ``look_ahead``
+        their partitions are found first and each row is written once. That takes further passes
+        over ``rows``, so it suits cached ones, and every row must have a partition value.
+        """
+        self.recover()
+        if load.number > self.last_applied(load.source):
+            touched = set(self.partitions_of(rows) if look_ahead else ())
+            if shared := sorted(touched.intersection(self.partitions())):
+                stored, added = self.scan().where(self.lies_in(shared)), None
+                if touched.difference(shared):
+                    is_shared = self.partition_value().cast("string").isin(shared)
+                    rows, added = rows.where(is_shared), rows.where(~is_shared)
+                both = stored.unionByName(rows, allowMissingColumns=True)
+                self.rewrite(shared, both, added=added, included=load)
+            else:
+                self.append(rows, load)
         self.compact()
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
