@@ -3,6 +3,8 @@
 import re
 from random import Random
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashes_survive,
@@ -92,6 +94,31 @@ def test_prefilter_and_suppression_on_crowded_and_odd_texts(spark):
     assert found == [brute_force(text) for text in texts]
 
 
+def test_words_are_found_without_character_ranges(spark, data_dir, capsys):
+    license_findings(spark, data_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert r"\x00" in plan and not re.search(r"\\x[0-9A-F]{2}-\\x", plan)
+    assert "regexp_extract_all" not in plan and "Exchange" not in plan
+
+
+def test_only_ascii_separates_words_and_loses_its_case(spark):
+    characters = [*map(chr, range(256)), "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "😀"]
+    texts = [f"{one}CC{one}BY{one}{one}4{one}0{one}" for one in characters]
+    texts += ["TOUS DROITS RÉSERVÉS", "TOUS DROITS RéSERVéS", "Public Domain Mar\N{KELVIN SIGN}"]
+    texts += [*ODD_TEXTS, *ODD_TEXTS]
+    found = [detections(row) for row in records(scan_licenses(corpus(spark, texts)))]
+    assert found == [brute_force(text) for text in texts]
+
+
+def test_broken_utf8_stays_within_its_word(spark):
+    # These corrupted texts are made up for the test.
+    texts = [b"\xff MIT License", b"MIT License\x80", b"CC BY \xc3", b"\xe2 CC BY", b"\xc3CC BY"]
+    raw = spark.createDataFrame(list(enumerate(texts)), "doc_id long, raw binary")
+    scanned = scan_licenses(raw.select("doc_id", F.col("raw").cast("string").alias("text")))
+    found = [detections(row) for row in records(scanned.drop("text"))]
+    assert found == [brute_force(text.decode(errors="replace")) for text in texts]
+
+
 def test_very_long_text_of_notices_in_repeated_rows(spark):
     rows = [(None, "CC BY-SA 4.0\n" * 10_000, None)] * 2
     scanned = records(scan_licenses(with_clashes(frame(spark, rows), "licenses")))

license_findings: cut texts into words more cheaply

Symptom: The licence scan took 426 CPU seconds a GB although it shuffles nothing and runs few rules on each text.
Evidence: 420 of those seconds were JVM time in its single stage, mostly in the word pattern, whose negated ranges Java tries in turn for every character.
Fix: Texts are split at a plain list of the same separators, and those that are all ASCII are lower-cased with lower instead of translate. The words, rules and detections stay the same.
Effect: at 0.6 GB of input CPU 370 -> 243 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2524 -> 1120 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 182 -> 174 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,6 +5,7 @@ keyed by keyword, so a text runs only the few expressions whose keyword it has.
 """
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -18,6 +19,11 @@ from tillwatch.llm.text import ascii_lower
 # Digits, a to z, and everything beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# What stands between words, listed character by character. Java looks such a class up in a table,
+# which is several times faster than trying ranges in turn.
+_SEPARATORS = [rf"\x{code:02X}" for code in range(128) if not re.match(LICENSE_WORD, chr(code))]
+_GAP = f"[{''.join(_SEPARATORS)}]+"
+
 _RULE = "struct<label: string, pattern: string, priority: int, confidence: double, base: boolean>"
 
 
@@ -34,7 +40,7 @@ def scan_licenses(
     A null or empty text has no words and no detections. Repeated rows each get their result. For
     given rules the work is linear in a text's length.
     """
-    words = F.regexp_extract_all(ascii_lower("text"), F.lit(LICENSE_WORD), 0)
+    words = F.array_remove(F.split(ascii_lower("text"), _GAP), "")
 
     def scanned(words: Column) -> Column:
         found = let(_gated(words, rules), lambda gated: _detections(words, gated))

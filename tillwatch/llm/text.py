@@ -30,7 +30,11 @@ def lines_of(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with A to Z in lower case and every other character as it was."""
-    return F.translate(or_empty(text), ascii_uppercase, ascii_lowercase)
+    text = or_empty(text)
+    # Where all is ASCII, lower gives the same as translate at a fraction of its cost.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase)
+    )
 
 
 def text_key(text: Column | str) -> Column:
